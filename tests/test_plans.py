@@ -1,0 +1,65 @@
+"""Properties of the physical plans that decide how the queries scale."""
+
+import re
+
+import pytest
+
+from tickframe.futures import queries as futures
+from tickframe.operators.blocks import BLOCK
+from tickframe.options import queries as options
+from tickframe.quality import queries as quality
+
+
+@pytest.fixture
+def plan(spark, tables, capsys):
+    def plan(query) -> str:
+        query(spark, tables).explain("formatted")
+        text = capsys.readouterr().out
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", text)
+        return text
+
+    return plan
+
+
+def shuffle_keys(plan_text: str) -> list[str]:
+    return re.findall(r"Arguments: hashpartitioning\((.*), \d+\)", plan_text)
+
+
+def test_filters_and_projections_reach_the_scan(plan):
+    text = plan(futures.contiguous_quote_runs)
+    assert "GreaterThan(bp0,0.0)" in text and "GreaterThan(ap0,0.0)" in text
+    assert "turnover" not in text
+
+
+@pytest.mark.parametrize(
+    "query", [futures.contiguous_quote_runs, futures.decayed_volatility, quality.repair_receive_times]
+)
+def test_chained_scans_share_one_shuffle(plan, query):
+    assert len(shuffle_keys(plan(query))) == 1
+
+
+def test_enrichment_needs_no_shuffle(plan):
+    assert shuffle_keys(plan(futures.enrich_futures)) == []
+
+
+def test_panels_of_small_days_are_shuffled_only_by_day(plan):
+    text = plan(futures.stack_panel)
+    assert all(re.fullmatch(r"file_date#\d+", keys) for keys in shuffle_keys(text))
+    assert "Python" not in text
+
+
+def test_responses_fan_out_after_the_last_shuffle(plan):
+    operators = re.findall(r"[+:]- \*? ?(\w+)", plan(futures.event_returns))
+    assert operators.index("BroadcastHashJoin") < operators.index("Exchange")
+
+
+@pytest.mark.parametrize(
+    "query", [futures.inferred_trades, quality.repair_receive_times, options.implied_vol]
+)
+def test_every_window_over_large_groups_works_on_blocks(plan, cut_groups, query):
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan(query))
+    assert windows and all(BLOCK in window for window in windows)
+
+
+def test_volatilities_are_solved_once(plan):
+    assert len(re.findall(r"\) ArrowEvalPython", plan(options.vol_grid))) == 1

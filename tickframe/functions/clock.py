@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tickframe.functions.columns import ColumnLike, column
 
@@ -16,6 +17,11 @@ DAY = 24 * HOUR
 MAX_EPOCH_MILLIS = 9_000_000_000_000
 
 
+def as_number(frame: DataFrame, name: str) -> Column:
+    """A column of `frame` as it is, or as epoch microseconds if it is a timestamp."""
+    return F.unix_micros(name) if frame.schema[name].dataType == TimestampType() else F.col(name)
+
+
 def floor_time(time: ColumnLike, width: int) -> Column:
     """Start of the clock interval, `width` microseconds long, that holds `time`."""
     micros = F.unix_micros(time)

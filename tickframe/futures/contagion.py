@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.clock import MILLISECOND, SECOND
 from tickframe.futures.contracts import CONTRACT_DAY
 from tickframe.operators.asof import Lookup, Roster, asof_join
-from tickframe.operators.blocks import has_large_group
+from tickframe.operators.blocks import Groups
 from tickframe.operators.scan import scan, total
 from tickframe.operators.sessions import sessionize
 from tickframe.workspace import lookup_table, materialize
@@ -44,13 +44,14 @@ def co_jumps(jumps: DataFrame, within: int = FOLLOW_WITHIN) -> DataFrame:
     instants = jumps.groupBy(*CONTRACT_DAY, "local_time").agg(
         *(F.sum(amount).alias(f"new_{name}") for name, amount in amounts.items())
     )
-    totals = scan(instants, CONTRACT_DAY, ["local_time"]).running(
+    days = Groups.measure(jumps, ["file_date"])
+    totals = scan(days.share(instants), CONTRACT_DAY, ["local_time"], days).running(
         **{name: total(f"new_{name}") for name in amounts}
     )
     around = asof_join(
         jumps.withColumnRenamed("symbol", "trigger_symbol"),
-        totals.rows,
-        by=["file_date"],
+        days.share(totals.rows),
+        days,
         time="local_time",
         lookups={
             f"{name}_{edge}": Lookup(name, offset)
@@ -59,7 +60,6 @@ def co_jumps(jumps: DataFrame, within: int = FOLLOW_WITHIN) -> DataFrame:
         },
         roster=Roster(lookup_table(jumps.select(*CONTRACT_DAY).distinct()), "symbol"),
         probe_id="seq",
-        split=has_large_group(jumps, ["file_date"]),
     )
     followers = F.col("ups") + F.col("downs")
     agreeing = F.col("is_up") * F.col("ups") + F.col("is_down") * F.col("downs")

@@ -33,6 +33,17 @@ ACTIVE_VOLUME = 50_000
 LEADER_VOLUME = 10_000
 RUNNER_UP_SHARE = 0.1
 
+# Every product adds twelve columns to the wide tables.
+MAX_PRODUCTS = 500
+
+
+def known_products(specs: DataFrame) -> list[str]:
+    """The products that have a specification, and hence prices, in order."""
+    products = sorted(product for (product,) in specs.select("product").take(MAX_PRODUCTS + 1))
+    if len(products) > MAX_PRODUCTS:
+        raise ValueError(f"at most {MAX_PRODUCTS} products can be laid out side by side")
+    return products
+
 
 def with_specs(frame: DataFrame, specs: DataFrame) -> DataFrame:
     """Add the symbol's `product`, `multiplier` and `tick_size`; the last two may be null."""

@@ -5,6 +5,8 @@ The exchange dates ticks after midnight a day early and gives several ticks the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,22 +26,25 @@ def day_starts(ticks: DataFrame, zone: str = FUTURES.zone) -> DataFrame:
     )
 
 
-def roll_overnight(ticks: DataFrame, tolerance: int = 0) -> DataFrame:
-    """Add `ts`: the exchange time, a day later if it precedes the column `day_start`.
+def roll_overnight(ticks: DataFrame, starts: DataFrame, tolerance: int = 0) -> DataFrame:
+    """Add the `day_starts`, and `ts`: the exchange time, a day later if it precedes the start.
 
     Opening ticks are stamped just before they are received, so they are rolled too, unless
     `tolerance` (in microseconds) covers the feed's latency. Ticks without a stamp are dropped.
     """
     rolled = elapsed("exchange_time", "day_start") > tolerance
-    return ticks.where(F.col("exchange_time").isNotNull()).withColumns(
-        {"rolled": rolled, "ts": shift_time("exchange_time", F.when(rolled, DAY).otherwise(0))}
+    return (
+        ticks.where(F.col("exchange_time").isNotNull())
+        .join(F.broadcast(starts), "file_date")  # one row per calendar day
+        .withColumn("rolled", rolled)
+        .withColumn("ts", shift_time("exchange_time", F.when(rolled, DAY).otherwise(0)))
     )
 
 
-def claims(ticks: DataFrame, *values: str) -> DataFrame:
+def claims(ticks: DataFrame, series: Sequence[str], *values: str) -> DataFrame:
     """The ticks that may end up owning a final time `ts`, with their `seq` and `values`.
 
-    Of a contract's ticks with one stamp, the first stays and the others are `nudged` half a second
+    Of a series' ticks with one stamp, the first stays and the others are `nudged` half a second
     on, where only the last can prevail. Two rows therefore stand for any number of equal stamps.
     Where two claims meet, the higher `seq` wins.
     """
@@ -51,18 +56,17 @@ def claims(ticks: DataFrame, *values: str) -> DataFrame:
     moves = F.struct(shift_time("ts", NUDGE).alias("ts"), F.lit(True).alias("nudged"), *last)
     claimed = F.when(F.count("*") > 1, F.array(stays, moves)).otherwise(F.array(stays))
     return (
-        ticks.groupBy(*CONTRACT_DAY, "ts")
+        ticks.groupBy(*series, "ts")
         .agg(claimed.alias("_claims"))
-        .select(*CONTRACT_DAY, F.inline("_claims"))
+        .select(*series, F.inline("_claims"))
     )
 
 
 def repair_exchange_times(ticks: DataFrame, tolerance: int = 0) -> DataFrame:
     """Every distinct message with its final time, and whether it was rolled, nudged and kept."""
-    starts = F.broadcast(day_starts(ticks))  # one row per calendar day
-    rolled = roll_overnight(unique_messages(ticks).join(starts, "file_date"), tolerance)
+    rolled = roll_overnight(unique_messages(ticks), day_starts(ticks), tolerance)
     winner = F.max("seq").over(Window.partitionBy(*CONTRACT_DAY, "ts"))
-    outcomes = claims(rolled).select(
+    outcomes = claims(rolled, CONTRACT_DAY).select(
         "file_date", "seq", "nudged", (F.col("seq") == winner).alias("kept")
     )
     return (

@@ -7,7 +7,7 @@ cleaning with the panels, which work on the repaired exchange clock.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +23,11 @@ from tickframe.futures.contracts import (
 )
 from tickframe.markets import MOVE_OFFSETS_MS
 from tickframe.operators.asof import Roster, asof_join, last_per_instant
-from tickframe.operators.blocks import has_large_group
+from tickframe.operators.blocks import Groups
 from tickframe.operators.horizons import price_change, price_lookups, stack_offsets
 from tickframe.operators.medians import describe
 from tickframe.operators.scan import Running, previous, scan, total
-from tickframe.workspace import lookup_table
+from tickframe.workspace import lookup_table, materialize
 
 # A quote continues the one before only if it is received less than this much later.
 MAX_QUOTE_GAP = MINUTE
@@ -63,16 +63,15 @@ def with_jump_sizes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def quote_steps(ticks: DataFrame) -> DataFrame:
+def quote_steps(ticks: DataFrame, days: Groups | None = None) -> DataFrame:
     """The two-sided ticks, each compared with its contract's previous one in file order."""
-    quotes = scan(ticks.where(two_sided()), CONTRACT_DAY, ["seq"])
+    quotes = scan(ticks.where(two_sided()), CONTRACT_DAY, ["seq"], days)
     return with_jump_sizes(quotes.running(**previous_quote()).rows)
 
 
-def price_jumps(ticks: DataFrame, min_volume: int = ACTIVE_VOLUME) -> DataFrame:
-    """The ticks at which an active contract's quote jumped clear of its previous quote."""
-    jumps = quote_steps(ticks).where(is_jump())
-    active = active_contracts(ticks, min_volume)
+def price_jumps(ticks: DataFrame, active: DataFrame, days: Groups | None = None) -> DataFrame:
+    """The ticks at which the quote of one of the `active` contracts jumped clear of the last."""
+    jumps = quote_steps(ticks, days).where(is_jump())
     return jumps.join(active, CONTRACT_DAY, "left_semi").select(*JUMP_COLUMNS)
 
 
@@ -123,20 +122,31 @@ def contiguous_quote_runs(ticks: DataFrame) -> DataFrame:
     )
 
 
-def jump_responses(
+class JumpStudy(NamedTuple):
+    jumps: DataFrame
+    responses: DataFrame
+
+
+def jump_study(
     ticks: DataFrame,
     specs: DataFrame,
-    jumps: DataFrame,
     *,
     offsets_ms: Sequence[int] = MOVE_OFFSETS_MS,
     min_volume: int = ACTIVE_VOLUME,
     tick_of: Literal["trigger", "responder"] = "trigger",
-) -> DataFrame:
-    """Each active contract's move at every offset from each of the `jumps`, in `move_ticks`.
+) -> JumpStudy:
+    """The active contracts' jumps, and each active contract's move at every offset from each jump.
 
-    Moves are counted in the trigger's price steps, or with `tick_of` in the responder's own.
+    `move_ticks` counts the trigger's price steps, or with `tick_of` the responder's own.
     `jump_ticks` is the size of the jump in the trigger's price steps, negative for a fall.
     """
+    days = Groups.measure(ticks, ["file_date"])
+    active = lookup_table(
+        with_specs(active_contracts(ticks, min_volume), specs).select(
+            *CONTRACT_DAY, F.col("tick_size").alias("responder_tick")
+        )
+    )
+    jumps = materialize(price_jumps(ticks, active, days))
     triggers = with_specs(jumps, specs).select(
         "file_date",
         "local_time",
@@ -146,21 +156,18 @@ def jump_responses(
         "up",
         (-F.col("down")).alias("down"),
     )
-    responders = with_specs(active_contracts(ticks, min_volume), specs).select(
-        *CONTRACT_DAY, F.col("tick_size").alias("responder_tick")
-    )
+    prices = priced_ticks(ticks.join(active, CONTRACT_DAY, "left_semi"), specs)
     around = asof_join(
         triggers,
-        last_per_instant(priced_ticks(ticks, specs), [*CONTRACT_DAY, "local_time"], ["wmid"]),
-        by=["file_date"],
+        days.share(last_per_instant(prices, [*CONTRACT_DAY, "local_time"], ["wmid"])),
+        days,
         time="local_time",
         lookups=price_lookups("wmid", offsets_ms),
-        roster=Roster(lookup_table(responders), "symbol"),
+        roster=Roster(active, "symbol"),
         probe_id="event_seq",
-        split=has_large_group(ticks, ["file_date"]),
     )
     moves = {offset: price_change(offset) / F.col(f"{tick_of}_tick") for offset in offsets_ms}
-    return by_direction(around).select(
+    responses = by_direction(around).select(
         "file_date",
         "trigger_symbol",
         "event_seq",
@@ -169,6 +176,7 @@ def jump_responses(
         stack_offsets(moves, "move_ticks"),
         (F.col("size") / F.col("trigger_tick")).alias("jump_ticks"),
     )
+    return JumpStudy(jumps, responses)
 
 
 def with_product_pair(responses: DataFrame) -> DataFrame:

@@ -1,34 +1,39 @@
-"""Session panels: every liquid contract's price around each moment of the market's timeline."""
+"""Session panels: every liquid contract's price around each moment of the market's timeline.
+
+The prices of one moment travel together as an array with two slots per product. Filling and looking
+up offsets therefore cost one row per moment, and rows per contract appear only at the very end.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.clock import MINUTE, SECOND, elapsed
-from tickframe.functions.columns import first_by
-from tickframe.functions.quotes import contract_label, product_code
+from tickframe.functions.clock import MILLISECOND, MINUTE, SECOND, elapsed
+from tickframe.functions.quotes import contract_label
 from tickframe.futures.contracts import (
     CONTRACT_DAY,
     MESSAGE_KEY,
+    known_products,
     liquid_contracts,
     unique_messages,
     with_wmid,
 )
 from tickframe.futures.exchange_clock import claims, day_starts, roll_overnight
 from tickframe.markets import OFFSETS_MS
-from tickframe.operators.asof import Lookup, Roster, asof_join, last_per_instant
-from tickframe.operators.blocks import has_large_group
+from tickframe.operators.asof import asof_self_join, last_per_instant
+from tickframe.operators.blocks import Groups
 from tickframe.operators.horizons import price_lookups, price_name, stack_offsets
-from tickframe.operators.scan import highest, previous, scan
+from tickframe.operators.scan import earliest, highest, latest, previous, scan
 from tickframe.operators.sessions import sessionize
 from tickframe.operators.trailing import trailing_mean
-from tickframe.workspace import lookup_table, materialize
+from tickframe.workspace import lookup_table
 
 SESSION = ["file_date", "session"]
+MOMENT = ["file_date", "trade_date", "session", "ts"]
 SESSION_GAP = 20 * MINUTE
 
 # Night, morning and afternoon. Later sessions are strays, made by outages and rolled stamps.
@@ -39,23 +44,25 @@ REGULAR_SESSIONS = 3
 class SessionPrices:
     """The cleaned price series of the liquid contracts, from which panels are made.
 
-    `prices` has `file_date`, `session`, `symbol`, `ts` and `price`, which may be null.
-    `contracts` has `file_date`, `trade_date`, `symbol` and `is_leader`.
+    `prices` has the columns of `MOMENT`, `symbol`, `slot` and `price`, which may be null.
+    `contracts` has `file_date`, `product`, `symbol`, `is_leader` and `slot`. The leaders of
+    `products` take the first slots and their runners-up the next; other products have no slot.
     """
 
     prices: DataFrame
     contracts: DataFrame
-
-    def only_contracts(self, condition: Column) -> SessionPrices:
-        """Report fewer contracts. The others still contribute their times to the timeline."""
-        return replace(self, contracts=self.contracts.where(condition))
-
-    def only_sessions(self, count: int) -> SessionPrices:
-        return replace(self, prices=self.prices.where(F.col("session") < count))
-
-    def openings(self) -> DataFrame:
-        """Each contract's first price in each session."""
-        return self.prices.groupBy(*SESSION, "symbol").agg(first_by("price", "ts").alias("opening"))
+    products: list[str]
+    slots: int
+    days: Groups
+
+    def of_leaders(self, sessions: int = REGULAR_SESSIONS) -> SessionPrices:
+        """The leaders in each day's first sessions. Runners-up still add their times."""
+        return replace(
+            self,
+            prices=self.prices.where(F.col("session") < sessions),
+            contracts=self.contracts.where("is_leader"),
+            slots=len(self.products),
+        )
 
 
 def session_prices(
@@ -71,20 +78,50 @@ def session_prices(
     Sessions belong to the whole market: one ends only when no liquid contract ticks for longer
     than `session_gap`.
     """
+    days, products = Groups.measure(ticks, ["file_date"]), known_products(specs)
     narrow = with_wmid(ticks, specs).select(
         *MESSAGE_KEY, "seq", "volume", F.col(price).alias("price")
     )
-    messages = materialize(unique_messages(narrow).drop("turnover", "copies"))
+    messages = days.share(unique_messages(days.gather(narrow)).drop("turnover", "copies"))
+
+    place = F.array_position(F.lit(products).cast("array<string>"), F.col("product"))
+    slot = F.nullifzero(place) - 1 + F.when(F.col("is_leader"), 0).otherwise(len(products))
     contracts = lookup_table(
-        liquid_contracts(messages)
-        .join(day_starts(ticks), "file_date")
-        .select("file_date", "trade_date", "day_start", "symbol", "is_leader")
-    )
-    rolled = roll_overnight(messages.join(contracts, CONTRACT_DAY), rollover_tolerance)
-    prices = materialize(last_per_instant(claims(rolled, "price"), [*CONTRACT_DAY, "ts"], ["price"]))
-    return SessionPrices(
-        sessionize(prices, ["file_date"], "ts", session_gap), contracts.drop("day_start")
+        liquid_contracts(messages).select(
+            "file_date", "product", "symbol", "is_leader", slot.cast("int").alias("slot")
+        )
     )
+    liquid = messages.join(contracts, CONTRACT_DAY)
+    series = [*CONTRACT_DAY, "trade_date", "slot"]
+    claimed = claims(roll_overnight(liquid, day_starts(ticks), rollover_tolerance), series, "price")
+    prices = days.share(last_per_instant(claimed, [*series, "ts"], ["price"]))
+    prices = sessionize(prices, ["file_date"], "ts", session_gap, within=days)
+    return SessionPrices(prices, contracts, products, 2 * len(products), days)
+
+
+def price_arrays(
+    series: SessionPrices, offsets_ms: Sequence[int] = OFFSETS_MS, *, rebased: bool = False
+) -> DataFrame:
+    """One row per moment, with an array of prices by slot for every offset.
+
+    If `rebased`, every price is divided by its slot's first price of the session.
+    """
+    slots = [f"_{slot}" for slot in range(series.slots)]
+    posted = (F.expr(f"max(if(slot = {i}, price, null)) AS {name}") for i, name in enumerate(slots))
+    moments = series.days.share(series.prices.groupBy(*MOMENT).agg(F.count("*"), *posted))
+    fills = {f"now{slot}": latest(slot) for slot in slots}
+    if rebased:
+        fills |= {f"opening{slot}": earliest(slot) for slot in slots}
+    moments = moments.withColumn("at", F.unix_micros("ts"))
+    sessions = series.days.narrowed(moments, SESSION)
+    filled = scan(moments, SESSION, ["at"], sessions).running(**fills)
+    cells = ", ".join(f"now{slot} / opening{slot}" if rebased else f"now{slot}" for slot in slots)
+    return asof_self_join(
+        filled.rows.selectExpr(*MOMENT, "at", f"CAST(array({cells}) AS array<double>) AS now"),
+        sessions,
+        time="at",
+        lookups=price_lookups("now", offsets_ms),
+    ).drop("at")
 
 
 def build_panels(
@@ -95,26 +132,21 @@ def build_panels(
     Prices never cross a session. A lookup beyond the session's end gives its last price, so late
     labels cover a shorter horizon; `null_past_end` blanks them instead.
     """
-    timeline = series.prices.select(*SESSION, "ts").distinct()
-    lookups = price_lookups("price", offsets_ms)
-    panels = asof_join(
-        timeline,
-        series.prices,
-        by=SESSION,
-        time="ts",
-        lookups=lookups,
-        roster=Roster(series.contracts, "symbol"),
-        split=has_large_group(series.prices, SESSION),
-    )
+    arrays = price_arrays(series, offsets_ms)
     if null_past_end:
-        ends = lookup_table(series.prices.groupBy(*SESSION).agg(F.max("ts").alias("_end")))
-        panels = panels.join(ends, SESSION).withColumns(
-            {
-                name: F.when(elapsed("ts", "_end") >= lookup.offset, F.col(name))
-                for name, lookup in lookups.items()
-            }
-        )
-    return panels.select("file_date", "trade_date", "session", "ts", "symbol", "is_leader", *lookups)
+        ends = lookup_table(series.prices.groupBy(*SESSION).agg(F.max("ts").alias("end")))
+        within = {
+            price_name(offset): elapsed("ts", "end") >= offset * MILLISECOND for offset in offsets_ms
+        }
+        blanked = {name: F.when(condition, F.col(name)) for name, condition in within.items()}
+        arrays = arrays.join(ends, SESSION).withColumns(blanked).drop("end")
+    return by_contract(arrays, series.contracts)
+
+
+def by_contract(arrays: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Give each of the day's contracts a row, with its own slot of every array of `price_arrays`."""
+    cells = (f"{name}[slot] AS {name}" for name in arrays.columns if name not in MOMENT)
+    return arrays.join(contracts, "file_date").selectExpr(*MOMENT, "symbol", "is_leader", *cells)
 
 
 def stack_panels(panels: DataFrame, offsets_ms: Sequence[int] = OFFSETS_MS) -> DataFrame:
@@ -129,13 +161,13 @@ def stack_panels(panels: DataFrame, offsets_ms: Sequence[int] = OFFSETS_MS) -> D
 
 def session_catalog(series: SessionPrices) -> DataFrame:
     """Each session's bounds and size, worked out without building its panel."""
-    days = series.contracts.groupBy("file_date", "trade_date").agg(F.count("*").alias("contracts"))
-    priced_symbol = F.when(F.col("price").isNotNull(), F.col("symbol"))
-    sessions = series.prices.groupBy(*SESSION).agg(
+    days = series.contracts.groupBy("file_date").agg(F.count("*").alias("contracts"))
+    priced_slot = F.when(F.col("price").isNotNull(), F.col("slot"))
+    sessions = series.prices.groupBy(*SESSION, "trade_date").agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count_distinct("ts").alias("time_points"),
-        F.count_distinct(priced_symbol).alias("priced_contracts"),
+        F.size(F.collect_set(priced_slot)).cast("bigint").alias("priced_contracts"),
     )
     return sessions.join(days, "file_date").select(
         *SESSION,
@@ -154,10 +186,8 @@ def session_volatility(series: SessionPrices) -> DataFrame:
 
     Carried-forward prices add no return, so the contract's own ticks are enough.
     """
-    price = F.col("price")
-    steps = scan(series.prices.where(price.isNotNull()), [*SESSION, "symbol"], ["ts"]).running(
-        before=previous(price), peak=highest(price)
-    )
+    price, own = F.col("price"), [*SESSION, "symbol"]
+    steps = scan(series.prices.dropna(subset="price"), own, ["ts"], series.days)
     log_return = F.log(price / F.coalesce("before", price))
     statistics = {
         "open_wmid": F.min_by(price, "ts"),
@@ -168,56 +198,43 @@ def session_volatility(series: SessionPrices) -> DataFrame:
         "max_drawdown": F.max(1 - price / F.col("peak")),
     }
     return (
-        steps.rows.groupBy(*SESSION, "symbol")
+        steps.running(before=previous(price), peak=highest(price))
+        .rows.groupBy(*own)
         .agg(*(statistic.alias(name) for name, statistic in statistics.items()))
         .join(series.contracts, CONTRACT_DAY)
-        .select(*SESSION, "symbol", "is_leader", *statistics)
+        .select(*own, "is_leader", *statistics)
     )
 
 
 def calendar_spreads(
     series: SessionPrices, specs: DataFrame, span: int = 300 * SECOND
 ) -> DataFrame:
-    """Each product's leader less its runner-up along the timeline, and that spread's recent mean."""
-    leader = F.col("is_leader")
-    legs = series.contracts.withColumn("product", product_code())
+    """Each product's leader less its runner-up along the timeline, with its recent mean."""
+    leader, slot = F.col("is_leader"), F.col("slot")
     pairs = lookup_table(
-        legs.groupBy("file_date", "product")
+        series.contracts.join(specs, "product")
+        .groupBy("file_date", "product", "tick_size")
         .agg(
             F.max(F.when(leader, F.col("symbol"))).alias("leader_symbol"),
             F.max(F.when(~leader, F.col("symbol"))).alias("runner_up_symbol"),
+            F.min(slot).alias("slot"),
         )
-        .where(F.col("runner_up_symbol").isNotNull())
-        .join(specs.select("product", "tick_size"), "product")
-    )
-    quotes = (
-        series.prices.join(legs, CONTRACT_DAY)
-        .groupBy(*SESSION, "product", "ts")
-        .agg(
-            F.max(F.when(leader, F.col("price"))).alias("leading"),
-            F.max(F.when(~leader, F.col("price"))).alias("following"),
-        )
+        .dropna()
     )
+    prices = F.col(price_name(0))
     spreads = (
-        asof_join(
-            series.prices.select(*SESSION, "ts").distinct(),
-            quotes,
-            by=SESSION,
-            time="ts",
-            lookups={leg: Lookup(leg) for leg in ("leading", "following")},
-            roster=Roster(pairs, "product"),
-            split=has_large_group(series.prices, SESSION),
+        price_arrays(series, [0])
+        .join(pairs, "file_date")
+        .withColumn("spread", prices[slot] - prices[slot + len(series.products)])
+        .dropna(subset="spread")
+        .select(
+            *SESSION,
+            "ts",
+            "product",
+            "leader_symbol",
+            "runner_up_symbol",
+            "spread",
+            (F.col("spread") / F.col("tick_size")).alias("spread_ticks"),
         )
-        .withColumn("spread", F.col("leading") - F.col("following"))
-        .where(F.col("spread").isNotNull())
-    )
-    return trailing_mean(spreads, [*SESSION, "product"], "ts", "spread", span, "trailing_mean").select(
-        *SESSION,
-        "ts",
-        "product",
-        "leader_symbol",
-        "runner_up_symbol",
-        "spread",
-        (F.col("spread") / F.col("tick_size")).alias("spread_ticks"),
-        "trailing_mean",
     )
+    return trailing_mean(spreads, [*SESSION, "product"], "ts", "spread", span, "trailing_mean")

@@ -14,23 +14,7 @@ from tickframe.futures import (
     microstructure,
     panels,
 )
-from tickframe.sources.tables import read_table, read_tables
-
-
-def read_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "futures_ticks")
-
-
-def read_ticks_and_specs(spark: SparkSession, folder: str) -> list[DataFrame]:
-    return read_tables(spark, folder, "futures_ticks", "contract_specs")
-
-
-def matrix_and_products(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
-    """The wide feature matrix, and the products that it has columns for."""
-    ticks, specs = read_ticks_and_specs(spark, folder)
-    products = features.known_products(specs)
-    moves = features.moves_from_prices(panels.session_prices(ticks, specs))
-    return features.feature_matrix(moves, products), products
+from tickframe.sources.tables import read_ticks, read_ticks_and_specs
 
 
 def enrich_futures(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,23 +84,25 @@ def calendar_spreads(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """All products' past moves, levels and future moves side by side, one row per moment."""
-    matrix, _ = matrix_and_products(spark, folder)
-    return matrix
+    return features.matrix_from_prices(_session_prices(spark, folder))
 
 
 def lead_lag_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of every product's past moves with every product's future moves."""
-    return features.lead_lag_correlation(*matrix_and_products(spark, folder))
+    series = _session_prices(spark, folder)
+    return features.lead_lag_correlation(features.matrix_from_prices(series), series.products)
 
 
 def future_move_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The distribution of each product's future moves at every horizon."""
-    return features.future_move_quantiles(features.moves_from_prices(_session_prices(spark, folder)))
+    moves = features.moves_from_prices(_session_prices(spark, folder))
+    return features.future_move_quantiles(moves)
 
 
 def price_jumps(spark: SparkSession, folder: str) -> DataFrame:
     """The ticks at which an active contract's quote jumped."""
-    return jumps.price_jumps(read_ticks(spark, folder))
+    ticks = read_ticks(spark, folder)
+    return jumps.price_jumps(ticks, contracts.active_contracts(ticks))
 
 
 def jump_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,8 +117,7 @@ def contiguous_quote_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Every active contract's moves around every jump, beside the size of that jump."""
-    ticks, specs = read_ticks_and_specs(spark, folder)
-    return jumps.jump_responses(ticks, specs, jumps.price_jumps(ticks))
+    return jumps.jump_study(*read_ticks_and_specs(spark, folder)).responses
 
 
 def jump_response_profile(spark: SparkSession, folder: str) -> DataFrame:

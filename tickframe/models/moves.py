@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.futures.features import feature_names
+from tickframe.futures.features import feature_array, feature_names
 from tickframe.markets import PAST_OFFSETS_MS
 from tickframe.models.holdout import Fitted
 from tickframe.operators.moments import principal_components
 from tickframe.operators.regression import (
     array_total,
+    backtest,
     cross_products,
-    prediction_moments,
+    predictions,
     ridge_coefficients,
 )
 from tickframe.sources.tables import from_rows
-from tickframe.workspace import lookup_table
+from tickframe.workspace import materialize
 
 BASIS_POINTS = 10_000
 HORIZON_MS = 60_000
@@ -32,29 +34,23 @@ def future_move_model(
 
     It is trained on the days that are not `is_test`, and scores the others.
     """
-    inputs, labels, examples = _examples(matrix, products)
-    models = lookup_table(
-        cross_products(examples.where(~is_test), "file_date", inputs, labels)
-        .groupBy(F.col("label").alias("product"))
-        .agg(array_total("sums").alias("sums"))
-        .select("product", ridge_coefficients("sums", penalty).alias("model"))
-    )
-    actuals = [cell for product, name in labels.items() for cell in (F.lit(product), F.col(name))]
-    terms = (f"coalesce(`{name}`, 0) * model[{i}]" for i, name in enumerate(inputs, start=1))
+    examples = materialize(_examples(matrix, products))
+    terms = ["intercept", *feature_names(products, PAST_OFFSETS_MS)]
+    coefficients = np.full((len(products), len(terms)), np.nan)
+    parameters = []
+    for target, sums in cross_products(examples.where(~is_test)).collect():  # one row per product
+        coefficients[target] = ridge_coefficients(sums, penalty)
+        parameters += [(products[target], *term) for term in zip(terms, coefficients[target])]
+
+    outcomes = F.arrays_zip(F.lit(list(products)), "labels", "predictions")
     scored = (
         examples.where(is_test)
-        .select("*", F.stack(F.lit(len(labels)), *actuals).alias("product", "actual"))
-        .where(F.col("actual").isNotNull())
-        .join(models, "product", "left")
-        .withColumn("predicted", F.expr(" + ".join(["model[0]", *terms])))
-        .select("file_date", "ts", "product", "actual", "predicted")
+        .withColumn("predictions", predictions(coefficients))
+        .select("file_date", "ts", F.inline(outcomes).alias("product", "actual", "predicted"))
+        .dropna(subset="actual")
     )
-    parameters = models.select(
-        "product",
-        F.col("model")[0].alias("intercept"),
-        F.map_from_arrays(F.lit(inputs), F.slice("model", 2, len(inputs))).alias("weights"),
-    )
-    return Fitted(parameters, scored)
+    schema = "product string, term string, weight double"
+    return Fitted(from_rows(matrix.sparkSession, parameters, schema), scored)
 
 
 def walk_forward_scores(
@@ -65,20 +61,19 @@ def walk_forward_scores(
     Cross products add up over days and also determine the errors, so one pass over the matrix
     serves every day's training and scoring.
     """
-    inputs, labels, examples = _examples(matrix, products)
-    history = Window.partitionBy("label").orderBy("file_date")
+    history = Window.partitionBy("target").orderBy("file_date")
     fit = F.col("fit")
     return (
-        cross_products(examples, "file_date", inputs, labels)
+        cross_products(_examples(matrix, products), ["file_date"])
         .withColumn("so_far", array_total("sums", history))
         .withColumn("earlier", F.lag("so_far").over(history))
         .where(F.col("earlier").isNotNull())
-        .withColumn("fit", prediction_moments("sums", ridge_coefficients("earlier", penalty)))
+        .withColumn("fit", backtest("earlier", "sums", penalty))
         .select(
-            F.col("label").alias("product"),
+            F.lit(list(products))[F.col("target")].alias("product"),
             "file_date",
-            F.col("earlier")[0].cast("bigint").alias("train_rows"),
-            F.col("sums")[0].cast("bigint").alias("test_rows"),
+            F.rint(F.col("earlier")[0]).cast("bigint").alias("train_rows"),
+            F.rint(F.col("sums")[0]).cast("bigint").alias("test_rows"),
             (fit["pp"] - 2 * fit["py"] + fit["yy"]).alias("model_mse"),
             fit["yy"].alias("zero_mse"),
             fit["py"].alias("mean_payoff"),
@@ -88,9 +83,8 @@ def walk_forward_scores(
 
 def product_factors(matrix: DataFrame, products: Sequence[str], factors: int = 3) -> DataFrame:
     """The principal components of the products' next-minute moves; a missing move counts as 0."""
-    _, labels, examples = _examples(matrix, products)
-    columns = list(labels.values())
-    found = principal_components(examples.select(*columns).fillna(0), columns, factors)
+    moves = _examples(matrix, products).select(F.transform("labels", F.zeroifnull).alias("moves"))
+    found = principal_components(moves, "moves", len(products), factors)
     loadings = [
         (number, product, loading, variance / found.total_variance)
         for number, (vector, variance) in enumerate(zip(found.vectors, found.variances), start=1)
@@ -101,11 +95,10 @@ def product_factors(matrix: DataFrame, products: Sequence[str], factors: int = 3
     return from_rows(matrix.sparkSession, loadings, schema)
 
 
-def _examples(
-    matrix: DataFrame, products: Sequence[str]
-) -> tuple[list[str], dict[str, str], DataFrame]:
-    """The input columns, each product's label column, and those columns in basis points."""
-    inputs = feature_names(products, PAST_OFFSETS_MS)
-    labels = dict(zip(products, feature_names(products, [HORIZON_MS])))
-    scaled = (f"`{name}` * {BASIS_POINTS} AS `{name}`" for name in (*inputs, *labels.values()))
-    return inputs, labels, matrix.selectExpr("file_date", "ts", *scaled)
+def _examples(matrix: DataFrame, products: Sequence[str]) -> DataFrame:
+    return matrix.select(
+        "file_date",
+        "ts",
+        feature_array(products, PAST_OFFSETS_MS, BASIS_POINTS).alias("inputs"),
+        feature_array(products, [HORIZON_MS], BASIS_POINTS).alias("labels"),
+    )

@@ -7,32 +7,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.futures.queries import (
-    event_returns,
-    matrix_and_products,
-    read_ticks,
-    read_ticks_and_specs,
-)
+from tickframe.futures.features import matrix_from_prices
+from tickframe.futures.jumps import jump_study
+from tickframe.futures.panels import session_prices
 from tickframe.models import moves, smiles, surface, ticks
 from tickframe.models.holdout import Fitted, on_test_day
-from tickframe.options.queries import read_market
+from tickframe.options.market import OptionMarket
+from tickframe.sources.tables import read_ticks, read_ticks_and_specs
 from tickframe.workspace import fresh_folder
 
 
 def future_move_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each product's predicted and actual next-minute move on the test days."""
     is_test = on_test_day(read_ticks(spark, folder))
-    return _saved(moves.future_move_model(*matrix_and_products(spark, folder), is_test), output)
+    return _saved(moves.future_move_model(*_matrix_and_products(spark, folder), is_test), output)
 
 
 def walk_forward_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The move model's error on every day, when trained on all days before it."""
-    return moves.walk_forward_scores(*matrix_and_products(spark, folder))
+    return moves.walk_forward_scores(*_matrix_and_products(spark, folder))
 
 
 def product_factors(spark: SparkSession, folder: str) -> DataFrame:
     """The three common factors of one-minute moves across the products."""
-    return moves.product_factors(*matrix_and_products(spark, folder))
+    return moves.product_factors(*_matrix_and_products(spark, folder))
 
 
 def next_tick_direction(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -43,7 +41,7 @@ def next_tick_direction(spark: SparkSession, folder: str, output: str | None = N
 
 def jump_impact_model(spark: SparkSession, folder: str) -> DataFrame:
     """How much of a jump's size carries over into each product's later move."""
-    return ticks.jump_impact(event_returns(spark, folder))
+    return ticks.jump_impact(jump_study(*read_ticks_and_specs(spark, folder)).responses)
 
 
 def market_regimes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -53,26 +51,31 @@ def market_regimes(spark: SparkSession, folder: str, output: str | None = None)
 
 def robust_smile_fit(spark: SparkSession, folder: str) -> DataFrame:
     """An hourly quadratic smile that off-market prices cannot bend."""
-    market = read_market(spark, folder)
+    market = OptionMarket.read(spark, folder)
     return smiles.robust_smile_fit(market.with_vols(market.front))
 
 
 def arbitrage_free_surface(spark: SparkSession, folder: str) -> DataFrame:
     """A volatility surface per quarter of an hour, free of butterfly and calendar arbitrage."""
-    market = read_market(spark, folder)
+    market = OptionMarket.read(spark, folder)
     return surface.arbitrage_free_surface(market.with_vols(market.live))
 
 
 def smile_factors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every fitted smile as three factor scores and a residual."""
-    return _saved(smiles.smile_factors(read_market(spark, folder).smiles), output)
+    return _saved(smiles.smile_factors(OptionMarket.read(spark, folder).smiles), output)
 
 
 def implied_signal_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The future's predicted and actual five-second move at option ticks of the test days."""
-    market = read_market(spark, folder)
+    market = OptionMarket.read(spark, folder)
     return _saved(smiles.implied_signal_model(market, on_test_day(market.ticks)), output)
 
 
+def _matrix_and_products(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
+    series = session_prices(*read_ticks_and_specs(spark, folder))
+    return matrix_from_prices(series), series.products
+
+
 def _saved(model: Fitted, output: str | None) -> DataFrame:
     return model.save(output or fresh_folder(model.rows.sparkSession, "model")).rows

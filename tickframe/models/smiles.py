@@ -54,8 +54,7 @@ def smile_factors(smiles: DataFrame, factors: int = 3) -> Fitted:
     There are no rows unless there are more smiles than factors. `smiles` is read twice.
     """
     fitted = smiles.where(F.col("smile").isNotNull())
-    points = fitted.selectExpr(*(f"smile[{i}] AS vol_{i}" for i in range(len(MONEYNESS_GRID))))
-    found = principal_components(points, points.columns, factors)
+    found = principal_components(fitted, "smile", len(MONEYNESS_GRID), factors)
 
     # The components are orthonormal, so they can be taken out one after another.
     rest = F.col("rest")

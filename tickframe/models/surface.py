@@ -27,7 +27,6 @@ from tickframe.options.smile import (
     shapes_smile,
     with_snapshot,
 )
-from tickframe.session import task_count
 
 # Back months are quoted too seldom for a snapshot of one minute.
 SNAPSHOT_WIDTH = 15 * MINUTE
@@ -47,11 +46,13 @@ def arbitrage_free_surface(solved: DataFrame, width: int = SNAPSHOT_WIDTH) -> Da
     """
     quote = F.struct("years_left", moneyness().alias("moneyness"), "raw_vol")
     calibrate = F.arrow_udf(_calibrate_all, _FIT).asNondeterministic()
+    # The quotes are few but costly to fit, so adaptive execution must not merge their partitions.
+    partitions = int(solved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fits = (
         with_snapshot(solved.where(shapes_smile()), width)
         .groupBy(*SNAPSHOT, "expiry", "strike")
         .agg(last_by(quote, "local_time", "seq").alias("quote"))
-        .repartition(task_count(solved.sparkSession), *SNAPSHOT)
+        .repartition(partitions, *SNAPSHOT)
         .groupBy(*SNAPSHOT)
         .agg(
             F.sort_array(F.collect_list("quote")).alias("quotes"),

@@ -13,11 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.operators.blocks import BLOCK, Blocks, plan_blocks
-from tickframe.session import task_count
+from tickframe.functions.clock import as_number
+from tickframe.operators.blocks import BLOCK, Blocks, Groups, plan_blocks
 from tickframe.workspace import materialize
 
 _BEFORE_ALL_TIME = -(2**62)
+_BEFORE_ALL_PROBES = -(2.0**64)
 
 
 class Lookup(NamedTuple):
@@ -48,42 +49,78 @@ def last_per_instant(
 def asof_join(
     probes: DataFrame,
     quotes: DataFrame,
+    groups: Groups,
     *,
-    by: Sequence[str],
     time: str,
     lookups: Mapping[str, Lookup],
     roster: Roster | None = None,
     probe_id: str | None = None,
-    split: bool = True,
 ) -> DataFrame:
-    """Add one column per entry of `lookups` to `probes`; values never cross a group of `by`.
+    """Add one column per entry of `lookups` to `probes`; values never cross one of the `groups`.
 
-    Both frames hold `by` and the non-null timestamp `time`. `quotes` has at most one row per
-    instant of a series, and no two probes are equal in every column. With a `roster`, each probe
-    gives one row per series; that fan-out happens after the shuffle.
+    Both frames hold the grouping columns and the non-null `time`, a timestamp or microseconds.
+    `quotes` has at most one row per instant of a series, and no two probes are equal in every
+    column. With a `roster`, each probe gives one row per series, after the shuffle.
 
-    Oversized groups are cut into blocks of time, and probes of one instant are told apart by the
-    number `probe_id`. Pass `split=False` to skip the measuring if all groups are known to be small.
+    `groups` is measured on the table that both frames derive from. If some are large, both frames
+    are read several times, so costly ones should be shared. Such groups are cut into blocks of
+    time, and probes of one instant are told apart by the number `probe_id`.
     """
-    series = [roster.series] if roster else []
-    values = sorted({lookup.value for lookup in lookups.values()})
-    join = _AsOfJoin(probes.columns, series, values, lookups, roster)
-    probes = probes.withColumn("_at", F.unix_micros(time))
-    quotes = quotes.select(*by, *series, F.unix_micros(time).alias("_at"), *values)
-    if not split:
-        return join.sweep(probes, quotes, Blocks(tuple(by)))
-    probes = probes.withColumn("_tie", F.col(probe_id) if probe_id else F.lit(0))
-    return join.in_blocks(materialize(probes), materialize(quotes), by)
+    join = _AsOfJoin(groups, probes.columns, _on_quotes(lookups), roster)
+    probes = probes.withColumn("_at", as_number(probes, time))
+    quotes = quotes.select(
+        *groups.by,
+        *join.series,
+        as_number(quotes, time).alias("_at"),
+        *(F.col(value.removeprefix("_quoted_")).alias(value) for value in join.values),
+    )
+    if not groups.large:
+        return join.sweep(probes, quotes, Blocks(groups.by))
+    return join.in_blocks(probes.withColumn("_tie", F.col(probe_id or "_at")), quotes)
+
+
+def asof_self_join(
+    frame: DataFrame, groups: Groups, *, time: str, lookups: Mapping[str, Lookup]
+) -> DataFrame:
+    """`asof_join` of a frame with itself; the lookups take the place of the columns they read."""
+    values = [lookup.value for lookup in lookups.values()]
+    if groups.large:
+        frame = materialize(frame)
+        return asof_join(frame.drop(*values), frame, groups, time=time, lookups=lookups)
+    rows = frame.withColumn("_at", as_number(frame, time))
+    return rows.select("*", *_range_frames(lookups, groups.by)).drop("_at", *values)
+
+
+def _on_quotes(lookups: Mapping[str, Lookup]) -> dict[str, Lookup]:
+    """The lookups under names that cannot be mistaken for columns of the probes."""
+    return {name: Lookup(f"_quoted_{value}", offset) for name, (value, offset) in lookups.items()}
+
+
+def _range_frames(lookups: Mapping[str, Lookup], keys: Sequence[str]) -> list[Column]:
+    window = Window.partitionBy(*keys).orderBy("_at")
+    return [
+        F.last(value, ignorenulls=True)
+        .over(window.rangeBetween(Window.unboundedPreceding, offset))
+        .alias(name)
+        for name, (value, offset) in lookups.items()
+    ]
 
 
 @dataclass(frozen=True)
 class _AsOfJoin:
+    groups: Groups
     probe_columns: list[str]
-    series: list[str]
-    values: list[str]
     lookups: Mapping[str, Lookup]
     roster: Roster | None
 
+    @property
+    def series(self) -> list[str]:
+        return [self.roster.series] if self.roster else []
+
+    @property
+    def values(self) -> list[str]:
+        return sorted({lookup.value for lookup in self.lookups.values()})
+
     @property
     def offsets(self) -> list[int]:
         return sorted({lookup.offset for lookup in self.lookups.values()})
@@ -93,9 +130,7 @@ class _AsOfJoin:
         listed = self.roster.table.columns if self.roster else []
         return list(dict.fromkeys(self.probe_columns + listed))
 
-    def sweep(
-        self, probes: DataFrame, quotes: DataFrame, blocks: Blocks, *keep: str
-    ) -> DataFrame:
+    def sweep(self, probes: DataFrame, quotes: DataFrame, blocks: Blocks, *keep: str) -> DataFrame:
         """Answer every lookup from the quotes of the probe's own block."""
         rows = probes.withColumn("_probe", F.lit(True)).unionByName(
             quotes.withColumn("_probe", F.lit(False)), allowMissingColumns=True
@@ -103,31 +138,27 @@ class _AsOfJoin:
         if self.roster:
             table, name = self.roster
             rows = (
-                rows.repartition(task_count(rows.sparkSession), *blocks.keys)
-                .withColumnRenamed(name, "_quoted")
+                rows.repartition(self.groups.partitions, *blocks.keys)
+                .withColumnRenamed(name, "_series")
                 .join(table, [key for key in blocks.by if key in table.columns])
-                .where(F.col("_probe") | (F.col("_quoted") == F.col(name)))
+                .where(F.col("_probe") | (F.col("_series") == F.col(name)))
             )
-        window = Window.partitionBy(*self.series, *blocks.keys).orderBy("_at")
-        found = [
-            F.last(value, ignorenulls=True)
-            .over(window.rangeBetween(Window.unboundedPreceding, offset))
-            .alias(name)
-            for name, (value, offset) in self.lookups.items()
-        ]
-        return rows.select(*self.row_columns, *keep, "_probe", *found).where("_probe").drop("_probe")
+        found = _range_frames(self.lookups, [*self.series, *blocks.keys])
+        answered = rows.select(*self.row_columns, *keep, "_probe", *found)
+        return answered.where("_probe").drop("_probe")
 
-    def in_blocks(self, probes: DataFrame, quotes: DataFrame, by: Sequence[str]) -> DataFrame:
+    def in_blocks(self, probes: DataFrame, quotes: DataFrame) -> DataFrame:
         """Cut the groups by time, and start each block from the values known before it."""
-        quotes = quotes.withColumn("_tie", F.lit(float(-(2**64))))
+        by, quote_tie = self.groups.by, F.lit(_BEFORE_ALL_PROBES)
         offsets = F.lit(self.offsets).cast("array<bigint>")
+        # A crowd of probes weighs on every time that it looks at, so the cuts must see them all.
         some_offset = offsets[F.pmod(F.hash("_at", "_tie"), F.lit(len(self.offsets)))]
         load = probes.select(*by, (F.col("_at") + some_offset).alias("_at"), "_tie")
-        blocks = plan_blocks(load.union(quotes.select(*load.columns)), by, ["_at", "_tie"])
+        blocks = plan_blocks(load.union(quotes.select(*by, "_at", quote_tie)), by, ["_at", "_tie"])
         if not blocks.split:
-            return self.sweep(probes, quotes.drop("_tie"), blocks)
+            return self.sweep(probes, quotes, blocks)
 
-        quotes = blocks.assign(quotes, "_at", "_tie").drop("_tie")
+        quotes = blocks.assign(quotes, "_at", quote_tie)
         known = blocks.carried_in(quotes, self.series, "_at", self.values)
         quotes = quotes.unionByName(materialize(known.withColumn("_at", F.lit(_BEFORE_ALL_TIME))))
         probes = blocks.assign(probes, F.col("_at") + self.offsets[0], "_tie")
@@ -151,9 +182,9 @@ class _AsOfJoin:
             .groupBy(*self.probe_columns, "_at", BLOCK)
             .agg(F.min("_offset").alias("_from"), F.max("_offset").alias("_to"))
         )
+        first, last = F.col("_from"), F.col("_to")
         answers = [
-            F.max(F.when(F.lit(offset).between(F.col("_from"), F.col("_to")), F.col(name)))
-            .alias(name)
+            F.max(F.when(F.lit(offset).between(first, last), F.col(name))).alias(name)
             for name, (_, offset) in self.lookups.items()
         ]
         partial = self.sweep(visits, quotes, blocks, "_from", "_to")

@@ -9,7 +9,7 @@ short summary from block to block. The cuts affect the balance of the work, neve
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import ColumnLike, column, last_by
+from tickframe.workspace import materialize
 
 BLOCK = "_block"
 
@@ -25,12 +26,58 @@ MAX_GROUP_ROWS = "spark.tickframe.maxGroupRows"
 
 _NEVER_CUT_BELOW = 50_000
 _ALWAYS_CUT_ABOVE = 4_000_000
+_TASKS_PER_CORE = 2
+_MIN_TASK_ROWS = 5_000
 _BLOCKS_PER_LIMIT = 4
 _SAMPLES_PER_BLOCK = 16
 # Bounds the collected cuts at any scale, and lets three sort keys share one exact double.
 _MAX_BLOCKS = 65_536
 
 
+@dataclass(frozen=True)
+class Groups:
+    """The sizes of a frame's groups, measured once for a whole chain of steps.
+
+    If none is `large`, the chain can `gather` its rows with one shuffle and do everything else in
+    place. Otherwise each step shuffles on its own finer keys, and results that are read again are
+    shared through a checkpoint.
+    """
+
+    by: tuple[str, ...]
+    largest: int
+    limit: int
+    partitions: int
+
+    @classmethod
+    def measure(cls, frame: DataFrame, by: Sequence[str]) -> Groups:
+        """Count the groups' rows, which takes one aggregation over the grouping columns."""
+        spark = frame.sparkSession
+        sizes = frame.groupBy(*by).count().agg(F.max("count"), F.sum("count"))
+        largest, total = (rows or 0 for rows in sizes.collect()[0])
+        slots = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        automatic = min(max(total // slots, _NEVER_CUT_BELOW), _ALWAYS_CUT_ABOVE)
+        limit = int(spark.conf.get(MAX_GROUP_ROWS, str(automatic)))
+        limit = max(limit, _BLOCKS_PER_LIMIT * (total // _MAX_BLOCKS + 1))
+        # Adaptive execution goes by the bytes shuffled, and cannot see a fan-out that follows.
+        most = max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return cls(tuple(by), largest, limit, min(most, total // _MIN_TASK_ROWS + 1))
+
+    @property
+    def large(self) -> bool:
+        """Whether some group is too large for one task."""
+        return self.largest > self.limit
+
+    def gather(self, frame: DataFrame) -> DataFrame:
+        return frame if self.large else frame.repartition(self.partitions, *self.by)
+
+    def share(self, frame: DataFrame) -> DataFrame:
+        return materialize(frame) if self.large else frame
+
+    def narrowed(self, frame: DataFrame, by: Sequence[str]) -> Groups:
+        """The finer groups of a frame with no more rows; measured only if they could be large."""
+        return Groups.measure(frame, by) if self.large else replace(self, by=tuple(by))
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Where the groups of a frame are cut.
@@ -102,22 +149,20 @@ class Blocks:
         )
 
 
-def has_large_group(frame: DataFrame, by: Sequence[str]) -> bool:
-    """Whether some group of `frame` is too large for one task. Runs one aggregation."""
-    return _exceeded_limit(frame, by) is not None
-
-
-def plan_blocks(frame: DataFrame, by: Sequence[str], order: Sequence[ColumnLike]) -> Blocks:
+def plan_blocks(
+    frame: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], within: Groups | None = None
+) -> Blocks:
     """Choose cuts for the oversized groups of `frame`.
 
-    `order` is one or two non-null numbers; the first of two must be exact as a double.
+    `order` is one or two non-null numbers; the first of two must be exact as a double. If the
+    groups lie `within` others that are known to be small, nothing has to be measured.
     """
     if len(order) not in (1, 2):
         raise ValueError("blocks are cut on one or two sort keys")
-    limit = _exceeded_limit(frame, by)
-    if limit is None:
+    groups = within.narrowed(frame, by) if within else Groups.measure(frame, by)
+    if not groups.large:
         return Blocks(tuple(by))
-    block_rows = max(limit // _BLOCKS_PER_LIMIT, 1)
+    block_rows = groups.limit // _BLOCKS_PER_LIMIT
     stride = min(block_rows, _SAMPLES_PER_BLOCK)
     group = Window.partitionBy(*by)
     picked = (
@@ -133,19 +178,6 @@ def plan_blocks(frame: DataFrame, by: Sequence[str], order: Sequence[ColumnLike]
     return Blocks(tuple(by), cuts, tuple({leading for leading, _ in picked}))
 
 
-def _exceeded_limit(frame: DataFrame, by: Sequence[str]) -> int | None:
-    """The limit on a group's rows if some group exceeds it, else None."""
-    spark = frame.sparkSession
-    [(largest, total)] = frame.groupBy(*by).count().agg(F.max("count"), F.sum("count")).collect()
-    if total is None:
-        return None
-    half_a_core = total // (2 * spark.sparkContext.defaultParallelism)
-    automatic = min(max(half_a_core, _NEVER_CUT_BELOW), _ALWAYS_CUT_ABOVE)
-    limit = int(spark.conf.get(MAX_GROUP_ROWS, str(automatic)))
-    limit = max(limit, _BLOCKS_PER_LIMIT * (total // _MAX_BLOCKS + 1))
-    return limit if largest > limit else None
-
-
 def _sort_keys(by: Sequence[str], order: Sequence[ColumnLike]) -> list[Column]:
     return [column(key).cast("double") for key in (F.xxhash64(*by), *order)]
 

@@ -6,7 +6,7 @@ reduces its Arrow batches with matrix products, and Spark merges the small parti
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,31 +14,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_STATISTICS = ("count", "mean_x", "mean_y", "xx", "yy", "xy")
-
+from tickframe.functions.columns import ColumnLike
+from tickframe.operators.batches import as_matrix
 
-def as_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    """Columns of doubles as one matrix, with NaN for null."""
-    return np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in columns])
+_STATISTICS = ("count", "mean_x", "mean_y", "xx", "yy", "xy")
 
 
-def pairwise_moments(frame: DataFrame, left: Sequence[str], right: Sequence[str]) -> DataFrame:
-    """Moments of each `left` column with each `right` column, over the rows that have both.
+def pairwise_moments(frame: DataFrame, left: ColumnLike, right: ColumnLike) -> DataFrame:
+    """Moments of each entry of the array `left` with each of `right`, over the rows that have both.
 
-    One row per pair with such rows: the positions `x` and `y` in the two lists, `count`, `mean_x`,
+    One row per pair with such rows: the positions `x` and `y` in the two arrays, `count`, `mean_x`,
     `mean_y` and the centred sums of products `xx`, `yy` and `xy`. The sums are centred at every
-    step, so a constant column has no variance left over from cancellation.
+    step, so a constant entry has no variance left over from cancellation.
     """
-
-    def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(_STATISTICS), len(left), len(right)))
-        for batch in batches:
-            _absorb(totals, as_matrix(batch, left), as_matrix(batch, right))
-        x, y = np.nonzero(totals[0])
-        yield pa.record_batch([x, y, *totals[:, x, y]], names=["x", "y", *_STATISTICS])
-
     schema = ", ".join(["x bigint", "y bigint", *(f"{name} double" for name in _STATISTICS)])
-    partials = frame.select(*dict.fromkeys([*left, *right])).mapInArrow(reduce_task, schema)
+    partials = frame.select(left, right).toDF("left", "right").mapInArrow(_reduce_task, schema)
 
     count, pair = F.col("count"), Window.partitionBy("x", "y")
     pooled = {
@@ -77,11 +67,10 @@ class Components:
         return self.total_variance > 1e-24 * float(self.mean @ self.mean)
 
 
-def principal_components(frame: DataFrame, columns: Sequence[str], keep: int) -> Components:
-    """The leading components of non-null `columns`, each with its largest entry positive."""
-    size = len(columns)
+def principal_components(frame: DataFrame, vector: str, size: int, keep: int) -> Components:
+    """The leading components of arrays of `size` doubles, each with its largest entry positive."""
     scatter, mean, count = np.zeros((size, size)), np.zeros(size), 0
-    for pair in pairwise_moments(frame, columns, columns).collect():
+    for pair in pairwise_moments(frame, vector, vector).collect():
         scatter[pair.x, pair.y], mean[pair.x], count = pair.xy, pair.mean_x, pair["count"]
     covariance = scatter / max(count - 1, 1)
     variances, vectors = np.linalg.eigh(covariance)
@@ -92,6 +81,18 @@ def principal_components(frame: DataFrame, columns: Sequence[str], keep: int) ->
     )
 
 
+def _reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = None
+    for batch in batches:
+        x, y = map(as_matrix, batch.columns)
+        if totals is None:
+            totals = np.zeros((len(_STATISTICS), x.shape[1], y.shape[1]))
+        _absorb(totals, x, y)
+    if totals is not None:
+        x, y = np.nonzero(totals[0])
+        yield pa.record_batch([x, y, *totals[:, x, y]], names=["x", "y", *_STATISTICS])
+
+
 def _absorb(totals: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
     """Add a batch to the running statistics. Rows with the same null columns go in together."""
     present = ~np.isnan(np.hstack([x, y]))

@@ -1,11 +1,16 @@
-"""Ridge regression from cross products, so that any number of rows needs one pass."""
+"""Ridge regression from cross products, so that any number of rows needs one pass.
+
+Examples have two arrays of doubles: `inputs`, in which null counts as 0, and `labels`, with one
+entry per target. An example whose label is null is left out for that target.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -13,36 +18,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickframe.functions.columns import ColumnLike, column
+from tickframe.operators.batches import as_lists, as_matrix, group_slices
 
+_SLICE_ROWS = 10_000
 
-def cross_products(
-    frame: DataFrame, by: str, inputs: Sequence[str], labels: Mapping[str, str]
-) -> DataFrame:
-    """Per value of `by` and `label`: the matrix Z'Z, flattened into `sums`.
 
-    A row of Z is (1, inputs, label). `labels` maps each label's name to its column. Null inputs
-    count as 0, and rows without a label are left out for that label.
-    """
+def cross_products(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and `target`: the matrix Z'Z, flattened into `sums`, for rows (1, inputs, label)."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in group_slices(batches, by, _SLICE_ROWS):
+            design, labels = _design(rows["inputs"]), as_matrix(rows["labels"])
+            for target in np.flatnonzero(~np.isnan(labels).all(axis=0)):
+                label = labels[:, target]
+                joined = np.c_[design, label][~np.isnan(label)]
+                cells = [*(rows[key][:1] for key in by), [target], [(joined.T @ joined).ravel()]]
+                yield pa.record_batch(cells, names=[*by, "target", "sums"])
 
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for group, rows in batch.groupby(by):
-                design = np.c_[np.ones(len(rows)), rows[inputs].fillna(0), np.zeros(len(rows))]
-                sums = []
-                for name, source in labels.items():
-                    design[:, -1] = rows[source]
-                    if len(labelled := design[rows[source].notna()]):
-                        sums.append((group, name, (labelled.T @ labelled).ravel()))
-                yield pd.DataFrame(sums, columns=[by, "label", "sums"])
-
-    inputs = list(inputs)
-    schema = StructType([frame.schema[by], *StructType.fromDDL("label string, sums array<double>")])
+    rows = examples.select(*by, "inputs", "labels")
+    if by:
+        rows = rows.hint("rebalance", *by).sortWithinPartitions(*by)
+    result = StructType.fromDDL("target bigint, sums array<double>")
     return (
-        frame.select(by, *inputs, *labels.values())
-        .hint("rebalance", by)
-        .sortWithinPartitions(by)
-        .mapInPandas(multiply, schema)
-        .groupBy(by, "label")
+        rows.mapInArrow(multiply, StructType([*(rows.schema[key] for key in by), *result]))
+        .groupBy(*by, "target")
         .agg(array_total("sums").alias("sums"))
     )
 
@@ -53,36 +52,47 @@ def array_total(values: ColumnLike, window: WindowSpec | None = None) -> Column:
     return vector_to_array((summary.over(window) if window else summary)["sum"])
 
 
-def ridge_coefficients(sums: ColumnLike, penalty: float) -> Column:
+def ridge_coefficients(sums: np.ndarray, penalty: float) -> np.ndarray:
     """The intercept and weights that minimise mean squared error + `penalty` * sum(weights^2)."""
+    moments = _moments(sums)
+    normal = moments[:-1, :-1] + np.diag([0, *[penalty] * (len(moments) - 2)])
+    return np.linalg.solve(normal, moments[:-1, -1])
 
-    def solve(flat: np.ndarray) -> np.ndarray:
-        moments = _square(flat) / flat[0]
-        normal = moments[:-1, :-1] + np.diag([0, *[penalty] * (len(moments) - 2)])
-        return np.linalg.solve(normal, moments[:-1, -1])
 
-    def solve_all(matrices: pd.Series) -> pd.Series:
-        return matrices.map(solve)
+def predictions(coefficients: np.ndarray) -> Column:
+    """Every target's prediction from `inputs`; null where its row of `coefficients` is NaN."""
 
-    return F.pandas_udf(solve_all, "array<double>")(sums)
+    def predict(inputs: pa.Array) -> pa.Array:
+        values = pa.array((_design(inputs) @ coefficients.T).ravel(), from_pandas=True)
+        return as_lists(np.full(len(inputs), len(coefficients)), values)
 
+    return F.arrow_udf(predict, "array<double>")("inputs")
 
-def prediction_moments(sums: ColumnLike, coefficients: ColumnLike) -> Column:
-    """How a linear model does on the rows behind `sums`, without reading them again.
 
-    A struct of the means of prediction^2 (`pp`), prediction * label (`py`) and label^2 (`yy`).
+def backtest(train: ColumnLike, test: ColumnLike, penalty: float) -> Column:
+    """Fit on one set of cross products and score on another, without reading any example again.
+
+    A struct of the test means of prediction^2 (`pp`), prediction * label (`py`) and label^2 (`yy`).
     """
 
-    def measure(flat: np.ndarray, model: np.ndarray) -> tuple[float, float, float]:
-        moments = _square(flat) / flat[0]
-        return model @ moments[:-1, :-1] @ model, model @ moments[:-1, -1], moments[-1, -1]
+    def score(train_sums: np.ndarray, test_sums: np.ndarray) -> dict[str, float]:
+        model, moments = ridge_coefficients(train_sums, penalty), _moments(test_sums)
+        return {
+            "pp": model @ moments[:-1, :-1] @ model,
+            "py": model @ moments[:-1, -1],
+            "yy": moments[-1, -1],
+        }
+
+    def score_all(train_sums: pa.Array, test_sums: pa.Array) -> pa.Array:
+        return pa.array(map(score, as_matrix(train_sums), as_matrix(test_sums)))
+
+    return F.arrow_udf(score_all, "pp double, py double, yy double")(train, test)
 
-    def measure_all(matrices: pd.Series, models: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(measure, matrices, models), columns=["pp", "py", "yy"])
 
-    return F.pandas_udf(measure_all, "pp double, py double, yy double")(sums, coefficients)
+def _design(inputs: pa.Array) -> np.ndarray:
+    return np.c_[np.ones(len(inputs)), np.nan_to_num(as_matrix(inputs))]
 
 
-def _square(flat: np.ndarray) -> np.ndarray:
-    side = int(np.sqrt(len(flat)))
-    return flat.reshape(side, side)
+def _moments(sums: np.ndarray) -> np.ndarray:
+    side = math.isqrt(len(sums))
+    return np.reshape(sums, (side, side)) / sums[0]

@@ -13,10 +13,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
-from tickframe.functions.columns import ColumnLike, column, last_by
-from tickframe.operators.blocks import BLOCK, Blocks, plan_blocks
+from tickframe.functions.clock import as_number
+from tickframe.functions.columns import ColumnLike, column, first_by, last_by
+from tickframe.operators.blocks import BLOCK, Blocks, Groups, plan_blocks
 
 # Weights double every half-life, and start again after this many so that they cannot overflow.
 _HALF_LIVES_PER_EPOCH = 256
@@ -36,6 +36,11 @@ _LAST = _Fold(
     whole=lambda value, order: last_by(value, *order),
     merge=lambda earlier, later: F.coalesce(later, earlier),
 )
+_FIRST = _Fold(
+    along=lambda value: F.first(value, ignorenulls=True),
+    whole=lambda value, order: first_by(value, *order),
+    merge=F.coalesce,
+)
 _MAX = _Fold(along=F.max, whole=lambda value, _: F.max(value), merge=F.greatest)
 _SUM = _Fold(
     along=F.sum,
@@ -53,6 +58,16 @@ class Running:
     last_row: int
 
 
+def earliest(value: ColumnLike) -> Running:
+    """The first non-null value up to and including this row."""
+    return Running(_FIRST, column(value), 0)
+
+
+def latest(value: ColumnLike) -> Running:
+    """The last non-null value up to and including this row: a forward fill."""
+    return Running(_LAST, column(value), 0)
+
+
 def previous(value: ColumnLike) -> Running:
     """The last non-null value before this row."""
     return Running(_LAST, column(value), -1)
@@ -93,18 +108,14 @@ class Scan:
     def running(self, **aggregates: Running) -> Scan:
         """Add one column per aggregate."""
         window = Window.partitionBy(*self.blocks.keys).orderBy(*self.order)
+        up_to = {row: window.rowsBetween(Window.unboundedPreceding, row) for row in (-1, 0)}
+        specs = aggregates.items()
         frame = self.frame.withColumns(
-            {
-                name: spec.fold.along(spec.value).over(
-                    window.rowsBetween(Window.unboundedPreceding, spec.last_row)
-                )
-                for name, spec in aggregates.items()
-            }
+            {name: s.fold.along(s.value).over(up_to[s.last_row]) for name, s in specs}
         )
         if not self.blocks.split:
             return replace(self, frame=frame)
 
-        specs = aggregates.items()
         summaries = self._summarise(
             self.frame, *(s.fold.whole(s.value, self.order).alias(name) for name, s in specs)
         )
@@ -146,16 +157,16 @@ class Scan:
         return replace(self, frame=joined.select(*frame.columns))
 
 
-def scan(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> Scan:
+def scan(
+    frame: DataFrame, by: Sequence[str], order: Sequence[str], within: Groups | None = None
+) -> Scan:
     """Order each group of `frame` by one or two non-null numbers or timestamps without ties.
 
-    The frame is measured first and may be read again, so materialise it if it is costly.
+    Unless the groups lie `within` others that are known to be small, the frame is measured first
+    and may be read again, so share it if it is costly.
     """
-    numbers = [
-        F.unix_micros(name) if frame.schema[name].dataType == TimestampType() else F.col(name)
-        for name in order
-    ]
-    blocks = plan_blocks(frame, by, numbers)
+    numbers = [as_number(frame, name) for name in order]
+    blocks = plan_blocks(frame, by, numbers, within)
     return Scan(blocks.assign(frame, *numbers), blocks, tuple(order))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import elapsed, floor_time
+from tickframe.operators.blocks import Groups
 from tickframe.workspace import lookup_table
 
 
@@ -19,22 +20,33 @@ def sessionize(
     *,
     end_time: str | None = None,
     name: str = "session",
+    within: Groups | None = None,
 ) -> DataFrame:
     """Number each group's runs of rows that have no gap above `max_gap` microseconds, from 0.
 
     No such gap fits inside a clock interval of that length, so only the first and last time of
-    each interval are put in order; the rows themselves are never sorted. A row that stands for
-    several times within one interval names the last of them in `end_time`.
+    each interval are put in order, and groups may have any size. A row that stands for several
+    times within one interval names the last of them in `end_time`.
 
-    The frame is read twice, so materialise it if it is costly.
+    The frame is read twice, so materialise it if it is costly. Groups that lie `within` others that
+    are known to be small are simply sorted instead.
     """
+    if within and not within.large:
+        return _number_runs(frame, by, time, end_time or time, max_gap, name)
     frame = frame.withColumn("_interval", floor_time(time, max_gap))
-    in_order = Window.partitionBy(*by).orderBy("_interval")
-    gap = elapsed(F.lag("_last").over(in_order), "_first")
-    sessions = (
-        frame.groupBy(*by, "_interval")
-        .agg(F.min(time).alias("_first"), F.max(end_time or time).alias("_last"))
-        .withColumn("_after_gap", gap > max_gap)
-        .select(*by, "_interval", F.count_if("_after_gap").over(in_order).cast("int").alias(name))
+    intervals = frame.groupBy(*by, "_interval").agg(
+        F.min(time).alias("_first"), F.max(end_time or time).alias("_last")
+    )
+    runs = _number_runs(intervals, by, "_first", "_last", max_gap, name).drop("_first", "_last")
+    return frame.join(lookup_table(runs), [*by, "_interval"]).drop("_interval")
+
+
+def _number_runs(
+    spans: DataFrame, by: Sequence[str], start: str, end: str, max_gap: int, name: str
+) -> DataFrame:
+    in_order = Window.partitionBy(*by).orderBy(start)
+    return (
+        spans.withColumn("_after_gap", elapsed(F.lag(end).over(in_order), start) > max_gap)
+        .withColumn(name, F.count_if("_after_gap").over(in_order).cast("int"))
+        .drop("_after_gap")
     )
-    return frame.join(lookup_table(sessions), [*by, "_interval"]).drop("_interval")

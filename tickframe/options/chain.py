@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.quotes import volume_record, weighted_mid
 from tickframe.markets import CALL, INDEX_FUTURE, PUT
-from tickframe.operators.asof import Lookup, asof_join, last_per_instant
+from tickframe.operators.asof import last_per_instant
 
 TICK_COLUMNS = ["seq", "file_date", "local_time", "exchange_time", "symbol"]
 TERM_COLUMNS = ["instrument_class", "strike", "expiry"]
@@ -72,24 +70,6 @@ def underlying_quotes(future_ticks: DataFrame) -> DataFrame:
     return last_per_instant(usable, ["file_date", "local_time"], UNDERLYING_COLUMNS)
 
 
-def with_underlying(
-    options: DataFrame,
-    quotes: DataFrame,
-    lookups: Mapping[str, Lookup] | None = None,
-    split: bool = True,
-) -> DataFrame:
-    """Add the underlying's prevailing quote, or other `lookups` on it, to each option tick."""
-    return asof_join(
-        options,
-        quotes,
-        by=["file_date"],
-        time="local_time",
-        lookups=lookups or {name: Lookup(name) for name in UNDERLYING_COLUMNS},
-        probe_id="seq",
-        split=split,
-    )
-
-
 def strike_ladder(front: DataFrame) -> DataFrame:
     """Each day's front-month strikes in order, with how many call and put ticks they had."""
     strike_no = F.row_number().over(Window.partitionBy("file_date").orderBy("strike"))

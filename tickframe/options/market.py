@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.operators.asof import Lookup
-from tickframe.operators.blocks import Blocks, has_large_group, plan_blocks
+from tickframe.operators.asof import Lookup, asof_join
+from tickframe.operators.blocks import Blocks, Groups, plan_blocks
 from tickframe.options import chain, implieds, pricing, smile
+from tickframe.sources.tables import read_tables
 from tickframe.workspace import lookup_table, materialize
 
 ENRICHED_COLUMNS = [
@@ -37,16 +38,19 @@ class OptionMarket:
         self.ticks = ticks
         self.listed = chain.with_terms(ticks, instruments)
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> OptionMarket:
+        """The market in a folder of input tables."""
+        return cls(*read_tables(spark, folder, "option_ticks", "instruments"))
+
     @cached_property
-    def has_large_day(self) -> bool:
-        return has_large_group(self.ticks, ["file_date"])
+    def days(self) -> Groups:
+        return Groups.measure(self.ticks, ["file_date"])
 
     @cached_property
     def file_blocks(self) -> Blocks:
         """Where large days are cut along `seq`."""
-        if self.has_large_day:
-            return plan_blocks(self.ticks, ["file_date"], ["seq"])
-        return Blocks(("file_date",))
+        return plan_blocks(self.ticks, ["file_date"], ["seq"], self.days)
 
     @cached_property
     def live(self) -> DataFrame:
@@ -71,13 +75,20 @@ class OptionMarket:
 
     @cached_property
     def underlying_quotes(self) -> DataFrame:
-        return chain.underlying_quotes(self.underlying_ticks)
+        return self.days.share(chain.underlying_quotes(self.underlying_ticks))
 
     def with_underlying(
         self, options: DataFrame, lookups: Mapping[str, Lookup] | None = None
     ) -> DataFrame:
         """Add the underlying's prevailing quote, or other `lookups` on it, to some option ticks."""
-        return chain.with_underlying(options, self.underlying_quotes, lookups, self.has_large_day)
+        return asof_join(
+            options,
+            self.underlying_quotes,
+            self.days,
+            time="local_time",
+            lookups=lookups or {name: Lookup(name) for name in chain.UNDERLYING_COLUMNS},
+            probe_id="seq",
+        )
 
     def with_vols(self, options: DataFrame) -> DataFrame:
         """Add the underlying's quote, `mid` and `raw_vol` to some live option ticks."""
@@ -133,5 +144,5 @@ class OptionMarket:
 
 
 def _per_day(frame: DataFrame) -> DataFrame:
-    """Broadcast a table that has one row per calendar day at most."""
-    return F.broadcast(frame)
+    """Compute once, and broadcast, a table that has at most one row per calendar day."""
+    return F.broadcast(materialize(frame))

@@ -6,23 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.options import chain, implieds, pricing, smile, studies
 from tickframe.options.market import OptionMarket
-from tickframe.sources.tables import read_tables
 
 _TICK = ["seq", "file_date", "symbol"]
 
 
-def read_market(spark: SparkSession, folder: str) -> OptionMarket:
-    return OptionMarket(*read_tables(spark, folder, "option_ticks", "instruments"))
-
-
 def front_month_options(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's option ticks of the nearest expiry, with strike and time to expiry."""
-    return read_market(spark, folder).front
+    return OptionMarket.read(spark, folder).front
 
 
 def underlying_price(spark: SparkSession, folder: str) -> DataFrame:
     """The most traded index future's prevailing quote at every front-month tick."""
-    market = read_market(spark, folder)
+    market = OptionMarket.read(spark, folder)
     return market.underlying_table(market.with_underlying(market.front))
 
 
@@ -48,41 +43,42 @@ def splined_vols(spark: SparkSession, folder: str) -> DataFrame:
 
 def theo_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """A model bid and ask for every front-month tick, from the last completed smile."""
-    quoted = pricing.with_theo_quotes(read_market(spark, folder).on_smile)
+    quoted = pricing.with_theo_quotes(OptionMarket.read(spark, folder).on_smile)
     return quoted.select(*_TICK, "smile_vol", "theo_bid", "theo_ask")
 
 
 def option_greeks(spark: SparkSession, folder: str) -> DataFrame:
     """Delta and vega of every front-month tick."""
-    return pricing.with_greeks(read_market(spark, folder).on_smile).select(*_TICK, "delta", "vega")
+    greeks = pricing.with_greeks(OptionMarket.read(spark, folder).on_smile)
+    return greeks.select(*_TICK, "delta", "vega")
 
 
 def implied_future_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Every front-month tick's bid, ask and trade as futures prices and sizes."""
-    return read_market(spark, folder).implied.select(*_TICK, *pricing.IMPLIED_COLUMNS)
+    return OptionMarket.read(spark, folder).implied.select(*_TICK, *pricing.IMPLIED_COLUMNS)
 
 
 def implieds_wide(spark: SparkSession, folder: str) -> DataFrame:
     """All options' latest implied futures quotes at every front-month tick."""
-    market = read_market(spark, folder)
+    market = OptionMarket.read(spark, folder)
     return implieds.implieds_wide(market.implied, market.file_blocks)
 
 
 def best_implied_future(spark: SparkSession, folder: str) -> DataFrame:
     """The best implied futures bid and ask at every tick, beside the real quote."""
-    market = read_market(spark, folder)
+    market = OptionMarket.read(spark, folder)
     return implieds.best_implied_future(market.implied, market.file_blocks)
 
 
 def relative_implied_features(spark: SparkSession, folder: str) -> DataFrame:
     """Model features from the wide implied quotes, relative to the underlying."""
-    market = read_market(spark, folder)
+    market = OptionMarket.read(spark, folder)
     return implieds.relative_implied_features(market.implied, market.file_blocks)
 
 
 def parity_forward(spark: SparkSession, folder: str) -> DataFrame:
     """The forward price implied by each strike's call and put, and its basis to the future."""
-    return studies.parity_forward(read_market(spark, folder))
+    return studies.parity_forward(OptionMarket.read(spark, folder))
 
 
 def butterfly_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,24 +88,24 @@ def butterfly_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_vol_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's smile level, skew and curvature, beside realised volatility."""
-    return studies.daily_vol_summary(read_market(spark, folder))
+    return studies.daily_vol_summary(OptionMarket.read(spark, folder))
 
 
 def vol_term_structure(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's near-the-money volatility for every quoted expiry."""
-    return studies.vol_term_structure(read_market(spark, folder))
+    return studies.vol_term_structure(OptionMarket.read(spark, folder))
 
 
 def option_delta_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Each minute's option trading as signed delta and vega."""
-    return studies.delta_flow(read_market(spark, folder))
+    return studies.delta_flow(OptionMarket.read(spark, folder))
 
 
 def option_jump_responses(spark: SparkSession, folder: str) -> DataFrame:
     """How each front-month option moves around the underlying's jumps."""
-    return studies.jump_responses(read_market(spark, folder))
+    return studies.jump_responses(OptionMarket.read(spark, folder))
 
 
 def _front_vols(spark: SparkSession, folder: str) -> DataFrame:
-    market = read_market(spark, folder)
+    market = OptionMarket.read(spark, folder)
     return market.with_vols(market.front)

@@ -56,7 +56,7 @@ def parity_forward(market: OptionMarket) -> DataFrame:
         )
     )
     return (
-        market.with_underlying(pairs, {"und": Lookup("und")})
+        market.with_underlying(market.days.share(pairs), {"und": Lookup("und")})
         .withColumn("basis", F.col("forward_price") - F.col("und"))
         .drop("local_time", "seq")
     )
@@ -155,17 +155,18 @@ def delta_flow(market: OptionMarket) -> DataFrame:
 
 def jump_responses(market: OptionMarket) -> DataFrame:
     """Each front-month option's mean move, in price units, around the underlying's jumps."""
-    jumps = quote_steps(market.underlying_ticks).where(is_jump())
+    days = market.days
+    jumps = quote_steps(market.underlying_ticks, days).where(is_jump())
+    responders = lookup_table(market.front.select("file_date", "symbol").distinct())
     mids = market.front.where(two_sided()).withColumn("mid", mid())
     around = asof_join(
-        jumps.select("file_date", "seq", "local_time", "up", "down"),
-        last_per_instant(mids, ["file_date", "symbol", "local_time"], ["mid"]),
-        by=["file_date"],
+        days.share(jumps.select("file_date", "seq", "local_time", "up", "down")),
+        days.share(last_per_instant(mids, ["file_date", "symbol", "local_time"], ["mid"])),
+        days,
         time="local_time",
         lookups=price_lookups("mid", MOVE_OFFSETS_MS),
-        roster=Roster(lookup_table(market.front.select("file_date", "symbol").distinct()), "symbol"),
+        roster=Roster(responders, "symbol"),
         probe_id="seq",
-        split=market.has_large_day,
     )
     group = ["file_date", "direction", "symbol"]
     summaries = by_direction(around).groupBy(*group).agg(

@@ -5,14 +5,16 @@ Each writes into a new folder of the shared workspace and returns its main table
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.futures.features import leader_moves
 from tickframe.markets import BONDS, FUTURES, OPTIONS, Dataset
-from tickframe.options.queries import read_market
+from tickframe.options.market import OptionMarket
 from tickframe.plans import futures_jobs, ingest, nightly, option_jobs, schedule
-from tickframe.sources.captures import restore_captures
+from tickframe.sources.captures import restored_source
 from tickframe.sources.store import Store, replace_all
 from tickframe.sources.tables import read_table, read_tables, table_path
 from tickframe.workspace import fresh_folder
@@ -23,13 +25,6 @@ LOADED_FUTURES = [*_LINE, *_BOOK, "turnover", "last", "lastsize"]
 LOADED_OPTIONS = [*_LINE, "instrument_class", *_BOOK, "last", "lastsize"]
 
 
-def restored_source(spark: SparkSession, folder: str, dataset: Dataset) -> str:
-    """Lay a market's archived dumps out as capture folders, and return where they are."""
-    source = fresh_folder(spark, f"{dataset.market}-captures")
-    restore_captures(_dumps(spark, folder, dataset), read_table(spark, folder, "dump_lines"), source)
-    return source
-
-
 def pending_days(spark: SparkSession, folder: str) -> DataFrame:
     """For each dataset, the available days and whether each is due, finished or ineligible."""
     return schedule.day_status(
@@ -110,14 +105,14 @@ def price_band_dataset(
     spark: SparkSession, folder: str, lo: float = 1.5, hi: float = 3.0
 ) -> DataFrame:
     """The enriched option ticks whose ask lies inside a band."""
-    return _band(spark, folder, option_jobs.price_band(lo, hi))
+    return _band(option_jobs.write_price_band, spark, folder, lo, hi)
 
 
 def low_delta_dataset(
     spark: SparkSession, folder: str, lo: float = 0.02, hi: float = 0.2
 ) -> DataFrame:
     """The enriched option ticks that are far out of the money by their delta."""
-    return _band(spark, folder, option_jobs.delta_band(lo, hi)).select(
+    return _band(option_jobs.write_delta_band, spark, folder, lo, hi).select(
         *("seq", "file_date", "local_time", "symbol", "instrument_class", "strike", "bp0", "ap0"),
         *("theo_bid", "theo_ask", "delta", "vega", "raw_vol"),
     )
@@ -165,14 +160,15 @@ def _ingest_options_market(spark: SparkSession, folder: str, mode: str) -> DataF
     return store.read("ticks").select(*LOADED_OPTIONS)
 
 
-def _from_futures_ticks(job, spark: SparkSession, folder: str) -> Store:
+def _from_futures_ticks(job: Callable[..., Store], spark: SparkSession, folder: str) -> Store:
     ticks, specs = table_path(folder, "futures_ticks"), read_table(spark, folder, "contract_specs")
     return job(spark, ticks, fresh_folder(spark, "futures"), specs)
 
 
-def _band(spark: SparkSession, folder: str, band: option_jobs.Band) -> DataFrame:
+def _band(
+    job: Callable[..., Store], spark: SparkSession, folder: str, lo: float, hi: float
+) -> DataFrame:
     """Store the enriched `front` table, which is all that an extract reads, and cut the band."""
     enriched = Store(spark, fresh_folder(spark, "option-analytics"))
-    enriched.commit({"front": replace_all(read_market(spark, folder).enriched)})
-    extract = option_jobs.write_band(spark, enriched.root, fresh_folder(spark, "bands"), band)
-    return extract.read("ticks")
+    enriched.commit({"front": replace_all(OptionMarket.read(spark, folder).enriched)})
+    return job(spark, enriched.root, fresh_folder(spark, "bands"), lo, hi).read("ticks")

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import DAY, HOUR, MILLISECOND, elapsed
 from tickframe.functions.quotes import product_code, two_sided
 from tickframe.markets import FUTURES, OPTIONS
 from tickframe.operators.scan import highest, position, previous, scan
+from tickframe.sources.tables import read_tables
 
 MARKET_DAY = ["file_date", "market"]
 
@@ -24,6 +25,12 @@ def union_markets(ticks_by_market: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
 
+def read_both_markets(spark: SparkSession, folder: str) -> DataFrame:
+    """The futures and option ticks in a folder of input tables."""
+    futures, options = read_tables(spark, folder, "futures_ticks", "option_ticks")
+    return union_markets({FUTURES.market: futures, OPTIONS.market: options})
+
+
 def quality_report(ticks: DataFrame, specs: DataFrame, instruments: DataFrame) -> DataFrame:
     """Count each market day's unusable quotes, unknown symbols and rows out of order."""
     faults = {

@@ -4,27 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.markets import FUTURES, OPTIONS
 from tickframe.quality import audit
 from tickframe.sources.tables import read_tables
 
 
-def read_both_markets(spark: SparkSession, folder: str) -> DataFrame:
-    futures, options = read_tables(spark, folder, "futures_ticks", "option_ticks")
-    return audit.union_markets({FUTURES.market: futures, OPTIONS.market: options})
-
-
 def tick_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored day's counts of unusable, unknown and out-of-order ticks."""
     listings = read_tables(spark, folder, "contract_specs", "instruments")
-    return audit.quality_report(read_both_markets(spark, folder), *listings)
+    return audit.quality_report(audit.read_both_markets(spark, folder), *listings)
 
 
 def repair_receive_times(spark: SparkSession, folder: str) -> DataFrame:
     """Every tick with a receive time that strictly increases along its day's file."""
-    return audit.repair_receive_times(read_both_markets(spark, folder))
+    return audit.repair_receive_times(audit.read_both_markets(spark, folder))
 
 
 def latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's feed latency percentiles."""
-    return audit.latency_quantiles(read_both_markets(spark, folder))
+    return audit.latency_quantiles(audit.read_both_markets(spark, folder))

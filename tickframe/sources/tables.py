@@ -38,6 +38,16 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def read_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """The futures ticks."""
+    return read_table(spark, folder, "futures_ticks")
+
+
+def read_ticks_and_specs(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The futures ticks and their contract specifications."""
+    return read_tables(spark, folder, "futures_ticks", "contract_specs")
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 

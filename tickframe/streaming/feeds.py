@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tickframe.session import task_count
 from tickframe.sources.files import Folder
 from tickframe.workspace import fresh_folder
 
@@ -32,9 +31,10 @@ def replay(
 ) -> None:
     """Run a streaming job over stored ticks in file order, to backfill or to test it on history."""
     spark = ticks.sparkSession
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = Folder(spark, fresh_folder(spark, "replay"))
     (
-        ticks.repartitionByRange(max(batches, task_count(spark)), "file_date", "seq")
+        ticks.repartitionByRange(max(batches, slices), "file_date", "seq")
         .withColumn("slice", F.format_string("%09d", F.spark_partition_id()))
         .write.parquet(staged.path, partitionBy="slice")
     )

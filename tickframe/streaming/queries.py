@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.futures.microstructure import bar_prices
-from tickframe.futures.queries import read_ticks, read_ticks_and_specs
 from tickframe.markets import FUTURES
 from tickframe.plans.ingest import tick_store
-from tickframe.plans.queries import LOADED_FUTURES, restored_source
-from tickframe.quality.queries import read_both_markets
+from tickframe.plans.queries import LOADED_FUTURES
+from tickframe.quality.audit import read_both_markets
+from tickframe.sources.captures import restored_source
 from tickframe.sources.store import Store
-from tickframe.sources.tables import read_table, read_tables
+from tickframe.sources.tables import read_table, read_tables, read_ticks, read_ticks_and_specs
 from tickframe.streaming import feeds, signals, views
 from tickframe.streaming.ingest import start_ingest
 from tickframe.workspace import fresh_folder

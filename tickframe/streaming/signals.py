@@ -21,7 +21,7 @@ from tickframe.futures.features import move_name
 from tickframe.futures.jumps import JUMP_COLUMNS, is_jump, previous_quote, with_jump_sizes
 from tickframe.markets import FUTURE_OFFSETS_MS, INDEX_FUTURE, PAST_OFFSETS_MS
 from tickframe.operators.asof import asof_join, last_per_instant
-from tickframe.operators.blocks import has_large_group
+from tickframe.operators.blocks import Groups
 from tickframe.operators.horizons import price_change, price_lookups, price_name, stack_offsets
 from tickframe.operators.scan import highest, previous, scan
 from tickframe.options.chain import future_price, live_options, with_terms
@@ -82,14 +82,14 @@ def start_jump_outcomes(
             .agg(F.max_by("wmid", F.struct("local_time", "seq")).alias("wmid"))
             .withColumnRenamed("instant", "local_time")
         )
+        contracts = Groups.measure(prices, CONTRACT_DAY)
         around = asof_join(
-            jumps,
-            quotes,
-            by=CONTRACT_DAY,
+            contracts.share(jumps),
+            contracts.share(quotes),
+            contracts,
             time="local_time",
             lookups=price_lookups("wmid", FUTURE_OFFSETS_MS),
             probe_id="event_seq",
-            split=has_large_group(prices, CONTRACT_DAY),
         )
         moves = {offset: price_change(offset) / F.col("tick_size") for offset in FUTURE_OFFSETS_MS}
         outcomes = with_specs(around, specs).select(*event, stack_offsets(moves, "move_ticks"))
@@ -119,16 +119,20 @@ def start_past_moves(
         days = days_of(batch)
         new = priced_ticks(batch, specs).select(*CONTRACT_DAY, "seq", "local_time", "wmid")
         opening = F.struct(F.bitwise_not("seq"), "wmid")
-        ordered = scan(_with_context(new, store, days), CONTRACT_DAY, ["seq"])
-        ticks = materialize(ordered.running(clock=highest("local_time"), first=highest(opening)).rows)
+        ticks = _with_context(new, store, days)
+        contracts = Groups.measure(ticks, CONTRACT_DAY)
+        ticks = materialize(
+            scan(ticks, CONTRACT_DAY, ["seq"], contracts)
+            .running(clock=highest("local_time"), first=highest(opening))
+            .rows
+        )
         around = asof_join(
             ticks.where("is_new"),
             last_per_instant(ticks, [*CONTRACT_DAY, "clock"], ["wmid"]),
-            by=CONTRACT_DAY,
+            contracts,
             time="clock",
             lookups=lookups,
             probe_id="seq",
-            split=ordered.blocks.split,
         )
         base = F.col("first.wmid")
         level = F.col("wmid") / base
