@@ -110,5 +110,5 @@ def _option_quote(chance: random.Random, listed: list[dict], day) -> dict:
         vol = chance.choice([0.3, 0.31, 0.33] * 6 + [0.05, 6])
         price = round(exact_black_price(sign, 260, instrument["strike"], years, vol), 2)
         half_spread = 0.01
-    bid, ask = price - half_spread, price + half_spread
-    return {"symbol": instrument["symbol"], "bp0": bid, "ap0": ask, "last": chance.choice([bid, ask])}
+    symbol, bid, ask = instrument["symbol"], price - half_spread, price + half_spread
+    return {"symbol": symbol, "bp0": bid, "ap0": ask, "last": chance.choice([bid, ask])}

@@ -58,7 +58,9 @@ def dump_line(seconds: int, symbol: str = "rb1710", bid: float = 100) -> str:
     return f"{millis}000000 {millis} {symbol} {bid} 1 {bid + 1} 1 60000 {seconds} {bid} 1"
 
 
-def write_capture(source: Path, folder: str, lines: list[str] | None, metadata: bool = True) -> None:
+def write_capture(
+    source: Path, folder: str, lines: list[str] | None, metadata: bool = True
+) -> None:
     (source / folder).mkdir(parents=True, exist_ok=True)
     if lines is not None:
         (source / folder / "ticks.txt").write_text("".join(f"{line}\n" for line in lines))

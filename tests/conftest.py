@@ -1,25 +1,15 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from tests.awkward import write_awkward_tables
 from tickframe.operators.blocks import MAX_GROUP_ROWS
-from tickframe.session import local_session
+from tickframe.session import local_session, setting
 from tickframe.sources.tables import default_specs
 
 
-@contextmanager
-def setting(spark, name: str, value):
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(

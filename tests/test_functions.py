@@ -5,7 +5,6 @@ import numpy as np
 import pytest
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.builders import exact_black_price
 from tickframe.functions import black, clock, parsing, quotes
@@ -82,7 +81,7 @@ def test_vwap_is_null_without_volume(spark):
 
 def test_normal_cdf_is_accurate_and_keeps_null(spark):
     points = [*np.linspace(-9, 9, 181), -1e200, 1e200]
-    *values, missing = evaluate(spark, black.normal_cdf(F.col("x")), "x double", [*points, None])
+    *values, missing = evaluate(spark, black.normal_cdf("x"), "x double", [*points, None])
     assert values == pytest.approx([math.erfc(-x / math.sqrt(2)) / 2 for x in points], abs=1e-14)
     assert missing is None
 

@@ -55,7 +55,8 @@ def test_stamps_before_the_day_start_are_rolled_unless_tolerated(spark):
     ticks = tick_table(
         spark, [tick(0, local_time=at(0.003)), tick(1), tick(9, exchange_time=at(9 - 86_400))]
     )
-    assert rows(repair_exchange_times(ticks), "seq", "ts") == [(1, at(86_400)), (2, at(1)), (3, at(9))]
+    strict = rows(repair_exchange_times(ticks), "seq", "ts")
+    assert strict == [(1, at(86_400)), (2, at(1)), (3, at(9))]
     assert rows(repair_exchange_times(ticks, SECOND), "ts") == [(at(0),), (at(1),), (at(9),)]
 
 
@@ -70,9 +71,9 @@ def test_equal_stamps_are_nudged_and_the_last_one_wins(spark):
 
 
 def test_sessions_are_market_wide_and_no_price_crosses_them(spark, specs):
-    ticks = [tick(0, "rb01"), tick(1200, "cu01", 7), tick(2400, "rb01", None), tick(3601, "cu01", 8)]
+    ticks = [tick(0), tick(1200, "cu01", 7), tick(2400, price=None), tick(3601, "cu01", 8)]
     panel = panels.build_panels(panels.session_prices(tick_table(spark, ticks), specs), [0])
-    assert rows(panel.where(F.col("symbol") == "rb01"), "ts", "session", "p_0") == [
+    assert rows(panel.where(F.col("symbol") == "rb1710"), "ts", "session", "p_0") == [
         (at(0), 0, 100),
         (at(1200), 0, 100),
         (at(2400), 0, 100),
@@ -97,8 +98,8 @@ def test_direct_features_equal_those_from_panels(spark, awkward_tables):
     series = panels.session_prices(*read_ticks_and_specs(spark, awkward_tables))
     moves = features.moves_from_prices(series)
     assert_matches_definition(moves, awkward_tables, "feature_dataset")
-    matrix = features.matrix_from_prices(series).toArrow()
-    assert_same_rows(matrix, features.pivot_moves(moves, series.products).toArrow())
+    matrix = features.WideMoves.from_prices(series).table().toArrow()
+    assert_same_rows(matrix, features.WideMoves.from_long(moves, series.products).table().toArrow())
 
     rebar = moves.where(F.col("product") == "rb").select("ts", "past_5000", "level", "future_5000")
     wide = matrix.select(["ts", "rb-5000", "rb", "rb5000"]).rename_columns(rebar.columns)
@@ -143,4 +144,5 @@ def test_earlier_leaders_are_scaled_to_the_latest(spark, specs):
         tick(86_400, "rb02", 220, file_date=NEXT_DAY, volume=70_000),
     ]
     series = leaders.continuous_leader_series(tick_table(spark, ticks), specs)
-    assert rows(series, "symbol", "spell_no", "adjusted_wmid") == [("rb01", 1, 200), ("rb02", 2, 220)]
+    adjusted = rows(series, "symbol", "spell_no", "adjusted_wmid")
+    assert adjusted == [("rb01", 1, 200), ("rb02", 2, 220)]

@@ -16,15 +16,24 @@ from tests.builders import (
     tick_table,
     write_capture,
 )
-from tests.conftest import setting
 from tickframe.markets import BOND_FUTURE, CALL
 from tickframe.plans import ingest
+from tickframe.session import setting
 from tickframe.sources.captures import list_captures, read_dumps, restore_captures
 from tickframe.sources.tables import SCHEMAS, from_rows
 
 GOOD = [HEADER, dump_line(0), dump_line(1)]
 
 
+def archive(spark, files: list[tuple], texts: list[str]):
+    """The tables `dump_files` and `dump_lines`, with all the lines in dump 1."""
+    lines = [(place * place, 1, text) for place, text in enumerate(texts)]
+    return (
+        from_rows(spark, files, SCHEMAS["dump_files"]),
+        from_rows(spark, lines, SCHEMAS["dump_lines"]),
+    )
+
+
 @pytest.fixture
 def source(tmp_path):
     return tmp_path / "captures"
@@ -126,11 +135,7 @@ def test_a_reload_replaces_whole_days_and_spares_rejected_ones(spark, source, ou
 def test_quarantine_keeps_each_bad_line_with_its_reason(spark, output):
     texts = ["1 1 a", "", "1 1 a b", "1 1", "x 1 a"]
     files = [(1, "futures", "tmp", True, "local_time exchange_time symbol")]
-    store = ingest.quarantine(
-        from_rows(spark, files, SCHEMAS["dump_files"]),
-        from_rows(spark, [(10 * n, 1, text) for n, text in enumerate(texts)], SCHEMAS["dump_lines"]),
-        output,
-    )
+    store = ingest.quarantine(*archive(spark, files, texts), output)
     assert rows(store.read("bad_lines"), "position", "reason", "line_text") == [
         (2, "surplus_fields", "1 1 a b"),
         (3, "no_symbol", "1 1"),
@@ -141,11 +146,7 @@ def test_quarantine_keeps_each_bad_line_with_its_reason(spark, output):
 def test_a_large_archived_dump_is_restored_in_pieces_and_reads_back(spark, source, cut_groups):
     texts = [dump_line(second) for second in range(100)]
     files = [(1, "futures", "20170301", True, HEADER), (2, "futures", "..", False, HEADER)]
-    restore_captures(
-        from_rows(spark, files, SCHEMAS["dump_files"]),
-        from_rows(spark, [(n * n, 1, text) for n, text in enumerate(texts)], SCHEMAS["dump_lines"]),
-        source,
-    )
+    restore_captures(*archive(spark, files, texts), source)
     _, capture = list_captures(spark, source)
     assert len(capture.dump_paths) > 1
     _, lines = read_dumps(spark, [capture])

@@ -80,7 +80,7 @@ def test_walk_forward_scores(spark, tables, wide):
         label = labels[product]
         train, test = label.notna() & (day < today), label.notna() & (day == today)
         predicted, actual = ridge(inputs[train], label[train])(inputs[test]), label[test]
-        errors = [((predicted - actual) ** 2).mean(), (actual**2).mean(), (predicted * actual).mean()]
+        errors = np.mean([(predicted - actual) ** 2, actual**2, predicted * actual], axis=1)
         assert figures == pytest.approx([train.sum(), test.sum(), *errors], abs=1e-7)
 
 
@@ -176,7 +176,7 @@ def test_jump_influence_rank_solves_its_equations(spark, awkward_tables):
 
 
 def test_robust_smile_fit_reaches_the_least_loss(spark, tables):
-    quotes = defined(tables, "solved_front").dropna(subset="raw_vol").query("out_of_the_money == True")
+    quotes = defined(tables, "solved_front").query("raw_vol > 0 and out_of_the_money == True")
     hours = {
         key: hour
         for key, hour in quotes.groupby(["file_date", quotes.local_time.dt.floor("h")])
@@ -189,7 +189,8 @@ def test_robust_smile_fit_reaches_the_least_loss(spark, tables):
         design = np.vander(np.log(hour.strike / hour.und), 3, increasing=True)
         residuals = hour.raw_vol.to_numpy() - design @ coefficients
         pull = np.clip(residuals, -0.005, 0.005)
-        assert (count, mean_loss) == (len(hour), pytest.approx(np.mean(pull * (residuals - pull / 2))))
+        assert count == len(hour)
+        assert mean_loss == pytest.approx(np.mean(pull * (residuals - pull / 2)))
         # The loss is convex, so it is least where the clipped residuals no longer pull on the fit.
         assert np.abs(pull @ np.linalg.qr(design)[0]).max() < 1e-3 * np.linalg.norm(pull)
 
@@ -211,7 +212,8 @@ def test_smile_factors(spark, tables, tmp_path):
 def test_the_surface_fits_the_quotes_and_admits_no_arbitrage(spark, request, data):
     result = queries.arbitrage_free_surface(spark, request.getfixturevalue(data))
     surface = as_pandas(result, "file_date", "snapshot", "expiry", "point_no")
-    assert surface.notna().all(axis=None) and surface.mean_error.median() < 0.1 * surface.vol.median()
+    assert surface.notna().all(axis=None)
+    assert surface.mean_error.median() < 0.1 * surface.vol.median()
 
     along_expiries = surface.groupby(["file_date", "snapshot", "point_no"]).total_variance.diff()
     assert along_expiries.count() > 0 and along_expiries.min() >= -1e-15

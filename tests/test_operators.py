@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, rows
-from tests.conftest import setting
 from tickframe.functions.clock import SECOND
 from tickframe.operators import scan as scans
 from tickframe.operators.asof import Lookup, Roster, asof_join, last_per_instant
@@ -23,6 +22,7 @@ from tickframe.operators.medians import describe
 from tickframe.operators.moments import pairwise_moments, principal_components
 from tickframe.operators.sessions import sessionize
 from tickframe.operators.trailing import trailing_mean
+from tickframe.session import setting
 from tickframe.sources.tables import from_rows
 
 SCHEMA = "seq bigint, day string, symbol string, time timestamp, value double"
@@ -86,8 +86,8 @@ def test_running_aggregates(events, whole_or_cut):
 
 
 def test_decayed_sum_survives_thousands_of_half_lives(spark, whole_or_cut):
-    chance = random.Random(5)
-    steps = [(i, chance.random(), chance.choice([0, 1, 7, 40, 90] * 9 + [9000])) for i in range(900)]
+    chance, gaps = random.Random(5), [0, 1, 7, 40, 90] * 9 + [9000]
+    steps = [(i, chance.random(), chance.choice(gaps)) for i in range(900)]
     frame = from_rows(spark, steps, "seq bigint, value double, gap bigint")
     decayed = scans.scan(frame.withColumn("day", F.lit(1)), ["day"], ["seq"]).decayed_sum(
         "sum", F.col("value"), F.col("gap"), half_life=10
@@ -95,7 +95,8 @@ def test_decayed_sum_survives_thousands_of_half_lives(spark, whole_or_cut):
     expected = [0.0]
     for _, value, gap in steps:
         expected.append(expected[-1] * 0.5 ** (gap / 10) + value)
-    assert [x for _, x in rows(decayed.rows, "seq", "sum")] == pytest.approx(expected[1:], rel=1e-11)
+    actual = [value for _, value in rows(decayed.rows, "seq", "sum")]
+    assert actual == pytest.approx(expected[1:], rel=1e-11)
 
 
 def test_asof_join_finds_the_last_value_of_every_series(events, whole_or_cut):

@@ -50,8 +50,8 @@ def enriched(spark) -> dict:
         "put": option(601, "put", 100),
         "far call": option(602, "call", 300, extra=1),
     }
-    names = list(ticks)
-    return {names[row.seq - 1]: row for row in market_of(spark, [*ticks.values()]).enriched.collect()}
+    names, market = list(ticks), market_of(spark, list(ticks.values()))
+    return {names[row.seq - 1]: row for row in market.enriched.collect()}
 
 
 def test_only_the_nearest_expiry_that_ticked_is_front_month(enriched):

@@ -9,13 +9,15 @@ from tickframe.operators.blocks import BLOCK
 from tickframe.options import queries as options
 from tickframe.quality import queries as quality
 
+UNSCALABLE = "CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition"
+
 
 @pytest.fixture
 def plan(spark, tables, capsys):
     def plan(query) -> str:
         query(spark, tables).explain("formatted")
         text = capsys.readouterr().out
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", text)
+        assert not re.search(UNSCALABLE, text)
         return text
 
     return plan
@@ -32,7 +34,8 @@ def test_filters_and_projections_reach_the_scan(plan):
 
 
 @pytest.mark.parametrize(
-    "query", [futures.contiguous_quote_runs, futures.decayed_volatility, quality.repair_receive_times]
+    "query",
+    [futures.contiguous_quote_runs, futures.decayed_volatility, quality.repair_receive_times],
 )
 def test_chained_scans_share_one_shuffle(plan, query):
     assert len(shuffle_keys(plan(query))) == 1

@@ -50,6 +50,13 @@ def test_starting_afresh_forgets_but_deletes_nothing(spark, store, values):
     assert spark.read.parquet(superseded).count() == 2
 
 
+def test_compaction_merges_only_the_appended_days(spark, store, values):
+    store.commit({"t": append(values((DAY, 3)))}).compact("t")
+    assert rows(store.read("t")) == [(DAY, 1), (DAY, 3), (NEXT_DAY, 2)]
+    assert len(store.read("t").inputFiles()) == 2
+    assert [rows(spark.read.parquet(path), "value") for path in store.unused()] == [[(1,)], [(3,)]]
+
+
 def test_a_second_writer_cannot_overwrite_the_first(spark, store, values):
     rival = Store(spark, store.root)
     store.commit({"t": append(values((DAY, 8)))})

@@ -9,7 +9,7 @@ from tests.compare import assert_matches_definition
 from tickframe.futures.microstructure import bar_prices
 from tickframe.quality.audit import read_both_markets
 from tickframe.sources.store import Store
-from tickframe.sources.tables import read_table, read_ticks
+from tickframe.sources.tables import read_tables, read_ticks
 from tickframe.streaming import feeds, signals, views
 from tickframe.streaming.ingest import start_ingest
 
@@ -80,7 +80,7 @@ def test_past_moves(run, ticks, specs, awkward_tables):
 
 
 def test_implied_vol(spark, run, awkward_tables):
-    history, listed = (read_table(spark, awkward_tables, t) for t in ("option_ticks", "instruments"))
+    history, listed = read_tables(spark, awkward_tables, "option_ticks", "instruments")
     store = run(signals.start_implied_vol, history, in_order(), listed)
     assert_matches_definition(store.read("vols"), awkward_tables, "stream_implied_vol")
 

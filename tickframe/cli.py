@@ -11,15 +11,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.futures import queries as futures_queries
+from tickframe.markets import BONDS, FUTURES, OPTIONS
 from tickframe.models import queries as model_queries
 from tickframe.options import queries as option_queries
 from tickframe.plans import futures_jobs, ingest, nightly, option_jobs
 from tickframe.plans import queries as job_queries
 from tickframe.quality import queries as quality_queries
+from tickframe.quality.audit import union_markets
 from tickframe.session import build_session
 from tickframe.sources.store import Store
-from tickframe.sources.tables import default_specs
+from tickframe.sources.tables import SCHEMAS, default_specs
 from tickframe.streaming import queries as stream_queries
+from tickframe.streaming import signals, views
+from tickframe.streaming.feeds import tick_feed
+from tickframe.streaming.ingest import start_ingest
 
 _QUERY_MODULES = (
     job_queries,
@@ -30,19 +35,36 @@ _QUERY_MODULES = (
     stream_queries,
 )
 
+_DATASETS = {dataset.name: dataset for dataset in (FUTURES, OPTIONS, BONDS)}
+
+_STREAMS = {
+    "clean-ticks": views.start_clean_ticks,
+    "minute-bars": views.start_minute_bars,
+    "sessions": views.start_sessions,
+    "latest-quotes": views.start_latest_quotes,
+    "price-jumps": signals.start_price_jumps,
+    "jump-outcomes": signals.start_jump_outcomes,
+    "past-moves": signals.start_past_moves,
+    "implied-vol": signals.start_implied_vol,
+}
+
 # Every argument is passed to its job under the same name.
 _ARGUMENTS = {
     "source": {"help": "folder of capture folders, one per day"},
     "tick_store": {"help": "a tick store, or a Parquet table of ticks"},
     "panel_store": {"help": "output of the panels job"},
-    "enriched_store": {"help": "output of the enrich-options job"},
+    "enriched": {"help": "output of the enrich-options job"},
     "output": {"help": "folder to write to"},
     "lo": {"type": float, "help": "lower bound, exclusive"},
     "hi": {"type": float, "help": "upper bound, exclusive"},
+    "view": {"choices": list(_STREAMS), "help": "what to compute from the feed"},
+    "feed": {"help": "folder in which Parquet files of ticks arrive"},
     "name": {"help": "the query, as named in the README"},
     "tables": {"help": "folder of the input tables"},
     "--specs": {"help": "Parquet table of contract specifications (default: built in)"},
-    "--instruments": {"required": True, "help": "Parquet table of listed instruments"},
+    "--instruments": {"help": "Parquet table of listed instruments"},
+    "--dataset": {"choices": list(_DATASETS), "help": "whose ticks arrive (default: futures)"},
+    "--interval": {"help": 'such as "1 minute" (default: work off what has arrived, then stop)'},
     "--finished": {"help": "Parquet table of days that were finished elsewhere"},
     "--first-date": {"type": date.fromisoformat, "help": "earliest day to load, as YYYYMMDD"},
     "--mode": {"choices": list(ingest.OPTION_MODES), "help": "which instruments to keep"},
@@ -75,6 +97,23 @@ def run_query(spark: SparkSession, name: str, tables: str, output: str | None =
         result.show()
 
 
+def watch(
+    spark: SparkSession, source: str, output: str, dataset: str = FUTURES.name, **options
+) -> None:
+    """Load capture folders into a tick store as they arrive."""
+    start_ingest(spark, source, output, _DATASETS[dataset], **options).awaitTermination()
+
+
+def stream(
+    spark: SparkSession, view: str, feed: str, output: str, dataset: str = FUTURES.name, **options
+) -> None:
+    """Keep a table up to date from a live feed of ticks."""
+    start, rules = _STREAMS[view], _DATASETS[dataset]
+    ticks = tick_feed(spark, feed, SCHEMAS["futures_ticks" if rules is FUTURES else "option_ticks"])
+    arguments = _with_default_specs(spark, start, options)
+    start(union_markets({rules.market: ticks}), output, **arguments).awaitTermination()
+
+
 _JOBS: dict[str, tuple[Callable, str]] = {
     "ingest-futures": (ingest.ingest_futures, "source output --first-date --finished"),
     "ingest-options": (
@@ -90,35 +129,44 @@ _JOBS: dict[str, tuple[Callable, str]] = {
         option_jobs.write_enriched_options,
         "tick_store output --instruments --rebuild",
     ),
-    "price-band": (option_jobs.write_price_band, "enriched_store output lo hi --rebuild"),
-    "delta-band": (option_jobs.write_delta_band, "enriched_store output lo hi --rebuild"),
+    "price-band": (option_jobs.write_price_band, "enriched output lo hi --rebuild"),
+    "delta-band": (option_jobs.write_delta_band, "enriched output lo hi --rebuild"),
     "nightly-futures": (nightly.run_futures, "source output --specs --first-date --finished"),
     "nightly-options": (
         nightly.run_options,
         "source output --instruments --lo --hi --first-date --finished",
     ),
+    "watch": (watch, "source output --dataset --instruments --finished --interval"),
+    "stream": (stream, "view feed output --dataset --specs --instruments --interval"),
     "query": (run_query, "name tables --output"),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
-    job, accepted = _JOBS[arguments.pop("job")]
+    job, _ = _JOBS[arguments.pop("job")]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickframe").setLevel(logging.INFO)
 
     spark = SparkSession.getActiveSession() or build_session()
     for table in arguments.keys() & {"specs", "instruments", "finished"}:
         arguments[table] = spark.read.parquet(arguments[table])
-    if "--specs" in accepted:
-        arguments.setdefault("specs", default_specs(spark))
-    result = job(spark, **arguments)
+    result = job(spark, **_with_default_specs(spark, job, arguments))
     if isinstance(result, Store):
-        print(f"{result.root}: {', '.join(result.tables)}; {len(result.finished_days)} days finished")
+        print(f"{result.root}: {len(result.finished_days)} days in {', '.join(result.tables)}")
     elif isinstance(result, DataFrame):
         result.orderBy("file_date", ascending=False).show()
 
 
+def _with_default_specs(spark: SparkSession, job: Callable, arguments: dict) -> dict:
+    return {"specs": default_specs(spark), **arguments} if _needs(job, "specs") else arguments
+
+
+def _needs(job: Callable, name: str) -> bool:
+    parameter = inspect.signature(job).parameters.get(name)
+    return parameter is not None and parameter.default is parameter.empty
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickframe", description="Tick-data jobs on Spark.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
@@ -128,5 +176,6 @@ def _parser() -> argparse.ArgumentParser:
             name, help=summary, description=summary, argument_default=argparse.SUPPRESS
         )
         for argument in accepted.split():
-            command.add_argument(argument, **_ARGUMENTS[argument])
+            option = command.add_argument(argument, **_ARGUMENTS[argument])
+            option.required |= argument == "--instruments" and _needs(job, "instruments")
     return parser

@@ -11,10 +11,9 @@ out on loading, since DuckDB has no such function.
 from __future__ import annotations
 
 import re
-from functools import reduce
 from pathlib import Path
 
-from tickframe.functions.black import TAIL_DENOMINATOR, TAIL_NUMERATOR
+from tickframe.functions.black import normal_cdf_sql
 
 _PACKAGE = Path(__file__).parent
 
@@ -40,15 +39,6 @@ def _gather(name: str, steps: dict[str, str]) -> None:
         for used in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for other in used.split(","):
                 _gather(other, steps)
-        steps[name] = re.sub(r"normal_cdf\((\w+)\)", lambda call: _normal_cdf(call[1]), text)
+        steps[name] = re.sub(r"normal_cdf\((\w+)\)", lambda call: normal_cdf_sql(call[1]), text)
     if alias:
         steps[alias] = f"SELECT * FROM {name}\n"
-
-
-def _normal_cdf(x: str) -> str:
-    numerator, denominator = (
-        reduce(lambda total, term: f"({total} * abs({x}) + {term}::DOUBLE)", terms, "0")
-        for terms in (TAIL_NUMERATOR, TAIL_DENOMINATOR)
-    )
-    tail = f"exp(-{x} * {x} / 2) * {numerator} / {denominator}"
-    return f"(CASE WHEN {x} > 0 THEN 1 - {tail} ELSE {tail} END)"

@@ -23,7 +23,7 @@ _ROOT_TWO_PI = math.sqrt(2 * math.pi)
 _MAX_NEWTON_STEPS = 60
 
 # Hart's (1968) rational approximation of the normal tail, highest power first.
-TAIL_NUMERATOR = (
+_TAIL_NUMERATOR = (
     0.0352624965998911,
     0.700383064443688,
     6.37396220353165,
@@ -32,7 +32,7 @@ TAIL_NUMERATOR = (
     221.213596169931,
     220.206867912376,
 )
-TAIL_DENOMINATOR = (
+_TAIL_DENOMINATOR = (
     0.0883883476483184,
     1.75566716318264,
     16.064177579207,
@@ -42,33 +42,36 @@ TAIL_DENOMINATOR = (
     793.826512519948,
     440.413735824752,
 )
-_TAIL_UNDERFLOW = 40.0
+_TAIL_UNDERFLOW = 40
 
 
 def normal_pdf(x: Column) -> Column:
     return F.exp(x * x * -0.5) / _ROOT_TWO_PI
 
 
-def normal_cdf(x: Column) -> Column:
-    """The standard normal distribution function, to about 1e-15.
+def normal_cdf(x: str) -> Column:
+    """The standard normal distribution function of the column `x`, to about 1e-15."""
+    return F.expr(normal_cdf_sql(x))
 
-    `x` occurs many times in the result, so pass a named column rather than a long expression.
-    """
-    distance = F.least(F.abs(x), F.lit(_TAIL_UNDERFLOW))
-    tail = F.exp(x * x * -0.5) * _tail_ratio(distance)
-    positive = (x > 0).cast("double")
-    return positive + (1 - 2 * positive) * tail
+
+def normal_cdf_sql(x: str) -> str:
+    """`normal_cdf` as plain SQL."""
+    distance = f"least(abs({x}), {_TAIL_UNDERFLOW})"
+    numerator, denominator = (
+        reduce(lambda total, term: f"({total} * {distance} + {term})", (f"{c}e0" for c in terms))
+        for terms in (_TAIL_NUMERATOR, _TAIL_DENOMINATOR)
+    )
+    tail, positive = f"exp({x} * {x} / -2) * {numerator} / {denominator}", f"CAST({x} > 0 AS int)"
+    return f"({positive} + (1 - 2 * {positive}) * {tail})"
 
 
 def black_d1(forward: Column, strike: Column, deviation: Column) -> Column:
     return F.log(forward / strike) / deviation + deviation / 2
 
 
-def black_price(
-    sign: Column, forward: Column, strike: Column, signed_d1: Column, signed_d2: Column
-) -> Column:
-    """The model price, given `sign * d1` and `sign * d2`."""
-    return sign * (forward * normal_cdf(signed_d1) - strike * normal_cdf(signed_d2))
+def black_price(sign: Column, forward: Column, strike: Column, d1: str, d2: str) -> Column:
+    """The model price, given the columns `d1` and `d2` already multiplied by `sign`."""
+    return sign * (forward * normal_cdf(d1) - strike * normal_cdf(d2))
 
 
 def implied_vol(
@@ -124,14 +127,7 @@ def _scaled_time_value(distance: np.ndarray, deviation: np.ndarray) -> np.ndarra
 
 
 def _cdf(x: np.ndarray) -> np.ndarray:
-    tail = np.exp(x * x * -0.5) * _tail_ratio(np.minimum(np.abs(x), _TAIL_UNDERFLOW))
+    distance = np.minimum(np.abs(x), _TAIL_UNDERFLOW)
+    ratio = np.polyval(_TAIL_NUMERATOR, distance) / np.polyval(_TAIL_DENOMINATOR, distance)
+    tail = np.exp(x * x / -2) * ratio
     return np.where(x > 0, 1 - tail, tail)
-
-
-def _tail_ratio(distance):
-    """The normal tail beyond `distance` over exp(-distance^2 / 2), for a column or an array."""
-    numerator, denominator = (
-        reduce(lambda total, term: total * distance + term, terms)
-        for terms in (TAIL_NUMERATOR, TAIL_DENOMINATOR)
-    )
-    return numerator / denominator

@@ -53,7 +53,7 @@ def is_jump() -> Column:
 
 
 def with_jump_sizes(quotes: DataFrame) -> DataFrame:
-    """Add `contiguous`, and how far the quote lies clear above (`up`) or below (`down`) the last."""
+    """Add `contiguous`, and how far the quote lies above (`up`) or below (`down`) the last."""
     clearances = {
         "up": F.col("bp0") - F.col("previous_ap0"),
         "down": F.col("previous_bp0") - F.col("ap0"),

@@ -202,7 +202,7 @@ def distinct_book_states(ticks: DataFrame) -> DataFrame:
 def decayed_volatility(
     ticks: DataFrame, specs: DataFrame, half_life: int = 300 * SECOND
 ) -> DataFrame:
-    """At every priced tick, the root of its contract's squared log returns, decayed by their age."""
+    """At every priced tick, the root of its contract's squared log returns, decayed by age."""
     log_return = F.log(F.col("wmid") / F.coalesce("previous_wmid", "wmid"))
     gap = F.greatest(elapsed("previous_time", "local_time"), F.lit(0))
     return (

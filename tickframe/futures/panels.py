@@ -135,16 +135,16 @@ def build_panels(
     arrays = price_arrays(series, offsets_ms)
     if null_past_end:
         ends = lookup_table(series.prices.groupBy(*SESSION).agg(F.max("ts").alias("end")))
-        within = {
-            price_name(offset): elapsed("ts", "end") >= offset * MILLISECOND for offset in offsets_ms
+        blanked = {
+            name: F.when(elapsed("ts", "end") >= offset * MILLISECOND, F.col(name))
+            for offset, name in zip(offsets_ms, map(price_name, offsets_ms))
         }
-        blanked = {name: F.when(condition, F.col(name)) for name, condition in within.items()}
         arrays = arrays.join(ends, SESSION).withColumns(blanked).drop("end")
     return by_contract(arrays, series.contracts)
 
 
 def by_contract(arrays: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Give each of the day's contracts a row, with its own slot of every array of `price_arrays`."""
+    """Give each of the day's contracts a row, with its own slot of all the `price_arrays`."""
     cells = (f"{name}[slot] AS {name}" for name in arrays.columns if name not in MOMENT)
     return arrays.join(contracts, "file_date").selectExpr(*MOMENT, "symbol", "is_leader", *cells)
 

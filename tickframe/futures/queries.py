@@ -84,13 +84,13 @@ def calendar_spreads(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """All products' past moves, levels and future moves side by side, one row per moment."""
-    return features.matrix_from_prices(_session_prices(spark, folder))
+    return features.WideMoves.from_prices(_session_prices(spark, folder)).table()
 
 
 def lead_lag_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of every product's past moves with every product's future moves."""
-    series = _session_prices(spark, folder)
-    return features.lead_lag_correlation(features.matrix_from_prices(series), series.products)
+    wide = features.WideMoves.from_prices(_session_prices(spark, folder))
+    return features.lead_lag_correlation(wide)
 
 
 def future_move_quantiles(spark: SparkSession, folder: str) -> DataFrame:

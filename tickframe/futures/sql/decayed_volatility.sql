@@ -9,7 +9,8 @@ WITH RECURSIVE steps AS MATERIALIZED (
 ), decayed AS (
     SELECT file_date, symbol, place, 0::DOUBLE AS variance FROM steps WHERE place = 1
     UNION ALL
-    SELECT s.file_date, s.symbol, s.place, d.variance * pow(0.5, gap / 300) + log_return * log_return
+    SELECT s.file_date, s.symbol, s.place,
+           d.variance * pow(0.5, gap / 300) + log_return * log_return
     FROM decayed d
     JOIN steps s ON s.file_date = d.file_date AND s.symbol = d.symbol AND s.place = d.place + 1
 )

@@ -1,14 +1,12 @@
-"""Models of the products' one-minute moves, on the wide feature matrix in basis points."""
+"""Models of the products' one-minute moves, in basis points."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.futures.features import feature_array, feature_names
+from tickframe.futures.features import WideMoves, feature_name
 from tickframe.markets import PAST_OFFSETS_MS
 from tickframe.models.holdout import Fitted
 from tickframe.operators.moments import principal_components
@@ -27,22 +25,20 @@ HORIZON_MS = 60_000
 PENALTY = 100.0
 
 
-def future_move_model(
-    matrix: DataFrame, products: Sequence[str], is_test: Column, penalty: float = PENALTY
-) -> Fitted:
+def future_move_model(wide: WideMoves, is_test: Column, penalty: float = PENALTY) -> Fitted:
     """Per product, a ridge model of its next minute's move from all products' past moves.
 
     It is trained on the days that are not `is_test`, and scores the others.
     """
-    examples = materialize(_examples(matrix, products))
-    terms = ["intercept", *feature_names(products, PAST_OFFSETS_MS)]
+    examples, products = materialize(_examples(wide)), wide.products
+    terms = ["intercept", *(feature_name(*entry) for entry in wide.entries(PAST_OFFSETS_MS))]
     coefficients = np.full((len(products), len(terms)), np.nan)
     parameters = []
     for target, sums in cross_products(examples.where(~is_test)).collect():  # one row per product
         coefficients[target] = ridge_coefficients(sums, penalty)
         parameters += [(products[target], *term) for term in zip(terms, coefficients[target])]
 
-    outcomes = F.arrays_zip(F.lit(list(products)), "labels", "predictions")
+    outcomes = F.arrays_zip(F.lit(products), "labels", "predictions")
     scored = (
         examples.where(is_test)
         .withColumn("predictions", predictions(coefficients))
@@ -50,27 +46,25 @@ def future_move_model(
         .dropna(subset="actual")
     )
     schema = "product string, term string, weight double"
-    return Fitted(from_rows(matrix.sparkSession, parameters, schema), scored)
+    return Fitted(from_rows(examples.sparkSession, parameters, schema), scored)
 
 
-def walk_forward_scores(
-    matrix: DataFrame, products: Sequence[str], penalty: float = PENALTY
-) -> DataFrame:
+def walk_forward_scores(wide: WideMoves, penalty: float = PENALTY) -> DataFrame:
     """Score every day with the model of `future_move_model` trained on all days before it.
 
-    Cross products add up over days and also determine the errors, so one pass over the matrix
+    Cross products add up over days and also determine the errors, so one pass over the moves
     serves every day's training and scoring.
     """
     history = Window.partitionBy("target").orderBy("file_date")
     fit = F.col("fit")
     return (
-        cross_products(_examples(matrix, products), ["file_date"])
+        cross_products(_examples(wide), ["file_date"])
         .withColumn("so_far", array_total("sums", history))
         .withColumn("earlier", F.lag("so_far").over(history))
         .where(F.col("earlier").isNotNull())
         .withColumn("fit", backtest("earlier", "sums", penalty))
         .select(
-            F.lit(list(products))[F.col("target")].alias("product"),
+            F.lit(wide.products)[F.col("target")].alias("product"),
             "file_date",
             F.rint(F.col("earlier")[0]).cast("bigint").alias("train_rows"),
             F.rint(F.col("sums")[0]).cast("bigint").alias("test_rows"),
@@ -81,24 +75,23 @@ def walk_forward_scores(
     )
 
 
-def product_factors(matrix: DataFrame, products: Sequence[str], factors: int = 3) -> DataFrame:
+def product_factors(wide: WideMoves, factors: int = 3) -> DataFrame:
     """The principal components of the products' next-minute moves; a missing move counts as 0."""
-    moves = _examples(matrix, products).select(F.transform("labels", F.zeroifnull).alias("moves"))
-    found = principal_components(moves, "moves", len(products), factors)
+    moves = _examples(wide).select(F.transform("labels", F.zeroifnull).alias("moves"))
+    found = principal_components(moves, "moves", len(wide.products), factors)
     loadings = [
         (number, product, loading, variance / found.total_variance)
         for number, (vector, variance) in enumerate(zip(found.vectors, found.variances), start=1)
-        for product, loading in zip(products, vector)
+        for product, loading in zip(wide.products, vector)
         if found.varies
     ]
     schema = "factor_no int, product string, loading double, variance_share double"
-    return from_rows(matrix.sparkSession, loadings, schema)
+    return from_rows(moves.sparkSession, loadings, schema)
 
 
-def _examples(matrix: DataFrame, products: Sequence[str]) -> DataFrame:
-    return matrix.select(
-        "file_date",
-        "ts",
-        feature_array(products, PAST_OFFSETS_MS, BASIS_POINTS).alias("inputs"),
-        feature_array(products, [HORIZON_MS], BASIS_POINTS).alias("labels"),
+def _examples(wide: WideMoves) -> DataFrame:
+    inputs, labels = (
+        F.transform(wide.vector(offsets_ms), lambda move: move * BASIS_POINTS)
+        for offsets_ms in (PAST_OFFSETS_MS, [HORIZON_MS])
     )
+    return wide.rows.select("file_date", "ts", inputs.alias("inputs"), labels.alias("labels"))

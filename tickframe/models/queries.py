@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.futures.features import matrix_from_prices
+from tickframe.futures.features import WideMoves
 from tickframe.futures.jumps import jump_study
 from tickframe.futures.panels import session_prices
 from tickframe.models import moves, smiles, surface, ticks
@@ -20,17 +20,17 @@ from tickframe.workspace import fresh_folder
 def future_move_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each product's predicted and actual next-minute move on the test days."""
     is_test = on_test_day(read_ticks(spark, folder))
-    return _saved(moves.future_move_model(*_matrix_and_products(spark, folder), is_test), output)
+    return _saved(moves.future_move_model(_wide_moves(spark, folder), is_test), output)
 
 
 def walk_forward_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The move model's error on every day, when trained on all days before it."""
-    return moves.walk_forward_scores(*_matrix_and_products(spark, folder))
+    return moves.walk_forward_scores(_wide_moves(spark, folder))
 
 
 def product_factors(spark: SparkSession, folder: str) -> DataFrame:
     """The three common factors of one-minute moves across the products."""
-    return moves.product_factors(*_matrix_and_products(spark, folder))
+    return moves.product_factors(_wide_moves(spark, folder))
 
 
 def next_tick_direction(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -72,9 +72,8 @@ def implied_signal_model(spark: SparkSession, folder: str, output: str | None =
     return _saved(smiles.implied_signal_model(market, on_test_day(market.ticks)), output)
 
 
-def _matrix_and_products(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
-    series = session_prices(*read_ticks_and_specs(spark, folder))
-    return matrix_from_prices(series), series.products
+def _wide_moves(spark: SparkSession, folder: str) -> WideMoves:
+    return WideMoves.from_prices(session_prices(*read_ticks_and_specs(spark, folder)))
 
 
 def _saved(model: Fitted, output: str | None) -> DataFrame:

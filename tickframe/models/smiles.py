@@ -39,7 +39,8 @@ def robust_smile_fit(solved: DataFrame, threshold: float = HUBER_THRESHOLD) -> D
         .agg(F.count("*").alias("quotes"), F.count_distinct("strike").alias("strikes"))
         .where((F.col("quotes") >= MIN_QUOTES_PER_HOUR) & (F.col("strikes") >= MIN_STRIKES))
     )
-    shape = (F.col("coefficients")[i].alias(n) for i, n in enumerate(["level", "slope", "curvature"]))
+    terms = enumerate(["level", "slope", "curvature"])
+    shape = (F.col("coefficients")[power].alias(name) for power, name in terms)
     return (
         huber_quadratic(points, hour, "moneyness", "raw_vol", threshold)
         .join(well_quoted, hour)
@@ -50,7 +51,7 @@ def robust_smile_fit(solved: DataFrame, threshold: float = HUBER_THRESHOLD) -> D
 def smile_factors(smiles: DataFrame, factors: int = 3) -> Fitted:
     """Each fitted smile's scores on the leading principal components of all smiles.
 
-    `residual` is the length of what the components leave unexplained; odd snapshots stand out by it.
+    `residual` is the length of what the components leave unexplained, and marks odd snapshots.
     There are no rows unless there are more smiles than factors. `smiles` is read twice.
     """
     fitted = smiles.where(F.col("smile").isNotNull())
@@ -68,8 +69,9 @@ def smile_factors(smiles: DataFrame, factors: int = 3) -> Fitted:
         [None, *found.variances.tolist()],
         [found.mean.tolist(), *found.vectors.tolist()],
     )
+    schema = "term string, variance double, vols array<double>"
     return Fitted(
-        from_rows(smiles.sparkSession, parameters, "term string, variance double, vols array<double>"),
+        from_rows(smiles.sparkSession, parameters, schema),
         scored.where(F.lit(found.count > factors)).select(
             *SNAPSHOT, *names, F.sqrt(_dot(rest, rest)).alias("residual")
         ),

@@ -12,7 +12,8 @@ WITH days AS (
     WHERE imp_fut_bp IS NOT NULL AND imp_fut_ap IS NOT NULL
 ), examples AS (
     SELECT s.*, q.und - s.und AS actual
-    FROM signals s ASOF JOIN underlying_quotes q ON q.file_date = s.file_date AND q.local_time <= due
+    FROM signals s
+    ASOF JOIN underlying_quotes q ON q.file_date = s.file_date AND q.local_time <= due
 ), fitted AS (
     SELECT regr_slope(actual, signal) AS slope, regr_intercept(actual, signal) AS intercept,
            count(DISTINCT signal) >= 2 AS is_defined

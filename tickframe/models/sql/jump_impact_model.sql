@@ -1,6 +1,7 @@
 -- uses: event_returns
 WITH pairs AS (
-    SELECT left(trigger_symbol, 2) AS trigger_product, left(responder_symbol, 2) AS responder_product,
+    SELECT left(trigger_symbol, 2) AS trigger_product,
+           left(responder_symbol, 2) AS responder_product,
            trigger_symbol = responder_symbol AS same_contract, offset_ms,
            jump_ticks AS x, move_ticks AS y
     FROM event_returns

@@ -47,7 +47,7 @@ def arbitrage_free_surface(solved: DataFrame, width: int = SNAPSHOT_WIDTH) -> Da
     quote = F.struct("years_left", moneyness().alias("moneyness"), "raw_vol")
     calibrate = F.arrow_udf(_calibrate_all, _FIT).asNondeterministic()
     # The quotes are few but costly to fit, so adaptive execution must not merge their partitions.
-    partitions = int(solved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = solved.sparkSession.sparkContext.defaultParallelism
     fits = (
         with_snapshot(solved.where(shapes_smile()), width)
         .groupBy(*SNAPSHOT, "expiry", "strike")
@@ -110,7 +110,7 @@ def _calibrate(years: np.ndarray, k: np.ndarray, vols: np.ndarray) -> dict:
         errors = np.abs(model - vols).mean(axis=1)
         best = errors.argmin()
         best_rho, best_share, span = rho[best, 0], share[best, 0], span / 2
-    return {"rho": best_rho, "eta": eta[best, 0], "thetas": thetas[best], "mean_error": errors[best]}
+    return dict(rho=best_rho, eta=eta[best, 0], thetas=thetas[best], mean_error=errors[best])
 
 
 def _term_variances(
@@ -121,8 +121,8 @@ def _term_variances(
     for _ in range(_THETA_STEPS):
         implied = implied * quoted / total_variance(k, implied, rho, eta)
     counts = np.bincount(term)
-    medians = np.column_stack([np.median(implied[:, term == i], axis=1) for i in range(len(counts))])
-    return _isotonic(medians, counts)
+    medians = [np.median(implied[:, term == i], axis=1) for i in range(len(counts))]
+    return _isotonic(np.column_stack(medians), counts)
 
 
 def _isotonic(values: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -152,10 +152,8 @@ def market_regimes(
         "regime int, measure string, overall_mean double, overall_deviation double, "
         "mean_score double, centre_score double"
     )
-    return Fitted(
-        from_rows(ticks.sparkSession, parameters, schema),
-        points.select(*windows.columns, nearest_centre(list(scores), found.centres).alias("regime")),
-    )
+    labelled = points.withColumn("regime", nearest_centre(list(scores), found.centres))
+    return Fitted(from_rows(ticks.sparkSession, parameters, schema), labelled.drop(*scores))
 
 
 def _direction(change: Column) -> Column:

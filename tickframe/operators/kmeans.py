@@ -24,7 +24,7 @@ _SETTLED_SHARE = 0.995
 
 @dataclass(frozen=True)
 class Clustering:
-    """Rows belong to their nearest of the `centres`; `means` and `sizes` describe those clusters."""
+    """Rows belong to the nearest of the `centres`; `means` and `sizes` describe the clusters."""
 
     centres: np.ndarray
     means: np.ndarray
@@ -90,7 +90,8 @@ def _best_on_grid(points: DataFrame, columns: Sequence[str], k: int) -> np.ndarr
     if len(places) <= k:
         return places
     random = np.random.default_rng(0)
-    runs = [_lloyd(places, weights, _spread_out(places, weights, k, random)) for _ in range(_RESTARTS)]
+    starts = (_spread_out(places, weights, k, random) for _ in range(_RESTARTS))
+    runs = (_lloyd(places, weights, start) for start in starts)
     best = min(runs, key=lambda centres: weights @ _distances(places, centres).min(axis=1))
     return best[np.lexsort(best.T[::-1])]
 

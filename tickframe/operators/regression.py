@@ -24,7 +24,7 @@ _SLICE_ROWS = 10_000
 
 
 def cross_products(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and `target`: the matrix Z'Z, flattened into `sums`, for rows (1, inputs, label)."""
+    """Per group and `target`: Z'Z for the rows Z = (1, inputs, label), flattened into `sums`."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in group_slices(batches, by, _SLICE_ROWS):

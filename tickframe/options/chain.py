@@ -48,7 +48,7 @@ def front_expiries(live: DataFrame) -> DataFrame:
 
 
 def underlying_symbols(listed: DataFrame) -> DataFrame:
-    """Each day's most traded index future, as `und_symbol`; a tie goes to the first to get there."""
+    """Each day's most traded index future, as `und_symbol`; a tie goes to the earlier tick."""
     return (
         listed.where(F.col("instrument_class") == INDEX_FUTURE)
         .groupBy("file_date")

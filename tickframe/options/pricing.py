@@ -24,10 +24,10 @@ def with_theo_quotes(options: DataFrame) -> DataFrame:
 
 def with_greeks(options: DataFrame) -> DataFrame:
     """Add `delta`, and `vega` per unit of volatility."""
-    und, signed_d1 = F.col("und"), F.col("_d1")
+    und = F.col("und")
     greeks = {
-        "delta": option_sign() * normal_cdf(signed_d1),
-        "vega": und * normal_pdf(signed_d1) * F.sqrt("years_left"),
+        "delta": option_sign() * normal_cdf("_d1"),
+        "vega": und * normal_pdf(F.col("_d1")) * F.sqrt("years_left"),
     }
     return options.withColumn("_d1", _signed_d1(und)).withColumns(greeks).drop("_d1")
 
@@ -69,10 +69,9 @@ def _signed_d1(forward: Column) -> Column:
 
 
 def _with_price(options: DataFrame, name: str, forward: Column) -> DataFrame:
-    sign, signed_d1, signed_d2 = option_sign(), F.col("_d1"), F.col("_d2")
     return (
         options.withColumn("_d1", _signed_d1(forward))
-        .withColumn("_d2", signed_d1 - sign * _deviation())
-        .withColumn(name, black_price(sign, forward, F.col("strike"), signed_d1, signed_d2))
+        .withColumn("_d2", F.col("_d1") - option_sign() * _deviation())
+        .withColumn(name, black_price(option_sign(), forward, F.col("strike"), "_d1", "_d2"))
         .drop("_d1", "_d2")
     )

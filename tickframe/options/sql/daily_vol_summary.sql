@@ -5,7 +5,8 @@ WITH shapes AS (
     FROM splined_vols
     GROUP BY ALL
 ), closes AS (
-    SELECT file_date, date_trunc('minute', local_time) AS snapshot, arg_max(und, local_time) AS price
+    SELECT file_date, date_trunc('minute', local_time) AS snapshot,
+           arg_max(und, local_time) AS price
     FROM underlying_quotes
     GROUP BY ALL
 ), realized AS (
@@ -15,7 +16,7 @@ WITH shapes AS (
     GROUP BY ALL
 )
 SELECT file_date, count(*) AS smiles, arg_min(middle, snapshot) AS open_vol,
-       arg_max(middle, snapshot) AS close_vol, avg(middle) AS mean_vol, avg(low - high) AS mean_skew,
-       avg(low + high - 2 * middle) AS mean_curvature, realized_vol
+       arg_max(middle, snapshot) AS close_vol, avg(middle) AS mean_vol,
+       avg(low - high) AS mean_skew, avg(low + high - 2 * middle) AS mean_curvature, realized_vol
 FROM shapes LEFT JOIN realized USING (file_date)
 GROUP BY ALL

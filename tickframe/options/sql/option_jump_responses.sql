@@ -18,7 +18,8 @@ WITH steps AS (
 ), probes AS (
     SELECT *, local_time + to_milliseconds(offset_ms) AS due
     FROM jumps
-    JOIN (SELECT DISTINCT file_date, symbol FROM front_month_options) USING (file_date), study_offsets
+    JOIN (SELECT DISTINCT file_date, symbol FROM front_month_options) USING (file_date),
+         study_offsets
 ), found AS (
     SELECT q.*, m.mid
     FROM probes q

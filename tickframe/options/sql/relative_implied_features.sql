@@ -3,7 +3,8 @@ WITH relative AS (
     SELECT w.*, und_bid, und_ask, und,
            [bid - und FOR bid IN implied_bids] AS relative_bids,
            [ask - und FOR ask IN implied_asks] AS relative_asks,
-           [(implied_bids[i] + implied_asks[i]) / 2 - und FOR i IN range(1, len(symbols) + 1)] AS mids
+           [(implied_bids[i] + implied_asks[i]) / 2 - und
+            FOR i IN range(1, len(symbols) + 1)] AS mids
     FROM implieds_wide w JOIN solved_front USING (file_date, seq)
 )
 SELECT seq, file_date, local_time, und_bid, und_ask, und, symbols, relative_bids, relative_asks,

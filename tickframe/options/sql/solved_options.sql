@@ -13,7 +13,8 @@ WITH RECURSIVE quotes AS MATERIALIZED (
            vol + pow(0.5, step) * 2.5 * CASE
                WHEN cp * (und * normal_cdf(d1) - strike * normal_cdf(d2)) < mid THEN 1 ELSE -1 END
     FROM (SELECT *, vol * sqrt(years_left) AS deviation,
-                 cp * (ln(und / strike) / deviation + deviation / 2) AS d1, d1 - cp * deviation AS d2
+                 cp * (ln(und / strike) / deviation + deviation / 2) AS d1,
+                 d1 - cp * deviation AS d2
           FROM search WHERE step < 44)
 )
 SELECT quotes.*, roots.vol AS raw_vol

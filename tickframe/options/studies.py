@@ -63,7 +63,7 @@ def parity_forward(market: OptionMarket) -> DataFrame:
 
 
 def butterfly_check(front: DataFrame) -> DataFrame:
-    """The cost of buying both neighbouring strikes and selling this one, from a minute's last quotes.
+    """The cost of selling a strike and buying both its neighbours, at each minute's last quotes.
 
     That position can never lose, so a negative cost marks an off-market price.
     """

@@ -18,6 +18,7 @@ from tickframe.functions.clock import market_time, to_epoch_nanos
 from tickframe.markets import BONDS, FUTURES, OPTIONS, Dataset
 from tickframe.operators.scan import position, scan
 from tickframe.plans.schedule import capture_days, day_status
+from tickframe.plans.stages import in_commits
 from tickframe.sources.captures import Capture, list_captures, read_dumps
 from tickframe.sources.dumps import has_text, parse_ticks, verdicts, with_fault, with_layout
 from tickframe.sources.store import Store, clustered, replace_all, replace_days
@@ -71,8 +72,8 @@ def reload_futures(
     A day whose new dump is rejected keeps its stored rows.
     """
     dataset = FUTURES.starting(first_date)
-    due = _due_captures(spark, list_captures(spark, source), dataset, ())
-    return _load(tick_store(spark, output, dataset), dataset, due)
+    store = tick_store(spark, output, dataset)
+    return ingest(store, dataset, list_captures(spark, source), again=True)
 
 
 def adopt_ticks(ticks: DataFrame, output: str, dataset: Dataset = FUTURES) -> Store:
@@ -127,12 +128,17 @@ def ingest(
     captures: Sequence[Capture],
     instruments: DataFrame | None = None,
     finished: DataFrame | None = None,
+    again: bool = False,
 ) -> Store:
-    """Load those of the `captures` that are eligible and not yet finished."""
-    due = _due_captures(store.spark, captures, dataset, store.finished_days, finished)
-    if store.tables and not due:
-        return store
-    return _load(store, dataset, due, instruments)
+    """Load the eligible `captures`; those in the store's own log only if wanted `again`."""
+    if dataset.instrument_classes and instruments is None:
+        raise ValueError(f"the dataset {dataset.name!r} needs a table of instruments")
+    logged = () if again else store.finished_days
+    due = _due_captures(store.spark, captures, dataset, logged, finished)
+    if due or not store.tables:
+        for some in in_commits(due):
+            _load(store, dataset, some, instruments)
+    return store
 
 
 def _due_captures(
@@ -144,7 +150,8 @@ def _due_captures(
 ) -> list[Capture]:
     listing = [(capture.folder, capture.has_metadata) for capture in captures]
     folders = from_rows(spark, listing, "folder string, has_metadata boolean")
-    done = from_rows(spark, [(dataset.name, day) for day in logged], "dataset string, file_date date")
+    entries = [(dataset.name, day) for day in logged]
+    done = from_rows(spark, entries, "dataset string, file_date date")
     if finished is not None:
         done = done.union(finished.select(*done.columns))
     pending = day_status(done, capture_days(folders, dataset)).where(F.col("status") == "pending")
@@ -156,8 +163,8 @@ def _load(
     store: Store,
     dataset: Dataset,
     captures: Sequence[Capture],
-    instruments: DataFrame | None = None,
-) -> Store:
+    instruments: DataFrame | None,
+) -> None:
     files, lines = read_dumps(store.spark, captures)
     report = verdicts(files, with_fault(lines)).select(
         "file_date", F.col("status").alias("reason"), "bad_line_count", "first_bad_line"
@@ -172,7 +179,7 @@ def _load(
     if dataset.instrument_classes:
         wanted = instruments.where(F.col("instrument_class").isin(*dataset.instrument_classes))
         ticks = ticks.join(wanted, "symbol").select(*ticks.columns, "instrument_class")
-    return store.commit(
+    store.commit(
         {
             "ticks": replace_days(ticks.withColumn("origin", F.lit("dump")), accepted),
             "rejected": replace_days(

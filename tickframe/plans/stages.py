@@ -11,6 +11,16 @@ from tickframe.sources.store import BY_DAY, DailyTable, Store, replace_days
 
 log = logging.getLogger(__name__)
 
+# A long backfill commits after this many days, so that a stop loses little work and the tables with
+# one row per day or minute stay small enough to broadcast.
+DAYS_PER_COMMIT = 250
+
+
+def in_commits(days: Sequence) -> list[Sequence]:
+    """`days` in consecutive runs of at most `DAYS_PER_COMMIT`; one empty run if there are none."""
+    starts = range(0, max(len(days), 1), DAYS_PER_COMMIT)
+    return [days[start : start + DAYS_PER_COMMIT] for start in starts]
+
 
 def update_store(
     store: Store,
@@ -22,13 +32,15 @@ def update_store(
 ) -> Store:
     """Add the tables that `derive` makes of the unfinished days of `source`.
 
-    The days are logged as finished together with the last write, also if they gave no rows. With
-    `rebuild`, all days are processed and replace the store's whole content.
+    Days are logged as finished together with their last write, also if they gave no rows. With
+    `rebuild`, all days are processed and replace the store's whole content in one commit.
     """
-    days = source.days if rebuild else source.days - store.finished_days
-    log.info("%s: %d days to process", store.root, len(days))
-    if store.tables and not days and not rebuild:
+    due = sorted(source.days if rebuild else source.days - store.finished_days)
+    log.info("%s: %d days to process", store.root, len(due))
+    if store.tables and not due and not rebuild:
         return store
-    tables = derive(source.on(days))
-    changes = {name: replace_days(rows, days, partition_by) for name, rows in tables.items()}
-    return store.commit(changes, finished=days, afresh=rebuild)
+    for days in [due] if rebuild else in_commits(due):
+        tables = derive(source.on(days))
+        changes = {name: replace_days(rows, days, partition_by) for name, rows in tables.items()}
+        store.commit(changes, finished=days, afresh=rebuild)
+    return store

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ from tickframe.sources.tables import days_of, from_rows
 BY_DAY = ("file_date",)
 
 _LOG = "_log"
+_WRITE_PREFIX = "write="
 _DAY_PREFIX = "file_date="
 
 
@@ -117,7 +119,7 @@ class Store:
         With `afresh`, nothing that the store held before stays in force.
         """
         number = self._entry["number"] + 1
-        write_id = f"write={number:06d}-{uuid.uuid4().hex[:8]}"
+        write_id = f"{_WRITE_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}"
 
         @inheritable_thread_target(self.spark)
         def write(table: str) -> dict:
@@ -139,14 +141,23 @@ class Store:
         self._entry = entry
         return self
 
+    def compact(self, table: str) -> Store:
+        """Rewrite the days that a stream has appended to several times, into few files."""
+        pieces = Counter(map(_day_of, self._parts(table)))
+        days = [day for day, count in pieces.items() if count > 1]
+        return self.commit({table: replace_days(clustered(self.read(table, days)), days)})
+
     def unused(self) -> list[str]:
-        """The `write=` folders that are superseded or were never committed."""
-        return [
-            self.folder / f"{table}/{write_id}"
-            for table in self.folder.names()
-            for write_id in self.folder.names(table)
-            if not any(part.startswith(write_id) for part in self._parts(table))
-        ]
+        """The folders that are superseded or were never committed. Ask while no job is writing."""
+        found = []
+        for table in self.folder.names():
+            in_force = set(self._parts(table))
+            for write_id in self.folder.names(table):
+                if write_id.startswith(_WRITE_PREFIX) and write_id not in in_force:
+                    days = set(self._day_folders(table, write_id))
+                    parts = sorted(days - in_force) if days & in_force else [write_id]
+                    found += [self.folder / f"{table}/{part}" for part in parts]
+        return found
 
     def _parts(self, table: str) -> list[str]:
         return self._entry["tables"].get(table, {}).get("parts", [])
@@ -158,8 +169,10 @@ class Store:
             partitionBy=list(change.partition_by),
             compression="zstd",
         )
-        if tuple(change.partition_by[:1]) != BY_DAY:
-            return [write_id]
+        by_day = tuple(change.partition_by[:1]) == BY_DAY
+        return self._day_folders(table, write_id) if by_day else [write_id]
+
+    def _day_folders(self, table: str, write_id: str) -> list[str]:
         return [f"{write_id}/{day}" for day in self.folder.names(f"{table}/{write_id}")]
 
 

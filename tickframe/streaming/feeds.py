@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tickframe.session import setting
 from tickframe.sources.files import Folder
 from tickframe.workspace import fresh_folder
 
 REPLAY_BATCHES = 3
 
+_MIN_FILE_ROWS = 100_000
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def tick_feed(
     spark: SparkSession, folder: str, schema: StructType | str, max_files: int | None = None
@@ -31,17 +35,27 @@ def replay(
 ) -> None:
     """Run a streaming job over stored ticks in file order, to backfill or to test it on history."""
     spark = ticks.sparkSession
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    files_per_batch = min(configured, ticks.count() // (batches * _MIN_FILE_ROWS) + 1)
     staged = Folder(spark, fresh_folder(spark, "replay"))
+    batch_no = (F.spark_partition_id() / files_per_batch).cast("int")
     (
-        ticks.repartitionByRange(max(batches, slices), "file_date", "seq")
-        .withColumn("slice", F.format_string("%09d", F.spark_partition_id()))
-        .write.parquet(staged.path, partitionBy="slice")
+        ticks.repartitionByRange(batches * files_per_batch, "file_date", "seq")
+        .withColumn("batch", F.format_string("%06d", batch_no))
+        .write.parquet(staged.path, partitionBy="batch")
     )
     if not staged.names():
         # An empty history still makes one batch, so that the job creates its tables.
         ticks.write.parquet(staged / "empty")
-    deliver(spark, staged.path, lambda path: start(tick_feed(spark, path, ticks.schema)), batches)
+
+    # A stream fixes its state partitions when it first starts, and commits each in every batch.
+    partitions = min(configured, max(spark.sparkContext.defaultParallelism, files_per_batch))
+
+    def start_on(folder: str) -> StreamingQuery:
+        with setting(spark, _SHUFFLE_PARTITIONS, partitions):
+            return start(tick_feed(spark, folder, ticks.schema))
+
+    deliver(spark, staged.path, start_on, batches)
 
 
 def deliver(

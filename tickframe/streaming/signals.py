@@ -29,11 +29,11 @@ from tickframe.options.smile import with_raw_vol
 from tickframe.sources.store import Change, Store, append, clustered, replace_days
 from tickframe.sources.tables import days_of, from_rows
 from tickframe.streaming.sink import start_stream
-from tickframe.workspace import materialize
+from tickframe.workspace import lookup_table, materialize
 
 
 def start_price_jumps(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append to the table `jumps` the jumps of contracts that have already become active that day."""
+    """Append to the table `jumps` the jumps of contracts that are already active that day."""
 
     def step(batch: DataFrame, store: Store) -> dict[str, Change]:
         alerts, context = _jump_alerts(batch, store, days_of(batch))
@@ -145,14 +145,17 @@ def start_past_moves(
         )
 
         # Still needed: the first tick, the ticks within the longest lookback and the one before.
-        ends = ticks.groupBy(*CONTRACT_DAY).agg(F.max("clock").alias("end"))
+        ends = lookup_table(ticks.groupBy(*CONTRACT_DAY).agg(F.max("clock").alias("end")))
         aged = ticks.join(ends, CONTRACT_DAY).withColumn("local_time", F.col("clock"))
         recent = elapsed("clock", "end") < lookback
         older = aged.where(~recent).select(*new.columns)
         context = _top_rows(older, CONTRACT_DAY, F.col("seq"), F.bitwise_not("seq")).unionByName(
             aged.where(recent).select(*new.columns)
         )
-        return {"moves": append(clustered(moves)), "context": replace_days(clustered(context), days)}
+        return {
+            "moves": append(clustered(moves)),
+            "context": replace_days(clustered(context), days),
+        }
 
     return start_stream(feed, output, step, interval)
 

@@ -31,7 +31,7 @@ def start_clean_ticks(
 
     The feed must be in `seq` order. Spark's state store remembers a day's messages until the feed
     has moved `open_days` beyond that day, so a tick may be any amount late within its day.
-    `dropDuplicates` would keep an arbitrary copy of those in one batch; an aggregate keeps the first.
+    An aggregate keeps the first of the copies in one batch, where `dropDuplicates` keeps any.
     """
     marked = enrich(feed, specs).select(
         *_CLEAN_COLUMNS,
@@ -49,7 +49,9 @@ def start_clean_ticks(
     first_seen = messages.where(F.col("batch_time") == F.current_timestamp())
 
     def step(batch: DataFrame, _: Store) -> dict[str, Change]:
-        return {"ticks": append(clustered(batch.select(*_CLEAN_COLUMNS, "product", "vwap", "wmid")))}
+        # A stream with state runs without adaptive execution, so ranges keep each day in few files.
+        ticks = materialize(batch.select(*_CLEAN_COLUMNS, "product", "vwap", "wmid"))
+        return {"ticks": append(ticks.repartitionByRange("file_date", "seq"))}
 
     return start_stream(first_seen, output, step, interval)
 
@@ -113,28 +115,27 @@ def start_sessions(
     return start_stream(feed, output, step, interval)
 
 
-def start_latest_quotes(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_latest_quotes(
+    feed: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the table `quotes`: each instrument's latest two-sided quote and its number of quotes.
 
-    The feed carries a `market` column and may be in any order. Spark's state store holds one row
-    per instrument, and the rows that a batch changes are upserted.
+    The feed carries a `market` column and may be in any order.
     """
     key = ["market", "symbol"]
     latest = F.max_by(F.struct(*_QUOTE_COLUMNS), F.struct("local_time", "seq"))
-    changed = (
-        feed.where(two_sided())
-        .groupBy(*key)
-        .agg(latest.alias("latest"), F.count("*").alias("quotes"))
-        .select(*key, "latest.*", "quotes")
-    )
 
     def step(batch: DataFrame, store: Store) -> dict[str, Change]:
-        # The count only grows, so it tells an instrument's new row from its stored one.
-        newest = F.max_by(F.struct(*_QUOTE_COLUMNS, "quotes"), "quotes").alias("newest")
-        rows = _with_stored(batch, store, "quotes").groupBy(*key).agg(newest)
-        return {"quotes": replace_all(rows.select(*key, "newest.*"), ())}
+        new = batch.where(two_sided()).select(*key, *_QUOTE_COLUMNS, F.lit(1).alias("quotes"))
+        upserted = (
+            _with_stored(new, store, "quotes")
+            .groupBy(*key)
+            .agg(latest.alias("latest"), F.sum("quotes").alias("quotes"))
+            .select(*key, "latest.*", "quotes")
+        )
+        return {"quotes": replace_all(upserted, ())}
 
-    return start_stream(changed, output, step, interval)
+    return start_stream(feed, output, step, interval)
 
 
 def _with_stored(
