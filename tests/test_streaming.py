@@ -10,7 +10,7 @@ from tickframe.futures.microstructure import bar_prices
 from tickframe.quality.audit import read_both_markets
 from tickframe.sources.store import Store
 from tickframe.sources.tables import read_tables, read_ticks
-from tickframe.streaming import feeds, signals, views
+from tickframe.streaming import feeds, jumps, signals, views
 from tickframe.streaming.ingest import start_ingest
 
 
@@ -62,13 +62,13 @@ def test_clean_ticks(run, ticks, specs, awkward_tables):
 
 
 def test_price_jumps(run, ticks, awkward_tables, cut_groups):
-    store = run(signals.start_price_jumps, ticks, in_order())
+    store = run(jumps.start_price_jumps, ticks, in_order())
     assert_matches_definition(store.read("jumps"), awkward_tables, "stream_price_jumps")
     assert max(rows(store.read("context").groupBy("file_date", "symbol").count(), "count")) == (2,)
 
 
 def test_jump_outcomes(run, ticks, specs, awkward_tables):
-    outcomes = run(signals.start_jump_outcomes, ticks, in_order(), specs).read("outcomes")
+    outcomes = run(jumps.start_jump_outcomes, ticks, in_order(), specs).read("outcomes")
     result = outcomes.select("event_seq", "file_date", "symbol", "offset_ms", "move_ticks")
     assert_matches_definition(result, awkward_tables, "stream_jump_outcomes")
 

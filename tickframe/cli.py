@@ -22,7 +22,7 @@ from tickframe.session import build_session
 from tickframe.sources.store import Store
 from tickframe.sources.tables import SCHEMAS, default_specs
 from tickframe.streaming import queries as stream_queries
-from tickframe.streaming import signals, views
+from tickframe.streaming import jumps, signals, views
 from tickframe.streaming.feeds import tick_feed
 from tickframe.streaming.ingest import start_ingest
 
@@ -42,8 +42,8 @@ _STREAMS = {
     "minute-bars": views.start_minute_bars,
     "sessions": views.start_sessions,
     "latest-quotes": views.start_latest_quotes,
-    "price-jumps": signals.start_price_jumps,
-    "jump-outcomes": signals.start_jump_outcomes,
+    "price-jumps": jumps.start_price_jumps,
+    "jump-outcomes": jumps.start_jump_outcomes,
     "past-moves": signals.start_past_moves,
     "implied-vol": signals.start_implied_vol,
 }

@@ -66,7 +66,7 @@ def asof_join(
     are read several times, so costly ones should be shared. Such groups are cut into blocks of
     time, and probes of one instant are told apart by the number `probe_id`.
     """
-    join = _AsOfJoin(groups, probes.columns, _on_quotes(lookups), roster)
+    join = _AsOfJoin(probes.columns, _on_quotes(lookups), roster)
     probes = probes.withColumn("_at", as_number(probes, time))
     quotes = quotes.select(
         *groups.by,
@@ -75,8 +75,8 @@ def asof_join(
         *(F.col(value.removeprefix("_quoted_")).alias(value) for value in join.values),
     )
     if not groups.large:
-        return join.sweep(probes, quotes, Blocks(groups.by))
-    return join.in_blocks(probes.withColumn("_tie", F.col(probe_id or "_at")), quotes)
+        return join.sweep(probes, quotes, Blocks(groups))
+    return join.in_blocks(probes.withColumn("_tie", F.col(probe_id or "_at")), quotes, groups.by)
 
 
 def asof_self_join(
@@ -108,7 +108,6 @@ def _range_frames(lookups: Mapping[str, Lookup], keys: Sequence[str]) -> list[Co
 
 @dataclass(frozen=True)
 class _AsOfJoin:
-    groups: Groups
     probe_columns: list[str]
     lookups: Mapping[str, Lookup]
     roster: Roster | None
@@ -138,7 +137,7 @@ class _AsOfJoin:
         if self.roster:
             table, name = self.roster
             rows = (
-                rows.repartition(self.groups.partitions, *blocks.keys)
+                blocks.gather(rows)
                 .withColumnRenamed(name, "_series")
                 .join(table, [key for key in blocks.by if key in table.columns])
                 .where(F.col("_probe") | (F.col("_series") == F.col(name)))
@@ -147,9 +146,9 @@ class _AsOfJoin:
         answered = rows.select(*self.row_columns, *keep, "_probe", *found)
         return answered.where("_probe").drop("_probe")
 
-    def in_blocks(self, probes: DataFrame, quotes: DataFrame) -> DataFrame:
+    def in_blocks(self, probes: DataFrame, quotes: DataFrame, by: Sequence[str]) -> DataFrame:
         """Cut the groups by time, and start each block from the values known before it."""
-        by, quote_tie = self.groups.by, F.lit(_BEFORE_ALL_PROBES)
+        quote_tie = F.lit(_BEFORE_ALL_PROBES)
         offsets = F.lit(self.offsets).cast("array<bigint>")
         # A crowd of probes weighs on every time that it looks at, so the cuts must see them all.
         some_offset = offsets[F.pmod(F.hash("_at", "_tie"), F.lit(len(self.offsets)))]

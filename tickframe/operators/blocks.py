@@ -86,10 +86,14 @@ class Blocks:
     values of the first grouping column among the groups that are cut.
     """
 
-    by: tuple[str, ...]
+    groups: Groups
     cuts: tuple[tuple[float, ...], ...] = ()
     leading_keys: tuple = ()
 
+    @property
+    def by(self) -> tuple[str, ...]:
+        return self.groups.by
+
     @property
     def split(self) -> bool:
         return bool(self.cuts)
@@ -99,6 +103,10 @@ class Blocks:
         """The columns that identify one unit of work."""
         return [*self.by, BLOCK] if self.split else list(self.by)
 
+    def gather(self, frame: DataFrame) -> DataFrame:
+        """Bring each unit of work together, ahead of a step that multiplies the data."""
+        return frame.repartition(self.groups.partitions, *self.keys)
+
     def may_be_split(self) -> Column:
         """A filter that keeps at least the groups that are cut, and that scans can push down."""
         leading = F.col(self.by[0])
@@ -161,7 +169,7 @@ def plan_blocks(
         raise ValueError("blocks are cut on one or two sort keys")
     groups = within.narrowed(frame, by) if within else Groups.measure(frame, by)
     if not groups.large:
-        return Blocks(tuple(by))
+        return Blocks(groups)
     block_rows = groups.limit // _BLOCKS_PER_LIMIT
     stride = min(block_rows, _SAMPLES_PER_BLOCK)
     group = Window.partitionBy(*by)
@@ -175,7 +183,7 @@ def plan_blocks(
         .collect()
     )
     cuts = tuple(tuple(cut) for _, cut in picked)
-    return Blocks(tuple(by), cuts, tuple({leading for leading, _ in picked}))
+    return Blocks(groups, cuts, tuple({leading for leading, _ in picked}))
 
 
 def _sort_keys(by: Sequence[str], order: Sequence[ColumnLike]) -> list[Column]:

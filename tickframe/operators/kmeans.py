@@ -24,11 +24,23 @@ _SETTLED_SHARE = 0.995
 
 @dataclass(frozen=True)
 class Clustering:
-    """Rows belong to the nearest of the `centres`; `means` and `sizes` describe the clusters."""
+    """Rows belong to the nearest of the `centres`; `means` are the means of those clusters."""
 
     centres: np.ndarray
     means: np.ndarray
-    sizes: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Pass:
+    """What one pass of Lloyd's algorithm found.
+
+    `settled_share` of the rows stayed in their cluster. `spare_point` could start a further
+    cluster; there is none if every cluster is a single point.
+    """
+
+    clustering: Clustering
+    settled_share: float
+    spare_point: np.ndarray | None
 
 
 def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
@@ -43,41 +55,39 @@ def kmeans(points: DataFrame, columns: Sequence[str], k: int) -> Clustering:
     """Split the rows into `k` non-empty clusters, or into as many as there are distinct points."""
     centres = _best_on_grid(points, columns, k)
     if not len(centres):
-        return Clustering(centres, centres, np.zeros(0))
-    current, _, outlier = _assign(points, columns, centres, centres)
+        return Clustering(centres, centres)
+    current = _assign(points, columns, centres, centres)
     for _ in range(_MAX_STEPS):
-        lacks_a_cluster = len(current.means) < k and outlier is not None
-        centres = np.vstack([current.means, outlier]) if lacks_a_cluster else current.means
-        following, settled_share, outlier = _assign(points, columns, centres, current.centres)
-        if settled_share >= _SETTLED_SHARE and not lacks_a_cluster:
+        centres = current.clustering.means
+        lacks_a_cluster = len(centres) < k and current.spare_point is not None
+        if lacks_a_cluster:
+            centres = np.vstack([centres, current.spare_point])
+        following = _assign(points, columns, centres, current.clustering.centres)
+        if following.settled_share >= _SETTLED_SHARE and not lacks_a_cluster:
             break
         current = following
-    return current
+    return current.clustering
 
 
 def _assign(
     points: DataFrame, columns: Sequence[str], centres: np.ndarray, before: np.ndarray
-) -> tuple[Clustering, float, list[float] | None]:
-    """One pass of Lloyd's algorithm.
-
-    Returns the non-empty clusters, the share of rows that `before` numbers the same way, and a row
-    that could start a further cluster, if any cluster has two different rows.
-    """
-    cells = (
-        points.groupBy(nearest_centre(columns, centres).alias("cluster"))
+) -> _Pass:
+    highest_points = (F.array(*(F.max_by(name, axis) for name in columns)) for axis in columns)
+    summary = (
+        points.withColumn("cluster", nearest_centre(columns, centres))
+        .groupBy("cluster")
         .agg(
-            F.count("*").alias("size"),
-            F.count_if(nearest_centre(columns, centres) == nearest_centre(columns, before)),
-            F.array(*map(F.avg, columns)).alias("mean"),
-            F.array(*(F.max(name) - F.min(name) for name in columns)).alias("ranges"),
-            F.array(*(F.array(*(F.max_by(c, name) for c in columns)) for name in columns)),
+            F.count("*"),
+            F.count_if(F.col("cluster") == nearest_centre(columns, before)),
+            F.array(*map(F.avg, columns)),
+            F.array(*(F.max(name) - F.min(name) for name in columns)),
+            F.array(*highest_points),
         )
-        .collect()
     )
-    clusters, sizes, settled, means, ranges, extremes = map(np.array, zip(*sorted(cells)))
-    widest = np.unravel_index(ranges.argmax(), ranges.shape)
-    outlier = extremes[widest].tolist() if ranges[widest] > 0 else None
-    return Clustering(centres[clusters], means, sizes), settled.sum() / sizes.sum(), outlier
+    occupied, sizes, settled, means, spans, tips = map(np.array, zip(*sorted(summary.collect())))
+    widest = np.unravel_index(spans.argmax(), spans.shape)
+    spare_point = tips[widest] if spans[widest] > 0 else None
+    return _Pass(Clustering(centres[occupied], means), settled.sum() / sizes.sum(), spare_point)
 
 
 def _best_on_grid(points: DataFrame, columns: Sequence[str], k: int) -> np.ndarray:

@@ -6,13 +6,12 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickframe.operators.asof import Lookup, asof_join
 from tickframe.operators.blocks import Blocks, Groups, plan_blocks
 from tickframe.options import chain, implieds, pricing, smile
 from tickframe.sources.tables import read_tables
-from tickframe.workspace import lookup_table, materialize
+from tickframe.workspace import daily_lookup, lookup_table, materialize
 
 ENRICHED_COLUMNS = [
     *chain.FRONT_COLUMNS,
@@ -60,12 +59,12 @@ class OptionMarket:
     @cached_property
     def front(self) -> DataFrame:
         """The ticks of each day's nearest expiry."""
-        expiries = _per_day(chain.front_expiries(self.live))
+        expiries = daily_lookup(chain.front_expiries(self.live))
         return self.live.join(expiries, ["file_date", "expiry"]).select(*self.live.columns)
 
     @cached_property
     def underlying_symbols(self) -> DataFrame:
-        return _per_day(chain.underlying_symbols(self.listed))
+        return daily_lookup(chain.underlying_symbols(self.listed))
 
     @cached_property
     def underlying_ticks(self) -> DataFrame:
@@ -141,8 +140,3 @@ class OptionMarket:
             "splined_vols": smile.splined_vols(self.smiles),
             "implieds": implieds.implieds_wide(self.implied, self.file_blocks),
         }
-
-
-def _per_day(frame: DataFrame) -> DataFrame:
-    """Compute once, and broadcast, a table that has at most one row per calendar day."""
-    return F.broadcast(materialize(frame))

@@ -13,9 +13,14 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",  # the JVM never compiles longer methods
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:NewSize=2g "
+    "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -30,7 +35,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})

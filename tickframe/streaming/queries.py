@@ -19,7 +19,7 @@ from tickframe.quality.audit import read_both_markets
 from tickframe.sources.captures import restored_source
 from tickframe.sources.store import Store
 from tickframe.sources.tables import read_table, read_tables, read_ticks, read_ticks_and_specs
-from tickframe.streaming import feeds, signals, views
+from tickframe.streaming import feeds, jumps, signals, views
 from tickframe.streaming.ingest import start_ingest
 from tickframe.workspace import fresh_folder
 
@@ -42,12 +42,12 @@ def stream_clean_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_price_jumps(spark: SparkSession, folder: str) -> DataFrame:
     """Jump alerts for contracts that had already become active."""
-    return _replayed(signals.start_price_jumps, read_ticks(spark, folder)).read("jumps")
+    return _replayed(jumps.start_price_jumps, read_ticks(spark, folder)).read("jumps")
 
 
 def stream_jump_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Each alert's own price move over the following seconds and minutes."""
-    store = _replayed(signals.start_jump_outcomes, *read_ticks_and_specs(spark, folder))
+    store = _replayed(jumps.start_jump_outcomes, *read_ticks_and_specs(spark, folder))
     return store.read("outcomes").select(
         "event_seq", "file_date", "symbol", "offset_ms", "move_ticks"
     )

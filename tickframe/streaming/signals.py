@@ -1,107 +1,30 @@
-"""Live signals that depend on the order of the feed, which must be `seq` order within each day.
-
-Each job keeps a table `context`: the few earlier ticks that later results can still depend on. A
-micro-batch runs the batch operators over its own ticks and that context. A busy contract is thus
-spread over many tasks as in a batch job, where per-key state would tie it to one.
-"""
+"""Live values for every tick. The feed must be in `seq` order within each day."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.functions.clock import MILLISECOND, elapsed
-from tickframe.functions.quotes import two_sided
-from tickframe.futures.contracts import ACTIVE_VOLUME, CONTRACT_DAY, priced_ticks, with_specs
+from tickframe.futures.contracts import CONTRACT_DAY, priced_ticks
 from tickframe.futures.features import move_name
-from tickframe.futures.jumps import JUMP_COLUMNS, is_jump, previous_quote, with_jump_sizes
-from tickframe.markets import FUTURE_OFFSETS_MS, INDEX_FUTURE, PAST_OFFSETS_MS
-from tickframe.operators.asof import asof_join, last_per_instant
+from tickframe.markets import INDEX_FUTURE, PAST_OFFSETS_MS
+from tickframe.operators.asof import Lookup, asof_join, last_per_instant
 from tickframe.operators.blocks import Groups
-from tickframe.operators.horizons import price_change, price_lookups, price_name, stack_offsets
-from tickframe.operators.scan import highest, previous, scan
+from tickframe.operators.scan import earliest, highest, previous, scan
 from tickframe.options.chain import future_price, live_options, with_terms
 from tickframe.options.smile import with_raw_vol
-from tickframe.sources.store import Change, Store, append, clustered, replace_days
-from tickframe.sources.tables import days_of, from_rows
+from tickframe.sources.store import Change, Store, append, clustered
+from tickframe.sources.tables import days_of
+from tickframe.streaming.context import next_context, top_rows, with_context
 from tickframe.streaming.sink import start_stream
-from tickframe.workspace import lookup_table, materialize
-
-
-def start_price_jumps(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append to the table `jumps` the jumps of contracts that are already active that day."""
-
-    def step(batch: DataFrame, store: Store) -> dict[str, Change]:
-        alerts, context = _jump_alerts(batch, store, days_of(batch))
-        return {"jumps": append(clustered(alerts)), "context": context}
-
-    return start_stream(feed, output, step, interval)
-
-
-def start_jump_outcomes(
-    feed: DataFrame, output: str, specs: DataFrame, interval: str | None = None
-) -> StreamingQuery:
-    """Keep the table `outcomes`: each jump alert with its contract's own move at the later offsets.
-
-    A horizon that is still open uses the latest price, and is revised when more ticks arrive. Ticks
-    may be any amount late, so the day's `prices` are kept; a batch only works again on the jumps
-    whose horizon its own ticks reach.
-    """
-    horizon = max(FUTURE_OFFSETS_MS) * MILLISECOND
-    event = [*CONTRACT_DAY, "event_seq", "local_time"]
-
-    def step(batch: DataFrame, store: Store) -> dict[str, Change]:
-        # One row per day of the batch: jumps before `since` are beyond the reach of its ticks.
-        earliest = F.min(F.unix_micros("local_time")) - horizon
-        reach = batch.groupBy("file_date").agg(earliest).collect()
-        days = [day for day, _ in reach]
-        since = from_rows(store.spark, reach, "file_date date, since bigint")
-        in_reach = F.unix_micros("local_time") >= F.col("since")
-
-        alerts, context = _jump_alerts(batch, store, days)
-        jumps = alerts.withColumnRenamed("seq", "event_seq").select(*event)
-        prices = new_prices = priced_ticks(batch, specs).select(
-            *CONTRACT_DAY, "local_time", "seq", "wmid"
-        )
-        settled = None
-        if store.tables:
-            stored = store.read("outcomes", days).join(since, "file_date")
-            settled = stored.where(~in_reach).drop("since")
-            jumps = jumps.union(stored.where(in_reach).select(*event).distinct())
-            prices = prices.unionByName(store.read("prices", days))
-
-        # All prices before `since` count as one instant, of which only the last matters.
-        instant = F.greatest("local_time", F.timestamp_micros(F.col("since") - 1))
-        quotes = (
-            prices.join(since, "file_date")
-            .groupBy(*CONTRACT_DAY, instant.alias("instant"))
-            .agg(F.max_by("wmid", F.struct("local_time", "seq")).alias("wmid"))
-            .withColumnRenamed("instant", "local_time")
-        )
-        contracts = Groups.measure(prices, CONTRACT_DAY)
-        around = asof_join(
-            contracts.share(jumps),
-            contracts.share(quotes),
-            contracts,
-            time="local_time",
-            lookups=price_lookups("wmid", FUTURE_OFFSETS_MS),
-            probe_id="event_seq",
-        )
-        moves = {offset: price_change(offset) / F.col("tick_size") for offset in FUTURE_OFFSETS_MS}
-        outcomes = with_specs(around, specs).select(*event, stack_offsets(moves, "move_ticks"))
-        if settled is not None:
-            outcomes = outcomes.unionByName(settled)
-        return {
-            "outcomes": replace_days(clustered(outcomes), days),
-            "prices": append(new_prices),
-            "context": context,
-        }
+from tickframe.workspace import daily_lookup, lookup_table, materialize
 
-    return start_stream(feed, output, step, interval)
+_LOOKBACK = -min(PAST_OFFSETS_MS) * MILLISECOND
 
 
 def start_past_moves(
@@ -112,49 +35,20 @@ def start_past_moves(
     Lookbacks run on `clock`, the latest receive time that the contract has shown so far, so a late
     tick never changes a row that is already out.
     """
-    lookback = -min(PAST_OFFSETS_MS) * MILLISECOND
-    lookups = price_lookups("wmid", PAST_OFFSETS_MS)
 
     def step(batch: DataFrame, store: Store) -> dict[str, Change]:
         days = days_of(batch)
         new = priced_ticks(batch, specs).select(*CONTRACT_DAY, "seq", "local_time", "wmid")
-        opening = F.struct(F.bitwise_not("seq"), "wmid")
-        ticks = _with_context(new, store, days)
+        ticks = with_context(new, store, days)
         contracts = Groups.measure(ticks, CONTRACT_DAY)
-        ticks = materialize(
+        clocked = materialize(
             scan(ticks, CONTRACT_DAY, ["seq"], contracts)
-            .running(clock=highest("local_time"), first=highest(opening))
-            .rows
-        )
-        around = asof_join(
-            ticks.where("is_new"),
-            last_per_instant(ticks, [*CONTRACT_DAY, "clock"], ["wmid"]),
-            contracts,
-            time="clock",
-            lookups=lookups,
-            probe_id="seq",
-        )
-        base = F.col("first.wmid")
-        level = F.col("wmid") / base
-        moves = around.select(
-            "seq",
-            *CONTRACT_DAY,
-            "clock",
-            level.alias("level"),
-            *((F.col(price_name(o)) / base - level).alias(move_name(o)) for o in PAST_OFFSETS_MS),
-        )
-
-        # Still needed: the first tick, the ticks within the longest lookback and the one before.
-        ends = lookup_table(ticks.groupBy(*CONTRACT_DAY).agg(F.max("clock").alias("end")))
-        aged = ticks.join(ends, CONTRACT_DAY).withColumn("local_time", F.col("clock"))
-        recent = elapsed("clock", "end") < lookback
-        older = aged.where(~recent).select(*new.columns)
-        context = _top_rows(older, CONTRACT_DAY, F.col("seq"), F.bitwise_not("seq")).unionByName(
-            aged.where(recent).select(*new.columns)
+            .running(clock=highest("local_time"), opening=earliest("wmid"))
+            .rows.withColumn("level", F.col("wmid") / F.col("opening"))
         )
         return {
-            "moves": append(clustered(moves)),
-            "context": replace_days(clustered(context), days),
+            "moves": append(clustered(_past_moves(clocked, contracts))),
+            "context": next_context(_still_needed(clocked).select(*new.columns), days),
         }
 
     return start_stream(feed, output, step, interval)
@@ -167,57 +61,56 @@ def start_implied_vol(
 
     The day's volumes are not known yet, so the underlying is the index future that expires next.
     """
-    futures = instruments.where(F.col("instrument_class") == INDEX_FUTURE)
 
     def step(batch: DataFrame, store: Store) -> dict[str, Change]:
         days = days_of(batch)
-        nearest = (
-            futures.withColumn("file_date", F.explode(F.lit(days).cast("array<date>")))
-            .where(F.col("expiry") >= F.col("file_date"))
-            .groupBy("file_date")
-            .agg(F.min(F.struct("expiry", "symbol"))["symbol"].alias("symbol"))
-        )
         new_quotes = (
-            batch.join(F.broadcast(nearest), CONTRACT_DAY)  # one row per day
+            batch.join(_nearest_futures(instruments, days), CONTRACT_DAY)
             .select("file_date", "seq", future_price().alias("price"))
             .dropna()
         )
-        quotes = _with_context(new_quotes, store, days).drop("is_new")
+        quotes = with_context(new_quotes, store, days)
         options = live_options(with_terms(batch, instruments))
         quoted = (
             scan(options.unionByName(quotes, allowMissingColumns=True), ["file_date"], ["seq"])
             .running(und=previous("price"))
             .rows.where(F.col("price").isNull())
         )
-        vols = with_raw_vol(quoted).select("seq", "file_date", "symbol", "und", "raw_vol")
-        context = _top_rows(quotes, ["file_date"], F.col("seq"))
-        return {"vols": append(vols), "context": replace_days(context, days)}
+        return {
+            "vols": append(with_raw_vol(quoted).select("seq", *CONTRACT_DAY, "und", "raw_vol")),
+            "context": next_context(top_rows(quotes, ["file_date"], F.col("seq")), days),
+        }
 
     return start_stream(feed, output, step, interval)
 
 
-def _jump_alerts(batch: DataFrame, store: Store, days: Sequence[date]) -> tuple[DataFrame, Change]:
-    """The batch's jump alerts, and each contract's last quote and highest volume as context."""
-    new = batch.select(*CONTRACT_DAY, "seq", "local_time", "bp0", "ap0", "volume")
-    ticks = _with_context(new, store, days)
-    steps = scan(ticks, CONTRACT_DAY, ["seq"]).running(traded=highest("volume"), **previous_quote())
-    watched = F.col("is_new") & two_sided() & (F.col("traded") > ACTIVE_VOLUME)
-    alerts = with_jump_sizes(steps.rows.where(watched)).where(is_jump()).select(*JUMP_COLUMNS)
-    last_quote = F.when(two_sided(), F.col("seq"))
-    context = _top_rows(ticks.drop("is_new"), CONTRACT_DAY, last_quote, F.col("volume"))
-    return alerts, replace_days(clustered(context), days)
-
-
-def _with_context(new: DataFrame, store: Store, days: Sequence[date]) -> DataFrame:
-    """A batch's rows, marked `is_new`, together with the stored context of its days."""
-    rows = new.withColumn("is_new", F.lit(True))
-    if not store.tables:
-        return rows
-    return rows.unionByName(store.read("context", days).withColumn("is_new", F.lit(False)))
-
-
-def _top_rows(frame: DataFrame, by: Sequence[str], *ranks: Column) -> DataFrame:
-    """The rows that have their group's highest value of any of the `ranks`, each once."""
-    row = F.struct(*(name for name in frame.columns if name not in by))
-    tops = F.array_distinct(F.array_compact(F.array(*(F.max_by(row, rank) for rank in ranks))))
-    return frame.groupBy(*by).agg(tops.alias("_rows")).select(*by, F.inline("_rows"))
+def _past_moves(clocked: DataFrame, contracts: Groups) -> DataFrame:
+    lookups = {move_name(ms): Lookup("level", ms * MILLISECOND) for ms in PAST_OFFSETS_MS}
+    levels = asof_join(
+        clocked.where("is_new").select("seq", *CONTRACT_DAY, "clock", "level"),
+        contracts.share(last_per_instant(clocked, [*CONTRACT_DAY, "clock"], ["level"])),
+        contracts,
+        time="clock",
+        lookups=lookups,
+        probe_id="seq",
+    )
+    return levels.withColumns({name: F.col(name) - F.col("level") for name in lookups})
+
+
+def _still_needed(clocked: DataFrame) -> DataFrame:
+    """Each contract's first tick, its ticks within the longest lookback, and the one before."""
+    ends = lookup_table(clocked.groupBy(*CONTRACT_DAY).agg(F.max("clock").alias("end")))
+    ticks = clocked.join(ends, CONTRACT_DAY).withColumn("local_time", F.col("clock"))
+    recent = elapsed("clock", "end") < _LOOKBACK
+    first_and_last = top_rows(ticks.where(~recent), CONTRACT_DAY, -F.col("seq"), F.col("seq"))
+    return first_and_last.unionByName(ticks.where(recent))
+
+
+def _nearest_futures(instruments: DataFrame, days: Sequence[date]) -> DataFrame:
+    return daily_lookup(
+        instruments.where(F.col("instrument_class") == INDEX_FUTURE)
+        .withColumn("file_date", F.explode(F.lit(list(days)).cast("array<date>")))
+        .where(F.col("expiry") >= F.col("file_date"))
+        .groupBy("file_date")
+        .agg(F.min(F.struct("expiry", "symbol"))["symbol"].alias("symbol"))
+    )

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +14,7 @@ from tickframe.futures.panels import SESSION, SESSION_GAP
 from tickframe.operators.sessions import sessionize
 from tickframe.sources.store import Change, Store, append, clustered, replace_all, replace_days
 from tickframe.sources.tables import days_of
+from tickframe.streaming.context import with_stored
 from tickframe.streaming.sink import start_stream
 from tickframe.workspace import materialize
 
@@ -66,7 +64,7 @@ def start_minute_bars(
 
     def step(batch: DataFrame, store: Store) -> dict[str, Change]:
         days = days_of(batch)
-        bars = merge_bars(_with_stored(bar_parts(batch, specs), store, "bars", days))
+        bars = merge_bars(with_stored(bar_parts(batch, specs), store, "bars", days))
         return {"bars": replace_days(clustered(bars), days)}
 
     return start_stream(feed, output, step, interval)
@@ -97,7 +95,7 @@ def start_sessions(
             F.lit(1).cast("bigint").alias("ticks"),
         )
         activity = materialize(
-            _with_stored(ticks, store, "activity", days)
+            with_stored(ticks, store, "activity", days)
             .groupBy("file_date", "symbol", "interval_start")
             .agg(*span)
         )
@@ -128,7 +126,7 @@ def start_latest_quotes(
     def step(batch: DataFrame, store: Store) -> dict[str, Change]:
         new = batch.where(two_sided()).select(*key, *_QUOTE_COLUMNS, F.lit(1).alias("quotes"))
         upserted = (
-            _with_stored(new, store, "quotes")
+            with_stored(new, store, "quotes")
             .groupBy(*key)
             .agg(latest.alias("latest"), F.sum("quotes").alias("quotes"))
             .select(*key, "latest.*", "quotes")
@@ -136,11 +134,3 @@ def start_latest_quotes(
         return {"quotes": replace_all(upserted, ())}
 
     return start_stream(feed, output, step, interval)
-
-
-def _with_stored(
-    rows: DataFrame, store: Store, table: str, days: Sequence[date] | None = None
-) -> DataFrame:
-    if not store.tables:
-        return rows
-    return rows.union(store.read(table, days).select(*rows.columns))

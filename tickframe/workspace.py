@@ -49,3 +49,8 @@ def lookup_table(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
     """
     table = materialize(frame)
     return F.broadcast(table) if table.count() <= max_rows else table
+
+
+def daily_lookup(frame: DataFrame) -> DataFrame:
+    """`lookup_table` for a table with at most one row per calendar day, which needs no count."""
+    return F.broadcast(materialize(frame))
