@@ -54,6 +54,9 @@ def test_only_eligible_sound_days_are_loaded(spark, source, output):
     write_capture(source, "20170305", ["recv_time exchange_time symbol", "1 1 rb1710"])
     write_capture(source, "20170306", None)
     write_capture(source, "20170307", [HEADER])
+    write_capture(source, "20170308", None)
+    truncated = gzip.compress("\n".join(GOOD).encode())[:-20]
+    (source / "20170308" / "ticks.txt.gz").write_bytes(truncated)
     done = [("futures", date(2017, 3, 3), None), ("options", DAY, None)]
     finished = from_rows(spark, done, SCHEMAS["finished_days"])
 
@@ -64,6 +67,7 @@ def test_only_eligible_sound_days_are_loaded(spark, source, output):
         (date(2017, 3, 4), "bad_lines", 2, 3),
         (date(2017, 3, 5), "bad_header", None, None),
         (date(2017, 3, 6), "missing", None, None),
+        (date(2017, 3, 8), "damaged", None, None),
     ]
 
 

@@ -134,11 +134,12 @@ class _AsOfJoin:
         rows = probes.withColumn("_probe", F.lit(True)).unionByName(
             quotes.withColumn("_probe", F.lit(False)), allowMissingColumns=True
         )
+        if self.roster or blocks.split:
+            rows = blocks.gather(rows)
         if self.roster:
             table, name = self.roster
             rows = (
-                blocks.gather(rows)
-                .withColumnRenamed(name, "_series")
+                rows.withColumnRenamed(name, "_series")
                 .join(table, [key for key in blocks.by if key in table.columns])
                 .where(F.col("_probe") | (F.col("_series") == F.col(name)))
             )

@@ -24,10 +24,12 @@ BLOCK = "_block"
 # Session setting: the most rows a group may have before it is cut. Chosen from the data if unset.
 MAX_GROUP_ROWS = "spark.tickframe.maxGroupRows"
 
+# Between these sizes, a group is cut if it exceeds an even share of the tasks.
 _NEVER_CUT_BELOW = 50_000
 _ALWAYS_CUT_ABOVE = 4_000_000
 _TASKS_PER_CORE = 2
 _MIN_TASK_ROWS = 5_000
+
 _BLOCKS_PER_LIMIT = 4
 _SAMPLES_PER_BLOCK = 16
 # Bounds the collected cuts at any scale, and lets three sort keys share one exact double.
@@ -40,7 +42,8 @@ class Groups:
 
     If none is `large`, the chain can `gather` its rows with one shuffle and do everything else in
     place. Otherwise each step shuffles on its own finer keys, and results that are read again are
-    shared through a checkpoint.
+    shared through a checkpoint. `partitions` follows the number of rows: adaptive execution goes
+    by compressed bytes, which say little about the work in a window or a fan-out.
     """
 
     by: tuple[str, ...]
@@ -58,7 +61,6 @@ class Groups:
         automatic = min(max(total // slots, _NEVER_CUT_BELOW), _ALWAYS_CUT_ABOVE)
         limit = int(spark.conf.get(MAX_GROUP_ROWS, str(automatic)))
         limit = max(limit, _BLOCKS_PER_LIMIT * (total // _MAX_BLOCKS + 1))
-        # Adaptive execution goes by the bytes shuffled, and cannot see a fan-out that follows.
         most = max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
         return cls(tuple(by), largest, limit, min(most, total // _MIN_TASK_ROWS + 1))
 
@@ -104,9 +106,13 @@ class Blocks:
         return [*self.by, BLOCK] if self.split else list(self.by)
 
     def gather(self, frame: DataFrame) -> DataFrame:
-        """Bring each unit of work together, ahead of a step that multiplies the data."""
+        """Bring each unit of work together, in partitions that Spark will not merge again."""
         return frame.repartition(self.groups.partitions, *self.keys)
 
+    def arrange(self, frame: DataFrame, *order: ColumnLike) -> DataFrame:
+        """Partition rows for writing: a small group in one task, a large one in many."""
+        return self.gather(self.assign(frame, *order)).drop(BLOCK)
+
     def may_be_split(self) -> Column:
         """A filter that keeps at least the groups that are cut, and that scans can push down."""
         leading = F.col(self.by[0])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import as_number
@@ -100,6 +100,7 @@ class Scan:
     frame: DataFrame
     blocks: Blocks
     order: tuple[str, ...]
+    gathered: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -110,7 +111,7 @@ class Scan:
         window = Window.partitionBy(*self.blocks.keys).orderBy(*self.order)
         up_to = {row: window.rowsBetween(Window.unboundedPreceding, row) for row in (-1, 0)}
         specs = aggregates.items()
-        frame = self.frame.withColumns(
+        frame = self._in_place().withColumns(
             {name: s.fold.along(s.value).over(up_to[s.last_row]) for name, s in specs}
         )
         if not self.blocks.split:
@@ -129,7 +130,7 @@ class Scan:
 
         `elapsed` is the time since the previous row, as a non-negative integer.
         """
-        frame = self.frame.withColumns({name: value, "_elapsed": elapsed})
+        frame = self._in_place().withColumns({name: value, "_elapsed": elapsed})
         frame = _decay(frame, self.blocks.keys, self.order, name, half_life)
         if not self.blocks.split:
             return replace(self, frame=frame.drop("_age"))
@@ -143,7 +144,13 @@ class Scan:
         merged = self._take_in(frame, summaries, carry, {name: F.col(name) + left_over})
         return replace(merged, frame=merged.frame.drop("_age"))
 
-    def _across_blocks(self):
+    def _in_place(self) -> DataFrame:
+        """The rows for a window. Summaries start from `frame`, to shrink before any shuffle."""
+        if self.gathered or not self.blocks.split:
+            return self.frame
+        return self.blocks.gather(self.frame)
+
+    def _across_blocks(self) -> WindowSpec:
         return Window.partitionBy(*self.blocks.by).orderBy(BLOCK)
 
     def _summarise(self, frame: DataFrame, *aggregates: Column) -> DataFrame:
@@ -154,7 +161,7 @@ class Scan:
     ) -> Scan:
         carries = summaries.select(*self.blocks.keys, carry.alias("_carry"))
         joined = frame.join(carries, self.blocks.keys, "left").withColumns(merged)
-        return replace(self, frame=joined.select(*frame.columns))
+        return replace(self, frame=joined.select(*frame.columns), gathered=True)
 
 
 def scan(

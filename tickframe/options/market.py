@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators.asof import Lookup, asof_join
 from tickframe.operators.blocks import Blocks, Groups, plan_blocks
-from tickframe.options import chain, implieds, pricing, smile
+from tickframe.options import chain, pricing, smile
 from tickframe.sources.tables import read_tables
 from tickframe.workspace import daily_lookup, lookup_table, materialize
 
@@ -124,19 +124,3 @@ class OptionMarket:
     def enriched(self) -> DataFrame:
         """The front-month ticks with all eleven analytics."""
         return pricing.with_theo_quotes(self.implied).select(*ENRICHED_COLUMNS)
-
-    def tables(self) -> dict[str, DataFrame]:
-        """The nine tables of an enriched day, by name."""
-        grid = smile.vol_grid(self.smiles)
-        cell = [*smile.SNAPSHOT, "strike"]
-        return {
-            "md": self.ticks,
-            "front": self.enriched,
-            "und": self.underlying_table(self.solved),
-            "k": chain.strike_ladder(self.solved),
-            "raw": grid.select(*cell, "seq", "instrument_class", "mid"),
-            "vols": grid.select(*cell, "raw_vol"),
-            "moneys": grid.select(*cell, "snapshot_und", "moneyness"),
-            "splined_vols": smile.splined_vols(self.smiles),
-            "implieds": implieds.implieds_wide(self.implied, self.file_blocks),
-        }

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.clock import market_time, to_epoch_nanos
 from tickframe.markets import BONDS, FUTURES, OPTIONS, Dataset
+from tickframe.operators.blocks import plan_blocks
 from tickframe.operators.scan import position, scan
 from tickframe.plans.schedule import capture_days, day_status
 from tickframe.plans.stages import in_commits
 from tickframe.sources.captures import Capture, list_captures, read_dumps
 from tickframe.sources.dumps import has_text, parse_ticks, verdicts, with_fault, with_layout
-from tickframe.sources.store import Store, clustered, replace_all, replace_days
+from tickframe.sources.store import Store, replace_all, replace_days
 from tickframe.sources.tables import days_of, from_rows
 
 log = logging.getLogger(__name__)
@@ -87,9 +88,9 @@ def adopt_ticks(ticks: DataFrame, output: str, dataset: Dataset = FUTURES) -> St
             "origin": F.lit("store"),
         }
     )
-    days = days_of(ticks)
+    rows, days = plan_blocks(ticks, ["file_date"], ["seq"]).arrange(rows, "seq"), days_of(ticks)
     store = tick_store(ticks.sparkSession, output, dataset)
-    return store.commit({"ticks": replace_days(clustered(rows), days)}, finished=days)
+    return store.commit({"ticks": replace_days(rows, days)}, finished=days)
 
 
 def quarantine(files: DataFrame, lines: DataFrame, output: str) -> Store:
@@ -166,8 +167,9 @@ def _load(
     instruments: DataFrame | None,
 ) -> None:
     files, lines = read_dumps(store.spark, captures)
+    reason = F.when(F.col("damaged"), "damaged").otherwise(F.col("status"))
     report = verdicts(files, with_fault(lines)).select(
-        "file_date", F.col("status").alias("reason"), "bad_line_count", "first_bad_line"
+        "file_date", reason.alias("reason"), "bad_line_count", "first_bad_line"
     )
     outcomes = report.collect()  # one row per day
     accepted = [day.file_date for day in outcomes if day.reason == "ok"]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.functions.clock import MILLISECOND, elapsed
+from tickframe.functions.clock import MILLISECOND, shift_time
 from tickframe.futures.contracts import CONTRACT_DAY, priced_ticks
 from tickframe.futures.features import move_name
 from tickframe.markets import INDEX_FUTURE, PAST_OFFSETS_MS
@@ -24,7 +24,7 @@ from tickframe.streaming.context import next_context, top_rows, with_context
 from tickframe.streaming.sink import start_stream
 from tickframe.workspace import daily_lookup, lookup_table, materialize
 
-_LOOKBACK = -min(PAST_OFFSETS_MS) * MILLISECOND
+_LOOKBACK = min(PAST_OFFSETS_MS) * MILLISECOND
 
 
 def start_past_moves(
@@ -98,12 +98,12 @@ def _past_moves(clocked: DataFrame, contracts: Groups) -> DataFrame:
 
 
 def _still_needed(clocked: DataFrame) -> DataFrame:
-    """Each contract's first tick, its ticks within the longest lookback, and the one before."""
+    """The first and last tick of every instant; all beyond the longest lookback count as one."""
     ends = lookup_table(clocked.groupBy(*CONTRACT_DAY).agg(F.max("clock").alias("end")))
-    ticks = clocked.join(ends, CONTRACT_DAY).withColumn("local_time", F.col("clock"))
-    recent = elapsed("clock", "end") < _LOOKBACK
-    first_and_last = top_rows(ticks.where(~recent), CONTRACT_DAY, -F.col("seq"), F.col("seq"))
-    return first_and_last.unionByName(ticks.where(recent))
+    ticks = clocked.join(ends, CONTRACT_DAY).withColumns(
+        {"local_time": F.col("clock"), "instant": F.greatest("clock", shift_time("end", _LOOKBACK))}
+    )
+    return top_rows(ticks, [*CONTRACT_DAY, "instant"], F.bitwise_not("seq"), F.col("seq"))
 
 
 def _nearest_futures(instruments: DataFrame, days: Sequence[date]) -> DataFrame:
