@@ -44,7 +44,6 @@ class Dataset:
     zone: str
     first_date: date
     needs_metadata: bool = False
-    has_turnover: bool = False
     instrument_classes: tuple[str, ...] = ()
 
     def starting(self, first_date: date | None) -> Dataset:
@@ -52,9 +51,7 @@ class Dataset:
         return replace(self, first_date=first_date or self.first_date)
 
 
-FUTURES = Dataset(
-    "futures", "futures", "Asia/Shanghai", date(2016, 5, 1), needs_metadata=True, has_turnover=True
-)
+FUTURES = Dataset("futures", "futures", "Asia/Shanghai", date(2016, 5, 1), needs_metadata=True)
 OPTIONS = Dataset(
     "options",
     "options",

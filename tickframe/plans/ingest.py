@@ -177,7 +177,7 @@ def _load(
     for day in rejected:
         log.warning("%s: rejected %s (%s)", dataset.name, day.file_date, day.reason)
 
-    ticks = parse_ticks(lines.where(F.col("file_date").isin(accepted)), dataset)
+    ticks = parse_ticks(lines.where(F.col("file_date").isin(accepted)), dataset.zone)
     if dataset.instrument_classes:
         wanted = instruments.where(F.col("instrument_class").isin(*dataset.instrument_classes))
         ticks = ticks.join(wanted, "symbol").select(*ticks.columns, "instrument_class")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.clock import from_epoch_millis, from_epoch_nanos, market_time
 from tickframe.functions.parsing import parse_decimal, parse_integer, split_fields
-from tickframe.markets import Dataset
 
 REQUIRED_FIELDS = ("local_time", "exchange_time", "symbol")
 NUMBER_FIELDS = {
@@ -33,20 +32,31 @@ def has_text(line: str = "line_text") -> Column:
 
 
 def with_layout(files: DataFrame) -> DataFrame:
-    """Add `layout`: the header's names and where each known field is. Null for a bad header."""
-    names = split_fields("header_line")
-    places = [
-        (F.array_position(names, name) - 1).cast("int").alias(name)
-        for name in (*REQUIRED_FIELDS, *NUMBER_FIELDS)
-    ]
+    """Add `layout`, which is null for a bad header.
+
+    It holds the number of fields (`width`), the place of each known field under that field's name,
+    and the names and places of the others.
+    """
+    names, known = split_fields("header_line"), [*REQUIRED_FIELDS, *NUMBER_FIELDS]
+
+    def place(name: Column | str) -> Column:
+        return (F.array_position(names, name) - 1).cast("int")
+
+    others = F.array_except(names, F.lit(known))
+    layout = F.struct(
+        F.size(names).alias("width"),
+        *(place(name).alias(name) for name in known),
+        others.alias("other_names"),
+        F.transform(others, place).alias("other_places"),
+    )
     complete = F.size(F.array_except(F.lit(list(REQUIRED_FIELDS)), names)) == 0
-    return files.withColumn("layout", F.when(complete, F.struct(names.alias("names"), *places)))
+    return files.withColumn("layout", F.when(complete, layout))
 
 
 def with_fault(lines: DataFrame) -> DataFrame:
     """Add `fault`: why the line is bad, or null. The lines must carry their dump's `layout`."""
     fault = (
-        F.when(F.size("_fields") > F.size("layout.names"), "surplus_fields")
+        F.when(F.size("_fields") > F.col("layout.width"), "surplus_fields")
         .when(F.coalesce(_field("symbol"), F.lit("")) == "", "no_symbol")
         .when(F.coalesce(parse_integer(_field("local_time")), F.lit(-1)) < 0, "bad_local_time")
     )
@@ -87,24 +97,14 @@ def verdicts(files: DataFrame, checked_lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_ticks(lines: DataFrame, dataset: Dataset) -> DataFrame:
+def parse_ticks(lines: DataFrame, zone: str) -> DataFrame:
     """Typed ticks from faultless lines that carry their `file_date`, `seq` and `layout`.
 
-    Nothing is lost: the exchange stamp is also kept as text, and fields that the dataset does not
-    know go into the map `extras`. `market_time` is the receive time on the market's own clock.
+    Nothing is lost: the exchange stamp is also kept as text, and unknown fields go into the map
+    `extras`. `market_time` is the receive time on a clock in `zone`.
     """
-    numbers = {
-        name: parse
-        for name, parse in NUMBER_FIELDS.items()
-        if name != "turnover" or dataset.has_turnover
-    }
-    extra_names = F.array_except("layout.names", F.lit([*REQUIRED_FIELDS, *numbers]))
-    extra_values = F.transform(
-        extra_names,
-        lambda name: F.get("_fields", (F.array_position("layout.names", name) - 1).cast("int")),
-    )
-    known = sum((F.col("layout")[name] >= 0).cast("int") for name in numbers) + len(REQUIRED_FIELDS)
-    extras = F.when(F.size("layout.names") > known, F.map_from_arrays(extra_names, extra_values))
+    other_values = F.transform("layout.other_places", lambda place: F.get("_fields", place))
+    extras = F.map_from_arrays("layout.other_names", other_values)
     received = from_epoch_nanos("local_time_ns")
     return (
         lines.withColumn("_fields", split_fields("line_text"))
@@ -116,8 +116,8 @@ def parse_ticks(lines: DataFrame, dataset: Dataset) -> DataFrame:
             received.alias("local_time"),
             from_epoch_millis(parse_integer(_field("exchange_time"))).alias("exchange_time"),
             _field("symbol").alias("symbol"),
-            *(parse(_field(name)).alias(name) for name, parse in numbers.items()),
-            market_time(received, dataset.zone).alias("market_time"),
+            *(parse(_field(name)).alias(name) for name, parse in NUMBER_FIELDS.items()),
+            market_time(received, zone).alias("market_time"),
             _field("exchange_time").alias("exchange_time_raw"),
             extras.alias("extras"),
         )
