@@ -27,7 +27,7 @@ _TYPES = {
 }
 _DAY_SIZES = (600, 150, 1, 120)
 _NULLABLE = ("exchange_time", "bp0", "bz0", "ap0", "az0", "volume", "turnover", "last", "lastsize")
-_CONTRACTS = ["rb1710"] * 6 + ["rb1801"] * 3 + ["rb1805", "au1712", "au1712", "xq1712", "é", ""]
+_CONTRACTS = ["rb1710"] * 8 + ["rb1801", "au1712", "cu1704"] * 2 + ["rb1805", "xq1712", "é", ""]
 
 
 def write_table(folder: Path, name: str, records: list[dict]) -> None:

@@ -40,6 +40,12 @@ def awkward_tables(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module", params=["tables", "awkward_tables"])
+def folder(request) -> str:
+    """The sample tables, and then the small awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def specs(spark):
     return default_specs(spark)

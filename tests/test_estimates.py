@@ -20,12 +20,12 @@ def assert_near_rank(estimate: float, values: pd.Series, quantile: float) -> Non
     assert ordered[low] - 1e-12 <= estimate <= ordered[high] + 1e-12
 
 
-def test_latency_quantiles(spark, tables):
-    ticks = defined(tables, "both_markets").dropna(subset="exchange_time")
+def test_latency_quantiles(spark, folder):
+    ticks = defined(folder, "both_markets").dropna(subset="exchange_time")
     delay = (ticks.local_time - ticks.exchange_time) // pd.Timedelta(microseconds=1)
     latency = delay.where(delay <= 12 * 3_600_000_000, delay - 24 * 3_600_000_000) / 1000
     days = latency.groupby([ticks.market, ticks.file_date])
-    result = latency_quantiles(spark, tables).collect()
+    result = latency_quantiles(spark, folder).collect()
     assert len(result) == days.ngroups
     for market, day, count, *estimates in result:
         values = days.get_group((market, day))
@@ -34,10 +34,10 @@ def test_latency_quantiles(spark, tables):
             assert_near_rank(estimate, values, quantile)
 
 
-def test_future_move_quantiles(spark, tables):
-    moves = defined(tables, "long_moves").query("side == 'future'")
+def test_future_move_quantiles(spark, folder):
+    moves = defined(folder, "long_moves").query("side == 'future'")
     horizons = moves.groupby(["product", "horizon_ms"]).move
-    result = future_move_quantiles(spark, tables).collect()
+    result = future_move_quantiles(spark, folder).collect()
     assert len(result) == horizons.ngroups
     for product, offset, count, *estimates in result:
         values = horizons.get_group((product, offset))
@@ -46,7 +46,7 @@ def test_future_move_quantiles(spark, tables):
             assert_near_rank(estimate, values, quantile)
 
 
-def test_distinct_book_states(spark, tables, awkward_tables):
+def test_distinct_book_states(spark, folder):
     exact = """
         SELECT left(symbol, 2) AS product, period, count(*) AS quotes,
                count(DISTINCT (symbol, bp0, bz0, ap0, az0)) AS states
@@ -54,11 +54,10 @@ def test_distinct_book_states(spark, tables, awkward_tables):
               FROM futures_ticks WHERE bp0 > 0 AND ap0 > 0)
         GROUP BY ALL
     """
-    for folder in (tables, awkward_tables):
-        both = pd.merge(
-            distinct_book_states(spark, folder).toPandas(),
-            run_sql(folder, exact).to_pandas(),
-            how="outer",
-            on=["product", "period", "quotes"],
-        )
-        assert ((both.states_x - both.states_y).abs() <= 0.03 * both.states_y).all()
+    both = pd.merge(
+        distinct_book_states(spark, folder).toPandas(),
+        run_sql(folder, exact).to_pandas(),
+        how="outer",
+        on=["product", "period", "quotes"],
+    )
+    assert ((both.states_x - both.states_y).abs() <= 0.03 * both.states_y).all()

@@ -48,18 +48,18 @@ def roc_area(scores: pd.Series, outcomes: pd.Series) -> float:
 
 
 @pytest.fixture(scope="module")
-def wide(tables) -> tuple[pd.DataFrame, pd.DataFrame, pd.Index]:
+def wide(folder) -> tuple[pd.DataFrame, pd.DataFrame, pd.Index]:
     """The inputs, the labels and each row's day, in basis points."""
-    moves = defined(tables, "feature_dataset").set_index(["file_date", "ts", "product"])
+    moves = defined(folder, "feature_dataset").set_index(["file_date", "ts", "product"])
     inputs = moves.filter(like="past_").unstack().fillna(0) * 1e4
     labels = moves.future_60000.unstack().reindex(columns=PRODUCTS) * 1e4
     return inputs, labels, inputs.index.get_level_values("file_date")
 
 
-def test_future_move_model(spark, tables, wide, tmp_path):
+def test_future_move_model(spark, folder, wide, tmp_path):
     inputs, labels, day = wide
-    held_out = day >= first_test_day(tables)
-    result = as_pandas(queries.future_move_model(spark, tables, tmp_path), "file_date", "ts")
+    held_out = day >= first_test_day(folder)
+    result = as_pandas(queries.future_move_model(spark, folder, tmp_path), "file_date", "ts")
     assert len(result) == labels[held_out].count().sum()
     for product, scored in result.groupby("product"):
         label = labels[product]
@@ -71,9 +71,9 @@ def test_future_move_model(spark, tables, wide, tmp_path):
     assert Store(spark, tmp_path).read("parameters").count() == 85 * trained
 
 
-def test_walk_forward_scores(spark, tables, wide):
+def test_walk_forward_scores(spark, folder, wide):
     inputs, labels, day = wide
-    result = queries.walk_forward_scores(spark, tables).collect()
+    result = queries.walk_forward_scores(spark, folder).collect()
     labelled_days = labels.notna().groupby("file_date").any().sum()
     assert len(result) == (labelled_days - 1).clip(lower=0).sum()
     for product, today, *figures in result:
@@ -84,14 +84,14 @@ def test_walk_forward_scores(spark, tables, wide):
         assert figures == pytest.approx([train.sum(), test.sum(), *errors], abs=1e-7)
 
 
-def test_product_factors(spark, tables, wide):
+def test_product_factors(spark, folder, wide):
     components, shares = leading_components(wide[1].fillna(0).to_numpy())
-    result = as_pandas(queries.product_factors(spark, tables), "factor_no", "product")
+    result = as_pandas(queries.product_factors(spark, folder), "factor_no", "product")
     np.testing.assert_allclose(result.loading, components.ravel(), atol=1e-8)
     np.testing.assert_allclose(result.variance_share, shares.repeat(len(PRODUCTS)))
 
 
-def test_next_tick_direction_beats_the_base_rate_on_held_out_days(spark, tables, tmp_path):
+def test_next_tick_direction_beats_the_base_rate_on_held_out_days(spark, folder, tmp_path):
     examples = """
         SELECT seq, file_date, coalesce((bz0 - az0) / nullif(bz0 + az0, 0), 0) AS imbalance,
                lead((bp0 + ap0) / 2) OVER w - (bp0 + ap0) / 2 AS change
@@ -101,10 +101,10 @@ def test_next_tick_direction_beats_the_base_rate_on_held_out_days(spark, tables,
         QUALIFY abs(change) > 1e-6 AND lead(local_time) OVER w < local_time + INTERVAL 60 SECOND
         ORDER BY seq
     """
-    examples = run_sql(tables, examples).to_pandas()
-    held_out = examples.file_date >= first_test_day(tables)
+    examples = run_sql(folder, examples).to_pandas()
+    held_out = examples.file_date >= first_test_day(folder)
     test = examples[held_out].reset_index()
-    result = as_pandas(queries.next_tick_direction(spark, tables, tmp_path), "seq")
+    result = as_pandas(queries.next_tick_direction(spark, folder, tmp_path), "seq")
     assert result.seq.equals(test.seq) and result.went_up.equals(test.change > 0)
 
     def log_loss(p_up) -> float:
@@ -125,7 +125,7 @@ def test_direction_inputs_do_not_look_ahead(spark, awkward_tables):
     assert rows(before) == rows(after)
 
 
-def test_market_regimes_are_settled_and_near_the_best_of_many_restarts(spark, tables, tmp_path):
+def test_market_regimes_are_settled_and_near_the_best_of_many_restarts(spark, folder, tmp_path):
     windows = """
         SELECT ln(count(*)) AS activity, ln(1 + avg(abs(ap0 - bp0) / tick_size)) AS spread
         FROM futures_ticks JOIN contract_specs ON product = left(symbol, 2)
@@ -133,9 +133,9 @@ def test_market_regimes_are_settled_and_near_the_best_of_many_restarts(spark, ta
         GROUP BY file_date, symbol, epoch_us(local_time) // 300000000
         ORDER BY file_date, symbol, min(local_time)
     """
-    result = queries.market_regimes(spark, tables, tmp_path)
+    result = queries.market_regimes(spark, folder, tmp_path)
     result = as_pandas(result, "file_date", "symbol", "window_start")
-    np.testing.assert_allclose(result[["activity", "spread"]], run_sql(tables, windows).to_pandas())
+    np.testing.assert_allclose(result[["activity", "spread"]], run_sql(folder, windows).to_pandas())
 
     points = result[["activity", "spread", "swing"]].to_numpy()
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -158,9 +158,9 @@ def test_market_regimes_are_settled_and_near_the_best_of_many_restarts(spark, ta
     assert Store(spark, tmp_path).read("parameters").count() == 12
 
 
-def test_jump_influence_rank_solves_its_equations(spark, awkward_tables):
-    edges, active = defined(awkward_tables, "co_jumps"), defined(awkward_tables, "active_symbols")
-    result = as_pandas(jump_influence_rank(spark, awkward_tables), "file_date", "symbol")
+def test_jump_influence_rank_solves_its_equations(spark, folder):
+    edges, active = defined(folder, "co_jumps"), defined(folder, "active_symbols")
+    result = as_pandas(jump_influence_rank(spark, folder), "file_date", "symbol")
     assert len(result) == len(active)
     for day, scores in result.groupby("file_date"):
         weights = (
@@ -175,14 +175,14 @@ def test_jump_influence_rank_solves_its_equations(spark, awkward_tables):
         np.testing.assert_allclose(scores.score, 0.15 / len(scores) + 0.85 * received, rtol=1e-10)
 
 
-def test_robust_smile_fit_reaches_the_least_loss(spark, tables):
-    quotes = defined(tables, "solved_front").query("raw_vol > 0 and out_of_the_money == True")
+def test_robust_smile_fit_reaches_the_least_loss(spark, folder):
+    quotes = defined(folder, "solved_front").query("raw_vol > 0 and out_of_the_money == True")
     hours = {
         key: hour
         for key, hour in quotes.groupby(["file_date", quotes.local_time.dt.floor("h")])
         if len(hour) >= 20 and hour.strike.nunique() >= 3
     }
-    result = rows(queries.robust_smile_fit(spark, tables))
+    result = rows(queries.robust_smile_fit(spark, folder))
     assert len(result) == len(hours)
     for day, start, count, *coefficients, mean_loss in result:
         hour = hours[day, start]
@@ -195,22 +195,21 @@ def test_robust_smile_fit_reaches_the_least_loss(spark, tables):
         assert np.abs(pull @ np.linalg.qr(design)[0]).max() < 1e-3 * np.linalg.norm(pull)
 
 
-def test_smile_factors(spark, tables, tmp_path):
-    smiles = defined(tables, "splined_vols").set_index(["file_date", "snapshot", "point_no"])
+def test_smile_factors(spark, folder, tmp_path):
+    smiles = defined(folder, "splined_vols").set_index(["file_date", "snapshot", "point_no"])
     vectors = smiles.vol.unstack().to_numpy()
     components, _ = leading_components(vectors)
     centred = vectors - vectors.mean(axis=0)
     scores = centred @ components.T
-    result = as_pandas(queries.smile_factors(spark, tables, tmp_path), "file_date", "snapshot")
+    result = as_pandas(queries.smile_factors(spark, folder, tmp_path), "file_date", "snapshot")
     np.testing.assert_allclose(result.filter(like="score_"), scores, atol=1e-7)
     residuals = np.linalg.norm(centred - scores @ components, axis=1)
     np.testing.assert_allclose(result.residual, residuals, atol=1e-7)
     assert Store(spark, tmp_path).read("parameters").count() == 4
 
 
-@pytest.mark.parametrize("data", ["tables", "awkward_tables"])
-def test_the_surface_fits_the_quotes_and_admits_no_arbitrage(spark, request, data):
-    result = queries.arbitrage_free_surface(spark, request.getfixturevalue(data))
+def test_the_surface_fits_the_quotes_and_admits_no_arbitrage(spark, folder):
+    result = queries.arbitrage_free_surface(spark, folder)
     surface = as_pandas(result, "file_date", "snapshot", "expiry", "point_no")
     assert surface.notna().all(axis=None)
     assert surface.mean_error.median() < 0.1 * surface.vol.median()

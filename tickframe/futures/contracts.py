@@ -40,8 +40,8 @@ MAX_PRODUCTS = 500
 def known_products(specs: DataFrame) -> list[str]:
     """The products that have a specification, and hence prices, in order."""
     products = sorted(product for (product,) in specs.select("product").take(MAX_PRODUCTS + 1))
-    if len(products) > MAX_PRODUCTS:
-        raise ValueError(f"at most {MAX_PRODUCTS} products can be laid out side by side")
+    if not 0 < len(products) <= MAX_PRODUCTS:
+        raise ValueError(f"panels need the specifications of 1 to {MAX_PRODUCTS} products")
     return products
 
 

@@ -84,7 +84,7 @@ def session_prices(
     )
     messages = days.share(unique_messages(days.gather(narrow)).drop("turnover", "copies"))
 
-    place = F.array_position(F.lit(products).cast("array<string>"), F.col("product"))
+    place = F.array_position(F.lit(products), F.col("product"))
     slot = F.nullifzero(place) - 1 + F.when(F.col("is_leader"), 0).otherwise(len(products))
     contracts = lookup_table(
         liquid_contracts(messages).select(
@@ -108,7 +108,7 @@ def price_arrays(
     """
     slots = [f"_{slot}" for slot in range(series.slots)]
     posted = (F.expr(f"max(if(slot = {i}, price, null)) AS {name}") for i, name in enumerate(slots))
-    moments = series.days.share(series.prices.groupBy(*MOMENT).agg(F.count("*"), *posted))
+    moments = series.days.share(series.prices.groupBy(*MOMENT).agg(*posted))
     fills = {f"now{slot}": latest(slot) for slot in slots}
     if rebased:
         fills |= {f"opening{slot}": earliest(slot) for slot in slots}
@@ -117,7 +117,7 @@ def price_arrays(
     filled = scan(moments, SESSION, ["at"], sessions).running(**fills)
     cells = ", ".join(f"now{slot} / opening{slot}" if rebased else f"now{slot}" for slot in slots)
     return asof_self_join(
-        filled.rows.selectExpr(*MOMENT, "at", f"CAST(array({cells}) AS array<double>) AS now"),
+        filled.rows.selectExpr(*MOMENT, "at", f"array({cells}) AS now"),
         sessions,
         time="at",
         lookups=price_lookups("now", offsets_ms),

@@ -39,11 +39,7 @@ def start_ingest(
         .load(str(source))
         .select(F.element_at(F.split("path", "/"), -2).alias("folder"))
     )
-
-    # Loading nothing creates the tables, so that they can be read before the first dump arrives.
     store = tick_store(spark, output, dataset)
-    if not store.tables:
-        ingest(store, dataset, [], instruments)
 
     def load(batch: DataFrame, _: int) -> None:
         folders = [folder for (folder,) in batch.distinct().collect()]

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.futures.microstructure import bar_prices
 from tickframe.markets import FUTURES
-from tickframe.plans.ingest import tick_store
+from tickframe.plans.ingest import ingest, tick_store
 from tickframe.plans.queries import LOADED_FUTURES
 from tickframe.quality.audit import read_both_markets
 from tickframe.sources.captures import restored_source
@@ -32,7 +32,10 @@ def stream_ingest_futures(spark: SparkSession, folder: str) -> DataFrame:
         restored_source(spark, folder, FUTURES),
         lambda watched: start_ingest(spark, watched, output, finished=finished),
     )
-    return tick_store(spark, output, FUTURES).read("ticks").select(*LOADED_FUTURES)
+    store = tick_store(spark, output, FUTURES)
+    if not store.tables:  # no file ever arrived
+        ingest(store, FUTURES, [])
+    return store.read("ticks").select(*LOADED_FUTURES)
 
 
 def stream_clean_ticks(spark: SparkSession, folder: str) -> DataFrame:
