@@ -19,7 +19,8 @@ from tests.builders import (
 from tickframe.markets import BOND_FUTURE, CALL
 from tickframe.plans import ingest
 from tickframe.session import setting
-from tickframe.sources.captures import list_captures, read_dumps, restore_captures
+from tickframe.sources.archive import restore_captures
+from tickframe.sources.captures import list_captures, read_dumps
 from tickframe.sources.tables import SCHEMAS, from_rows
 
 GOOD = [HEADER, dump_line(0), dump_line(1)]
@@ -69,6 +70,8 @@ def test_only_eligible_sound_days_are_loaded(spark, source, output):
         (date(2017, 3, 6), "missing", None, None),
         (date(2017, 3, 8), "damaged", None, None),
     ]
+    faults = rows(store.read("bad_lines"), "position", "reason")
+    assert faults == [(3, "bad_local_time"), (4, "surplus_fields")]
 
 
 def test_a_rerun_adds_only_repaired_days(spark, source, output):
@@ -80,7 +83,7 @@ def test_a_rerun_adds_only_repaired_days(spark, source, output):
     for _ in range(2):
         store = ingest.ingest_futures(spark, source, output)
         assert rows(store.read("ticks").groupBy("file_date").count()) == [(DAY, 2), (NEXT_DAY, 2)]
-        assert rows(store.read("rejected")) == []
+        assert rows(store.read("rejected")) == rows(store.read("bad_lines")) == []
 
 
 def test_fields_are_bound_by_name_and_nothing_is_lost(spark, source, output):

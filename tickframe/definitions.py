@@ -19,6 +19,7 @@ _PACKAGE = Path(__file__).parent
 
 
 def defined_names() -> list[str]:
+    """Every definition: those of queries, and the steps that they share."""
     return sorted(path.stem for path in _PACKAGE.glob("*/sql/*.sql"))
 
 

@@ -45,6 +45,7 @@ def previous_quote() -> dict[str, Running]:
 
 
 def is_contiguous() -> Column:
+    """Whether a quote follows its `previous_local_time` closely; a step back in time counts."""
     return F.coalesce(elapsed("previous_local_time", "local_time") < MAX_QUOTE_GAP, F.lit(False))
 
 

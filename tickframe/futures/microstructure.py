@@ -89,6 +89,7 @@ def merge_bars(parts: DataFrame) -> DataFrame:
 
 
 def bar_prices(bars: DataFrame, *others: str) -> DataFrame:
+    """The bars' keys, tick counts and four prices, followed by the `others`."""
     return bars.select(*BAR, "ticks", "open_wmid", "high_wmid", "low_wmid", "close_wmid", *others)
 
 

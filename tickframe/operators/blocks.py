@@ -70,9 +70,11 @@ class Groups:
         return self.largest > self.limit
 
     def gather(self, frame: DataFrame) -> DataFrame:
+        """Bring each group into one partition, if they are all small."""
         return frame if self.large else frame.repartition(self.partitions, *self.by)
 
     def share(self, frame: DataFrame) -> DataFrame:
+        """Checkpoint a result that the handling of large groups will read more than once."""
         return materialize(frame) if self.large else frame
 
     def narrowed(self, frame: DataFrame, by: Sequence[str]) -> Groups:
@@ -98,6 +100,7 @@ class Blocks:
 
     @property
     def split(self) -> bool:
+        """Whether any group is cut."""
         return bool(self.cuts)
 
     @property

@@ -74,6 +74,7 @@ class OptionMarket:
 
     @cached_property
     def underlying_quotes(self) -> DataFrame:
+        """The underlying's last usable quote of every instant."""
         return self.days.share(chain.underlying_quotes(self.underlying_ticks))
 
     def with_underlying(

@@ -26,6 +26,7 @@ _AT_THE_MONEY = 1e-9
 
 
 def moneyness(und: str = "und") -> Column:
+    """The logarithm of the strike over the underlying price in the column `und`."""
     return F.log(F.col("strike") / F.col(und))
 
 
@@ -41,6 +42,7 @@ def shapes_smile() -> Column:
 
 
 def with_snapshot(ticks: DataFrame, width: int = MINUTE) -> DataFrame:
+    """Add `snapshot`: the start of the tick's clock interval, by default its minute."""
     return ticks.withColumn("snapshot", floor_time("local_time", width))
 
 

@@ -1,7 +1,7 @@
 """Loading capture folders into tick stores.
 
-A tick store has the tables `ticks` and `rejected`. A day is loaded whole or not at all: one bad
-line rejects it, the reason is recorded, and the day is tried again by the next run.
+A day goes into the table `ticks` whole or not at all. One bad line rejects it: the reason is then
+recorded in `rejected`, the lines to repair in `bad_lines`, and the next run tries the day again.
 """
 
 from __future__ import annotations
@@ -108,12 +108,7 @@ def quarantine(files: DataFrame, lines: DataFrame, output: str) -> Store:
     report = verdicts(files, checked).select(
         "market", "folder", "status", "line_count", "bad_line_count", "first_bad_line"
     )
-    bad_lines = (
-        checked.where(faulty)
-        .join(files, "file_id")
-        .withColumnsRenamed({"seq": "position", "fault": "reason"})
-        .select("market", "folder", "position", "reason", "line_text")
-    )
+    bad_lines = _bad_lines(checked.join(files, "file_id"), "market", "folder")
     return Store(files.sparkSession, output).commit(
         {"dumps": replace_all(report, ()), "bad_lines": replace_all(bad_lines, ())}
     )
@@ -173,20 +168,25 @@ def _load(
     )
     outcomes = report.collect()  # one row per day
     accepted = [day.file_date for day in outcomes if day.reason == "ok"]
-    rejected = [day for day in outcomes if day.reason != "ok"]
-    for day in rejected:
+    rejected = {day.file_date: day for day in outcomes if day.reason != "ok"}
+    for day in rejected.values():
         log.warning("%s: rejected %s (%s)", dataset.name, day.file_date, day.reason)
 
-    ticks = parse_ticks(lines.where(F.col("file_date").isin(accepted)), dataset.zone)
+    ticks = parse_ticks(lines.where(F.col("file_date").isin(*accepted)), dataset.zone)
     if dataset.instrument_classes:
         wanted = instruments.where(F.col("instrument_class").isin(*dataset.instrument_classes))
         ticks = ticks.join(wanted, "symbol").select(*ticks.columns, "instrument_class")
-    store.commit(
-        {
-            "ticks": replace_days(ticks.withColumn("origin", F.lit("dump")), accepted),
-            "rejected": replace_days(
-                from_rows(store.spark, rejected, report.schema), [day.file_date for day in outcomes]
-            ),
-        },
-        finished=accepted,
+    suspect = with_fault(lines.where(F.col("file_date").isin(*rejected)))
+    tried = [*accepted, *rejected]
+    changes = {
+        "ticks": replace_days(ticks.withColumn("origin", F.lit("dump")), accepted),
+        "rejected": replace_days(from_rows(store.spark, rejected.values(), report.schema), tried),
+        "bad_lines": replace_days(_bad_lines(suspect, "file_date"), tried),
+    }
+    store.commit(changes, finished=accepted)
+
+
+def _bad_lines(checked: DataFrame, *dump: str) -> DataFrame:
+    return checked.where(F.col("fault").isNotNull()).select(
+        *dump, F.col("seq").alias("position"), F.col("fault").alias("reason"), "line_text"
     )

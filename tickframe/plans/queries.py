@@ -14,7 +14,7 @@ from tickframe.futures.features import leader_moves
 from tickframe.markets import BONDS, FUTURES, OPTIONS, Dataset
 from tickframe.options.market import OptionMarket
 from tickframe.plans import futures_jobs, ingest, nightly, option_jobs, schedule
-from tickframe.sources.captures import restored_source
+from tickframe.sources.archive import restored_source
 from tickframe.sources.store import Store, replace_all
 from tickframe.sources.tables import read_table, read_tables, table_path
 from tickframe.workspace import fresh_folder

@@ -44,6 +44,7 @@ class Change:
 
 
 def append(rows: DataFrame) -> Change:
+    """Add rows to their days."""
     return Change(rows, frozenset())
 
 
@@ -55,6 +56,7 @@ def replace_days(
 
 
 def replace_all(rows: DataFrame, partition_by: Sequence[str] = BY_DAY) -> Change:
+    """Replace the table's whole content."""
     return Change(rows, None, partition_by)
 
 
@@ -185,6 +187,7 @@ class DailyTable:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, table: str) -> DailyTable:
+        """Open `table` of the store at `path`, or else `path` itself as Parquet."""
         store = Store(spark, path)
         if store.tables:
             return cls(store.read(table), frozenset({*store.finished_days, *store.days(table)}))
@@ -192,6 +195,7 @@ class DailyTable:
         return cls(rows, frozenset(days_of(rows)))
 
     def on(self, days: Iterable[date]) -> DataFrame:
+        """The rows of some days."""
         days = frozenset(days)
         if days >= self.days:
             return self.rows

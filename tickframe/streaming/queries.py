@@ -16,7 +16,7 @@ from tickframe.markets import FUTURES
 from tickframe.plans.ingest import ingest, tick_store
 from tickframe.plans.queries import LOADED_FUTURES
 from tickframe.quality.audit import read_both_markets
-from tickframe.sources.captures import restored_source
+from tickframe.sources.archive import restored_source
 from tickframe.sources.store import Store
 from tickframe.sources.tables import read_table, read_tables, read_ticks, read_ticks_and_specs
 from tickframe.streaming import feeds, jumps, signals, views

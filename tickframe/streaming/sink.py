@@ -36,9 +36,9 @@ def start_stream(feed: DataFrame, output: str, step: Step, interval: str | None)
 
     A batch that Spark offers again after a stop is recognised by that number and changes nothing.
     """
+    store = Store(feed.sparkSession, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, output)
         if batch_id > store.last_batch:
             store.commit(step(batch, store), batch=batch_id)
         else:
