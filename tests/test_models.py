@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import exact_black_price, rows
 from tests.compare import defined, run_sql
+from tickframe.definitions import sql_definition
 from tickframe.futures.queries import jump_influence_rank
 from tickframe.markets import CONTRACT_SPECS
 from tickframe.models import queries
@@ -126,18 +127,20 @@ def test_direction_inputs_do_not_look_ahead(spark, awkward_tables):
 
 
 def test_market_regimes_are_settled_and_near_the_best_of_many_restarts(spark, folder, tmp_path):
-    windows = """
-        SELECT ln(count(*)) AS activity, ln(1 + avg(abs(ap0 - bp0) / tick_size)) AS spread
-        FROM futures_ticks JOIN contract_specs ON product = left(symbol, 2)
-        WHERE bp0 > 0 AND ap0 > 0 AND bz0 + az0 > 0
+    windows = f"""
+        SELECT ln(count(*)) AS activity, ln(1 + avg(abs(ap0 - bp0) / tick_size)) AS spread,
+               ln(1 + (max(wmid) - min(wmid)) / max(tick_size)) AS swing
+        FROM ({sql_definition("enrich_futures")})
+        JOIN futures_ticks USING (file_date, seq, symbol, local_time)
+        WHERE wmid IS NOT NULL
         GROUP BY file_date, symbol, epoch_us(local_time) // 300000000
         ORDER BY file_date, symbol, min(local_time)
     """
     result = queries.market_regimes(spark, folder, tmp_path)
     result = as_pandas(result, "file_date", "symbol", "window_start")
-    np.testing.assert_allclose(result[["activity", "spread"]], run_sql(folder, windows).to_pandas())
-
     points = result[["activity", "spread", "swing"]].to_numpy()
+    np.testing.assert_allclose(points, run_sql(folder, windows).to_pandas(), atol=1e-12)
+
     points = (points - points.mean(axis=0)) / points.std(axis=0)
 
     def distances_to_means(labels: np.ndarray) -> np.ndarray:
@@ -214,6 +217,19 @@ def test_the_surface_fits_the_quotes_and_admits_no_arbitrage(spark, folder):
     assert surface.notna().all(axis=None)
     assert surface.mean_error.median() < 0.1 * surface.vol.median()
 
+    snapshot = ["file_date", "snapshot"]
+    quotes = defined(folder, "solved_options").query("raw_vol > 0 and out_of_the_money == True")
+    quotes = quotes.assign(snapshot=quotes.local_time.dt.floor("15min"))
+    quotes = quotes.sort_values(["local_time", "seq"])
+    quotes = quotes.groupby([*snapshot, "expiry", "strike"]).tail(1)
+    fits = quotes.merge(surface.query("point_no == 0"), on=[*snapshot, "expiry"])
+    reach = np.log(fits.strike / fits.und) * fits.eta / np.sqrt(fits.theta * (1 + fits.theta))
+    shape = 1 + fits.rho * reach + np.sqrt(reach**2 + 2 * fits.rho * reach + 1)
+    fits["miss"] = (np.sqrt(fits.theta / 2 * shape / fits.years_left) - fits.raw_vol).abs()
+    errors = fits.groupby(snapshot)[["miss", "mean_error"]].mean()
+    assert len(errors) == len(surface.groupby(snapshot))
+    np.testing.assert_allclose(errors.miss, errors.mean_error, atol=1e-7)
+
     along_expiries = surface.groupby(["file_date", "snapshot", "point_no"]).total_variance.diff()
     assert along_expiries.count() > 0 and along_expiries.min() >= -1e-15
 

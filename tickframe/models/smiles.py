@@ -15,7 +15,7 @@ from tickframe.operators.moments import principal_components
 from tickframe.options.market import OptionMarket
 from tickframe.options.smile import MIN_STRIKES, MONEYNESS_GRID, SNAPSHOT, moneyness, shapes_smile
 from tickframe.sources.tables import from_rows
-from tickframe.workspace import materialize
+from tickframe.workspace import lookup_table, materialize
 
 MIN_QUOTES_PER_HOUR = 20
 HUBER_THRESHOLD = 0.005
@@ -34,18 +34,17 @@ def robust_smile_fit(solved: DataFrame, threshold: float = HUBER_THRESHOLD) -> D
             "raw_vol",
         )
     )
-    well_quoted = (
+    well_quoted = lookup_table(
         points.groupBy(*hour)
         .agg(F.count("*").alias("quotes"), F.count_distinct("strike").alias("strikes"))
         .where((F.col("quotes") >= MIN_QUOTES_PER_HOUR) & (F.col("strikes") >= MIN_STRIKES))
     )
     terms = enumerate(["level", "slope", "curvature"])
     shape = (F.col("coefficients")[power].alias(name) for power, name in terms)
-    return (
-        huber_quadratic(points, hour, "moneyness", "raw_vol", threshold)
-        .join(well_quoted, hour)
-        .select(*hour, "quotes", *shape, "mean_loss")
+    fits = huber_quadratic(
+        points.join(well_quoted, hour), [*hour, "quotes"], "moneyness", "raw_vol", threshold
     )
+    return fits.select(*hour, "quotes", *shape, "mean_loss")
 
 
 def smile_factors(smiles: DataFrame, factors: int = 3) -> Fitted:

@@ -19,7 +19,6 @@ from tickframe.workspace import lookup_table, materialize
 
 _SAME_PRICE = 1e-6
 _BOOK_INPUTS = ["imbalance", "last_move", "trade_side"]
-_IMBALANCE_BINS_PER_SIDE = 50
 _MAX_LOG_ODDS = 30.0
 _NEWTON_STEPS = 30
 _CONSTANT_DEVIATION = 1e-12
@@ -54,16 +53,17 @@ def direction_examples(ticks: DataFrame) -> DataFrame:
     )
 
 
-def next_tick_direction(ticks: DataFrame, is_test: Column) -> Fitted:
+def next_tick_direction(ticks: DataFrame, is_test: Column, imbalance_bins: int = 100) -> Fitted:
     """A logistic model of whether the next mid is higher, scored on the `is_test` days.
 
-    Two inputs take three values each and the third is binned finely, so one aggregation reduces any
-    number of training examples to under a thousand weighted cells, on which the model is fitted.
+    Two inputs take three values each and the third is cut into `imbalance_bins` equal bins, each
+    standing at its mean. One aggregation thus reduces any number of training examples to about nine
+    weighted cells per bin, on which the model is fitted. Scores use the exact imbalance.
     """
     examples = direction_examples(ticks)
     cells = (
         examples.where(~is_test)
-        .groupBy(F.floor(F.col("imbalance") * _IMBALANCE_BINS_PER_SIDE), "last_move", "trade_side")
+        .groupBy(F.floor(F.col("imbalance") * (imbalance_bins / 2)), "last_move", "trade_side")
         .agg(
             F.avg("imbalance").alias("imbalance"),
             F.count("*").alias("examples"),

@@ -1,23 +1,28 @@
-"""Robust quadratic fits per group, by iteratively reweighted least squares."""
+"""Robust quadratic fits per group, by damped Newton steps over all rows.
+
+Each step is one partial aggregation, so a group of any size is spread over the tasks that read it.
+Newton's method sees curvature only in the rows that the fit already passes near. Giving the others
+a share of their reweighted least-squares curvature makes the step safer and shorter, so several
+shares are tried in the same pass and the one with the least loss is kept.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tickframe.workspace import lookup_table, materialize
+from tickframe.operators.batches import as_lists, as_matrix, as_numpy
+from tickframe.workspace import broadcast_if_small, materialize
 
-ROWS_PER_TASK = 100_000
+log = logging.getLogger(__name__)
 
-_LOCAL_STEPS = 2_000
-_LOCAL_GAIN = 1e-10
-_SHARED_STEPS = 200
-_SHARED_GAIN = 1e-7
+# A share of 1 is a step of reweighted least squares, which never raises the loss.
+_OUTLIER_SHARES = np.array([1, 0.3, 0.1, 0.02, 0.003, 1e-6])
 
 
 def huber_quadratic(
@@ -26,81 +31,79 @@ def huber_quadratic(
     x: str,
     y: str,
     threshold: float,
-    rows_per_task: int = ROWS_PER_TASK,
+    *,
+    tolerance: float = 1e-10,
+    max_steps: int = 100,
 ) -> DataFrame:
     """Per group: the `coefficients` of 1, x and x^2 with the least Huber loss, and `mean_loss`.
 
-    The loss is quadratic in residuals up to `threshold` and linear beyond. A group of at most
-    `rows_per_task` rows is fitted inside one task. A larger one gets only its starting point that
-    way, from a sample, and is then refined by aggregations over all of its rows.
+    The loss is quadratic in residuals up to `threshold` and linear beyond. A group has `converged`,
+    and leaves the later passes, once a full Newton step promises less than `tolerance` of its loss.
+    Groups that are still moving after `max_steps` are logged. The frame is read in every step.
     """
     by = list(by)
     points = frame.select(*by, F.col(x).alias("x"), F.col(y).alias("y"))
-    sizes = points.groupBy(*by).count()
-
-    def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        coefficients, loss = _fit_locally(rows["x"].to_numpy(), rows["y"].to_numpy(), threshold)
-        return rows.iloc[:1][[*by, "count"]].assign(coefficients=[coefficients], mean_loss=loss)
-
-    result = StructType.fromDDL("coefficients array<double>, mean_loss double")
-    fits = materialize(
-        points.join(lookup_table(sizes), by)
-        .where(F.rand(seed=0) * F.col("count") < rows_per_task)
+    # Without a threshold, one step from anywhere reaches the least-squares fit.
+    origin = points.withColumn("coefficients", F.lit([0.0, 0.0, 0.0]))
+    fits = materialize(_step(origin, by, np.inf, tolerance))
+    for step in range(max_steps + 1):
+        moving = fits.where(~F.col("converged"))
+        count = moving.count()
+        if not count or step == max_steps:
+            break
+        trials = moving.select(*by, F.explode(F.array_distinct("trials")).alias("coefficients"))
+        tried = points.join(broadcast_if_small(trials, count * len(_OUTLIER_SHARES)), by)
+        fits = materialize(fits.where("converged").union(_step(tried, by, threshold, tolerance)))
+    if count:
+        log.warning("%d Huber fits have not converged after %d steps", count, max_steps)
+    return fits.drop("trials")
+
+
+def _step(tried: DataFrame, by: list[str], threshold: float, tolerance: float) -> DataFrame:
+    """Each group's best `coefficients` among those tried, and the `trials` that lead on."""
+    x, model, residual = F.col("x"), F.col("coefficients"), F.col("residual")
+    near = F.abs(residual) <= threshold
+    pull = F.when(near, residual).otherwise(F.signum(residual) * threshold)
+    powers = [F.lit(1.0), x, x * x, x * x * x, x * x * x * x]
+
+    def moments(weight: Column, count: int) -> Column:
+        return F.array(*(F.avg(weight * power) for power in powers[:count]))
+
+    summary = {
+        "mean_loss": F.avg(pull * (residual - pull / 2)),
+        "coefficients": model,
+        "descent": moments(pull, 3),
+        "inliers": moments(near.cast("double"), 5),
+        "outliers": moments(F.when(near, 0.0).otherwise(pull / residual), 5),
+    }
+
+    def plan(best: pa.Array) -> pa.Array:
+        start, descent, inliers, outliers = (as_matrix(best.field(at)) for at in range(1, 5))
+        blended = inliers[:, None] + _OUTLIER_SHARES[:, None] * outliers[:, None]
+        steps = _solve(blended[..., np.add.outer(range(3), range(3))], descent[:, None])
+        promised = (steps[:, -1] * descent).sum(axis=1) / 2
+        rounding = (1e-12 * np.abs(start).max(axis=1)) ** 2
+        converged = promised <= tolerance * as_numpy(best.field("mean_loss")) + rounding
+        trials = as_lists(np.full(steps.size // 3, 3), (start[:, None] + steps).ravel())
+        trials = as_lists(np.full(len(best), len(_OUTLIER_SHARES)), trials)
+        return pa.StructArray.from_arrays([pa.array(converged), trials], ["converged", "trials"])
+
+    planned = F.arrow_udf(plan, "converged boolean, trials array<array<double>>")("best")
+    return (
+        tried.withColumn("residual", F.col("y") - (model[0] + model[1] * x + model[2] * x * x))
+        .groupBy(*by, model)
+        .agg(F.struct(*(value.alias(name) for name, value in summary.items())).alias("trial"))
         .groupBy(*by)
-        .applyInPandas(fit, StructType([*sizes.schema, *result]))
+        .agg(F.min("trial").alias("best"))
+        .withColumn("planned", planned)
+        .select(*by, "best.coefficients", "best.mean_loss", "planned.*")
     )
-    sampled = F.col("count") > rows_per_task
-    if fits.where(sampled).isEmpty():
-        return fits
-    return fits.where(~sampled).unionByName(_refine(points, fits.where(sampled), by, threshold))
-
-
-def _refine(points: DataFrame, fits: DataFrame, by: list[str], threshold: float) -> DataFrame:
-    """Reweight and refit over all rows until no group's loss falls noticeably."""
-    x, y, model = F.col("x"), F.col("y"), F.col("coefficients")
-    miss = F.abs(y - (model[0] + model[1] * x + model[2] * x * x))
-    loss = F.when(miss <= threshold, miss * miss / 2).otherwise(threshold * (miss - threshold / 2))
-    weight = threshold / F.greatest(miss, F.lit(threshold))
-    sums = F.array(
-        *(F.sum(weight * x**power) for power in range(5)),
-        *(F.sum(weight * x**power * y) for power in range(3)),
-    )
-
-    def solve(moments: pd.Series) -> pd.Series:
-        return moments.map(lambda m: _solve(np.array([m[0:3], m[1:4], m[2:5]]), m[5:]))
-
-    refitted = F.pandas_udf(solve, "array<double>")("sums")
-    trial = fits.select(*by, model, F.lit(np.inf).alias("loss_before"))
-    for _ in range(_SHARED_STEPS):
-        scored = materialize(
-            points.join(lookup_table(trial), by)
-            .groupBy(*trial.columns)
-            .agg(F.count("*").alias("count"), F.avg(loss).alias("mean_loss"), sums.alias("sums"))
-        )
-        if scored.where(F.col("mean_loss") < F.col("loss_before") * (1 - _SHARED_GAIN)).isEmpty():
-            break
-        trial = scored.select(
-            *by, refitted.alias("coefficients"), F.col("mean_loss").alias("loss_before")
-        )
-    return scored.select(*fits.columns)
-
-
-def _fit_locally(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[np.ndarray, float]:
-    design = np.vander(x, 3, increasing=True)
-    weights, loss = np.ones(len(x)), np.inf
-    for _ in range(_LOCAL_STEPS):
-        weighted = design.T * weights
-        coefficients = _solve(weighted @ design, weighted @ y)
-        miss = np.abs(y - design @ coefficients)
-        capped = np.minimum(miss, threshold)
-        loss_before, loss = loss, float(np.mean(capped * (miss - capped / 2)))
-        if loss >= loss_before * (1 - _LOCAL_GAIN):
-            break
-        weights = threshold / np.maximum(miss, threshold)
-    return coefficients, loss
 
 
 def _solve(normal: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Solve normal equations that may be singular, scaled so that tiny powers of x still count."""
-    scale = np.sqrt(np.where(normal.diagonal() > 0, normal.diagonal(), 1))
-    return np.linalg.lstsq(normal / np.outer(scale, scale), target / scale)[0] / scale
+    diagonal = normal.diagonal(axis1=-2, axis2=-1)
+    scale = np.sqrt(np.where(diagonal > 0, diagonal, 1))
+    scaled = normal / scale[..., None] / scale[..., None, :]
+    inverse = np.linalg.pinv(scaled, rcond=1e-14, hermitian=True)
+    return (inverse * (target / scale)[..., None, :]).sum(axis=-1) / scale

@@ -6,8 +6,9 @@ are run on a weighted grid summary instead, and only the best is refined on all
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.columns import clamp
 
+log = logging.getLogger(__name__)
+
 _MAX_CELLS = 120_000
 _CELLS_PER_UNIT = 8
 _RESTARTS = 12
@@ -28,6 +31,7 @@ class Clustering:
 
     centres: np.ndarray
     means: np.ndarray
+    converged: bool = True
 
 
 @dataclass(frozen=True)
@@ -51,22 +55,28 @@ def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def kmeans(points: DataFrame, columns: Sequence[str], k: int) -> Clustering:
-    """Split the rows into `k` non-empty clusters, or into as many as there are distinct points."""
+def kmeans(
+    points: DataFrame, columns: Sequence[str], k: int, max_steps: int = _MAX_STEPS
+) -> Clustering:
+    """Split the rows into `k` non-empty clusters, or into as many as there are distinct points.
+
+    If rows are still changing clusters after `max_steps`, that is logged and not `converged`.
+    """
     centres = _best_on_grid(points, columns, k)
     if not len(centres):
         return Clustering(centres, centres)
     current = _assign(points, columns, centres, centres)
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         centres = current.clustering.means
         lacks_a_cluster = len(centres) < k and current.spare_point is not None
         if lacks_a_cluster:
             centres = np.vstack([centres, current.spare_point])
         following = _assign(points, columns, centres, current.clustering.centres)
         if following.settled_share >= _SETTLED_SHARE and not lacks_a_cluster:
-            break
+            return current.clustering
         current = following
-    return current.clustering
+    log.warning("k-means has not settled after %d steps", max_steps)
+    return replace(current.clustering, converged=False)
 
 
 def _assign(

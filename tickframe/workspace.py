@@ -48,7 +48,14 @@ def lookup_table(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
     A larger table is left to a shuffle join, whose hot keys adaptive execution splits.
     """
     table = materialize(frame)
-    return F.broadcast(table) if table.count() <= max_rows else table
+    return broadcast_if_small(table, table.count(), max_rows)
+
+
+def broadcast_if_small(
+    table: DataFrame, rows: int, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Mark a narrow table for broadcast if its known number of `rows` allows that."""
+    return F.broadcast(table) if rows <= max_rows else table
 
 
 def daily_lookup(frame: DataFrame) -> DataFrame:
