@@ -8,7 +8,8 @@ from tests.compare import assert_matches_definition, assert_same_rows
 from tickframe.functions.clock import SECOND
 from tickframe.futures import contagion, contracts, features, jumps, leaders, panels
 from tickframe.futures.exchange_clock import repair_exchange_times
-from tickframe.sources.tables import read_ticks_and_specs
+from tickframe.markets import OFFSETS_MS
+from tickframe.sources.tables import SCHEMAS, from_rows, read_ticks_and_specs
 
 
 @pytest.fixture(scope="module")
@@ -95,17 +96,31 @@ def test_a_risen_price_gives_a_negative_past_move(three_prices):
 
 
 def test_direct_features_equal_those_from_panels(spark, awkward_tables):
-    series = panels.session_prices(*read_ticks_and_specs(spark, awkward_tables))
-    moves = features.moves_from_prices(series)
+    ticks, specs = read_ticks_and_specs(spark, awkward_tables)
+    moves = features.moves_from_prices(panels.session_prices(ticks, specs))
     assert_matches_definition(moves, awkward_tables, "feature_dataset")
-    matrix = features.WideMoves.from_prices(series).table().toArrow()
-    assert_same_rows(matrix, features.WideMoves.from_long(moves, series.products).table().toArrow())
+    matrix = features.WideMoves.from_ticks(ticks, specs).table().toArrow()
+    widened = features.wide_tables(moves, contracts.known_products(specs), {"all": OFFSETS_MS})
+    assert_same_rows(matrix, widened["all"].toArrow())
 
     rebar = moves.where(F.col("product") == "rb").select("ts", "past_5000", "level", "future_5000")
     wide = matrix.select(["ts", "rb-5000", "rb", "rb5000"]).rename_columns(rebar.columns)
     assert_same_rows(wide.drop_null(), rebar.dropna().toArrow())
 
 
+@pytest.mark.parametrize(("products", "price"), [(600, 100.0), (0, None)])
+def test_panels_take_any_number_of_specifications(spark, products, price):
+    codes = ["rb", *(f"{chr(0x4E00 + number)}x" for number in range(products))][:products]
+    specs = from_rows(spark, [(code, 1.0, 1.0) for code in codes], SCHEMAS["contract_specs"])
+    ticks = tick_table(spark, [tick(0), tick(0, f"{chr(0x4E00 + 598)}x1710")])
+    series = panels.session_prices(ticks, specs)
+    assert series.slots == 2
+    assert rows(panels.build_panels(series), "p_0", "p_5000") == [(price, price)] * 2
+    wide = features.wide_tables(features.moves_from_prices(series), sorted(codes), {"now": [0]})
+    [moment] = rows(wide["now"])
+    assert (len(moment), moment.count(1.0)) == (4 + products, 2 if products else 0)
+
+
 def test_jumps_skip_empty_quotes_and_long_gaps(spark):
     books = [(0, 100, 101), (1, 101, 102), (2, 0, 103), (3, 104, 105), (62.999, 101, 102)]
     books += [(122.999, 110, 111), (100, 112, 105)]

@@ -51,9 +51,18 @@ def test_panels_of_small_days_are_shuffled_only_by_day(plan):
     assert "Python" not in text
 
 
-def test_responses_fan_out_after_the_last_shuffle(plan):
-    operators = re.findall(r"[+:]- \*? ?(\w+)", plan(futures.event_returns))
-    assert operators.index("BroadcastHashJoin") < operators.index("Exchange")
+def test_only_the_jumps_meet_the_roster_of_responders(plan):
+    text = plan(futures.event_returns)
+    tree = text[: text.index("\n\n")].splitlines()
+    [union] = [number for number, line in enumerate(tree) if "Union" in line]
+    assert not any("Join" in line for line in tree[:union])
+    assert re.fullmatch(r"file_date#\d+, symbol#\d+", shuffle_keys(text)[-1])
+
+
+def test_inactive_contracts_go_before_the_jump_window(plan):
+    operators = re.findall(r"[+:]- \*? ?(\w+(?: LeftSemi)?)", plan(futures.price_jumps))
+    [semi_join] = [name for name in operators if name.endswith("LeftSemi")]
+    assert operators.index("Window") < operators.index(semi_join)
 
 
 @pytest.mark.parametrize(

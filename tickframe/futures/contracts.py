@@ -33,16 +33,10 @@ ACTIVE_VOLUME = 50_000
 LEADER_VOLUME = 10_000
 RUNNER_UP_SHARE = 0.1
 
-# Every product adds twelve columns to the wide tables.
-MAX_PRODUCTS = 500
-
 
 def known_products(specs: DataFrame) -> list[str]:
-    """The products that have a specification, and hence prices, in order."""
-    products = sorted(product for (product,) in specs.select("product").take(MAX_PRODUCTS + 1))
-    if not 0 < len(products) <= MAX_PRODUCTS:
-        raise ValueError(f"panels need the specifications of 1 to {MAX_PRODUCTS} products")
-    return products
+    """The products that have a specification, in order. They name the columns of wide tables."""
+    return sorted(product for (product,) in specs.select("product").collect())
 
 
 def with_specs(frame: DataFrame, specs: DataFrame) -> DataFrame:

@@ -72,8 +72,9 @@ def quote_steps(ticks: DataFrame, days: Groups | None = None) -> DataFrame:
 
 def price_jumps(ticks: DataFrame, active: DataFrame, days: Groups | None = None) -> DataFrame:
     """The ticks at which the quote of one of the `active` contracts jumped clear of the last."""
-    jumps = quote_steps(ticks, days).where(is_jump())
-    return jumps.join(active, CONTRACT_DAY, "left_semi").select(*JUMP_COLUMNS)
+    days = days or Groups.measure(ticks, CONTRACT_DAY)
+    steps = quote_steps(ticks.join(active, CONTRACT_DAY, "left_semi"), days)
+    return steps.where(is_jump()).select(*JUMP_COLUMNS)
 
 
 def by_direction(jumps: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Session panels: every liquid contract's price around each moment of the market's timeline.
 
-The prices of one moment travel together as an array with two slots per product. Filling and looking
-up offsets therefore cost one row per moment, and rows per contract appear only at the very end.
+The prices of one moment travel together as an array with a slot for each of the day's liquid
+contracts. Filling and looking up offsets therefore cost one row per moment, and rows per contract
+appear only at the very end.
 """
 
 from __future__ import annotations
@@ -9,15 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import MILLISECOND, MINUTE, SECOND, elapsed
-from tickframe.functions.quotes import contract_label
+from tickframe.functions.quotes import contract_label, product_code
 from tickframe.futures.contracts import (
     CONTRACT_DAY,
     MESSAGE_KEY,
-    known_products,
     liquid_contracts,
     unique_messages,
     with_wmid,
@@ -30,7 +30,7 @@ from tickframe.operators.horizons import price_lookups, price_name, stack_offset
 from tickframe.operators.scan import earliest, highest, latest, previous, scan
 from tickframe.operators.sessions import sessionize
 from tickframe.operators.trailing import trailing_mean
-from tickframe.workspace import lookup_table
+from tickframe.workspace import broadcast_if_small, lookup_table, materialize
 
 SESSION = ["file_date", "session"]
 MOMENT = ["file_date", "trade_date", "session", "ts"]
@@ -44,15 +44,15 @@ REGULAR_SESSIONS = 3
 class SessionPrices:
     """The cleaned price series of the liquid contracts, from which panels are made.
 
-    `prices` has the columns of `MOMENT`, `symbol`, `slot` and `price`, which may be null.
-    `contracts` has `file_date`, `product`, `symbol`, `is_leader` and `slot`. The leaders of
-    `products` take the first slots and their runners-up the next; other products have no slot.
+    `prices` has the columns of `MOMENT`, `symbol`, `is_leader`, `slot` and `price`, which may be
+    null. `contracts` has `file_date`, `product`, `symbol`, `is_leader` and `slot`. Each day numbers
+    its own slots, leaders first; `slots` and `leaders` are the most of each that any day has.
     """
 
     prices: DataFrame
     contracts: DataFrame
-    products: list[str]
     slots: int
+    leaders: int
     days: Groups
 
     def of_leaders(self, sessions: int = REGULAR_SESSIONS) -> SessionPrices:
@@ -61,9 +61,17 @@ class SessionPrices:
             self,
             prices=self.prices.where(F.col("session") < sessions),
             contracts=self.contracts.where("is_leader"),
-            slots=len(self.products),
+            slots=self.leaders,
         )
 
+    def by_product(self, products: Sequence[str]) -> SessionPrices:
+        """Give each of the `products` the same slot on every day, which its leader fills."""
+        place = F.array_position(F.lit(list(products)).cast("array<string>"), product_code())
+        slot = F.when(F.col("is_leader"), F.nullifzero(place) - 1).cast("int")
+        reslotted = (rows.withColumn("slot", slot) for rows in (self.prices, self.contracts))
+        slots = max(len(products), 1)
+        return SessionPrices(*reslotted, slots, slots, self.days)
+
 
 def session_prices(
     ticks: DataFrame,
@@ -78,25 +86,28 @@ def session_prices(
     Sessions belong to the whole market: one ends only when no liquid contract ticks for longer
     than `session_gap`.
     """
-    days, products = Groups.measure(ticks, ["file_date"]), known_products(specs)
     narrow = with_wmid(ticks, specs).select(
         *MESSAGE_KEY, "seq", "volume", F.col(price).alias("price")
     )
-    messages = days.share(unique_messages(days.gather(narrow)).drop("turnover", "copies"))
-
-    place = F.array_position(F.lit(products), F.col("product"))
-    slot = F.nullifzero(place) - 1 + F.when(F.col("is_leader"), 0).otherwise(len(products))
-    contracts = lookup_table(
-        liquid_contracts(messages).select(
-            "file_date", "product", "symbol", "is_leader", slot.cast("int").alias("slot")
-        )
-    )
-    liquid = messages.join(contracts, CONTRACT_DAY)
-    series = [*CONTRACT_DAY, "trade_date", "slot"]
+    contracts, slots, leaders = _slotted_contracts(ticks)
+    days = Groups.measure(ticks, ["file_date"], fan_out=slots)
+    liquid = unique_messages(days.gather(narrow.join(contracts, CONTRACT_DAY).drop("product")))
+    series = [*CONTRACT_DAY, "trade_date", "is_leader", "slot"]
     claimed = claims(roll_overnight(liquid, day_starts(ticks), rollover_tolerance), series, "price")
     prices = days.share(last_per_instant(claimed, [*series, "ts"], ["price"]))
     prices = sessionize(prices, ["file_date"], "ts", session_gap, within=days)
-    return SessionPrices(prices, contracts, products, 2 * len(products), days)
+    return SessionPrices(prices, contracts, slots, leaders, days)
+
+
+def _slotted_contracts(ticks: DataFrame) -> tuple[DataFrame, int, int]:
+    """The liquid contracts with their `slot`, and the most contracts and leaders of any day."""
+    in_order = Window.partitionBy("file_date").orderBy(F.desc("is_leader"), "product")
+    slot = (F.row_number().over(in_order) - 1).alias("slot")
+    liquid = liquid_contracts(unique_messages(ticks.select(*MESSAGE_KEY, "seq", "volume")))
+    contracts = materialize(liquid.select("file_date", "product", "symbol", "is_leader", slot))
+    leader_slot = F.when(F.col("is_leader"), F.col("slot"))
+    [(rows, *last)] = contracts.agg(F.count("*"), F.max("slot"), F.max(leader_slot)).collect()
+    return broadcast_if_small(contracts, rows), *((slot or 0) + 1 for slot in last)
 
 
 def price_arrays(
@@ -217,7 +228,8 @@ def calendar_spreads(
         .agg(
             F.max(F.when(leader, F.col("symbol"))).alias("leader_symbol"),
             F.max(F.when(~leader, F.col("symbol"))).alias("runner_up_symbol"),
-            F.min(slot).alias("slot"),
+            F.min(slot).alias("leader_slot"),
+            F.max(slot).alias("runner_up_slot"),
         )
         .dropna()
     )
@@ -225,7 +237,7 @@ def calendar_spreads(
     spreads = (
         price_arrays(series, [0])
         .join(pairs, "file_date")
-        .withColumn("spread", prices[slot] - prices[slot + len(series.products)])
+        .withColumn("spread", prices[F.col("leader_slot")] - prices[F.col("runner_up_slot")])
         .dropna(subset="spread")
         .select(
             *SESSION,

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.futures.features import WideMoves
 from tickframe.futures.jumps import jump_study
-from tickframe.futures.panels import session_prices
 from tickframe.models import moves, smiles, surface, ticks
 from tickframe.models.holdout import Fitted, on_test_day
 from tickframe.options.market import OptionMarket
@@ -73,7 +72,7 @@ def implied_signal_model(spark: SparkSession, folder: str, output: str | None =
 
 
 def _wide_moves(spark: SparkSession, folder: str) -> WideMoves:
-    return WideMoves.from_prices(session_prices(*read_ticks_and_specs(spark, folder)))
+    return WideMoves.from_ticks(*read_ticks_and_specs(spark, folder))
 
 
 def _saved(model: Fitted, output: str | None) -> DataFrame:

@@ -7,7 +7,7 @@ frame over that order. No inequality join is planned and no probe is copied per
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,8 +31,8 @@ class Lookup(NamedTuple):
 class Roster(NamedTuple):
     """The series that every probe looks at.
 
-    `table` has one row per series, named in the column `series`, and joins on the grouping
-    columns that it has. Its other columns are added to the result.
+    `table` has one row per series, named in the column `series`, and joins on the columns that it
+    shares with the probes. Its other columns are added to the result.
     """
 
     table: DataFrame
@@ -60,23 +60,29 @@ def asof_join(
 
     Both frames hold the grouping columns and the non-null `time`, a timestamp or microseconds.
     `quotes` has at most one row per instant of a series, and no two probes are equal in every
-    column. With a `roster`, each probe gives one row per series, after the shuffle.
+    column. With a `roster`, each probe gives one row per series, and each series is a group of its
+    own. Only the probes are multiplied, and they are read once more to size the tasks.
 
     `groups` is measured on the table that both frames derive from. If some are large, both frames
     are read several times, so costly ones should be shared. Such groups are cut into blocks of
     time, and probes of one instant are told apart by the number `probe_id`.
     """
-    join = _AsOfJoin(probes.columns, _on_quotes(lookups), roster)
+    large = groups.large
+    if roster:
+        shared = [name for name in roster.table.columns if name in probes.columns]
+        probes = probes.join(roster.table, shared)
+        pairs = Groups.measure(probes, [*groups.by, roster.series], fan_out=len(lookups))
+        groups = replace(pairs, partitions=max(pairs.partitions, groups.partitions))
+    join = _AsOfJoin(probes.columns, _on_quotes(lookups))
     probes = probes.withColumn("_at", as_number(probes, time))
     quotes = quotes.select(
         *groups.by,
-        *join.series,
         as_number(quotes, time).alias("_at"),
         *(F.col(value.removeprefix("_quoted_")).alias(value) for value in join.values),
     )
-    if not groups.large:
+    if not large and not groups.large:
         return join.sweep(probes, quotes, Blocks(groups))
-    return join.in_blocks(probes.withColumn("_tie", F.col(probe_id or "_at")), quotes, groups.by)
+    return join.in_blocks(probes.withColumn("_tie", F.col(probe_id or "_at")), quotes, groups)
 
 
 def asof_self_join(
@@ -110,11 +116,6 @@ def _range_frames(lookups: Mapping[str, Lookup], keys: Sequence[str]) -> list[Co
 class _AsOfJoin:
     probe_columns: list[str]
     lookups: Mapping[str, Lookup]
-    roster: Roster | None
-
-    @property
-    def series(self) -> list[str]:
-        return [self.roster.series] if self.roster else []
 
     @property
     def values(self) -> list[str]:
@@ -124,42 +125,31 @@ class _AsOfJoin:
     def offsets(self) -> list[int]:
         return sorted({lookup.offset for lookup in self.lookups.values()})
 
-    @property
-    def row_columns(self) -> list[str]:
-        listed = self.roster.table.columns if self.roster else []
-        return list(dict.fromkeys(self.probe_columns + listed))
-
     def sweep(self, probes: DataFrame, quotes: DataFrame, blocks: Blocks, *keep: str) -> DataFrame:
         """Answer every lookup from the quotes of the probe's own block."""
         rows = probes.withColumn("_probe", F.lit(True)).unionByName(
             quotes.withColumn("_probe", F.lit(False)), allowMissingColumns=True
         )
-        if self.roster or blocks.split:
+        if blocks.split or blocks.groups.fan_out > 1:
             rows = blocks.gather(rows)
-        if self.roster:
-            table, name = self.roster
-            rows = (
-                rows.withColumnRenamed(name, "_series")
-                .join(table, [key for key in blocks.by if key in table.columns])
-                .where(F.col("_probe") | (F.col("_series") == F.col(name)))
-            )
-        found = _range_frames(self.lookups, [*self.series, *blocks.keys])
-        answered = rows.select(*self.row_columns, *keep, "_probe", *found)
+        found = _range_frames(self.lookups, blocks.keys)
+        answered = rows.select(*self.probe_columns, *keep, "_probe", *found)
         return answered.where("_probe").drop("_probe")
 
-    def in_blocks(self, probes: DataFrame, quotes: DataFrame, by: Sequence[str]) -> DataFrame:
+    def in_blocks(self, probes: DataFrame, quotes: DataFrame, groups: Groups) -> DataFrame:
         """Cut the groups by time, and start each block from the values known before it."""
         quote_tie = F.lit(_BEFORE_ALL_PROBES)
         offsets = F.lit(self.offsets).cast("array<bigint>")
         # A crowd of probes weighs on every time that it looks at, so the cuts must see them all.
         some_offset = offsets[F.pmod(F.hash("_at", "_tie"), F.lit(len(self.offsets)))]
-        load = probes.select(*by, (F.col("_at") + some_offset).alias("_at"), "_tie")
-        blocks = plan_blocks(load.union(quotes.select(*by, "_at", quote_tie)), by, ["_at", "_tie"])
+        load = probes.select(*groups.by, (F.col("_at") + some_offset).alias("_at"), "_tie")
+        load = load.union(quotes.select(*groups.by, "_at", quote_tie))
+        blocks = plan_blocks(load, groups.by, ["_at", "_tie"], fan_out=groups.fan_out)
         if not blocks.split:
             return self.sweep(probes, quotes, blocks)
 
         quotes = blocks.assign(quotes, "_at", quote_tie)
-        known = blocks.carried_in(quotes, self.series, "_at", self.values)
+        known = blocks.carried_in(quotes, [], "_at", self.values)
         quotes = quotes.unionByName(materialize(known.withColumn("_at", F.lit(_BEFORE_ALL_TIME))))
         probes = blocks.assign(probes, F.col("_at") + self.offsets[0], "_tie")
         if len(self.offsets) == 1:
@@ -188,4 +178,4 @@ class _AsOfJoin:
             for name, (_, offset) in self.lookups.items()
         ]
         partial = self.sweep(visits, quotes, blocks, "_from", "_to")
-        return partial.groupBy(*self.row_columns).agg(*answers)
+        return partial.groupBy(*self.probe_columns).agg(*answers)

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import ColumnLike, column, last_by
@@ -24,9 +24,10 @@ BLOCK = "_block"
 # Session setting: the most rows a group may have before it is cut. Chosen from the data if unset.
 MAX_GROUP_ROWS = "spark.tickframe.maxGroupRows"
 
-# Between these sizes, a group is cut if it exceeds an even share of the tasks.
-_NEVER_CUT_BELOW = 50_000
-_ALWAYS_CUT_ABOVE = 4_000_000
+# A group is cut if it would make more rows than this, however many cores there are. A smaller one
+# is cut if it exceeds an even share of the tasks, unless it is too small for that to pay.
+MAX_TASK_ROWS = 4_000_000
+_NOT_WORTH_CUTTING = 50_000
 _TASKS_PER_CORE = 2
 _MIN_TASK_ROWS = 5_000
 
@@ -42,27 +43,37 @@ class Groups:
 
     If none is `large`, the chain can `gather` its rows with one shuffle and do everything else in
     place. Otherwise each step shuffles on its own finer keys, and results that are read again are
-    shared through a checkpoint. `partitions` follows the number of rows: adaptive execution goes
-    by compressed bytes, which say little about the work in a window or a fan-out.
+    shared through a checkpoint. `limit` and `partitions` follow the rows that the chain will make,
+    `fan_out` of each input row: adaptive execution goes by compressed bytes before the work, which
+    say little about a window or a fan-out.
     """
 
     by: tuple[str, ...]
     largest: int
     limit: int
     partitions: int
+    fan_out: int = 1
 
     @classmethod
-    def measure(cls, frame: DataFrame, by: Sequence[str]) -> Groups:
+    def measure(cls, frame: DataFrame, by: Sequence[str], fan_out: int = 1) -> Groups:
         """Count the groups' rows, which takes one aggregation over the grouping columns."""
-        spark = frame.sparkSession
         sizes = frame.groupBy(*by).count().agg(F.max("count"), F.sum("count"))
         largest, total = (rows or 0 for rows in sizes.collect()[0])
+        return cls.of_size(frame.sparkSession, by, largest, total, fan_out)
+
+    @classmethod
+    def of_size(
+        cls, spark: SparkSession, by: Sequence[str], largest: int, total: int, fan_out: int = 1
+    ) -> Groups:
+        """Groups whose rows have been counted already."""
         slots = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-        automatic = min(max(total // slots, _NEVER_CUT_BELOW), _ALWAYS_CUT_ABOVE)
+        automatic = min(max(total // slots, _NOT_WORTH_CUTTING), MAX_TASK_ROWS // fan_out)
         limit = int(spark.conf.get(MAX_GROUP_ROWS, str(automatic)))
         limit = max(limit, _BLOCKS_PER_LIMIT * (total // _MAX_BLOCKS + 1))
-        most = max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        return cls(tuple(by), largest, limit, min(most, total // _MIN_TASK_ROWS + 1))
+        work, configured = total * fan_out, int(spark.conf.get("spark.sql.shuffle.partitions"))
+        to_keep_busy = min(max(slots, configured), work // _MIN_TASK_ROWS + 1)
+        to_stay_bounded = _BLOCKS_PER_LIMIT * work // MAX_TASK_ROWS
+        return cls(tuple(by), largest, limit, max(to_keep_busy, to_stay_bounded), fan_out)
 
     @property
     def large(self) -> bool:
@@ -79,7 +90,9 @@ class Groups:
 
     def narrowed(self, frame: DataFrame, by: Sequence[str]) -> Groups:
         """The finer groups of a frame with no more rows; measured only if they could be large."""
-        return Groups.measure(frame, by) if self.large else replace(self, by=tuple(by))
+        if self.large:
+            return Groups.measure(frame, by, self.fan_out)
+        return replace(self, by=tuple(by))
 
 
 @dataclass(frozen=True)
@@ -167,16 +180,21 @@ class Blocks:
 
 
 def plan_blocks(
-    frame: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], within: Groups | None = None
+    frame: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnLike],
+    within: Groups | None = None,
+    fan_out: int = 1,
 ) -> Blocks:
     """Choose cuts for the oversized groups of `frame`.
 
     `order` is one or two non-null numbers; the first of two must be exact as a double. If the
-    groups lie `within` others that are known to be small, nothing has to be measured.
+    groups lie `within` others that are known to be small, nothing has to be measured. Otherwise
+    `fan_out` says how many rows each will make.
     """
     if len(order) not in (1, 2):
         raise ValueError("blocks are cut on one or two sort keys")
-    groups = within.narrowed(frame, by) if within else Groups.measure(frame, by)
+    groups = within.narrowed(frame, by) if within else Groups.measure(frame, by, fan_out)
     if not groups.large:
         return Blocks(groups)
     block_rows = groups.limit // _BLOCKS_PER_LIMIT
