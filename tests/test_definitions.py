@@ -21,14 +21,18 @@ ORDER_DEPENDENT = [
     "intraday_leaders",
     "jump_cascades",
     "jump_report",
+    "jump_strategy_backtest",
     "option_jump_responses",
+    "option_trade_markouts",
     "quote_liquidity",
     "relative_implied_features",
     "repair_exchange_times",
     "repair_receive_times",
     "session_volatility",
     "symbol_series",
+    "tick_covariance",
     "tick_quality_report",
+    "variance_index",
     "vol_term_structure",
 ]
 

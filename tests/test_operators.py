@@ -13,7 +13,7 @@ from tests.builders import at, rows
 from tickframe.functions.clock import SECOND
 from tickframe.operators import scan as scans
 from tickframe.operators.asof import Lookup, Roster, asof_join, last_per_instant
-from tickframe.operators.blocks import BLOCK, MAX_GROUP_ROWS, Groups, plan_blocks
+from tickframe.operators.blocks import BLOCK, MAX_GROUP_ROWS, MAX_TASK_ROWS, Groups, plan_blocks
 from tickframe.operators.board import sweep_board
 from tickframe.operators.dedup import keep_first
 from tickframe.operators.huber import huber_quadratic
@@ -21,6 +21,7 @@ from tickframe.operators.kmeans import kmeans, nearest_centre
 from tickframe.operators.medians import describe
 from tickframe.operators.moments import pairwise_moments, principal_components
 from tickframe.operators.sessions import sessionize
+from tickframe.operators.thinning import spaced_out
 from tickframe.operators.trailing import trailing_mean
 from tickframe.session import setting
 from tickframe.sources.tables import from_rows
@@ -63,6 +64,18 @@ def test_blocks_even_out_a_hot_group_and_a_crowded_instant(spark):
     assert (numbered.groupby("key")[BLOCK].nunique().drop(-1) == 1).all()
 
 
+def test_tasks_are_sized_by_the_rows_that_they_will_make(spark):
+    def skewed(count: int):
+        return spark.range(count).selectExpr("if(id % 3 = 0, -1, id % 500) AS day", "id AS seq")
+
+    fan_out = 1_000
+    blocks = plan_blocks(skewed(60_000), ["day"], ["seq"], fan_out=fan_out)
+    tasks = blocks.arrange(skewed(60_000), "seq").groupBy(F.spark_partition_id()).count()
+    assert max(rows(tasks, "count"))[0] * fan_out <= 2 * MAX_TASK_ROWS
+    tenfold = Groups.measure(skewed(600_000), ["day"], fan_out)
+    assert tenfold.partitions > 9 * blocks.groups.partitions
+
+
 def test_small_and_empty_frames_are_not_cut(events):
     assert not plan_blocks(events, ["day"], ["seq"]).split
     assert not plan_blocks(events.limit(0), ["day"], ["seq"]).split
@@ -167,6 +180,25 @@ def test_sessions_split_only_at_gaps_above_the_limit(events, known_small):
     assert rows(result, "seq", "session") == [(e[0], session(e[1], e[3])) for e in EVENTS]
 
 
+def test_spaced_out_takes_what_a_single_walk_would(spark):
+    chance = random.Random(8)
+    times = {
+        "dense": [chance.randrange(4_000) / 2 for _ in range(3_000)],
+        "sparse": [chance.randrange(40_000) for _ in range(300)],
+        "on the gap": list(range(0, 900, 10)),
+        "lone": [7],
+    }
+    expected = []
+    for name, seconds in sorted(times.items()):
+        last = -np.inf
+        for second in sorted(seconds):
+            if second >= last + 10:
+                expected.append((name, at(last := second)))
+    records = [(name, at(second)) for name, seconds in times.items() for second in seconds]
+    frame = from_rows(spark, records, "name string, time timestamp")
+    assert rows(spaced_out(frame, ["name"], "time", 10 * SECOND)) == expected
+
+
 def test_trailing_mean_includes_both_ends(events):
     def mean(day, time):
         recent = [e[4] for e in EVENTS if e[1] == day and 0 <= (time - e[3]).total_seconds() <= 10]
@@ -214,18 +246,34 @@ def test_constant_vectors_have_no_components(spark):
     assert not principal_components(frame.limit(0), "v", 2, 1).varies
 
 
-def test_huber_fit_is_the_same_inside_one_task_and_across_many(spark):
+def test_huber_fit_does_not_depend_on_the_size_of_a_group(spark, caplog):
     chance = np.random.default_rng(4)
     x = chance.uniform(-0.1, 0.1, 600)
     y = 0.15 - 0.3 * x + 2 * x * x + chance.normal(0, 0.002, 600) + (chance.random(600) < 0.05)
-    groups = ["large"] * 560 + ["small"] * 40
-    frame = from_rows(spark, zip(groups, x, y), "name string, x double, y double")
-    local, shared = (
-        rows(huber_quadratic(frame, ["name"], "x", "y", 0.005, limit), "name", "coefficients")
-        for limit in (1_000, 100)
+    exact = [("exact", value, 1 + value) for value in x[:9]] + [("one point", 0.1, 0.3)]
+    frame = from_rows(
+        spark, [*zip(["small"] * 600, x, y), *exact], "name string, x double, y double"
     )
-    assert local[0][1] == pytest.approx([0.15, -0.3, 2], rel=0.05)
-    np.testing.assert_allclose([fit for _, fit in shared], [fit for _, fit in local], rtol=1e-3)
+    copies = F.explode(F.array_repeat(F.lit("large"), 300))
+    frame = frame.union(frame.where("name = 'small'").withColumn("name", copies))
+
+    fits = huber_quadratic(frame, ["name"], "x", "y", 0.005)
+    found = dict(rows(fits.where("converged"), "name", "coefficients"))
+    assert found["small"] == pytest.approx([0.15, -0.3, 2], rel=0.05)
+    assert found["large"] == pytest.approx(found["small"], rel=1e-6)
+    assert found["exact"] == pytest.approx([1, 1, 0], abs=1e-9)
+    assert np.dot(found["one point"], [1, 0.1, 0.01]) == pytest.approx(0.3)
+
+    cut_short = huber_quadratic(frame, ["name"], "x", "y", 0.005, max_steps=1)
+    assert rows(cut_short.where("NOT converged"), "name") == [("large",), ("small",)]
+    assert "2 Huber fits have not converged" in caplog.text
+
+
+def test_kmeans_reports_that_it_has_not_settled(spark, caplog):
+    points = spark.range(50).selectExpr("id / 10 AS a")
+    assert kmeans(points, ["a"], 3).converged
+    assert not kmeans(points, ["a"], 3, max_steps=0).converged
+    assert "has not settled" in caplog.text
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 6])

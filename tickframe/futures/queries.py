@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.futures import (
+    backtest,
     contagion,
     contracts,
+    covariance,
     exchange_clock,
     features,
     jumps,
@@ -84,12 +86,12 @@ def calendar_spreads(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """All products' past moves, levels and future moves side by side, one row per moment."""
-    return features.WideMoves.from_prices(_session_prices(spark, folder)).table()
+    return features.WideMoves.from_ticks(*read_ticks_and_specs(spark, folder)).table()
 
 
 def lead_lag_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of every product's past moves with every product's future moves."""
-    wide = features.WideMoves.from_prices(_session_prices(spark, folder))
+    wide = features.WideMoves.from_ticks(*read_ticks_and_specs(spark, folder))
     return features.lead_lag_correlation(wide)
 
 
@@ -185,5 +187,15 @@ def decayed_volatility(spark: SparkSession, folder: str) -> DataFrame:
     return microstructure.decayed_volatility(*read_ticks_and_specs(spark, folder))
 
 
+def jump_strategy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The trades and running equity of following each contract's jumps in every active contract."""
+    return backtest.jump_strategy_backtest(*read_ticks_and_specs(spark, folder))
+
+
+def tick_covariance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's covariance matrix of the leaders, from all their unsynchronised ticks."""
+    return covariance.tick_covariance(*read_ticks_and_specs(spark, folder))
+
+
 def _session_prices(spark: SparkSession, folder: str) -> panels.SessionPrices:
     return panels.session_prices(*read_ticks_and_specs(spark, folder))

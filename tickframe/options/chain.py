@@ -34,25 +34,33 @@ def option_sign() -> Column:
     return F.when(F.col("instrument_class") == CALL, 1.0).otherwise(-1.0)
 
 
-def live_options(listed: DataFrame) -> DataFrame:
-    """The ticks of calls and puts that have not expired, with `years_left`."""
-    days_left = F.datediff("expiry", "file_date")
+def is_live_option() -> Column:
+    """Whether the instrument is a call or put that has not expired by `file_date`."""
     is_option = F.col("instrument_class").isin(CALL, PUT) & (F.col("strike") > 0)
-    years_left = F.greatest(days_left, F.lit(MIN_DAYS_LEFT)) / DAYS_PER_YEAR
-    return listed.where(is_option & (days_left >= 0)).withColumn("years_left", years_left)
+    return is_option & (F.col("expiry") >= F.col("file_date"))
 
 
-def front_expiries(live: DataFrame) -> DataFrame:
-    """Each day's earliest `expiry` among the live options that ticked."""
-    return live.groupBy("file_date").agg(F.min("expiry").alias("expiry"))
+def years_left() -> Column:
+    return F.greatest(F.datediff("expiry", "file_date"), F.lit(MIN_DAYS_LEFT)) / DAYS_PER_YEAR
 
 
-def underlying_symbols(listed: DataFrame) -> DataFrame:
-    """Each day's most traded index future, as `und_symbol`; a tie goes to the earlier tick."""
-    return (
-        listed.where(F.col("instrument_class") == INDEX_FUTURE)
-        .groupBy("file_date")
-        .agg(F.max(volume_record("symbol"))["symbol"].alias("und_symbol"))
+def live_options(listed: DataFrame) -> DataFrame:
+    """The ticks of calls and puts that have not expired, with `years_left`."""
+    return listed.where(is_live_option()).withColumn("years_left", years_left())
+
+
+def day_summaries(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
+    """One row per day, from one pass over the ticks.
+
+    It has the number of `ticks`, the earliest `expiry` among the live options that ticked, and as
+    `und_symbol` the most traded index future; a tie goes to the earlier tick.
+    """
+    is_future = F.col("instrument_class") == INDEX_FUTURE
+    listed = ticks.select(*TICK_COLUMNS, "volume").join(instruments, "symbol", "left")
+    return listed.groupBy("file_date").agg(
+        F.count("*").alias("ticks"),
+        F.min(F.when(is_live_option(), F.col("expiry"))).alias("expiry"),
+        F.max(F.when(is_future, volume_record("symbol")))["symbol"].alias("und_symbol"),
     )
 
 

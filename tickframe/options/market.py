@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tickframe.operators.asof import Lookup, asof_join
 from tickframe.operators.blocks import Blocks, Groups, plan_blocks
 from tickframe.options import chain, pricing, smile
-from tickframe.sources.tables import read_tables
-from tickframe.workspace import daily_lookup, lookup_table, materialize
+from tickframe.sources.tables import from_rows, read_tables
+from tickframe.workspace import lookup_table, materialize
 
 ENRICHED_COLUMNS = [
     *chain.FRONT_COLUMNS,
@@ -34,7 +35,7 @@ class OptionMarket:
     """
 
     def __init__(self, ticks: DataFrame, instruments: DataFrame):
-        self.ticks = ticks
+        self.ticks, self.instruments = ticks, instruments
         self.listed = chain.with_terms(ticks, instruments)
 
     @classmethod
@@ -42,9 +43,19 @@ class OptionMarket:
         """The market in a folder of input tables."""
         return cls(*read_tables(spark, folder, "option_ticks", "instruments"))
 
+    @cached_property
+    def _summaries(self) -> list[Row]:
+        return chain.day_summaries(self.ticks, self.instruments).collect()  # one row per day
+
+    def _by_day(self, name: str, kind: str) -> DataFrame:
+        rows = [(day.file_date, day[name]) for day in self._summaries]
+        schema = f"file_date date, {name} {kind}"
+        return F.broadcast(from_rows(self.ticks.sparkSession, rows, schema))
+
     @cached_property
     def days(self) -> Groups:
-        return Groups.measure(self.ticks, ["file_date"])
+        sizes = [day.ticks for day in self._summaries]
+        return Groups.of_size(self.ticks.sparkSession, ["file_date"], max([0, *sizes]), sum(sizes))
 
     @cached_property
     def file_blocks(self) -> Blocks:
@@ -59,12 +70,12 @@ class OptionMarket:
     @cached_property
     def front(self) -> DataFrame:
         """The ticks of each day's nearest expiry."""
-        expiries = daily_lookup(chain.front_expiries(self.live))
+        expiries = self._by_day("expiry", "date")
         return self.live.join(expiries, ["file_date", "expiry"]).select(*self.live.columns)
 
     @cached_property
     def underlying_symbols(self) -> DataFrame:
-        return daily_lookup(chain.underlying_symbols(self.listed))
+        return self._by_day("und_symbol", "string")
 
     @cached_property
     def underlying_ticks(self) -> DataFrame:
@@ -78,7 +89,7 @@ class OptionMarket:
         return self.days.share(chain.underlying_quotes(self.underlying_ticks))
 
     def with_underlying(
-        self, options: DataFrame, lookups: Mapping[str, Lookup] | None = None
+        self, options: DataFrame, lookups: Mapping[str, Lookup] | None = None, row_id: str = "seq"
     ) -> DataFrame:
         """Add the underlying's prevailing quote, or other `lookups` on it, to some option ticks."""
         return asof_join(
@@ -87,7 +98,7 @@ class OptionMarket:
             self.days,
             time="local_time",
             lookups=lookups or {name: Lookup(name) for name in chain.UNDERLYING_COLUMNS},
-            probe_id="seq",
+            probe_id=row_id,
         )
 
     def with_vols(self, options: DataFrame) -> DataFrame:

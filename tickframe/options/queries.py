@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.options import chain, implieds, pricing, smile, studies
+from tickframe.options import chain, implieds, pricing, smile, studies, trades, variance
 from tickframe.options.market import OptionMarket
 
 _TICK = ["seq", "file_date", "symbol"]
@@ -98,7 +98,7 @@ def vol_term_structure(spark: SparkSession, folder: str) -> DataFrame:
 
 def option_delta_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Each minute's option trading as signed delta and vega."""
-    return studies.delta_flow(OptionMarket.read(spark, folder))
+    return trades.delta_flow(OptionMarket.read(spark, folder))
 
 
 def option_jump_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +106,16 @@ def option_jump_responses(spark: SparkSession, folder: str) -> DataFrame:
     return studies.jump_responses(OptionMarket.read(spark, folder))
 
 
+def option_trade_markouts(spark: SparkSession, folder: str) -> DataFrame:
+    """What the resting side of each option trade gained, before and after a delta hedge."""
+    return trades.markouts(OptionMarket.read(spark, folder))
+
+
+def variance_index(spark: SparkSession, folder: str) -> DataFrame:
+    """A model-free 30-day volatility index for every minute."""
+    return variance.variance_index(OptionMarket.read(spark, folder))
+
+
 def _front_vols(spark: SparkSession, folder: str) -> DataFrame:
     market = OptionMarket.read(spark, folder)
     return market.with_vols(market.front)

@@ -1,14 +1,6 @@
--- uses: modelled_options
-WITH trades AS (
-    SELECT *, CASE WHEN bp0 > 0 AND ap0 > 0 AND last >= ap0 THEN 1
-                   WHEN bp0 > 0 AND ap0 > 0 AND last <= bp0 THEN -1 ELSE 0 END AS aggressor
-    FROM modelled_options
-    WHERE last > 0 AND lastsize > 0
-    QUALIFY seq = min(seq)
-                  OVER (PARTITION BY file_date, symbol, exchange_time, volume, last, lastsize)
-)
+-- uses: signed_trades
 SELECT file_date, snapshot AS minute_start, count(*) AS trades, sum(lastsize)::BIGINT AS lots,
        sum(aggressor * lastsize * coalesce(delta, 0)) AS net_delta,
        sum(aggressor * lastsize * coalesce(vega, 0)) AS net_vega
-FROM trades
+FROM signed_trades
 GROUP BY ALL

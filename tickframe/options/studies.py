@@ -1,20 +1,17 @@
-"""Reports on the option market: arbitrage checks, volatility summaries, flow and jump responses."""
+"""Reports on the option market: arbitrage checks, volatility summaries and jump responses."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.clock import MINUTE, floor_time
-from tickframe.functions.quotes import has_trade, mid, two_sided
+from tickframe.functions.quotes import mid, two_sided
 from tickframe.futures.jumps import by_direction, is_jump, quote_steps
 from tickframe.markets import CALL, MOVE_OFFSETS_MS, PUT
 from tickframe.operators.asof import Lookup, Roster, asof_join, last_per_instant
-from tickframe.operators.dedup import keep_first
 from tickframe.operators.horizons import price_change, price_lookups, price_name, stack_offsets
 from tickframe.operators.medians import describe
 from tickframe.options.market import OptionMarket
-from tickframe.options.pricing import with_greeks
 from tickframe.options.smile import (
     GRID_CENTRE,
     GRID_STEP,
@@ -25,13 +22,12 @@ from tickframe.options.smile import (
     with_raw_vol,
     with_snapshot,
 )
-from tickframe.workspace import lookup_table
+from tickframe.workspace import lookup_table, materialize
 
 TRADING_DAYS_PER_YEAR = 252
 
 _WING_MONEYNESS = 0.05
 _FREE_BUTTERFLY = -1e-6
-_TRADE_KEY = ["file_date", "symbol", "exchange_time", "volume", "last", "lastsize"]
 
 
 def parity_forward(market: OptionMarket) -> DataFrame:
@@ -131,28 +127,6 @@ def vol_term_structure(market: OptionMarket, near_the_money: float = 0.02) -> Da
     )
 
 
-def delta_flow(market: OptionMarket) -> DataFrame:
-    """Each minute's front-month trading as signed futures-equivalent lots and signed vega."""
-    price = F.col("last")
-    aggressor = F.when(price >= F.col("ap0"), 1).when(price <= F.col("bp0"), -1)
-    signed_lots = F.when(two_sided(), aggressor) * F.col("lastsize")
-    trades = with_greeks(market.on_smile.where(has_trade())).select(
-        *_TRADE_KEY,
-        "seq",
-        floor_time("local_time", MINUTE).alias("minute_start"),
-        *((signed_lots * F.col(greek)).alias(greek) for greek in ("delta", "vega")),
-    )
-    return (
-        keep_first(trades, _TRADE_KEY)
-        .groupBy("file_date", "minute_start")
-        .agg(
-            F.count("*").alias("trades"),
-            F.sum("lastsize").alias("lots"),
-            *(F.zeroifnull(F.sum(greek)).alias(f"net_{greek}") for greek in ("delta", "vega")),
-        )
-    )
-
-
 def jump_responses(market: OptionMarket) -> DataFrame:
     """Each front-month option's mean move, in price units, around the underlying's jumps."""
     days = market.days
@@ -160,7 +134,7 @@ def jump_responses(market: OptionMarket) -> DataFrame:
     responders = lookup_table(market.front.select("file_date", "symbol").distinct())
     mids = market.front.where(two_sided()).withColumn("mid", mid())
     around = asof_join(
-        days.share(jumps.select("file_date", "seq", "local_time", "up", "down")),
+        materialize(jumps.select("file_date", "seq", "local_time", "up", "down")),
         days.share(last_per_instant(mids, ["file_date", "symbol", "local_time"], ["mid"])),
         days,
         time="local_time",
