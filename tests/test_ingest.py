@@ -160,6 +160,35 @@ def test_a_large_archived_dump_is_restored_in_pieces_and_reads_back(spark, sourc
     assert rows(lines, "seq", "line_text") == list(enumerate(texts, start=1))
 
 
+def test_flat_files_load_like_folders_and_odd_names_are_reported(spark, tmp_path, output, caplog):
+    source = tmp_path / "20991231"
+    write_capture(source, "20170303", GOOD, metadata=False)
+    for name in ("20170301.csv", "20170303.csv", "20170304.csv", "20170231.csv", "notes.csv"):
+        (source / name).write_text("\n".join([*GOOD, dump_line(2)]))
+    (source / "20170302.csv.gz").write_bytes(gzip.compress("\n".join(GOOD[:2]).encode()))
+    for day in ("20170301", "20170302", "20170303"):
+        write_capture(tmp_path / "markers", day, None)
+
+    store = ingest.ingest_futures(spark, source, output, metadata=tmp_path / "markers")
+    counts = rows(store.read("ticks").groupBy("file_date").count())
+    assert counts == [(DAY, 3), (NEXT_DAY, 1), (date(2017, 3, 3), 2)]
+    assert "not loaded: 20170231, notes" in caplog.text
+
+
+def test_receive_times_are_repaired_only_on_request(spark, source, output):
+    write_capture(
+        source, "20170301", [HEADER, *(dump_line(second, "C") for second in (5, 5, 3, 6))]
+    )
+    instruments = from_rows(spark, [("C", CALL, 1.0, DAY)], SCHEMAS["instruments"])
+    raw = ingest.ingest_futures(spark, source, output).read("ticks")
+    fixed = ingest.ingest_options(spark, source, output, instruments, repair_times=True)
+    fixed = fixed.read("ticks")
+    assert rows(raw, "local_time", "shift_us") == [(at(second), 0) for second in (3, 5, 5, 6)]
+    expected = [(at(5), 0), (at(5.000001), 1), (at(5.000002), 2_000_002), (at(6), 0)]
+    assert rows(fixed, "local_time", "shift_us") == expected
+    assert rows(fixed, "seq", "local_time_ns") == rows(raw, "seq", "local_time_ns")
+
+
 def test_a_missing_source_is_an_error(spark, source, output):
     with pytest.raises(FileNotFoundError):
         ingest.ingest_futures(spark, source, output)

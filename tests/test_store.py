@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -68,6 +70,12 @@ def test_work_goes_to_the_configured_shared_folder(spark):
     assert fresh_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        fresh_folder(SimpleNamespace(conf={}, sparkContext=context), "x")
+
+
 @pytest.mark.parametrize(("limit", "broadcast"), [(10, True), (9, False)])
 def test_only_a_small_lookup_table_is_broadcast(spark, capsys, limit, broadcast):
     lookup_table(spark.range(10), limit).explain(extended=True)

@@ -14,7 +14,7 @@ from tickframe.futures import queries as futures_queries
 from tickframe.markets import BONDS, FUTURES, OPTIONS
 from tickframe.models import queries as model_queries
 from tickframe.options import queries as option_queries
-from tickframe.plans import futures_jobs, ingest, nightly, option_jobs
+from tickframe.plans import futures_jobs, ingest, maintenance, nightly, option_jobs
 from tickframe.plans import queries as job_queries
 from tickframe.quality import queries as quality_queries
 from tickframe.quality.audit import union_markets
@@ -50,10 +50,11 @@ _STREAMS = {
 
 # Every argument is passed to its job under the same name.
 _ARGUMENTS = {
-    "source": {"help": "folder of capture folders, one per day"},
+    "source": {"help": "folder with a capture folder or a flat YYYYMMDD.csv file per day"},
     "tick_store": {"help": "a tick store, or a Parquet table of ticks"},
     "panel_store": {"help": "output of the panels job"},
     "enriched": {"help": "output of the enrich-options job"},
+    "store": {"help": "the output of any job"},
     "output": {"help": "folder to write to"},
     "lo": {"type": float, "help": "lower bound, exclusive"},
     "hi": {"type": float, "help": "upper bound, exclusive"},
@@ -71,6 +72,16 @@ _ARGUMENTS = {
     "--lo": {"type": float, "help": "lower bound of the ask band"},
     "--hi": {"type": float, "help": "upper bound of the ask band"},
     "--rebuild": {"action": argparse.BooleanOptionalAction, "help": "redo finished days too"},
+    "--redo": {"type": date.fromisoformat, "nargs": "+", "help": "days to derive again"},
+    "--metadata": {"help": "folder of the day folders with the markers (default: the source)"},
+    "--reload": {"choices": ["none", "changed", "all"], "help": "which stored days to replace"},
+    "--repair-times": {"action": "store_true", "help": "make receive times strictly increase"},
+    "--rollover-tolerance": {"type": int, "help": "microseconds a stamp may precede the opening"},
+    "--null-past-end": {"action": "store_true", "help": "blank prices beyond a session's end"},
+    "--sessions": {"type": int, "help": "how many of each day's sessions give features"},
+    "--min-volume": {"type": int, "help": "daily lots above which a contract is active"},
+    "--tick-of": {"choices": ["trigger", "responder"], "help": "whose price steps count a move"},
+    "--file-bytes": {"type": int, "help": "target size of a data file"},
     "--output": {"help": "new folder for the result as Parquet (default: show the first rows)"},
 }
 
@@ -114,29 +125,35 @@ def stream(
     start(union_markets({rules.market: ticks}), output, **arguments).awaitTermination()
 
 
+_LOADING = "--first-date --finished --reload --repair-times"
+_PANELS = "--rollover-tolerance --null-past-end"
+_JUMPS = "--min-volume --tick-of"
+_AGAIN = "--rebuild --redo"
+
 _JOBS: dict[str, tuple[Callable, str]] = {
-    "ingest-futures": (ingest.ingest_futures, "source output --first-date --finished"),
-    "ingest-options": (
-        ingest.ingest_options,
-        "source output --instruments --mode --first-date --finished",
-    ),
+    "ingest-futures": (ingest.ingest_futures, f"source output --metadata {_LOADING}"),
+    "ingest-options": (ingest.ingest_options, f"source output --instruments --mode {_LOADING}"),
     "reload-futures": (ingest.reload_futures, "source output --first-date"),
-    "panels": (futures_jobs.write_panels, "tick_store output --specs --rebuild"),
-    "features": (futures_jobs.write_features, "panel_store output --specs --rebuild"),
-    "jump-report": (futures_jobs.write_jump_report, "tick_store output --specs --rebuild"),
+    "panels": (futures_jobs.write_panels, f"tick_store output --specs {_AGAIN} {_PANELS}"),
+    "features": (futures_jobs.write_features, f"panel_store output --specs {_AGAIN} --sessions"),
+    "jump-report": (futures_jobs.write_jump_report, f"tick_store output --specs {_AGAIN} {_JUMPS}"),
     "symbol-series": (futures_jobs.write_symbol_series, "tick_store output --specs"),
     "enrich-options": (
         option_jobs.write_enriched_options,
-        "tick_store output --instruments --rebuild",
+        f"tick_store output --instruments {_AGAIN}",
+    ),
+    "price-band": (option_jobs.write_price_band, f"enriched output lo hi {_AGAIN}"),
+    "delta-band": (option_jobs.write_delta_band, f"enriched output lo hi {_AGAIN}"),
+    "nightly-futures": (
+        nightly.run_futures,
+        f"source output --specs --metadata {_LOADING} --redo {_PANELS} --sessions {_JUMPS}",
     ),
-    "price-band": (option_jobs.write_price_band, "enriched output lo hi --rebuild"),
-    "delta-band": (option_jobs.write_delta_band, "enriched output lo hi --rebuild"),
-    "nightly-futures": (nightly.run_futures, "source output --specs --first-date --finished"),
     "nightly-options": (
         nightly.run_options,
-        "source output --instruments --lo --hi --first-date --finished",
+        f"source output --instruments --mode --lo --hi {_LOADING} --redo",
     ),
-    "watch": (watch, "source output --dataset --instruments --finished --interval"),
+    "maintain": (maintenance.maintain_store, "store --file-bytes"),
+    "watch": (watch, "source output --dataset --instruments --finished --repair-times --interval"),
     "stream": (stream, "view feed output --dataset --specs --instruments --interval"),
     "query": (run_query, "name tables --output"),
 }

@@ -1,4 +1,4 @@
-"""Loading capture folders into tick stores.
+"""Loading captures into tick stores.
 
 A day goes into the table `ticks` whole or not at all. One bad line rejects it: the reason is then
 recorded in `rejected`, the lines to repair in `bad_lines`, and the next run tries the day again.
@@ -7,7 +7,7 @@ recorded in `rejected`, the lines to repair in `bad_lines`, and the next run tri
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from typing import Literal
 
@@ -18,11 +18,18 @@ from tickframe.functions.clock import market_time, to_epoch_nanos
 from tickframe.markets import BONDS, FUTURES, OPTIONS, Dataset
 from tickframe.operators.blocks import plan_blocks
 from tickframe.operators.scan import position, scan
-from tickframe.plans.schedule import capture_days, day_status
-from tickframe.plans.stages import in_commits
-from tickframe.sources.captures import Capture, list_captures, read_dumps
-from tickframe.sources.dumps import has_text, parse_ticks, verdicts, with_fault, with_layout
-from tickframe.sources.store import Store, replace_all, replace_days
+from tickframe.plans.stages import due_days, in_commits
+from tickframe.quality.audit import with_repaired_time
+from tickframe.sources.captures import Capture, Dumps, list_captures, read_dumps
+from tickframe.sources.dumps import (
+    has_text,
+    line_counts,
+    parse_ticks,
+    verdicts,
+    with_fault,
+    with_layout,
+)
+from tickframe.sources.store import Change, Store, append, replace_all, replace_days
 from tickframe.sources.tables import days_of, from_rows
 
 log = logging.getLogger(__name__)
@@ -36,14 +43,17 @@ def ingest_futures(
     output: str,
     first_date: date | None = None,
     finished: DataFrame | None = None,
+    *,
+    metadata: str | None = None,
+    **options,
 ) -> Store:
     """Load the new commodity futures days under `source` into the store `<output>/futures`.
 
     `finished` (`dataset`, `file_date`) names days to skip beyond those in the store's own log.
+    `metadata` is where the days' markers lie, if not under `source`. See `ingest` for `options`.
     """
-    dataset = FUTURES.starting(first_date)
-    store = tick_store(spark, output, dataset)
-    return ingest(store, dataset, list_captures(spark, source), finished=finished)
+    dataset, captures = FUTURES.starting(first_date), list_captures(spark, source, None, metadata)
+    return ingest(tick_store(spark, output, dataset), dataset, captures, None, finished, **options)
 
 
 def ingest_options(
@@ -54,15 +64,16 @@ def ingest_options(
     mode: Literal["index", "bond"] = "index",
     first_date: date | None = None,
     finished: DataFrame | None = None,
+    **options,
 ) -> Store:
     """Load the new options-market days under `source`.
 
     Index futures, calls and puts go to `<output>/options`; in bond mode, bond futures go to
-    `<output>/bonds`. The two stores keep separate logs.
+    `<output>/bonds`. The two stores keep separate logs. See `ingest` for `options`.
     """
     dataset = OPTION_MODES[mode].starting(first_date)
     store = tick_store(spark, output, dataset)
-    return ingest(store, dataset, list_captures(spark, source), instruments, finished)
+    return ingest(store, dataset, list_captures(spark, source), instruments, finished, **options)
 
 
 def reload_futures(
@@ -72,25 +83,34 @@ def reload_futures(
 
     A day whose new dump is rejected keeps its stored rows.
     """
-    dataset = FUTURES.starting(first_date)
-    store = tick_store(spark, output, dataset)
-    return ingest(store, dataset, list_captures(spark, source), again=True)
+    return ingest_futures(spark, source, output, first_date, reload="all")
+
 
+def adopt_ticks(
+    ticks: DataFrame,
+    output: str,
+    dataset: Dataset = FUTURES,
+    instruments: DataFrame | None = None,
+    *,
+    add: bool = False,
+) -> Store:
+    """Copy an existing typed tick table into a tick store; its rows get the `origin` "store".
 
-def adopt_ticks(ticks: DataFrame, output: str, dataset: Dataset = FUTURES) -> Store:
-    """Copy an existing typed tick table into a tick store; its rows get the `origin` "store"."""
-    rows = ticks.withColumns(
+    They replace their days, or with `add` join what is stored for them.
+    """
+    rows = _of_classes(ticks, dataset, instruments).withColumns(
         {
             "local_time_ns": to_epoch_nanos("local_time"),
             "market_time": market_time("local_time", dataset.zone),
             "exchange_time_raw": F.lit(None).cast("string"),
             "extras": F.lit(None).cast("map<string,string>"),
+            "shift_us": F.lit(0).cast("bigint"),
             "origin": F.lit("store"),
         }
     )
     rows, days = plan_blocks(ticks, ["file_date"], ["seq"]).arrange(rows, "seq"), days_of(ticks)
     store = tick_store(ticks.sparkSession, output, dataset)
-    return store.commit({"ticks": replace_days(rows, days)}, finished=days)
+    return store.commit({"ticks": append(rows) if add else replace_days(rows, days)}, finished=days)
 
 
 def quarantine(files: DataFrame, lines: DataFrame, output: str) -> Store:
@@ -105,7 +125,7 @@ def quarantine(files: DataFrame, lines: DataFrame, output: str) -> Store:
         "file_id", "line_id", "fault", F.when(faulty, F.col("line_text")).alias("line_text")
     )
     checked = scan(checked, ["file_id"], ["line_id"]).running(seq=position()).rows
-    report = verdicts(files, checked).select(
+    report = verdicts(files, checked.groupBy("file_id").agg(*line_counts("seq"))).select(
         "market", "folder", "status", "line_count", "bad_line_count", "first_bad_line"
     )
     bad_lines = _bad_lines(checked.join(files, "file_id"), "market", "folder")
@@ -124,66 +144,79 @@ def ingest(
     captures: Sequence[Capture],
     instruments: DataFrame | None = None,
     finished: DataFrame | None = None,
-    again: bool = False,
+    *,
+    reload: Literal["none", "changed", "all"] = "none",
+    repair_times: bool = False,
 ) -> Store:
-    """Load the eligible `captures`; those in the store's own log only if wanted `again`."""
-    if dataset.instrument_classes and instruments is None:
-        raise ValueError(f"the dataset {dataset.name!r} needs a table of instruments")
-    logged = () if again else store.finished_days
-    due = _due_captures(store.spark, captures, dataset, logged, finished)
+    """Load the eligible `captures` that the store lacks, and warn of those not named by a day.
+
+    With `reload`, stored days are replaced too: those whose dump has `changed` since it was loaded,
+    or `all` that did not come from this very dump. `repair_times` makes `local_time` strictly
+    increase within each day; `shift_us` says how far it moved, and `local_time_ns` stays raw.
+    """
+    eligible = _eligible(captures, dataset, finished)
+    sources = {day: f"{capture.signature} {repair_times}" for day, capture in eligible.items()}
+    intact = store.finished_days - store.lost_days()
+    spared = {"none": intact, "changed": intact.difference(store.sources), "all": set()}[reload]
+    due = [day for day in due_days(store, sources) if day not in spared]
     if due or not store.tables:
-        for some in in_commits(due):
-            _load(store, dataset, some, instruments)
+        for days in in_commits(due):
+            dumps = read_dumps(store.spark, [eligible[day] for day in days])
+            changes, accepted = _changes(dumps, dataset, instruments, repair_times)
+            store.commit(changes, finished={day: sources[day] for day in accepted})
     return store
 
 
-def _due_captures(
-    spark: SparkSession,
-    captures: Sequence[Capture],
-    dataset: Dataset,
-    logged: Iterable[date],
-    finished: DataFrame | None = None,
-) -> list[Capture]:
-    listing = [(capture.folder, capture.has_metadata) for capture in captures]
-    folders = from_rows(spark, listing, "folder string, has_metadata boolean")
-    entries = [(dataset.name, day) for day in logged]
-    done = from_rows(spark, entries, "dataset string, file_date date")
-    if finished is not None:
-        done = done.union(finished.select(*done.columns))
-    pending = day_status(done, capture_days(folders, dataset)).where(F.col("status") == "pending")
-    names = {f"{row.file_date:%Y%m%d}" for row in pending.collect()}
-    return [capture for capture in captures if capture.folder in names]
-
-
-def _load(
-    store: Store,
-    dataset: Dataset,
-    captures: Sequence[Capture],
-    instruments: DataFrame | None,
-) -> None:
-    files, lines = read_dumps(store.spark, captures)
-    reason = F.when(F.col("damaged"), "damaged").otherwise(F.col("status"))
-    report = verdicts(files, with_fault(lines)).select(
-        "file_date", reason.alias("reason"), "bad_line_count", "first_bad_line"
-    )
-    outcomes = report.collect()  # one row per day
+def _eligible(
+    captures: Sequence[Capture], dataset: Dataset, finished: DataFrame | None
+) -> dict[date, Capture]:
+    if undated := [capture.folder for capture in captures if not capture.day]:
+        log.warning("%s: not named by a day, so not loaded: %s", dataset.name, ", ".join(undated))
+    own = F.col("dataset") == dataset.name
+    elsewhere = set() if finished is None else set(days_of(finished.where(own)))
+    return {
+        capture.day: capture
+        for capture in captures
+        if capture.day and capture.day >= dataset.first_date and capture.day not in elsewhere
+        if capture.has_metadata or not dataset.needs_metadata
+    }
+
+
+def _changes(
+    dumps: Dumps, dataset: Dataset, instruments: DataFrame | None, repair_times: bool
+) -> tuple[dict[str, Change], list[date]]:
+    """What some dumps change in the store, and the days that are accepted."""
+    outcomes = dumps.report.collect()  # one row per day of one commit
     accepted = [day.file_date for day in outcomes if day.reason == "ok"]
     rejected = {day.file_date: day for day in outcomes if day.reason != "ok"}
     for day in rejected.values():
         log.warning("%s: rejected %s (%s)", dataset.name, day.file_date, day.reason)
 
-    ticks = parse_ticks(lines.where(F.col("file_date").isin(*accepted)), dataset.zone)
-    if dataset.instrument_classes:
-        wanted = instruments.where(F.col("instrument_class").isin(*dataset.instrument_classes))
-        ticks = ticks.join(wanted, "symbol").select(*ticks.columns, "instrument_class")
-    suspect = with_fault(lines.where(F.col("file_date").isin(*rejected)))
+    ticks = _of_classes(parse_ticks(dumps.lines_of(accepted), dataset.zone), dataset, instruments)
+    ticks = ticks.withColumns({"shift_us": F.lit(0).cast("bigint"), "origin": F.lit("dump")})
+    if repair_times:
+        repaired = F.col("repaired_time")
+        moved = {"local_time": repaired, "market_time": market_time(repaired, dataset.zone)}
+        ticks = with_repaired_time(ticks, ["file_date"]).withColumns(moved).drop("repaired_time")
+    report = from_rows(ticks.sparkSession, rejected.values(), dumps.report.schema)
     tried = [*accepted, *rejected]
+    bad_lines = _bad_lines(with_fault(dumps.lines_of(rejected)), "file_date")
     changes = {
-        "ticks": replace_days(ticks.withColumn("origin", F.lit("dump")), accepted),
-        "rejected": replace_days(from_rows(store.spark, rejected.values(), report.schema), tried),
-        "bad_lines": replace_days(_bad_lines(suspect, "file_date"), tried),
+        "ticks": replace_days(ticks, accepted),
+        "rejected": replace_days(report, tried),
+        "bad_lines": replace_days(bad_lines, tried),
     }
-    store.commit(changes, finished=accepted)
+    return changes, accepted
+
+
+def _of_classes(ticks: DataFrame, dataset: Dataset, instruments: DataFrame | None) -> DataFrame:
+    """The ticks of the dataset's instrument classes, if it names any, with their class."""
+    if not dataset.instrument_classes:
+        return ticks
+    if instruments is None:
+        raise ValueError(f"the dataset {dataset.name!r} needs a table of instruments")
+    wanted = instruments.where(F.col("instrument_class").isin(*dataset.instrument_classes))
+    return ticks.join(wanted, "symbol").select(*ticks.columns, "instrument_class")
 
 
 def _bad_lines(checked: DataFrame, *dump: str) -> DataFrame:

@@ -6,6 +6,7 @@ Each writes into a new folder of the shared workspace and returns its main table
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +14,19 @@ from pyspark.sql import functions as F
 from tickframe.futures.features import leader_moves
 from tickframe.markets import BONDS, FUTURES, OPTIONS, Dataset
 from tickframe.options.market import OptionMarket
-from tickframe.plans import futures_jobs, ingest, nightly, option_jobs, schedule
+from tickframe.plans import futures_jobs, ingest, maintenance, nightly, option_jobs, schedule
 from tickframe.sources.archive import restored_source
 from tickframe.sources.store import Store, replace_all
 from tickframe.sources.tables import read_table, read_tables, table_path
-from tickframe.workspace import fresh_folder
+from tickframe.workspace import daily_lookup, fresh_folder
 
 _LINE = ["file_date", "seq", "local_time_ns", "local_time", "exchange_time", "symbol"]
 _BOOK = ["bp0", "bz0", "ap0", "az0", "volume"]
 LOADED_FUTURES = [*_LINE, *_BOOK, "turnover", "last", "lastsize"]
 LOADED_OPTIONS = [*_LINE, "instrument_class", *_BOOK, "last", "lastsize"]
 
+_APPENDS = 3
+
 
 def pending_days(spark: SparkSession, folder: str) -> DataFrame:
     """For each dataset, the available days and whether each is due, finished or ineligible."""
@@ -66,6 +69,42 @@ def reload_futures_days(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("ticks").select(*LOADED_FUTURES, "origin").drop("local_time_ns")
 
 
+def ingest_flat_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    """The futures tick store after loading flat files, with receive times repaired."""
+    metadata, output = fresh_folder(spark, "metadata"), fresh_folder(spark, "ticks")
+    source, finished = restored_source(spark, folder, FUTURES, metadata), _finished(spark, folder)
+    store = ingest.ingest_futures(
+        spark, source, output, finished=finished, metadata=metadata, repair_times=True
+    )
+    return store.read("ticks").select(*LOADED_FUTURES[:4], "shift_us", *LOADED_FUTURES[4:])
+
+
+def compact_tick_store(spark: SparkSession, folder: str) -> DataFrame:
+    """What a plain reader finds per day in a store that was appended to, reloaded and tidied."""
+    ticks, output = read_table(spark, folder, "futures_ticks"), fresh_folder(spark, "ticks")
+    for share in range(_APPENDS):
+        rows = ticks.where(F.pmod(F.hash("seq"), F.lit(_APPENDS)) == share)
+        ingest.adopt_ticks(rows, output, add=True)
+    store = ingest.reload_futures(spark, restored_source(spark, folder, FUTURES), output)
+
+    def files(name: str) -> DataFrame:
+        day = F.substring_index("folder", "file_date=", -1).cast("date").alias("file_date")
+        counts = maintenance.data_files(store, "ticks").groupBy(day).agg(F.sum("files").alias(name))
+        return daily_lookup(counts)
+
+    before = files("files_before")
+    store = maintenance.maintain_store(spark, store.root)
+    found = spark.read.schema(store.read("ticks").schema).parquet(store.folder / "ticks")
+    days = found.groupBy("file_date").agg(
+        F.count("*").alias("ticks"),
+        F.count_distinct("symbol").alias("symbols"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.zeroifnull(F.sum("lastsize")).alias("lots"),
+    )
+    return days.join(before, "file_date").join(files("files_after"), "file_date")
+
+
 def symbol_series(spark: SparkSession, folder: str) -> DataFrame:
     """The futures history laid out by contract."""
     store = _from_futures_ticks(futures_jobs.write_symbol_series, spark, folder)
@@ -80,9 +119,11 @@ def session_panels(spark: SparkSession, folder: str) -> DataFrame:
 def feature_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The leaders' levels, past moves and future moves; also written as three wide tables."""
     panels = _from_futures_ticks(futures_jobs.write_panels, spark, folder)
-    specs = read_table(spark, folder, "contract_specs")
-    futures_jobs.write_features(spark, panels.root, fresh_folder(spark, "features"), specs)
-    return leader_moves(panels.read("panels"))
+    moves = leader_moves(panels.read("panels"))
+    tables = futures_jobs.feature_tables(moves, read_table(spark, folder, "contract_specs"))
+    changes = {name: replace_all(rows) for name, rows in tables.items()}
+    Store(spark, fresh_folder(spark, "features")).commit(changes, finished=panels.finished_days)
+    return moves
 
 
 def jump_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,6 +181,49 @@ def options_nightly_run(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def futures_backfill_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The futures chain's daily counts after redelivered dumps and a redo of the first day."""
+    ticks, specs = read_tables(spark, folder, "futures_ticks", "contract_specs")
+    output = fresh_folder(spark, "futures-backfill")
+    stored = sorted(ingest.adopt_ticks(ticks, output).finished_days)
+    nightly.run_futures(spark, None, output, specs)
+
+    source = restored_source(spark, folder, FUTURES)
+    counts = nightly.run_futures(spark, source, output, specs, reload="all", redo=stored[:1])
+    return _with_action(counts, ingest.tick_store(spark, output, FUTURES), stored)
+
+
+def options_backfill_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The options chain's daily counts after redelivered dumps and a redo of the first day."""
+    ticks, listed = read_tables(spark, folder, "option_ticks", "instruments")
+    output = fresh_folder(spark, "options-backfill")
+    stored = sorted(ingest.adopt_ticks(ticks, output, OPTIONS, listed).finished_days)
+    ingest.adopt_ticks(ticks, output, BONDS, listed)
+    nightly.run_options(spark, None, output, listed)
+
+    source = restored_source(spark, folder, OPTIONS)
+    index, bonds = (
+        nightly.run_options(spark, source, output, listed, mode=mode, reload="all", redo=stored[:1])
+        for mode in ("index", "bond")
+    )
+    counts = index.join(bonds.withColumnRenamed("ticks", "bond_ticks"), "file_date")
+    counts = counts.select(*index.columns[:2], "bond_ticks", *index.columns[2:])
+    return _with_action(counts, ingest.tick_store(spark, output, OPTIONS), stored)
+
+
+def _with_action(counts: DataFrame, ticks: Store, stored: list[date]) -> DataFrame:
+    """Say what a backfill did to each day. Only days that came from a dump have a source."""
+    day = F.col("file_date")
+    reloaded = day.isin(list(ticks.sources))
+    action = (
+        F.when(reloaded & day.isin(stored), "replaced")
+        .when(reloaded, "added")
+        .when(day.isin(stored[:1]), "redone")
+        .otherwise("kept")
+    )
+    return counts.select(day, action.alias("action"), *counts.columns[1:])
+
+
 def _dumps(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     return read_table(spark, folder, "dump_files").where(F.col("market") == dataset.market)
 

@@ -1,9 +1,10 @@
-"""The step that every derived store takes: process the days it has not finished yet."""
+"""The step that every derived store takes: process the days that are new or stale."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -22,25 +23,35 @@ def in_commits(days: Sequence) -> list[Sequence]:
     return [days[start : start + DAYS_PER_COMMIT] for start in starts]
 
 
+def due_days(store: Store, sources: Mapping[date, str], redo: Iterable[date] = ()) -> list[date]:
+    """The days that `store` did not make from these `sources`, has lost, or is told to `redo`."""
+    made_from, forced = store.sources, store.lost_days().union(redo)
+    return sorted(day for day in sources if made_from.get(day) != sources[day] or day in forced)
+
+
 def update_store(
     store: Store,
     source: DailyTable,
     derive: Callable[[DataFrame], Mapping[str, DataFrame]],
     *,
+    settings: Sequence = (),
+    redo: Iterable[date] = (),
     rebuild: bool = False,
     partition_by: Sequence[str] = BY_DAY,
 ) -> Store:
-    """Add the tables that `derive` makes of the unfinished days of `source`.
+    """Replace the `due_days` with the tables that `derive` makes of them.
 
-    Days are logged as finished together with their last write, also if they gave no rows. With
-    `rebuild`, all days are processed and replace the store's whole content in one commit.
+    Days are logged together with their last write, also if they gave no rows, along with the
+    version of their input and the `settings` that `derive` depends on. A change of either makes
+    them due again. With `rebuild`, all days replace the store's whole content in one commit.
     """
-    due = sorted(source.days if rebuild else source.days - store.finished_days)
+    sources = {day: f"{version} {list(settings)}" for day, version in source.versions.items()}
+    due = sorted(sources) if rebuild else due_days(store, sources, redo)
     log.info("%s: %d days to process", store.root, len(due))
     if store.tables and not due and not rebuild:
         return store
     for days in [due] if rebuild else in_commits(due):
         tables = derive(source.on(days))
         changes = {name: replace_days(rows, days, partition_by) for name, rows in tables.items()}
-        store.commit(changes, finished=days, afresh=rebuild)
+        store.commit(changes, finished={day: sources[day] for day in days}, afresh=rebuild)
     return store

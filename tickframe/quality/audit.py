@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,20 +83,26 @@ def quality_report(ticks: DataFrame, specs: DataFrame, instruments: DataFrame) -
     )
 
 
-def repair_receive_times(ticks: DataFrame) -> DataFrame:
-    """Make receive time strictly increase along each market day, moving it as little as possible.
+def with_repaired_time(ticks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add `repaired_time`, which strictly increases along each file, and its `shift_us`.
 
-    Row i cannot be earlier than any row j before it plus i - j microseconds, so its repaired time
-    is i plus the running maximum of (time - row number).
+    Times move as little as possible. Row i cannot be earlier than any row j before it plus i - j
+    microseconds, so its repaired time is i plus the running maximum of (time - row number).
     """
-    repaired = (
-        scan(ticks, MARKET_DAY, ["seq"])
-        .running(row_no=position())
-        .running(origin=highest(F.unix_micros("local_time") - F.col("row_no")))
-        .rows.withColumn("repaired_time", F.timestamp_micros(F.col("origin") + F.col("row_no")))
+    return (
+        scan(ticks, by, ["seq"])
+        .running(_row_no=position())
+        .running(_origin=highest(F.unix_micros("local_time") - F.col("_row_no")))
+        .rows.withColumn("repaired_time", F.timestamp_micros(F.col("_origin") + F.col("_row_no")))
+        .withColumn("shift_us", elapsed("local_time", "repaired_time"))
+        .drop("_row_no", "_origin")
     )
-    shift = elapsed("local_time", "repaired_time").alias("shift_us")
-    return repaired.select("market", "seq", "file_date", "local_time", "repaired_time", shift)
+
+
+def repair_receive_times(ticks: DataFrame) -> DataFrame:
+    """Each tick's receive time beside one that strictly increases along its market day."""
+    repaired = with_repaired_time(ticks, MARKET_DAY)
+    return repaired.select("market", "seq", "file_date", "local_time", "repaired_time", "shift_us")
 
 
 def latency_quantiles(ticks: DataFrame, accuracy: int = 2_000) -> DataFrame:

@@ -9,45 +9,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.markets import Dataset
-from tickframe.operators.blocks import BLOCK, plan_blocks
-from tickframe.sources.captures import METADATA_FILE
+from tickframe.operators.blocks import BLOCK, Blocks, plan_blocks
+from tickframe.sources.captures import FLAT_SUFFIX, METADATA_FILE
 from tickframe.sources.dumps import has_text
 from tickframe.sources.files import Folder
 from tickframe.sources.tables import read_tables
 from tickframe.workspace import fresh_folder
 
 
-def restored_source(spark: SparkSession, folder: str, dataset: Dataset) -> str:
+def restored_source(
+    spark: SparkSession, folder: str, dataset: Dataset, flat_metadata: str | None = None
+) -> str:
     """Restore a dataset's captures from a folder of input tables, and return where they are."""
     files, lines = read_tables(spark, folder, "dump_files", "dump_lines")
     source = fresh_folder(spark, f"{dataset.market}-captures")
-    restore_captures(files.where(F.col("market") == dataset.market), lines, source)
+    restore_captures(files.where(F.col("market") == dataset.market), lines, source, flat_metadata)
     return source
 
 
-def restore_captures(files: DataFrame, lines: DataFrame, target: str) -> None:
+def restore_captures(
+    files: DataFrame, lines: DataFrame, target: str, flat_metadata: str | None = None
+) -> None:
     """Lay one market's archived dumps out as capture folders under `target`.
 
     A dump becomes one text file, or consecutive pieces if it is too large for one task to write.
+    With `flat_metadata`, the folders and their markers go there, and `target` gets a flat file per
+    dump. That format has no pieces, so each file takes one task, whose sort may spill.
     """
     root = Folder(files.sparkSession, target)
     staged = Folder(files.sparkSession, root / f"_staged-{uuid.uuid4().hex}")
-    _write_pieces(files.where(has_text("header_line")), lines, staged.path)
+    markers = Folder(files.sparkSession, flat_metadata or target)
+    _write_pieces(files.where(has_text("header_line")), lines, staged.path, not flat_metadata)
 
     folders = {}
     listing = files.select("file_id", "folder", "has_metadata")
     for file_id, folder, has_metadata in listing.collect():  # one row per capture folder
         folders[str(file_id)] = name = _folder_name(folder)
-        root.make(name)
+        markers.make(name)
         if has_metadata:
-            root.create_text(f"{name}/{METADATA_FILE}", f"{folder}\n")
+            markers.create_text(f"{name}/{METADATA_FILE}", f"{folder}\n")
     for partition in staged.names():
         file_id, number = partition.removeprefix("piece=").split("_")
         [written] = staged.names(partition)
-        root.move_in(staged / f"{partition}/{written}", f"{folders[file_id]}/ticks-{number}.txt")
+        ending = FLAT_SUFFIX if flat_metadata else f"/ticks-{number}.txt"
+        root.move_in(staged / f"{partition}/{written}", folders[file_id] + ending)
 
 
-def _write_pieces(files: DataFrame, lines: DataFrame, path: str) -> None:
+def _write_pieces(files: DataFrame, lines: DataFrame, path: str, may_cut: bool) -> None:
     """Write each piece of each dump as the only file of a folder `piece=<file_id>_<number>`."""
     headers = files.select(
         "file_id",
@@ -57,6 +65,7 @@ def _write_pieces(files: DataFrame, lines: DataFrame, path: str) -> None:
     )
     body = lines.join(files, "file_id", "left_semi").withColumn("in_body", F.lit(True))
     blocks = plan_blocks(lines, ["file_id"], ["line_id"])
+    blocks = blocks if may_cut else Blocks(blocks.groups)
     piece = F.format_string("%d_%06d", "file_id", BLOCK if blocks.split else F.lit(0))
     (
         blocks.gather(blocks.assign(headers.unionByName(body), "line_id"))

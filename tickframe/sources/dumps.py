@@ -67,16 +67,17 @@ def with_fault(lines: DataFrame) -> DataFrame:
     )
 
 
-def verdicts(files: DataFrame, checked_lines: DataFrame) -> DataFrame:
-    """Add to each dump its `status`, `line_count`, `bad_line_count` and `first_bad_line`.
-
-    `checked_lines` holds each line's `file_id`, position `seq` and `fault`.
-    """
-    counts = checked_lines.groupBy("file_id").agg(
+def line_counts(position: str) -> list[Column]:
+    """Aggregates over lines `with_fault`: `line_count`, `bad_line_count` and `first_bad_line`."""
+    return [
         F.count("*").alias("line_count"),
         F.count("fault").alias("bad_line_count"),
-        F.min(F.when(F.col("fault").isNotNull(), F.col("seq"))).alias("first_bad_line"),
-    )
+        F.min(F.when(F.col("fault").isNotNull(), F.col(position))).alias("first_bad_line"),
+    ]
+
+
+def verdicts(files: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add to each dump its `status` and its `line_counts`, which `counts` holds by `file_id`."""
     readable = F.col("layout").isNotNull()
     status = (
         F.when(F.col("header_line").isNull(), "missing")

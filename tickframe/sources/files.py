@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fnmatch
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,22 @@ class Folder:
         listed = (status.getPath().getName() for status in self._files.listStatus(self._at(inside)))
         return sorted(name for name in listed if not name.startswith((".", "_")))
 
+    def matching(self, inside: str, pattern: str) -> list[str]:
+        """The sorted paths under a subfolder that fit a pattern with `*`, level by level."""
+        found = [inside]
+        for level in pattern.split("/"):
+            found = [
+                f"{parent}/{name}"
+                for parent in found
+                for name in (fnmatch.filter(self.names(parent), level) if "*" in level else [level])
+            ]
+        return [path.removeprefix(f"{inside}/") for path in found]
+
+    def stamp(self, name: str) -> tuple[int, int]:
+        """A file's length and modification time."""
+        status = self._files.getFileStatus(self._at(name))
+        return status.getLen(), status.getModificationTime()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

@@ -6,7 +6,9 @@
 A job writes its tables into new `write=` folders and then adds one log entry that names the
 folders now in force and the days now finished. Readers follow the latest entry. A job that stops
 half way has therefore changed nothing, and several tables change together or not at all.
-Superseded files stay where they are; `Store.unused` lists them for a retention policy.
+
+The entry also notes which write last changed each day of each table, and what each finished day
+was made from. Comparing the two tells the next job in a chain which of its days are stale.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
@@ -28,30 +30,36 @@ from tickframe.sources.files import Folder
 from tickframe.sources.tables import days_of, from_rows
 
 BY_DAY = ("file_date",)
+# Live tables divide their days into numbered spans of time, so that a batch touches little.
+BY_SPAN = ("file_date", "span")
+
+# A whole day, or one span of a day.
+Period = date | tuple[date, int]
 
 _LOG = "_log"
 _WRITE_PREFIX = "write="
-_DAY_PREFIX = "file_date="
+_BATCH_MARK = "-batch"
+_EMPTY = {"number": 0, "tables": {}, "finished": [], "sources": {}, "batch": -1}
 
 
 @dataclass(frozen=True)
 class Change:
-    """New rows for a table, and which stored days they replace; None replaces everything."""
+    """New rows for a table, and which stored periods they replace; None replaces everything."""
 
     rows: DataFrame
-    replaces: frozenset[date] | None
+    replaces: frozenset[Period] | None
     partition_by: Sequence[str] = BY_DAY
 
 
-def append(rows: DataFrame) -> Change:
+def append(rows: DataFrame, partition_by: Sequence[str] = BY_DAY) -> Change:
     """Add rows to their days."""
-    return Change(rows, frozenset())
+    return Change(rows, frozenset(), partition_by)
 
 
 def replace_days(
-    rows: DataFrame, days: Iterable[date], partition_by: Sequence[str] = BY_DAY
+    rows: DataFrame, days: Iterable[Period], partition_by: Sequence[str] = BY_DAY
 ) -> Change:
-    """Replace whole days; a day without new rows ends up empty."""
+    """Replace whole days, or spans of them; one without new rows ends up empty."""
     return Change(rows, frozenset(days), partition_by)
 
 
@@ -72,9 +80,9 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.root = self.folder.path
-        self._entry = {"number": 0, "tables": {}, "finished": [], "batch": -1}
+        self._entry = _EMPTY
         if entries := self.folder.names(_LOG):
-            self._entry = json.loads(self.folder.read_text(f"{_LOG}/{entries[-1]}"))
+            self._entry = _EMPTY | json.loads(self.folder.read_text(f"{_LOG}/{entries[-1]}"))
 
     @property
     def tables(self) -> list[str]:
@@ -84,6 +92,15 @@ class Store:
     def finished_days(self) -> set[date]:
         return set(map(date.fromisoformat, self._entry["finished"]))
 
+    @property
+    def sources(self) -> dict[date, str]:
+        """What the finished days were made from, where their job said so."""
+        return _by_date(self._entry["sources"])
+
+    @property
+    def commits(self) -> int:
+        return self._entry["number"]
+
     @property
     def last_batch(self) -> int:
         """The last streaming batch that was committed, or -1."""
@@ -91,120 +108,204 @@ class Store:
 
     def days(self, table: str) -> list[date]:
         """The days for which `table` has rows."""
-        return sorted({day for day in map(_day_of, self._parts(table)) if day})
-
-    def read(self, table: str, days: Iterable[date] | None = None) -> DataFrame:
-        """The committed rows of `table`, or of some of its days."""
+        return sorted({day for day in map(day_of, self.parts(table)) if day})
+
+    def versions(self, table: str) -> dict[date, str]:
+        """For each stored or finished day, a label that changes whenever its rows do."""
+        days = dict.fromkeys([*self.finished_days, *self.days(table)], "")
+        return days | _by_date(self._table(table).get("versions", {}))
+
+    def parts(self, table: str) -> list[str]:
+        """The folders in force, relative to the table's."""
+        return self._table(table).get("parts", [])
+
+    def lost_days(self) -> set[date]:
+        """The days of which some folder has been taken away since it was committed."""
+        lost = set()
+        for table in self.tables:
+            present = self.folder.matching(table, _part_pattern("*", self._layout(table)))
+            lost.update(map(day_of, set(self.parts(table)).difference(present)))
+        return lost - {None}
+
+    def read(self, table: str, days: Iterable[Period] | None = None) -> DataFrame:
+        """The committed rows of `table`, or of some of its days or spans."""
         if table not in self._entry["tables"]:
             raise FileNotFoundError(f"no table {table!r} has been committed to {self.root}")
-        schema = StructType.fromJson(self._entry["tables"][table]["schema"])
-        parts = self._parts(table)
+        parts = self.parts(table)
         if days is not None:
-            wanted = set(days)
-            parts = [part for part in parts if _day_of(part) in wanted]
-        if not parts:
-            return from_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder / table)
-        rows = reader.parquet(*(self.folder / f"{table}/{part}" for part in parts))
-        return rows.selectExpr(*(_quoted(name) for name in schema.names))
+            wanted = frozenset(days)
+            parts = [part for part in parts if _lies_in(part, wanted)]
+        return self._read_parts(table, parts)
+
+    def spans(self, table: str) -> set[tuple[date, int]]:
+        """The spans for which a table by span has rows."""
+        return set(map(_period_of, self.parts(table)))
 
     def commit(
         self,
         changes: Mapping[str, Change],
         *,
-        finished: Iterable[date] = (),
+        finished: Iterable[date] | Mapping[date, str | None] = (),
         batch: int | None = None,
         afresh: bool = False,
     ) -> Store:
         """Write the tables side by side, then publish them and the `finished` days in one step.
 
-        With `afresh`, nothing that the store held before stays in force.
+        As a mapping, `finished` also gives the days' `sources`. With `afresh`, nothing that the
+        store held before stays in force.
         """
-        number = self._entry["number"] + 1
-        write_id = f"{_WRITE_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}"
+        batch = self.last_batch if batch is None else batch
+        before, write_id = _EMPTY if afresh else self._entry, self._next_write_id(batch)
 
         @inheritable_thread_target(self.spark)
         def write(table: str) -> dict:
             change = changes[table]
-            kept = [] if afresh or change.replaces is None else self._parts(table)
-            parts = [part for part in kept if _day_of(part) not in change.replaces]
-            parts += self._write(table, write_id, change)
-            return {"schema": change.rows.schema.jsonValue(), "parts": parts}
+            old = {} if change.replaces is None else before["tables"].get(table, {})
+            kept = [part for part in old.get("parts", []) if not _lies_in(part, change.replaces)]
+            parts = kept + self._write(table, write_id, change.rows, change.partition_by)
+            changed = set(map(day_of, set(parts).symmetric_difference(old.get("parts", []))))
+            versions = {str(day): write_id for day in changed if day}
+            return {
+                "schema": change.rows.schema.jsonValue(),
+                "layout": list(change.partition_by),
+                "parts": parts,
+                "versions": old.get("versions", {}) | versions,
+            }
 
         with ThreadPoolExecutor() as pool:
             written = dict(zip(changes, pool.map(write, changes)))
-        entry = {
-            "number": number,
-            "tables": written if afresh else self._entry["tables"] | written,
-            "finished": sorted(map(str, {*finished, *(() if afresh else self.finished_days)})),
-            "batch": self.last_batch if batch is None else batch,
-        }
-        self.folder.create_text(f"{_LOG}/{number:012d}.json", json.dumps(entry))
-        self._entry = entry
-        return self
+        finished = finished if isinstance(finished, Mapping) else dict.fromkeys(finished)
+        sources = before["sources"] | {str(day): source for day, source in finished.items()}
+        return self._publish(
+            tables=before["tables"] | written,
+            finished=sorted({*before["finished"], *map(str, finished)}),
+            sources={day: source for day, source in sources.items() if source is not None},
+            batch=batch,
+        )
 
-    def compact(self, table: str) -> Store:
-        """Rewrite the days that a stream has appended to several times, into few files."""
-        pieces = Counter(map(_day_of, self._parts(table)))
-        days = [day for day, count in pieces.items() if count > 1]
-        return self.commit({table: replace_days(clustered(self.read(table, days)), days)})
+    def rewrite(
+        self, table: str, parts: Iterable[str], arrange: Callable[[DataFrame], DataFrame]
+    ) -> Store:
+        """Write some parts again as `arrange` partitions them. Their days keep their versions."""
+        old = set(parts)
+        if not old:
+            return self
+        rows = arrange(self._read_parts(table, sorted(old)))
+        new = self._write(table, self._next_write_id(self.last_batch), rows, self._layout(table))
+        in_force = {"parts": [part for part in self.parts(table) if part not in old] + new}
+        return self._publish(tables=self._entry["tables"] | {table: self._table(table) | in_force})
+
+    def compact(self, table: str, since_batch: int = -1) -> Store:
+        """Merge what several writes have appended to a period, from some streaming batch on."""
+        recent = [part for part in self.parts(table) if _batch_of(part) >= since_batch]
+        pieces = Counter(map(_period_of, recent))
+        scattered = (part for part in recent if pieces[_period_of(part)] > 1)
+        return self.rewrite(table, scattered, lambda rows: clustered(rows, self._layout(table)))
 
     def unused(self) -> list[str]:
         """The folders that are superseded or were never committed. Ask while no job is writing."""
         found = []
         for table in self.folder.names():
-            in_force = set(self._parts(table))
+            in_force = set(self.parts(table))
             for write_id in self.folder.names(table):
-                if write_id.startswith(_WRITE_PREFIX) and write_id not in in_force:
-                    days = set(self._day_folders(table, write_id))
-                    parts = sorted(days - in_force) if days & in_force else [write_id]
+                if write_id.startswith(_WRITE_PREFIX):
+                    own = self.folder.matching(table, _part_pattern(write_id, self._layout(table)))
+                    parts = [write_id] if in_force.isdisjoint(own) else sorted(set(own) - in_force)
                     found += [self.folder / f"{table}/{part}" for part in parts]
         return found
 
-    def _parts(self, table: str) -> list[str]:
-        return self._entry["tables"].get(table, {}).get("parts", [])
+    def _table(self, table: str) -> dict:
+        return self._entry["tables"].get(table, {})
 
-    def _write(self, table: str, write_id: str, change: Change) -> list[str]:
-        """Write the new rows and list their folders: one per day, if the table is by day."""
-        change.rows.write.parquet(
-            self.folder / f"{table}/{write_id}",
-            partitionBy=list(change.partition_by),
-            compression="zstd",
-        )
-        by_day = tuple(change.partition_by[:1]) == BY_DAY
-        return self._day_folders(table, write_id) if by_day else [write_id]
+    def _layout(self, table: str) -> Sequence[str]:
+        by_day = all(map(day_of, self.parts(table)[:1]))
+        return self._table(table).get("layout", BY_DAY if by_day else ())
 
-    def _day_folders(self, table: str, write_id: str) -> list[str]:
-        return [f"{write_id}/{day}" for day in self.folder.names(f"{table}/{write_id}")]
+    def _next_write_id(self, batch: int) -> str:
+        write_id = f"{_WRITE_PREFIX}{self.commits + 1:06d}-{uuid.uuid4().hex[:8]}"
+        return f"{write_id}{_BATCH_MARK}{batch}" if batch >= 0 else write_id
+
+    def _read_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._table(table)["schema"])
+        if not parts:
+            return from_rows(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder / table)
+        rows = reader.parquet(*(self.folder / f"{table}/{part}" for part in parts))
+        return rows.selectExpr(*(_quoted(name) for name in schema.names))
+
+    def _write(
+        self, table: str, write_id: str, rows: DataFrame, layout: Sequence[str]
+    ) -> list[str]:
+        path = self.folder / f"{table}/{write_id}"
+        rows.write.parquet(path, partitionBy=list(layout), compression="zstd")
+        return self.folder.matching(table, _part_pattern(write_id, layout))
+
+    def _publish(self, **changed) -> Store:
+        entry = self._entry | changed | {"number": self.commits + 1}
+        self.folder.create_text(f"{_LOG}/{entry['number']:012d}.json", json.dumps(entry))
+        self._entry = entry
+        return self
 
 
 @dataclass(frozen=True)
 class DailyTable:
-    """A job's input: a table of a store, or any plain Parquet table with a `file_date`."""
+    """A job's input: a table of a store, or any plain Parquet table with a `file_date`.
+
+    `versions` has a label for each day. Only a store knows when a day changes; the labels of a
+    plain table stay the same.
+    """
 
     rows: DataFrame
-    days: frozenset[date]
+    versions: Mapping[date, str]
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, table: str) -> DailyTable:
         """Open `table` of the store at `path`, or else `path` itself as Parquet."""
         store = Store(spark, path)
         if store.tables:
-            return cls(store.read(table), frozenset({*store.finished_days, *store.days(table)}))
+            return cls(store.read(table), store.versions(table))
         rows = spark.read.parquet(str(path))
-        return cls(rows, frozenset(days_of(rows)))
+        return cls(rows, dict.fromkeys(days_of(rows), ""))
 
     def on(self, days: Iterable[date]) -> DataFrame:
         """The rows of some days."""
         days = frozenset(days)
-        if days >= self.days:
+        if days.issuperset(self.versions):
             return self.rows
         return self.rows.where(F.col("file_date").isin(sorted(days)))
 
 
-def _day_of(part: str) -> date | None:
-    _, found, day = part.partition(_DAY_PREFIX)
-    return date.fromisoformat(day) if found else None
+def day_of(path: str) -> date | None:
+    """The day that a path within a table belongs to."""
+    day = _partition_value(path, "file_date")
+    return date.fromisoformat(day) if day else None
+
+
+def _period_of(part: str) -> Period | None:
+    span = _partition_value(part, "span")
+    return (day_of(part), int(span)) if span else day_of(part)
+
+
+def _lies_in(part: str, periods: frozenset[Period]) -> bool:
+    return day_of(part) in periods or _period_of(part) in periods
+
+
+def _batch_of(part: str) -> int:
+    return int(_partition_value(part, "write").partition(_BATCH_MARK)[2] or -1)
+
+
+def _partition_value(path: str, name: str) -> str:
+    return f"/{path}".partition(f"/{name}=")[2].partition("/")[0]
+
+
+def _part_pattern(write_id: str, layout: Sequence[str]) -> str:
+    """A part is a write's span or day, if the table is divided so, and else the whole write."""
+    levels = [f"{name}=*" for name, period in zip(layout, BY_SPAN) if name == period]
+    return "/".join([write_id, *levels])
+
+
+def _by_date(labels: Mapping[str, str]) -> dict[date, str]:
+    return {date.fromisoformat(day): label for day, label in labels.items()}
 
 
 def _quoted(name: str) -> str:
