@@ -1,17 +1,24 @@
 """The streaming jobs give their batch definitions however the feed is cut, ordered or stopped."""
 
+from datetime import timedelta
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, HEADER, NEXT_DAY, dump_line, rows, write_capture
+from tests.builders import DAY, HEADER, NEXT_DAY, dump_line, rows, tick, tick_table, write_capture
 from tests.compare import assert_matches_definition
-from tickframe.futures.microstructure import bar_prices
+from tickframe.futures.contracts import unique_messages
+from tickframe.futures.jumps import jump_study
+from tickframe.futures.microstructure import bar_prices, minute_bars
+from tickframe.plans.ingest import ingest_futures
 from tickframe.quality.audit import read_both_markets
-from tickframe.sources.store import Store
+from tickframe.sources.store import Store, append
 from tickframe.sources.tables import read_tables, read_ticks
 from tickframe.streaming import feeds, jumps, signals, views
 from tickframe.streaming.ingest import start_ingest
+from tickframe.streaming.sink import start_stream
 
 
 @pytest.fixture
@@ -61,6 +68,17 @@ def test_clean_ticks(run, ticks, specs, awkward_tables):
     assert_matches_definition(store.read("ticks"), awkward_tables, "stream_clean_ticks")
 
 
+def test_no_day_is_too_old_to_be_cleaned(spark, run, specs):
+    old = DAY - timedelta(200)
+    first = [tick(0, file_date=old, turnover=None), tick(0, file_date=old, exchange_time=None)]
+    repeats = [{**row, "local_time": row["local_time"] + timedelta(hours=9)} for row in first]
+    first[1]["turnover"] = repeats[1]["turnover"] = 7.0
+    history = tick_table(spark, [tick(0), tick(1), *first, *repeats, tick(2, file_date=old)])
+    batch_no = F.least(F.floor((F.col("seq") - 1) / 2), F.lit(2))
+    kept = rows(run(views.start_clean_ticks, history, batch_no, specs).read("ticks"), "seq")
+    assert kept == rows(unique_messages(history), "seq") == [(1,), (2,), (3,), (4,), (7,)]
+
+
 def test_price_jumps(run, ticks, awkward_tables, cut_groups):
     store = run(jumps.start_price_jumps, ticks, in_order())
     assert_matches_definition(store.read("jumps"), awkward_tables, "stream_price_jumps")
@@ -100,6 +118,71 @@ def test_a_late_quote_never_replaces_a_newer_one(spark, run, awkward_tables):
     assert_matches_definition(store.read("quotes"), awkward_tables, "stream_latest_quotes")
 
 
+@pytest.fixture(scope="module")
+def long_day(spark, tmp_path_factory) -> str:
+    """A feed of twenty files, each an hour of one day; the last also has a tick of the first."""
+    folder = tmp_path_factory.mktemp("feed")
+    ticks = [tick(900 * n, price=100 + 5 * (n % 2)) for n in range(80)] + [tick(904, price=101)]
+    history = tick_table(spark, ticks).coalesce(1)
+    for hour in range(20):
+        within = F.least(F.floor((F.col("seq") - 1) / 4), F.lit(19)) == hour
+        history.where(within).write.parquet(f"{folder}/hour={hour}")
+    return str(folder)
+
+
+@pytest.mark.parametrize("view", ["ticks", "bars", "outcomes"])
+def test_a_batch_costs_what_it_touches(spark, specs, long_day, tmp_path, monkeypatch, view):
+    history = spark.read.parquet(long_day).drop("hour")
+    start, expected = {
+        "ticks": (views.start_clean_ticks, lambda: history.select("seq")),
+        "bars": (views.start_minute_bars, lambda: bar_prices(minute_bars(history, specs))),
+        "outcomes": (
+            jumps.start_jump_outcomes,
+            lambda: jump_study(history, specs)
+            .responses.where("offset_ms > 0")
+            .select("event_seq", "offset_ms", "move_ticks"),
+        ),
+    }[view]
+    touched, read = [0] * 20, Store.read
+
+    def rows_in(files) -> int:
+        return sum(pq.read_metadata(str(file).removeprefix("file:")).num_rows for file in files)
+
+    def counting_read(store, table, days=None):
+        stored = read(store, table, days)
+        touched[store.last_batch + 1] += rows_in(stored.inputFiles()) if table != "closes" else 0
+        return stored
+
+    monkeypatch.setattr(Store, "read", counting_read)
+    start(feeds.tick_feed(spark, long_day, history.schema, 1), tmp_path, specs).awaitTermination()
+    monkeypatch.undo()
+    for batch in range(20):
+        written = tmp_path.glob(f"*/write=*-batch{batch}/**/*.parquet")
+        touched[batch] += rows_in(file for file in written if "closes" not in file.parts)
+    # Batches 7 and 15 also merge their predecessors' files, and batch 19 has the very late tick.
+    assert len({count for batch, count in enumerate(touched[3:19], 3) if batch % 8 != 7}) == 1
+    wanted = expected()
+    assert rows(Store(spark, tmp_path).read(view), *wanted.columns) == rows(wanted)
+
+
+def test_a_stream_merges_its_small_appends(spark, long_day, tmp_path):
+    feed = feeds.tick_feed(spark, long_day, "seq bigint, file_date date", 1)
+    start_stream(feed, tmp_path, lambda batch, _: {"t": append(batch)}, None).awaitTermination()
+    store = Store(spark, tmp_path)
+    assert len(store.parts("t")) == 2 + 4
+    assert rows(store.read("t"), "seq") == [(seq,) for seq in range(1, 82)]
+
+
+def test_a_late_piece_reloads_its_day(spark, tmp_path):
+    write_capture(tmp_path / "captures", "20170301", [HEADER, dump_line(0)])
+    start_ingest(spark, tmp_path / "captures", tmp_path).awaitTermination()
+    (tmp_path / "captures/20170301/ticks2.txt").write_text(f"{dump_line(1)}\n{dump_line(2)}\n")
+    start_ingest(spark, tmp_path / "captures", tmp_path).awaitTermination()
+    loaded = rows(Store(spark, tmp_path / "futures").read("ticks"), "seq", "local_time")
+    batch = ingest_futures(spark, tmp_path / "captures", tmp_path / "batch").read("ticks")
+    assert len(loaded) == 3 and loaded == rows(batch, "seq", "local_time")
+
+
 def test_a_watched_day_loads_once_its_metadata_arrives(spark, tmp_path):
     def loaded() -> list[tuple]:
         start_ingest(spark, tmp_path / "captures", tmp_path).awaitTermination()

@@ -8,17 +8,17 @@ state would tie it to one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.sources.store import Change, Store, clustered, replace_days
+from tickframe.sources.store import Change, Period, Store, clustered, replace_days
 
 
 def with_stored(
-    rows: DataFrame, store: Store, table: str, days: Sequence[date] | None = None
+    rows: DataFrame, store: Store, table: str, days: Iterable[Period] | None = None
 ) -> DataFrame:
     """A batch's rows together with what earlier batches have left in `table`."""
     if table not in store.tables:

@@ -22,13 +22,14 @@ def start_ingest(
     *,
     instruments: DataFrame | None = None,
     finished: DataFrame | None = None,
+    repair_times: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Watch `source` and load each capture folder in which a file appears, as the batch job would.
+    """Watch `source` and load each capture for which a file appears, as the batch job would.
 
     The stream carries file names only. A day is accepted or rejected whole, so its text is read by
     the batch loader, in parallel splits, and the store's log of finished days makes a repeated
-    batch harmless. Files must appear complete, and the pieces of one dump together.
+    batch harmless. Files must appear complete. A late piece makes its whole day load again.
     """
     arrivals = (
         spark.readStream.format("binaryFile")
@@ -37,12 +38,15 @@ def start_ingest(
         # A dump keeps its modification time when it is moved in, however long ago that was.
         .option("maxFileAge", "36500d")
         .load(str(source))
-        .select(F.element_at(F.split("path", "/"), -2).alias("folder"))
+        # A capture is named by a file's folder, or by the file itself if that is flat.
+        .select(F.explode(F.slice(F.split("path", "/"), -2, 2)))
     )
     store = tick_store(spark, output, dataset)
 
     def load(batch: DataFrame, _: int) -> None:
-        folders = [folder for (folder,) in batch.distinct().collect()]
-        ingest(store, dataset, list_captures(spark, source, folders), instruments, finished)
+        names = [name for (name,) in batch.distinct().collect()]
+        captures = list_captures(spark, source, names)
+        options = {"reload": "changed", "repair_times": repair_times}
+        ingest(store, dataset, captures, instruments, finished, **options)
 
     return start_batches(arrivals, store.root, load, interval)

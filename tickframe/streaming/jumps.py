@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.functions.clock import MILLISECOND, shift_time
-from tickframe.functions.columns import last_by
 from tickframe.functions.quotes import two_sided
 from tickframe.futures.contracts import ACTIVE_VOLUME, CONTRACT_DAY, priced_ticks, with_specs
 from tickframe.futures.jumps import JUMP_COLUMNS, is_jump, previous_quote, with_jump_sizes
 from tickframe.markets import FUTURE_OFFSETS_MS
-from tickframe.operators.asof import asof_join
+from tickframe.operators.asof import asof_join, last_per_instant
 from tickframe.operators.blocks import Groups
 from tickframe.operators.horizons import price_change, price_lookups, stack_offsets
 from tickframe.operators.scan import highest, scan
@@ -23,9 +22,10 @@ from tickframe.sources.store import Change, Store, append, clustered, replace_da
 from tickframe.sources.tables import days_of
 from tickframe.streaming.context import next_context, top_rows, with_context, with_stored
 from tickframe.streaming.sink import start_stream
-from tickframe.workspace import daily_lookup
+from tickframe.streaming.spans import append_by_span, replace_spans, span_of
 
 _EVENT = [*CONTRACT_DAY, "event_seq", "local_time"]
+_PRICE = [*CONTRACT_DAY, "local_time", "seq", "wmid"]
 _HORIZON = max(FUTURE_OFFSETS_MS) * MILLISECOND
 
 
@@ -45,35 +45,40 @@ def start_jump_outcomes(
     """Keep the table `outcomes`: each jump alert with its contract's own move at the later offsets.
 
     A horizon that is still open uses the latest price, and is revised when more ticks arrive. Ticks
-    may be any amount late, so the day's `prices` are kept. A batch revises only the jumps `since`
-    one horizon before its earliest tick.
+    may be any amount late, so all `prices` are kept. A batch revises the spans from one horizon
+    before its earliest tick on. Of earlier spans it needs only their last prices, the `closes`.
     """
 
     def step(batch: DataFrame, store: Store) -> dict[str, Change]:
-        since = shift_time(F.min("local_time"), -_HORIZON).alias("since")
-        reach = daily_lookup(batch.groupBy("file_date").agg(since))
-        days = days_of(reach)
-        alerts, context = _alerts(batch, store, days)
-        new_prices = priced_ticks(batch, specs).select(*CONTRACT_DAY, "local_time", "seq", "wmid")
-        prices = with_stored(new_prices, store, "prices", days).join(reach, "file_date")
+        reached = span_of(shift_time(F.min("local_time"), -_HORIZON))
+        first_spans = dict(batch.groupBy("file_date").agg(reached).collect())
+        days = sorted(first_spans)
+
+        def revised(table: str) -> list[tuple[date, int]]:
+            return [(day, n) for day, n in store.spans(table) if n >= first_spans.get(day, n + 1)]
 
+        alerts, context = _alerts(batch, store, days)
         jumps = alerts.withColumnRenamed("seq", "event_seq").select(*_EVENT)
-        if "outcomes" in store.tables:
-            stored = store.read("outcomes", days).join(reach, "file_date")
-            settled = F.col("local_time") < F.col("since")
-            jumps = jumps.union(stored.where(~settled).select(*_EVENT).distinct())
-            outcomes = _outcomes(jumps, prices, specs).union(stored.where(settled).drop("since"))
-        else:
-            outcomes = _outcomes(jumps, prices, specs)
+        jumps = with_stored(jumps, store, "outcomes", revised("outcomes")).distinct()
+        new = _with_span(priced_ticks(batch, specs).select(*_PRICE))
+        with_closes = with_stored(new, store, "closes", days)
+        closes = top_rows(with_closes, [*CONTRACT_DAY, "span"], F.struct("local_time", "seq"))
+        prices = with_stored(with_closes, store, "prices", revised("prices"))
+        outcomes = _with_span(_outcomes(jumps, prices, specs))
         return {
-            "outcomes": replace_days(clustered(outcomes), days),
-            "prices": append(new_prices),
+            "outcomes": replace_spans(outcomes, revised("outcomes")),
+            "prices": append_by_span(new),
+            "closes": replace_days(clustered(closes), days),
             "context": context,
         }
 
     return start_stream(feed, output, step, interval)
 
 
+def _with_span(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("span", span_of("local_time"))
+
+
 def _alerts(batch: DataFrame, store: Store, days: Sequence[date]) -> tuple[DataFrame, Change]:
     """The batch's jump alerts, and each contract's last quote and highest volume as context."""
     new = batch.select(*CONTRACT_DAY, "seq", "local_time", "bp0", "ap0", "volume")
@@ -86,13 +91,7 @@ def _alerts(batch: DataFrame, store: Store, days: Sequence[date]) -> tuple[DataF
 
 
 def _outcomes(jumps: DataFrame, prices: DataFrame, specs: DataFrame) -> DataFrame:
-    # All prices before `since` count as one instant, of which only the last matters.
-    instant = F.greatest("local_time", shift_time("since", -1))
-    quotes = (
-        prices.groupBy(*CONTRACT_DAY, instant.alias("instant"))
-        .agg(last_by("wmid", "local_time", "seq").alias("wmid"))
-        .withColumnRenamed("instant", "local_time")
-    )
+    quotes = last_per_instant(prices, [*CONTRACT_DAY, "local_time"], ["wmid"])
     contracts = Groups.measure(prices, CONTRACT_DAY)
     around = asof_join(
         contracts.share(jumps),

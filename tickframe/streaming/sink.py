@@ -12,6 +12,8 @@ from tickframe.sources.store import Change, Store
 # Turns one micro-batch, and the store as the batches before left it, into changes to its tables.
 Step = Callable[[DataFrame, Store], Mapping[str, Change]]
 
+MERGE_EVERY = 8
+
 
 def start_batches(
     feed: DataFrame, root: str, handle: Callable[[DataFrame, int], None], interval: str | None
@@ -24,7 +26,6 @@ def start_batches(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         feed.writeStream.foreachBatch(handle)
-        .outputMode("update")
         .option("checkpointLocation", f"{root}/_progress")
         .trigger(**trigger)
         .start()
@@ -40,9 +41,19 @@ def start_stream(feed: DataFrame, output: str, step: Step, interval: str | None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.last_batch:
+            _merge_appends(store, batch_id)
             store.commit(step(batch, store), batch=batch_id)
-        else:
-            # Stateful operators upstream save their state only once the batch has been read.
-            batch.write.format("noop").mode("append").save()
 
     return start_batches(feed, output, handle, interval)
+
+
+def _merge_appends(store: Store, batch_id: int) -> None:
+    """Merge the last 8 batches' files every 8 batches, the last 64 batches' every 64, and so on.
+
+    Both the pieces of a day and the times that a row is rewritten then grow only logarithmically.
+    """
+    reach = 1
+    while batch_id and batch_id % (reach * MERGE_EVERY) == 0:
+        reach *= MERGE_EVERY
+    for table in store.tables if reach > 1 else ():
+        store.compact(table, since_batch=batch_id - reach)

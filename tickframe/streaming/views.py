@@ -16,42 +16,38 @@ from tickframe.sources.store import Change, Store, append, clustered, replace_al
 from tickframe.sources.tables import days_of
 from tickframe.streaming.context import with_stored
 from tickframe.streaming.sink import start_stream
+from tickframe.streaming.spans import append_by_span, replace_spans, span_of, spans_of
 from tickframe.workspace import materialize
 
-_CLEAN_COLUMNS = ["seq", "file_date", "local_time", "exchange_time", "symbol"]
+_TICK_COLUMNS = ["seq", "file_date", "local_time", "exchange_time", "symbol"]
+_CLEAN_COLUMNS = [*_TICK_COLUMNS, "product", "vwap", "wmid"]
 _QUOTE_COLUMNS = ["seq", "file_date", "local_time", "bp0", "bz0", "ap0", "az0"]
 
 
 def start_clean_ticks(
-    feed: DataFrame, output: str, specs: DataFrame, interval: str | None = None, open_days: int = 4
+    feed: DataFrame, output: str, specs: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Append to the table `ticks` the first copy of every message, enriched.
 
-    The feed must be in `seq` order. Spark's state store remembers a day's messages until the feed
-    has moved `open_days` beyond that day, so a tick may be any amount late within its day.
-    An aggregate keeps the first of the copies in one batch, where `dropDuplicates` keeps any.
+    The feed must be in `seq` order within each day; days may come in any order, and nothing is too
+    late. The table `messages` has the keys seen so far by their exchange time, which copies share,
+    so a batch reads only the keys that it could repeat.
     """
-    marked = enrich(feed, specs).select(
-        *_CLEAN_COLUMNS,
-        "turnover",
-        "product",
-        "vwap",
-        "wmid",
-        F.col("file_date").cast("timestamp").alias("day"),
-        F.current_timestamp().alias("batch_time"),
-    )
-    messages = unique_messages(
-        marked.withWatermark("day", f"{open_days} days"), [*MESSAGE_KEY, "product", "day"]
-    )
-    # A repeat updates its message, which then comes out again with the time of an earlier batch.
-    first_seen = messages.where(F.col("batch_time") == F.current_timestamp())
-
-    def step(batch: DataFrame, _: Store) -> dict[str, Change]:
-        # A stream with state runs without adaptive execution, so ranges keep each day in few files.
-        ticks = materialize(batch.select(*_CLEAN_COLUMNS, "product", "vwap", "wmid"))
-        return {"ticks": append(ticks.repartitionByRange("file_date", "seq"))}
-
-    return start_stream(first_seen, output, step, interval)
+    key = F.struct(*MESSAGE_KEY)
+
+    def step(batch: DataFrame, store: Store) -> dict[str, Change]:
+        batch = batch.withColumn("span", span_of("exchange_time"))
+        unseen = unique_messages(batch)
+        if "messages" in store.tables:
+            seen = store.read("messages", spans_of(batch)).select(key.alias("seen"))
+            unseen = unseen.join(seen, key == F.col("seen"), "left_anti")  # equal nulls match
+        ticks = materialize(enrich(unseen, specs).select(*_CLEAN_COLUMNS, "turnover", "span"))
+        return {
+            "ticks": append(clustered(ticks.select(*_CLEAN_COLUMNS))),
+            "messages": append_by_span(ticks.select(*MESSAGE_KEY, "span")),
+        }
+
+    return start_stream(feed, output, step, interval)
 
 
 def start_minute_bars(
@@ -59,13 +55,13 @@ def start_minute_bars(
 ) -> StreamingQuery:
     """Keep the table `bars`. The feed may be in any order, and no tick is too late.
 
-    The stored bars are the only state: each batch is merged into the days that it touches.
+    The stored bars are the only state: each batch is merged into the spans that it touches.
     """
 
     def step(batch: DataFrame, store: Store) -> dict[str, Change]:
-        days = days_of(batch)
-        bars = merge_bars(with_stored(bar_parts(batch, specs), store, "bars", days))
-        return {"bars": replace_days(clustered(bars), days)}
+        spans = spans_of(batch.withColumn("span", span_of("local_time")))
+        bars = merge_bars(with_stored(bar_parts(batch, specs), store, "bars", spans))
+        return {"bars": replace_spans(bars.withColumn("span", span_of("minute_start")), spans)}
 
     return start_stream(feed, output, step, interval)
 
