@@ -90,5 +90,7 @@ def test_the_sample_corpus(spark, tables, sample_texts, ranks):
     assert result.keys() == sample_texts.keys()
     for doc_id, text in sample_texts.items():
         ids = expected(text)
-        digests = [hashlib.sha256(data) for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode())]
+        digests = [
+            hashlib.sha256(data) for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode())
+        ]
         assert result[doc_id] == (doc_id, len(ids), *(digest.hexdigest() for digest in digests))

@@ -34,7 +34,9 @@ def leaks(text: str, item: str) -> bool:
         for place, other in enumerate(wanted):
             if word == other:
                 diagonals[at - place].append(at)
-    return any(b - a < 16 for equal in diagonals.values() for a, b in zip(equal, equal[needed - 1 :]))
+    return any(
+        b - a < 16 for equal in diagonals.values() for a, b in zip(equal, equal[needed - 1 :])
+    )
 
 
 @pytest.mark.parametrize("length", range(8, 17))

@@ -43,7 +43,10 @@ def test_scores_follow_the_out_of_place_distance(spark, profiles):
     result = by_id(identify_languages(documents(spark, texts), profiles))
     for doc_id, grams in enumerate(map(profile, texts)):
         distances = sorted(
-            (sum(abs(known.index(g) - at) if g in known else SIZE for at, g in enumerate(grams)), lang)
+            (
+                sum(abs(known.index(g) - at) if g in known else SIZE for at, g in enumerate(grams)),
+                lang,
+            )
             for lang, known in profiles.grams.items()
         )
         best, second = (1 - distance / SIZE / len(grams) for distance, _ in distances[:2])

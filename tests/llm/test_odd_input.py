@@ -35,7 +35,9 @@ REPORTS = {
     "secrets": find_secrets,
     "personal data": find_personal_data,
     "contamination": lambda docs: find_contamination(docs, items(docs)),
-    "shuffled contamination": lambda docs: find_contamination(docs, items(docs), max_broadcast_bytes=0),
+    "shuffled contamination": lambda docs: find_contamination(
+        docs, items(docs), max_broadcast_bytes=0
+    ),
     "quality": assess_quality,
     "near duplicates": near_duplicates,
     "repeats": remove_repeats,
@@ -69,6 +71,8 @@ def test_filters_hand_on_every_column(spark, name):
     assert Counter(kept.collect()) == Counter(docs.collect())
 
 
-@pytest.mark.parametrize("operator", [*REPORTS.values(), *FILTERS.values()], ids=[*REPORTS, *FILTERS])
+@pytest.mark.parametrize(
+    "operator", [*REPORTS.values(), *FILTERS.values()], ids=[*REPORTS, *FILTERS]
+)
 def test_an_empty_table_gives_an_empty_result(spark, operator):
     assert operator(identified(spark, [])).collect() == []

@@ -80,7 +80,8 @@ def test_context_moves_the_score_of_a_base_span_but_never_drops_it(spark):
 def test_very_long_runs_take_linear_time(spark):
     runs = ["a" * 500_000, "1" * 500_000, "1 " * 250_000, f"{'9' * 499_994}.1.1.1"]
     found = find_personal_data(documents(spark, [f"{run} me@example.com" for run in runs]))
-    assert [span[:3] for [span] in in_order(found, "personal_data")] == [("email", 500_001, 500_015)] * 4
+    spans = [span[:3] for [span] in in_order(found, "personal_data")]
+    assert spans == [("email", 500_001, 500_015)] * 4
 
 
 def test_the_sample_corpus(spark, tables, sample_texts):

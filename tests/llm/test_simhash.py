@@ -98,5 +98,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_the_sample_corpus(spark, tables, sample_texts):
     prints = {doc_id: fingerprint(text) for doc_id, text in sample_texts.items()}
-    expected = [(id_, f"{prints[id_]:016x}", root) for id_, root in smallest_reachable(prints).items()]
+    expected = [
+        (id_, f"{prints[id_]:016x}", root) for id_, root in smallest_reachable(prints).items()
+    ]
     assert sorted(queries.simhash_groups(spark, tables).collect()) == sorted(expected)

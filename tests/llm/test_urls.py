@@ -44,7 +44,9 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_ties_repeats_and_empty_tables(spark):
-    rules = [("allow", "a.org", "/"), ("block", "A.org", "/"), ("allow", None, "/x"), (None, "a", "")]
+    rules = [
+        ("allow", "a.org", "/"), ("block", "A.org", "/"), ("allow", None, "/x"), (None, "a", "")
+    ]
     rules = from_rows(spark, rules * 2, RULES)
     twice = from_rows(spark, [(None, "http://a.org/x", "")] * 2, SCHEMAS["pages"])
     assert [row.verdict for row in filter_urls(twice, rules).collect()] == ["block"] * 2
@@ -54,7 +56,9 @@ def test_ties_repeats_and_empty_tables(spark):
 
 def test_links_join_different_hosts_once(spark):
     html = f"{linking('B.org', 'b.org', 'a.org')}<A HREF=//c.org><a href='/x'><link href='//d.org'>"
-    links = host_links(pages(spark, [("http://a.org/", html), (None, html), ("http://e.org", None)]))
+    links = host_links(
+        pages(spark, [("http://a.org/", html), (None, html), ("http://e.org", None)])
+    )
     assert sorted(links.collect()) == [("a.org", "b.org"), ("a.org", "c.org")]
 
 
@@ -70,7 +74,9 @@ def test_scores_solve_the_pagerank_equations(spark):
 
     scores = propagate(
         from_rows(spark, [map(str, link) for link in links], "source string, target string"),
-        from_rows(spark, [("0", "allow"), ("1", "allow"), ("2", "block")], "host string, verdict string"),
+        from_rows(
+            spark, [("0", "allow"), ("1", "allow"), ("2", "block")], "host string, verdict string"
+        ),
         damping,
         tolerance=1e-4,
     )
@@ -93,7 +99,9 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
     }
     rules = from_rows(spark, [("block", "spam.test", "/"), ("allow", "library.test", "/")], RULES)
     given = pages(spark, [(f"http://{host}/", html) for host, (html, _) in web.items()])
-    assert in_order(filter_urls(given, rules), "verdict") == [verdict for _, verdict in web.values()]
+    assert in_order(filter_urls(given, rules), "verdict") == [
+        verdict for _, verdict in web.values()
+    ]
 
 
 def test_the_sample_pages(spark, tables):

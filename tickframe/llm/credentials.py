@@ -30,7 +30,7 @@ REACH = 300
 
 @dataclass(frozen=True)
 class Shape:
-    """One way in which a part is written. With `needs`, it counts only beside one of those roles."""
+    """One way to write a part. With `needs`, it counts only beside one of those roles."""
 
     kind: str
     role: str
@@ -113,7 +113,7 @@ class _Part(NamedTuple):
 
 
 def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
-    """One row per input row: `doc_id` and its `secrets`, by start and then in the order of `SHAPES`.
+    """One row per input row: `doc_id` and its `secrets`, by start, then as in `SHAPES`.
 
     Each has a `kind`, `start` and `end` in code points, a `role`, and for a weak part the
     `partner_start` of the nearest complement, which lies at most `reach` characters away; of two

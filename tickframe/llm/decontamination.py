@@ -36,7 +36,8 @@ def find_contamination(
     nothing overlaps an empty benchmark. A repeated item counts once; equal items with different
     ids are all reported. Long texts are searched whole.
     """
-    return _with_overlaps(docs, benchmark, rule, max_broadcast_bytes).select("row.doc_id", "overlaps")
+    checked = _with_overlaps(docs, benchmark, rule, max_broadcast_bytes)
+    return checked.select("row.doc_id", "overlaps")
 
 
 def drop_contaminated(
@@ -110,7 +111,7 @@ def _join_by_shuffle(rows: DataFrame, items: DataFrame, rule: OverlapRule) -> Da
     return joined.select("row", F.coalesce("found", F.array()).alias("overlaps"))
 
 
-def _search(texts: list[str], table: SeedTable, item_ids: Sequence[int | None]) -> list[list[tuple]]:
+def _search(texts: list[str], table: SeedTable, item_ids: Sequence[int | None]) -> list[list]:
     words = Words(texts)
     overlaps = table.overlaps(words)
     found: list[list[tuple]] = [[]] * len(texts)

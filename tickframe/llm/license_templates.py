@@ -53,7 +53,9 @@ _VERSIONED = (
     ("AGPL", COPYLEFT, "GNU Affero General Public License", ("3.0",)),
 )
 # The conditions that Creative Commons licences combine.
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CONDITIONS = {
+    "BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"
+}
 _CREATIVE_COMMONS = {
     "BY": PERMISSIVE,
     "BY-SA": COPYLEFT,

@@ -24,7 +24,8 @@ from tickframe.llm.text import scan_texts, whole_text
 # Words of which every template has at least one; the pattern suits both RE2 and Python.
 CUES = (
     r"(?i)licen[sc]e|copyright|permission|redistribut|public\W+domain|creative\W+commons"
-    r"|reserved|réservés|reservados|vorbehalten|apache|\b(?:[al]?gpl|[em]pl\b|bs[dl]\b|cc\W?(?:by|0))"
+    r"|reserved|réservés|reservados|vorbehalten|apache"
+    r"|\b(?:[al]?gpl|[em]pl\b|bs[dl]\b|cc\W?(?:by|0))"
 )
 
 # Words whose presence, absence or change makes it another licence, or none.
@@ -185,7 +186,7 @@ class _Scanner:
 
     @cached_property
     def _needed_savings(self) -> list[float]:
-        """A reference into the dictionary costs a few bytes, which a very short name barely earns."""
+        """Pointing into the dictionary costs a few bytes, which a very short name barely earns."""
         spelled = map(_spelled, self._wordings)
         return [
             self._min_saving * (len(self._plain.compress(data)) - len(primed.compress(data))) - 4

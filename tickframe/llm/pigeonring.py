@@ -90,7 +90,8 @@ def hamming_links(
 
     part = F.coalesce(F.pmod(F.xxhash64("fingerprint"), F.col("parts")), F.lit(0))
     others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), part)
-    paired = keyed.join(large, ["chain", "key"], "left").withColumn("other", F.explode_outer(others))
+    paired = keyed.join(large, ["chain", "key"], "left")
+    paired = paired.withColumn("other", F.explode_outer(others))
     corners = {"low": F.least(part, "other"), "high": F.greatest(part, "other")}
     tile = ["chain", "key", *corners]
     members = F.collect_list("fingerprint").alias("members")

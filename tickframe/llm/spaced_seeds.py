@@ -137,4 +137,5 @@ def _merge(overlaps: np.ndarray) -> np.ndarray:
     pair = np.cumsum(changes(text, item)) << 40
     reached = np.maximum.accumulate(pair + last)
     heads = np.flatnonzero(pair + first > np.append(0, reached[:-1]) + 1)
-    return np.column_stack([text[heads], item[heads], first[heads], np.maximum.reduceat(last, heads)])
+    last = np.maximum.reduceat(last, heads)
+    return np.column_stack([text[heads], item[heads], first[heads], last])

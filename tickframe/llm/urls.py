@@ -110,7 +110,8 @@ def _apply_rules(located: DataFrame, rules: DataFrame) -> DataFrame:
     """
     rules = rules.select("verdict", _lower(F.col("host")).alias("domain"), "path").dropna()
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("domain") != ""))
-    rules = rules.groupBy("domain", F.col("path").alias("prefix")).agg(F.max("verdict").alias("says"))
+    strictest = F.max("verdict").alias("says")
+    rules = rules.groupBy("domain", F.col("path").alias("prefix")).agg(strictest)
     depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     lengths = rules.select("domain", F.length("prefix").alias("length")).distinct()
 
