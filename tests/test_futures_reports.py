@@ -148,7 +148,8 @@ def test_only_a_new_high_in_volume_is_a_trade(spark, specs):
 
 def test_a_quote_stands_a_minute_at_most(spark, specs):
     ticks = [tick(0), tick(100, ap0=104.5, bz0=5), tick(120, bz0=None), tick(130), tick(0, "xq1")]
-    assert rows(microstructure.quote_liquidity(tick_table(spark, ticks), specs).drop("file_date")) == [
+    liquidity = microstructure.quote_liquidity(tick_table(spark, ticks), specs)
+    assert rows(liquidity.drop("file_date")) == [
         ("rb1710", 80_000_000, 2, 0.75, 3),
         ("xq1", 0, None, None, None),
     ]
