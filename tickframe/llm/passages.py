@@ -1,6 +1,6 @@
 """Cuts text into passages such that equal windows of bytes always share a key.
 
-A window's anchor is the smallest hash among its substrings of about half its length, the
+A window's anchor is the smallest hash among its substrings of a good half its length, the
 minimiser of Roberts et al. (2004). It depends on the window alone, and neighbouring windows mostly
 agree on it. A passage is a run of windows with one anchor, so only passages with the same anchor
 ever need to be compared. Which of a passage's windows are repeats is kept as a bit mask.
@@ -41,10 +41,10 @@ class PassageLayout:
         if window < 1:
             raise ValueError("a match must be at least one byte long")
         self.window, self._key_shift = window, 64 - key_bits
-        self._anchor_bytes = max(1, window // 2 - 1)
+        self._anchor_bytes = max(1, window * 4 // 7)
         self._width = (window + MASK_BITS - 1) // 8 * 8
-        header = [("key", "u8"), ("doc", "i8"), ("block", "u4"), ("offset", "u4"), ("windows", "u1")]
-        self.dtype = np.dtype([*header, ("text", "u1", self._width)])
+        header = {"key": "u8", "doc": "i8", "block": "u4", "offset": "u4", "windows": "u1"}
+        self.dtype = np.dtype([*header.items(), ("text", "u1", self._width)])
 
     def anchors(self, data: np.ndarray, bounds: np.ndarray) -> Anchors:
         """The runs that cover every window of the documents `data[bounds[i]:bounds[i + 1]]`."""
@@ -78,7 +78,7 @@ class PassageLayout:
 
     def rekey_by_content(self, passages: np.ndarray) -> None:
         """Key passages of a single window by all their bytes, which breaks up a common anchor."""
-        passages["key"] = _digests(passages) >> self._key_shift
+        passages["key"] = _digests(_words(passages)) >> self._key_shift
 
     def find_repeats(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each passage's mask of windows that an earlier document has, and its stand-in.
@@ -89,17 +89,26 @@ class PassageLayout:
         stand_ins = _stand_ins(passages)
         chosen = np.flatnonzero(stand_ins == np.arange(len(passages)))
         chosen = chosen[np.lexsort((passages["doc"][chosen], passages["key"][chosen]))]
-        masks = np.zeros(len(passages), np.uint32)
-        for rows, shelves, later in _halves(passages["key"][chosen], passages["doc"][chosen]):
-            indexed, streamed = (passages.take(chosen[rows[side]]) for side in (~later, later))
-            index = RunIndex(indexed["text"], self._sizes(indexed), shelves[~later])
-            lengths = index.matching_statistics(
-                streamed["text"], self._sizes(streamed), shelves[later]
-            )
-            bits = np.packbits(lengths[:, :MASK_BITS] >= self.window, axis=1, bitorder="little")
-            masks[chosen[rows[later]]] |= bits.view("<u4")[:, 0]
+        masks, full = np.zeros(len(passages), np.uint32), full_masks(passages)
+        keys, ranks = passages["key"], np.zeros(len(passages), np.int64)
+        ranks[chosen] = _ranks_within(keys[chosen], passages["doc"][chosen])
+        # A key's documents are taken in twos, then in fours and so on, so that each meets every
+        # earlier one. A passage that is wholly repeated has nothing more to find or to offer.
+        while len(chosen := chosen[_in_mixed_run(changes(keys[chosen]), ranks[chosen])]):
+            for rows, shelves in _shelves(keys[chosen], ranks[chosen]):
+                rows, later = chosen[rows], ranks[chosen[rows]] % 2 == 1
+                masks[rows[later]] |= self._stream(passages.take(rows), shelves, later)
+            chosen, ranks = chosen[masks[chosen] != full[chosen]], ranks // 2
         return masks[stand_ins], stand_ins
 
+    def _stream(self, passages: np.ndarray, shelves: np.ndarray, later: np.ndarray) -> np.ndarray:
+        """Index the earlier passages, and give the masks of long matches in the `later` ones."""
+        text, sizes = passages["text"], self._sizes(passages)
+        index = RunIndex(text[~later], sizes[~later], shelves[~later])
+        lengths = index.matching_statistics(text[later], sizes[later], shelves[later])
+        long_enough = lengths[:, :MASK_BITS] >= self.window
+        return long_enough @ (1 << np.arange(MASK_BITS, dtype=np.uint32))
+
     def _sizes(self, passages: np.ndarray) -> np.ndarray:
         return passages["windows"].astype(np.int64) + self.window - 1
 
@@ -129,18 +138,20 @@ def set_bits(masks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return ((bit, np.flatnonzero(masks >> bit & 1)) for bit in range(MASK_BITS))
 
 
-def _digests(passages: np.ndarray) -> np.ndarray:
-    digests = passages["windows"].astype(np.uint64)
-    for word in passages["text"].view("<u8").T:
-        digests = scramble(digests ^ word)
-    return digests
+def _words(passages: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(passages["text"]).view("<u8")
+
+
+def _digests(words: np.ndarray) -> np.ndarray:
+    return scramble((words ^ words >> 29) @ multipliers(words.shape[1]))
 
 
 def _stand_ins(passages: np.ndarray) -> np.ndarray:
-    order = np.lexsort((passages["doc"], _digests(passages) ^ passages["key"]))
+    words = _words(passages)
+    order = np.lexsort((passages["doc"], _digests(words) ^ passages["key"] ^ passages["windows"]))
+    words = words.take(order, axis=0)
     differs = changes(passages["key"][order], passages["windows"][order])
-    for word in passages["text"].view("<u8").T:
-        differs |= changes(word[order])
+    differs[1:] |= (words[1:] != words[:-1]).any(axis=1)
     docs = passages["doc"][order]
     later = docs > docs[run_heads(differs)]
     stand_ins = np.empty(len(passages), np.int64)
@@ -148,21 +159,22 @@ def _stand_ins(passages: np.ndarray) -> np.ndarray:
     return stand_ins
 
 
-def _halves(keys: np.ndarray, docs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Batches of rows, their shelves, and whether each belongs to its shelf's later half.
-
-    The rows are sorted by key and document. A key's documents are taken in twos, then in fours and
-    so on, so every document meets each earlier one exactly once, in a logarithmic number of steps.
-    """
-    new_key = changes(keys)
+def _ranks_within(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For rows sorted by key and document, how many of the key's documents come earlier."""
     number = np.cumsum(changes(keys, docs))
-    rank = number - number[run_heads(new_key)]
-    top_rank = np.maximum.reduceat(rank, np.flatnonzero(new_key))[np.cumsum(new_key) - 1]
-    for level in range(int(rank.max(initial=0)).bit_length()):
-        rows = np.flatnonzero((rank >> level | 1) << level <= top_rank)
-        new_shelf = changes(keys[rows], rank[rows] >> level + 1)
-        shelves = np.cumsum(new_shelf) - 1
-        bounds = np.append(np.flatnonzero(new_shelf), len(rows))
-        for batch in bounded_slices(np.diff(bounds), _PASSAGES_PER_INDEX):
-            part = slice(bounds[batch.start], bounds[batch.stop])
-            yield rows[part], shelves[part] - batch.start, rank[rows[part]] >> level & 1 == 1
+    return number - number[run_heads(changes(keys))]
+
+
+def _in_mixed_run(starts: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Whether each row's run, which begins where `starts` is true, has more than one rank."""
+    return (ranks[starts] != ranks[np.roll(starts, -1)])[np.cumsum(starts) - 1]
+
+
+def _shelves(keys: np.ndarray, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of rows with their shelves: one for each even rank of a key and the odd one after."""
+    rows = np.flatnonzero(_in_mixed_run(changes(keys, ranks // 2), ranks))
+    new_shelf = changes(keys[rows], ranks[rows] // 2)
+    shelves, bounds = np.cumsum(new_shelf) - 1, np.append(np.flatnonzero(new_shelf), len(rows))
+    for batch in bounded_slices(np.diff(bounds), _PASSAGES_PER_INDEX):
+        part = slice(bounds[batch.start], bounds[batch.stop])
+        yield rows[part], shelves[part] - batch.start

@@ -19,6 +19,7 @@ from tickframe.llm.arrays import changes
 # A symbol is a byte plus one; zero ends a string.
 _SYMBOL_BITS = 9
 _FIRST_SORT_DEPTH = 5
+_TELLING_LENGTH = 6
 MAX_SHELVES = 1 << (63 - _FIRST_SORT_DEPTH * _SYMBOL_BITS)
 
 
@@ -26,6 +27,7 @@ class RunIndex:
     """Indexes the first `sizes[i]` bytes of each row of `strings`, on shelf `shelves[i]`."""
 
     def __init__(self, strings: np.ndarray, sizes: np.ndarray, shelves: np.ndarray):
+        width = strings.shape[1]
         symbols, prefixes = _symbols_and_prefixes(strings, sizes, shelves)
         suffixes = _sort_suffixes(prefixes)
         transform = np.repeat(shelves, sizes + 1)[suffixes] << _SYMBOL_BITS | symbols[suffixes - 1]
@@ -43,7 +45,7 @@ class RunIndex:
         self._first_samples = suffixes[self._first_rows]
         self._last_samples = suffixes[self._last_rows]
         self._top_sample = suffixes[0]
-        self._text = sliding_window_view(np.pad(symbols, (0, sizes.max())), sizes.max() + 1)
+        self._text = sliding_window_view(np.pad(symbols, (0, width)), width + 1)
 
     @property
     def run_count(self) -> int:
@@ -52,23 +54,33 @@ class RunIndex:
     def matching_statistics(
         self, patterns: np.ndarray, sizes: np.ndarray, shelves: np.ndarray
     ) -> np.ndarray:
-        """At each position of each pattern, the longest stretch from there that its shelf holds."""
+        """At each position of each pattern, the longest stretch from there that its shelf holds.
+
+        The patterns are given like the indexed strings, in rows of the same width.
+        """
         statistics = np.zeros(patterns.shape, np.int32)
         row, length = np.zeros((2, len(patterns)), np.int64)
         position = np.full(len(patterns), self._top_sample)
-        first_symbols = (shelves << _SYMBOL_BITS) + 1
+        first_symbols, unread = (shelves << _SYMBOL_BITS) + 1, sizes.copy()
         for column in reversed(range(sizes.max(initial=0))):
-            live = np.flatnonzero(sizes > column)
+            live = np.flatnonzero(unread > column)
             symbol = first_symbols[live] + patterns[live, column]
             extended = self._extend(symbol, row[live], position[live], length[live])
             row[live], position[live], length[live] = extended
-            statistics[:, column] = length
+            statistics[live, column] = length[live]
+
+            # Where the text before a match is all that is left of the pattern, no further step
+            # can miss, so their outcome is known without taking them.
+            sure = live[(length[live] == _TELLING_LENGTH) & (position[live] >= column)]
+            before = self._text[position[sure] - column, :column]
+            sure = sure[(before == patterns[sure, :column] + np.uint16(1)).all(axis=1)]
+            statistics[sure, :column], unread[sure] = _TELLING_LENGTH + np.arange(column, 0, -1), 0
         return statistics
 
     def _extend(
         self, symbol: np.ndarray, row: np.ndarray, position: np.ndarray, length: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Put `symbol` before matches of `length` that stand at `row`, or `position` in the text."""
+        """Put `symbol` before matches of `length` at `row`, which is `position` in the text."""
         run = np.searchsorted(self._runs, symbol << 32 | row, "right") - 1
         missed = np.flatnonzero((self._heads[run] != symbol) | (row > self._last_rows[run]))
         if len(missed):
@@ -115,7 +127,7 @@ def _symbols_and_prefixes(
 
 
 def _sort_suffixes(prefixes: np.ndarray) -> np.ndarray:
-    """The suffix array by prefix doubling. Suffixes equal up to their ends keep the text's order."""
+    """The suffix array by prefix doubling. Suffixes equal up to their ends stay in order."""
     suffixes = np.argsort(prefixes, kind="stable")
     keys = prefixes[suffixes]
     distinct = changes(keys) | (keys % (1 << _SYMBOL_BITS) == 0)
