@@ -156,7 +156,7 @@ def test_a_large_archived_dump_is_restored_in_pieces_and_reads_back(spark, sourc
     restore_captures(*archive(spark, files, texts), source)
     _, capture = list_captures(spark, source)
     assert len(capture.dump_paths) > 1
-    _, lines = read_dumps(spark, [capture])
+    _, lines = read_dumps(spark, [capture], source.with_name("scratch"))
     assert rows(lines, "seq", "line_text") == list(enumerate(texts, start=1))
 
 

@@ -31,6 +31,7 @@ from tickframe.sources.dumps import (
 )
 from tickframe.sources.store import Change, Store, append, replace_all, replace_days
 from tickframe.sources.tables import days_of, from_rows
+from tickframe.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -161,9 +162,10 @@ def ingest(
     due = [day for day in due_days(store, sources) if day not in spared]
     if due or not store.tables:
         for days in in_commits(due):
-            dumps = read_dumps(store.spark, [eligible[day] for day in days])
-            changes, accepted = _changes(dumps, dataset, instruments, repair_times)
-            store.commit(changes, finished={day: sources[day] for day in accepted})
+            with scratch_folder(store.spark, "dump-text") as scratch:
+                dumps = read_dumps(store.spark, [eligible[day] for day in days], scratch)
+                changes, accepted = _changes(dumps, dataset, instruments, repair_times)
+                store.commit(changes, finished={day: sources[day] for day in accepted})
     return store
 
 

@@ -6,6 +6,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,19 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A `fresh_folder` that is made for one `with` block and removed again at its end."""
+    path = fresh_folder(spark, name)
+    made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    files = made.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(made)
+    try:
+        yield path
+    finally:
+        files.delete(made, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and checkpoint it, for results that are read several times."""
     shared_folder(frame.sparkSession)
