@@ -11,7 +11,7 @@ from tests.builders import exact_black_price, rows
 from tests.compare import defined, run_sql
 from tickframe.definitions import sql_definition
 from tickframe.futures.queries import jump_influence_rank
-from tickframe.markets import CONTRACT_SPECS
+from tickframe.markets import CALL, CONTRACT_SPECS
 from tickframe.models import queries
 from tickframe.models.ticks import direction_examples
 from tickframe.sources.store import Store
@@ -218,7 +218,8 @@ def test_the_surface_fits_the_quotes_and_admits_no_arbitrage(spark, folder):
     assert surface.mean_error.median() < 0.1 * surface.vol.median()
 
     snapshot = ["file_date", "snapshot"]
-    quotes = defined(folder, "solved_options").query("raw_vol > 0 and out_of_the_money == True")
+    quotes = defined(folder, "solved_options").query("raw_vol > 0")
+    quotes = quotes[(quotes.instrument_class == CALL) == (quotes.strike - quotes.und > -1e-9)]
     quotes = quotes.assign(snapshot=quotes.local_time.dt.floor("15min"))
     quotes = quotes.sort_values(["local_time", "seq"])
     quotes = quotes.groupby([*snapshot, "expiry", "strike"]).tail(1)

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tickframe.futures import queries as futures
 from tickframe.operators.blocks import BLOCK
 from tickframe.options import queries as options
+from tickframe.plans import queries as jobs
 from tickframe.quality import queries as quality
 
 UNSCALABLE = "CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition"
@@ -27,6 +29,20 @@ def shuffle_keys(plan_text: str) -> list[str]:
     return re.findall(r"Arguments: hashpartitioning\((.*), \d+\)", plan_text)
 
 
+@pytest.mark.parametrize("job", [jobs.futures_nightly_run, jobs.options_nightly_run])
+def test_nothing_that_a_chain_checkpoints_or_writes_is_unscalable(plan, monkeypatch, job):
+    def explained(action):
+        return lambda frame: frame.explain("formatted") or action(frame)
+
+    # The sample dumps are so short that they would otherwise be given a single task.
+    monkeypatch.setattr("tickframe.operators.blocks._MIN_TASK_ROWS", 10)
+    monkeypatch.setattr(DataFrame, "checkpoint", explained(DataFrame.checkpoint))
+    monkeypatch.setattr(DataFrame, "write", property(explained(DataFrame.write.fget)))
+    text = plan(job)
+    assert text.count("== Physical Plan ==") > 12
+    assert len(re.findall(r"\) Scan text", text)) == 1
+
+
 def test_filters_and_projections_reach_the_scan(plan):
     text = plan(futures.contiguous_quote_runs)
     assert "GreaterThan(bp0,0.0)" in text and "GreaterThan(ap0,0.0)" in text
