@@ -25,7 +25,7 @@ from tickframe.llm.text import text_slices, whole_text
 from tickframe.llm.vocabulary import SPLIT_PATTERN, Merger, Speller
 from tickframe.operators.batches import as_numpy
 
-_BYTES_AT_ONCE = 1 << 22
+_BYTES_AT_ONCE = 1 << 20
 _IDS_AT_ONCE = 1 << 20
 
 

@@ -1,4 +1,4 @@
-"""The corpus tables and their schemas."""
+"""The corpus tables, their schemas, and the one session setting that long texts call for."""
 
 from __future__ import annotations
 
@@ -12,9 +12,22 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand text to Python 4 MB at a time, unless the session has chosen a size of its own.
+
+    Spark's default is made for narrow rows. With documents each task would hold several copies of a
+    64 MB batch outside the heap. Results do not depend on this.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 4 << 20)
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `name`, kept as `<folder>/<name>.parquet`."""
+    use_small_batches(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
