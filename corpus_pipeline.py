@@ -14,7 +14,7 @@ from tickframe.llm.credentials import redact_secrets
 from tickframe.llm.decontamination import drop_contaminated
 from tickframe.llm.language import keep_identified, learn_profiles
 from tickframe.llm.simhash import drop_near_duplicates
-from tickframe.llm.tables import read_corpus_table, read_documents
+from tickframe.llm.tables import read_corpus_table, read_documents, use_small_batches
 from tickframe.llm.vocabulary import read_ranks
 from tickframe.workspace import fresh_folder
 
@@ -24,6 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document needs no label of its own to stay. If none has one, all texts with letters stay.
     """
+    use_small_batches(spark)
     return keep_identified(docs, learn_profiles(docs))
 
 
@@ -32,6 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts form one group.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -45,6 +47,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Every row stays, and a null text stays null.
     """
+    use_small_batches(spark)
     rows = redact_secrets(docs.select(F.struct("*").alias("row"), "text"))
     resized = F.length("text") != F.length("row.text")
     n_chars = F.when(resized, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -54,6 +57,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per document: `doc_id`, `n_tokens` and the `ids`; none for a null or empty text."""
+    use_small_batches(spark)
     encoded = bpe.encode(docs, read_ranks())
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
