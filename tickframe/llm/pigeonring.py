@@ -22,6 +22,8 @@ from tickframe.llm.components import LINKS, spanning_stars
 from tickframe.operators.batches import as_numpy
 from tickframe.workspace import lookup_table
 
+_KEYS_PER_TASK = 1_000_000
+
 
 class Ring:
     """The chains of a ring: for each, its key's bits and the bits of each of its prefixes."""
@@ -84,7 +86,10 @@ def hamming_links(
     ring = Ring(max_distance, key_segments)
     fingerprint = F.col("fingerprint")
     keys = F.array(*(fingerprint.bitwiseAND(F.lit(int(bits))) for bits in ring.keys.view(np.int64)))
-    keyed = fingerprints.select("fingerprint", F.posexplode(keys).alias("chain", "key"))
+    # Adaptive execution would size these tasks by the fingerprints, not by their many keys.
+    tasks = fingerprints.count() * len(ring.keys) // _KEYS_PER_TASK + 1
+    dealt = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
+    keyed = dealt.select("fingerprint", F.posexplode(keys).alias("chain", "key"))
     n_parts = F.ceil(F.count("*") / tile_size).alias("parts")
     large = lookup_table(keyed.groupBy("chain", "key").agg(n_parts).where("parts > 1"))
 
