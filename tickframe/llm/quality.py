@@ -158,30 +158,43 @@ def _text_counts(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the windows, each tagged with its position, so that equal ones become neighbours."""
+    """Windows are tagged with their positions and sorted, so that equal ones become neighbours.
 
-    def tag(word: Column, at: Column) -> Column:
-        return F.concat_ws(" ", word, words[at + 1], words[at + 2], at)
+    Sorting numbers is much cheaper, so only the windows that share a hash are spelled out.
+    """
 
-    def with_equal_neighbour(tagged: Column) -> Column:
-        def select(windows: Column) -> Column:
-            def repeats(_: Column, at: Column) -> Column:
-                before, here, after = (F.get(windows, at + step) for step in (-1, 0, 1))
-                return (here == before) | (here == after)
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
 
-            return F.filter(tagged, repeats)
+    def hashed(_: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(at)), 32) + at
 
-        return _bind(F.transform(tagged, lambda entry: F.substring_index(entry, " ", 3)), select)
+    def spelled(entry: Column) -> Column:
+        at = entry.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.concat_ws(" ", *window(at), at)
 
     def positions(entry: Column) -> Column:
         first = F.substring_index(entry, " ", -1).cast("int")
         return F.sequence(first, first + 2)
 
     openers = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    repeated = _bind(F.sort_array(F.transform(openers, tag)), with_equal_neighbour)
+    likely = _sharing(lambda entry: F.shiftright(entry, 32), F.transform(openers, hashed))
+    repeated = _sharing(lambda text: F.substring_index(text, " ", 3), F.transform(likely, spelled))
     return F.size(F.array_distinct(F.flatten(F.transform(repeated, positions))))
 
 
+def _sharing(prefix: Callable[[Column], Column], entries: Column) -> Column:
+    """The entries whose `prefix` another entry has too."""
+
+    def select(ordered: Column) -> Column:
+        def like_a_neighbour(entry: Column, at: Column) -> Column:
+            return prefix(entry).isin(*(prefix(F.get(ordered, at + step)) for step in (-1, 1)))
+
+        return F.filter(ordered, like_a_neighbour)
+
+    return _bind(F.sort_array(entries), select)
+
+
 def _with_words(lines: Column) -> Column:
     return F.filter(lines, lambda line: line.rlike(r"\S"))
 
