@@ -15,7 +15,7 @@ import zstandard
 
 from tickframe.llm.arrays import changes
 
-PARCELS = "target long, kind string, records binary"
+PARCELS = "target int, kind string, records binary"
 
 
 class Parcel:
@@ -34,16 +34,17 @@ class Parcel:
 
     def send(self, records: np.ndarray, targets: np.ndarray) -> pa.Table:
         """Rows with the schema `PARCELS`."""
+        targets = targets.astype(np.min_scalar_type(targets.max(initial=0)))  # sorts much faster
         order = np.argsort(targets, kind="stable")
         starts = np.flatnonzero(changes(targets[order]))
         raw = records.view(np.uint8).reshape(len(records), self.dtype.itemsize)
         compress, packed = zstandard.ZstdCompressor(level=1).compress, []
         for start, stop in pairwise([*starts, len(order)]):
-            rows = raw[order[start:stop]]
+            rows = raw.take(order[start:stop], axis=0)
             header, text = rows[:, : self._header], rows[:, self._header :]
             packed.append(compress(header.T.tobytes() + text.tobytes()))
         columns = {
-            "target": targets[order[starts]].astype(np.int64),
+            "target": targets[order[starts]].astype(np.int32),
             "kind": pa.repeat(self.kind, len(packed)),
             "records": pa.array(packed, pa.binary()),
         }

@@ -86,26 +86,33 @@ class PassageLayout:
         Of equal passages, one from the earliest document and one from a later document go through
         the index; each stands in for the others of its kind, which must get the same answer.
         """
-        stand_ins = _stand_ins(passages)
+        words, keys, docs = _words(passages), passages["key"].copy(), passages["doc"].copy()
+        digests, full = _digests(words), full_masks(passages)
+        stand_ins = _stand_ins(words, digests ^ keys, full, docs)
         chosen = np.flatnonzero(stand_ins == np.arange(len(passages)))
-        chosen = chosen[np.lexsort((passages["doc"][chosen], passages["key"][chosen]))]
-        masks, full = np.zeros(len(passages), np.uint32), full_masks(passages)
-        keys, ranks = passages["key"], np.zeros(len(passages), np.int64)
-        ranks[chosen] = _ranks_within(keys[chosen], passages["doc"][chosen])
+        chosen = chosen[np.lexsort((docs[chosen], keys[chosen]))]
+        # Keys with a single wording stream in a few steps, so they are kept apart from the others.
+        varied = _in_mixed_run(changes(keys[chosen]), digests[chosen])
+        chosen = chosen[np.argsort(varied, kind="stable")]
+
         # A key's documents are taken in twos, then in fours and so on, so that each meets every
         # earlier one. A passage that is wholly repeated has nothing more to find or to offer.
-        while len(chosen := chosen[_in_mixed_run(changes(keys[chosen]), ranks[chosen])]):
-            for rows, shelves in _shelves(keys[chosen], ranks[chosen]):
-                rows, later = chosen[rows], ranks[chosen[rows]] % 2 == 1
+        masks, ranks = np.zeros(len(passages), np.uint32), _ranks_within(keys[chosen], docs[chosen])
+        while len(chosen):
+            for rows, shelves in _shelves(keys[chosen], ranks):
+                rows, later = chosen[rows], ranks[rows] % 2 == 1
                 masks[rows[later]] |= self._stream(passages.take(rows), shelves, later)
-            chosen, ranks = chosen[masks[chosen] != full[chosen]], ranks // 2
+            useful = masks[chosen] != full[chosen]
+            chosen, ranks = chosen[useful], ranks[useful] // 2
+            unmet = _in_mixed_run(changes(keys[chosen]), ranks)
+            chosen, ranks = chosen[unmet], ranks[unmet]
         return masks[stand_ins], stand_ins
 
     def _stream(self, passages: np.ndarray, shelves: np.ndarray, later: np.ndarray) -> np.ndarray:
         """Index the earlier passages, and give the masks of long matches in the `later` ones."""
         text, sizes = passages["text"], self._sizes(passages)
         index = RunIndex(text[~later], sizes[~later], shelves[~later])
-        lengths = index.matching_statistics(text[later], sizes[later], shelves[later])
+        lengths = index.matching_statistics(text[later], sizes[later], shelves[later], self.window)
         long_enough = lengths[:, :MASK_BITS] >= self.window
         return long_enough @ (1 << np.arange(MASK_BITS, dtype=np.uint32))
 
@@ -146,15 +153,15 @@ def _digests(words: np.ndarray) -> np.ndarray:
     return scramble((words ^ words >> 29) @ multipliers(words.shape[1]))
 
 
-def _stand_ins(passages: np.ndarray) -> np.ndarray:
-    words = _words(passages)
-    order = np.lexsort((passages["doc"], _digests(words) ^ passages["key"] ^ passages["windows"]))
-    words = words.take(order, axis=0)
-    differs = changes(passages["key"][order], passages["windows"][order])
+def _stand_ins(
+    words: np.ndarray, keyed_digests: np.ndarray, full: np.ndarray, docs: np.ndarray
+) -> np.ndarray:
+    order = np.lexsort((docs, keyed_digests ^ full))
+    words, docs = words.take(order, axis=0), docs[order]
+    differs = changes(keyed_digests[order], full[order])
     differs[1:] |= (words[1:] != words[:-1]).any(axis=1)
-    docs = passages["doc"][order]
     later = docs > docs[run_heads(differs)]
-    stand_ins = np.empty(len(passages), np.int64)
+    stand_ins = np.empty_like(order)
     stand_ins[order] = order[run_heads(differs | changes(later))]
     return stand_ins
 
@@ -165,9 +172,9 @@ def _ranks_within(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return number - number[run_heads(changes(keys))]
 
 
-def _in_mixed_run(starts: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Whether each row's run, which begins where `starts` is true, has more than one rank."""
-    return (ranks[starts] != ranks[np.roll(starts, -1)])[np.cumsum(starts) - 1]
+def _in_mixed_run(starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each row's run, which begins where `starts` is true, ends on another value."""
+    return (values[starts] != values[np.roll(starts, -1)])[np.cumsum(starts) - 1]
 
 
 def _shelves(keys: np.ndarray, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

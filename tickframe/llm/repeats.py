@@ -60,14 +60,15 @@ def remove_repeats(
     steps = _Steps(layout, n_blocks, hot_anchor or max(2048, 4 * min(n_blocks, fan_in)))
 
     def by_target(frame: DataFrame) -> GroupedData:
-        return frame.repartition(partitions, "target").groupBy("target")
+        return frame.repartitionById(partitions, "target").groupBy("target")
 
     def match_shards(pending: DataFrame, reach: int | None) -> DataFrame:
         return by_target(pending).applyInArrow(
             lambda parcels: steps.match_in_shard(parcels, reach), PARCELS
         )
 
-    blocks = by_target(texts.withColumn("target", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))))
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")
+    blocks = by_target(texts.withColumn("target", block))
     counts = blocks.applyInArrow(lambda rows: steps.count_anchors(_Block(rows)), PARCELS)
     shared = by_target(counts).applyInArrow(lambda parcels: steps.select_shared(parcels), PARCELS)
     pending = blocks.cogroup(by_target(shared)).applyInArrow(

@@ -19,7 +19,7 @@ from tickframe.llm.arrays import changes
 # A symbol is a byte plus one; zero ends a string.
 _SYMBOL_BITS = 9
 _FIRST_SORT_DEPTH = 5
-_TELLING_LENGTH = 6
+_TELLING_LENGTH = 8
 MAX_SHELVES = 1 << (63 - _FIRST_SORT_DEPTH * _SYMBOL_BITS)
 
 
@@ -38,7 +38,7 @@ class RunIndex:
         # Runs are kept in the order of the first column: by shelf and symbol, then by row.
         runs = np.sort(transform[starts] << 32 | starts)
         self._runs = np.append(runs, MAX_SHELVES << _SYMBOL_BITS << 32)
-        self._heads, self._first_rows = np.divmod(self._runs, 1 << 32)
+        self._heads, self._first_rows = self._runs >> 32, self._runs & 0xFFFFFFFF
         self._last_rows = last_row_from[self._first_rows]
         lengths = self._last_rows - self._first_rows + 1
         self._row_shifts = np.cumsum(lengths) - lengths - self._first_rows
@@ -52,29 +52,35 @@ class RunIndex:
         return len(self._runs) - 1
 
     def matching_statistics(
-        self, patterns: np.ndarray, sizes: np.ndarray, shelves: np.ndarray
+        self, patterns: np.ndarray, sizes: np.ndarray, shelves: np.ndarray, at_least: int = 0
     ) -> np.ndarray:
         """At each position of each pattern, the longest stretch from there that its shelf holds.
 
-        The patterns are given like the indexed strings, in rows of the same width.
+        The patterns are given like the indexed strings, in rows of the same width. Each is given
+        up, leaving zeros, once no match that starts further left could be `at_least` so long.
         """
         statistics = np.zeros(patterns.shape, np.int32)
-        row, length = np.zeros((2, len(patterns)), np.int64)
-        position = np.full(len(patterns), self._top_sample)
-        first_symbols, unread = (shelves << _SYMBOL_BITS) + 1, sizes.copy()
-        for column in reversed(range(sizes.max(initial=0))):
-            live = np.flatnonzero(unread > column)
-            symbol = first_symbols[live] + patterns[live, column]
-            extended = self._extend(symbol, row[live], position[live], length[live])
-            row[live], position[live], length[live] = extended
-            statistics[live, column] = length[live]
-
+        symbols, first_symbols = patterns + np.uint16(1), shelves << _SYMBOL_BITS
+        live = np.flatnonzero(sizes)
+        column, row, length = sizes[live], np.zeros_like(live), np.zeros_like(live)
+        position = np.full_like(live, self._top_sample)
+        while len(live):
+            column = column - 1
+            symbol = first_symbols[live] + symbols[live, column]
+            row, position, length = self._extend(symbol, row, position, length)
+            statistics[live, column] = length
+            unread = (column > 0) & (length + column >= at_least)
             # Where the text before a match is all that is left of the pattern, no further step
             # can miss, so their outcome is known without taking them.
-            sure = live[(length[live] == _TELLING_LENGTH) & (position[live] >= column)]
-            before = self._text[position[sure] - column, :column]
-            sure = sure[(before == patterns[sure, :column] + np.uint16(1)).all(axis=1)]
-            statistics[sure, :column], unread[sure] = _TELLING_LENGTH + np.arange(column, 0, -1), 0
+            if len(sure := np.flatnonzero((length == _TELLING_LENGTH) & (position >= column))):
+                ahead = (column[sure, None] - np.arange(patterns.shape[1])).astype(np.int32)
+                agrees = self._text[position[sure] - column[sure], :-1] == symbols[live[sure]]
+                whole = (agrees | (ahead <= 0)).all(axis=1)
+                statistics[live[sure[whole]]] += ((ahead > 0) * (ahead + _TELLING_LENGTH))[whole]
+                unread[sure[whole]] = False
+            if not unread.all():
+                state = live, column, row, position, length
+                live, column, row, position, length = (values[unread] for values in state)
         return statistics
 
     def _extend(
@@ -85,31 +91,29 @@ class RunIndex:
         missed = np.flatnonzero((self._heads[run] != symbol) | (row > self._last_rows[run]))
         if len(missed):
             above, below = run[missed], run[missed] + 1
-            match = symbol[missed], position[missed], length[missed]
-            kept_above = self._surviving_length(above, self._last_samples[above], *match)
-            kept_below = self._surviving_length(below, self._first_samples[below], *match)
+            wanted, match = symbol[missed], (position[missed], length[missed])
+            upper, lower = self._last_samples[above], self._first_samples[below]
+            kept_above = self._surviving_length(self._heads[above] == wanted, upper, *match)
+            kept_below = self._surviving_length(self._heads[below] == wanted, lower, *match)
             up = kept_above >= kept_below
             run[missed] = np.where(up, above, below)
             row[missed] = np.where(up, self._last_rows[above], self._first_rows[below])
-            position[missed] = np.where(up, self._last_samples[above], self._first_samples[below])
+            position[missed] = np.where(up, upper, lower)
             length[missed] = np.maximum(kept_above, kept_below)
         found = length >= 0
         row = np.where(found, row + self._row_shifts[run], 0)
         return row, np.where(found, position - 1, self._top_sample), length + 1
 
     def _surviving_length(
-        self,
-        run: np.ndarray,
-        sample: np.ndarray,
-        symbol: np.ndarray,
-        position: np.ndarray,
-        length: np.ndarray,
+        self, usable: np.ndarray, sample: np.ndarray, position: np.ndarray, length: np.ndarray
     ) -> np.ndarray:
-        """How much of each match also stands at a run's `sample`; -1 if the run is of no use."""
-        reach = length.max() + 1
-        differs = self._text[sample, :reach] != self._text[position, :reach]
-        differs[np.arange(len(length)), length] = True
-        return np.where(self._heads[run] == symbol, differs.argmax(axis=1), -1)
+        """How much of each match also stands at a run's `sample`; -1 unless the run is `usable`."""
+        surviving, length = np.full(len(usable), -1), length[usable]
+        reach = length.max(initial=0) + 1
+        differs = self._text[sample[usable], :reach] != self._text[position[usable], :reach]
+        differs[:, -1] = True
+        surviving[usable] = np.minimum(differs.argmax(axis=1), length)
+        return surviving
 
 
 def _symbols_and_prefixes(
@@ -119,18 +123,19 @@ def _symbols_and_prefixes(
     count, width = strings.shape
     padded = np.zeros((count, width + _FIRST_SORT_DEPTH), np.uint16)
     padded[:, :width] = (strings + np.uint16(1)) * (np.arange(width) < sizes[:, None])
-    prefixes = shelves.astype(np.int64)[:, None]
-    for depth in range(_FIRST_SORT_DEPTH):
-        prefixes = prefixes << _SYMBOL_BITS | padded[:, depth : depth + width + 1]
     in_use = np.arange(width + 1) <= sizes[:, None]
-    return padded[:, : width + 1][in_use], prefixes[in_use]
+    prefixes = np.repeat(shelves.astype(np.int64), sizes + 1)
+    for depth in range(_FIRST_SORT_DEPTH):
+        prefixes <<= _SYMBOL_BITS
+        prefixes |= padded[:, depth : depth + width + 1][in_use]
+    return padded[:, : width + 1][in_use], prefixes
 
 
 def _sort_suffixes(prefixes: np.ndarray) -> np.ndarray:
     """The suffix array by prefix doubling. Suffixes equal up to their ends stay in order."""
     suffixes = np.argsort(prefixes, kind="stable")
     keys = prefixes[suffixes]
-    distinct = changes(keys) | (keys % (1 << _SYMBOL_BITS) == 0)
+    distinct = changes(keys) | (keys & (1 << _SYMBOL_BITS) - 1 == 0)
     rows, rank, depth = np.arange(len(keys)), np.empty(len(keys), np.int64), _FIRST_SORT_DEPTH
     while len(rows):
         rank[suffixes[rows]] = np.maximum.accumulate(np.where(distinct, rows, 0))
