@@ -36,6 +36,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
+        # A local disk is listed faster than a job can be started.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})

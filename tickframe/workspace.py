@@ -63,7 +63,8 @@ def lookup_table(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
     A larger table is left to a shuffle join, whose hot keys adaptive execution splits.
     """
     table = materialize(frame)
-    return broadcast_if_small(table, table.count(), max_rows)
+    # One task counts no further than it must, which needs no shuffle.
+    return broadcast_if_small(table, table.coalesce(1).limit(max_rows + 1).count(), max_rows)
 
 
 def broadcast_if_small(
