@@ -80,15 +80,19 @@ class PassageLayout:
         """Key passages of a single window by all their bytes, which breaks up a common anchor."""
         passages["key"] = _digests(_words(passages)) >> self._key_shift
 
-    def find_repeats(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def find_repeats(
+        self, passages: np.ndarray, only_equal: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each passage's mask of windows that an earlier document has, and its stand-in.
 
         Of equal passages, one from the earliest document and one from a later document go through
         the index; each stands in for the others of its kind, which must get the same answer.
+        With `only_equal`, passages that merely share an anchor are not compared.
         """
         words, keys, docs = _words(passages), passages["key"].copy(), passages["doc"].copy()
         digests, full = _digests(words), full_masks(passages)
         stand_ins = _stand_ins(words, digests ^ keys, full, docs)
+        keys = digests if only_equal else keys
         chosen = np.flatnonzero(stand_ins == np.arange(len(passages)))
         chosen = chosen[np.lexsort((docs[chosen], keys[chosen]))]
         # Keys with a single wording stream in a few steps, so they are kept apart from the others.

@@ -4,7 +4,7 @@ No index of a whole corpus fits one task, so the run-length index is sharded by
 
 1. Documents are dealt into blocks by id. Each block counts the anchors of its windows, and learns
    which of them occur more than once in the corpus. Only windows with such an anchor can repeat.
-2. Each block cuts out the passages with those anchors and matches them among themselves.
+2. Each block cuts out the passages with those anchors and matches its equal ones.
 3. The passages that are still open meet those of other blocks in shards by anchor. Each shard
    indexes earlier passages, streams later ones through the index, and marks the long matches.
 4. The marks return to their blocks, which drop the covered bytes.
@@ -137,14 +137,14 @@ class _Steps:
 
         anchors = self._layout.anchors(block.data, block.bounds)
         is_shared = as_numpy(pc.is_in(anchors.keys, pa.array(shared["key"])))
-        passages, open_masks, settled = self._settle(cut(anchors[is_shared]))
+        passages, open_masks, settled = self._settle(cut(anchors[is_shared]), only_equal=True)
 
         hot = np.isin(passages["key"], hot_keys)
         starts = passages["offset"][hot].astype(np.int64)
         starts = np.concatenate([starts[rows] + bit for bit, rows in set_bits(open_masks[hot])])
         windows = cut(Anchors(np.zeros_like(starts), starts, np.ones_like(starts)))
         self._layout.rekey_by_content(windows)
-        windows, _, also_settled = self._settle(windows)
+        windows, _, also_settled = self._settle(windows, only_equal=True)
         onward = self._send_on(np.concatenate([passages.compress(~hot), windows]), reach)
         return pa.concat_tables([onward, *settled, *also_settled])
 
@@ -174,9 +174,11 @@ class _Steps:
         }
         return pa.table(columns)
 
-    def _settle(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[pa.Table]]:
+    def _settle(
+        self, passages: np.ndarray, only_equal: bool = False
+    ) -> tuple[np.ndarray, np.ndarray, list[pa.Table]]:
         """The passages that stay open, their open windows, and marks and echoes for the rest."""
-        masks, stand_ins = self._layout.find_repeats(passages)
+        masks, stand_ins = self._layout.find_repeats(passages, only_equal)
         offsets, blocks = passages["offset"], passages["block"]
         open_masks = full_masks(passages) & ~masks
         is_open, stands_in = open_masks > 0, stand_ins == np.arange(len(passages))
