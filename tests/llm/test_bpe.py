@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import by_id, documents, identified, in_order, prose
 from tickframe.llm import bpe, queries
-from tickframe.llm.vocabulary import SPLIT_PATTERN, Merger, read_ranks
+from tickframe.llm.vocabulary import SPLIT_PATTERN, Merger, Splitter, read_ranks
 from tickframe.sources.tables import from_rows
 
 
@@ -70,6 +70,19 @@ def test_odd_and_very_long_texts_round_trip(spark, ranks):
         assert result[doc_id][1:] == (expected(text or ""), (text or "").encode())
 
 
+@pytest.mark.parametrize("character_class", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_classed_as_by_tiktoken(character_class):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    matched_bytes = single_pass({bytes([value]): value for value in range(256)}, character_class)
+    assert set(Splitter(character_class).split(text)) == set(bytes(matched_bytes(text)).decode())
+
+
+def test_recently_assigned_characters_move_no_boundary(spark, ranks):
+    texts = [f"{sign}'s the{sign}. " * count for sign in "՘\U00011de0" for count in (1, 30)]
+    encoded = bpe.encode(documents(spark, texts), ranks, chunk_length=40, overlap=16)
+    assert in_order(encoded, "ids") == [*map(single_pass(ranks), texts)]
+
+
 def test_long_rows_that_share_an_id_stay_apart(spark, ranks):
     rows = [(1, prose(1, 50))] * 3 + [(1, prose(2, 50)), (None, prose(1, 50))]
     encoded = bpe.encode(identified(spark, rows), ranks, chunk_length=64, overlap=32).collect()

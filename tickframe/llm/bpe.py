@@ -16,13 +16,12 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.arrays import bounded_slices
 from tickframe.llm.text import text_slices, whole_text
-from tickframe.llm.vocabulary import SPLIT_PATTERN, Merger, Speller
+from tickframe.llm.vocabulary import SPLIT_PATTERN, Merger, Speller, Splitter
 from tickframe.operators.batches import as_numpy
 
 _BYTES_AT_ONCE = 1 << 20
@@ -84,7 +83,7 @@ class _ChunkEncoder:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str, chunk_length: int, overlap: int):
         self._merger, self._speller = Merger(ranks), Speller(ranks)
-        self._pattern = regex.compile(pattern)
+        self._splitter = Splitter(pattern)
         self._chunk_length, self._overlap = chunk_length, overlap
 
     def encode_whole(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,10 +149,10 @@ class _ChunkEncoder:
 
     def _certain_pieces(self, text: str) -> list[str]:
         """The pieces of a cut-off text, less the last two, which what follows could change."""
-        return self._pattern.findall(text)[:-2]
+        return self._splitter.split(text)[:-2]
 
     def _split(self, text: str) -> pa.Array:
-        return pa.array(self._pattern.findall(text, concurrent=False), pa.string())
+        return pa.array(self._splitter.split(text), pa.string())
 
     def _merge(self, pieces_by_text: Iterator[pa.Array]) -> pa.ListArray:
         pieces = list(pieces_by_text)

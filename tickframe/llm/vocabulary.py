@@ -1,10 +1,11 @@
-"""A byte-level BPE vocabulary: merging pieces into ids, and spelling ids as bytes."""
+"""A byte-level BPE vocabulary: splitting text, merging pieces into ids, and spelling ids."""
 
 from __future__ import annotations
 
 import base64
 import heapq
 import os
+import re
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -12,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
 from tickframe.operators.batches import as_lists, as_numpy
 
@@ -20,6 +22,23 @@ DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The pre-tokeniser that goes with the 50k rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode gained after version 16.0.
+_RECENT_CHARACTERS = (
+    r"՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢"
+    r"꟱꭬꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    r"\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    r"\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    r"\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    r"\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    r"\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96"
+    r"\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5"
+    r"\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e"
+    r"\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+)
+# The single range in front spares most text the long list.
+_RECENT = re.compile(rf"[՘-\U0010ffff](?<=[{_RECENT_CHARACTERS}])")
+_UNASSIGNED = "￿"
+
 _NO_MERGE = np.iinfo(np.int32).max
 _SHORT_PIECE = 48
 
@@ -34,6 +53,23 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
+class Splitter:
+    """Finds a pattern's matches with the character classes of Unicode 16.0, as tiktoken does.
+
+    `regex` also knows later letters and numbers, which would move boundaries and so change ids.
+    It is shown an unassigned character in their place.
+    """
+
+    def __init__(self, pattern: str):
+        self._pattern = regex.compile(pattern)
+
+    def split(self, text: str) -> list[str]:
+        shown, hidden = _RECENT.subn(_UNASSIGNED, text)
+        if not hidden:
+            return self._pattern.findall(text, concurrent=False)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(shown)]
+
+
 class Merger:
     """Encodes pieces: the neighbours that spell the lowest-ranked token merge, leftmost first."""
 
