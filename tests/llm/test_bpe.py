@@ -78,7 +78,7 @@ def test_every_code_point_is_classed_as_by_tiktoken(character_class):
 
 
 def test_recently_assigned_characters_move_no_boundary(spark, ranks):
-    texts = [f"{sign}'s the{sign}. " * count for sign in "՘\U00011de0" for count in (1, 30)]
+    texts = [f"{sign}'s the{sign}. " * count for sign in "\u0558\U00011de0" for count in (1, 30)]
     encoded = bpe.encode(documents(spark, texts), ranks, chunk_length=40, overlap=16)
     assert in_order(encoded, "ids") == [*map(single_pass(ranks), texts)]
 

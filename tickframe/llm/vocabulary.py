@@ -24,8 +24,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The letters and numbers that Unicode gained after version 16.0.
 _RECENT_CHARACTERS = (
-    r"՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢"
-    r"꟱꭬꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    r"\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    r"\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
     r"\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
     r"\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
     r"\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
@@ -36,8 +36,8 @@ _RECENT_CHARACTERS = (
     r"\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
 )
 # The single range in front spares most text the long list.
-_RECENT = re.compile(rf"[՘-\U0010ffff](?<=[{_RECENT_CHARACTERS}])")
-_UNASSIGNED = "￿"
+_RECENT = re.compile(rf"[\u0558-\U0010ffff](?<=[{_RECENT_CHARACTERS}])")
+_UNASSIGNED = "\uffff"
 
 _NO_MERGE = np.iinfo(np.int32).max
 _SHORT_PIECE = 48
