@@ -11,6 +11,7 @@ import pytest
 
 from tests.llm.corpus import by_id, documents, in_order, prose
 from tickframe.llm import queries
+from tickframe.llm.bloom import BloomFilter
 from tickframe.llm.decontamination import drop_contaminated, find_contamination
 from tickframe.llm.spaced_seeds import OverlapRule
 from tickframe.sources.tables import from_rows
@@ -86,6 +87,22 @@ def test_nothing_overlaps_an_empty_benchmark(spark, limit):
     assert drop_contaminated(docs, benchmark(spark, []), max_broadcast_bytes=limit).count() == 2
 
 
+def test_the_filter_passes_all_members_and_few_strangers(spark):
+    members, strangers = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, (2, 5000))
+    frame = from_rows(spark, [(value,) for value in members.tolist()], "seed long")
+    known = BloomFilter.of(frame.repartition(3), "seed", 4 * len(members))
+    assert known.slots.nbytes == 4 * len(members)
+    assert known.may_hold(members).all() and known.may_hold(strangers).mean() < 0.01
+
+
+def test_a_crowded_filter_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr("tickframe.llm.decontamination.MAX_FILTER_BYTES", 8)
+    item = prose(1, 30)
+    docs = documents(spark, [prose(2, 80), *[f"{prose(3, 40)} {item}"] * 3])
+    found = find_contamination(docs, benchmark(spark, [(1, item)]), max_broadcast_bytes=0)
+    assert [*map(len, in_order(found, "overlaps"))] == [0, 1, 1, 1]
+
+
 def test_the_sample_corpus(spark, tables, sample_texts):
     result = by_id(queries.benchmark_overlaps(spark, tables))
     items = dict(zip(*pq.read_table(f"{tables}/benchmark.parquet").to_pydict().values()))

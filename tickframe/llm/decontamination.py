@@ -2,7 +2,8 @@
 
 The spaced seeds of both sides are joined, and every hit is verified word by word. A benchmark that
 proves small is the broadcast side of that join, so the corpus is read once and never shuffled.
-A larger one is joined by shuffle to find the pairs worth verifying. The results are the same.
+Of a larger one only a Bloom filter of bounded size is broadcast. The seeds that pass it are joined
+by shuffle, and the texts with a hit then meet their items. The results are the same.
 """
 
 from __future__ import annotations
@@ -11,16 +12,21 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tickframe.llm.bloom import BloomFilter
 from tickframe.llm.spaced_seeds import OverlapRule, SeedTable, Words
 from tickframe.llm.text import text_slices, whole_text
+from tickframe.workspace import lookup_table, materialize
 
 MAX_BROADCAST_BYTES = 4 << 20
+MAX_FILTER_BYTES = 64 << 20
 _OVERLAPS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "item_id": pa.int64()}))
 _BYTES_AT_ONCE = 1 << 17
+_FILTER_BYTES_PER_ITEM_BYTE = 4  # a text has about one seed per byte
 
 
 def find_contamination(
@@ -36,8 +42,13 @@ def find_contamination(
     nothing overlaps an empty benchmark. A repeated item counts once; equal items with different
     ids are all reported. Long texts are searched whole.
     """
-    checked = _with_overlaps(docs, benchmark, rule, max_broadcast_bytes)
-    return checked.select("row.doc_id", "overlaps")
+    items, item_bytes = _measured_items(benchmark)
+    if item_bytes <= max_broadcast_bytes:
+        return docs.select("doc_id", _join_by_broadcast(items, rule).alias("overlaps"))
+    found = _join_by_shuffle(docs, items, item_bytes, rule)
+    listed = found.groupBy("digest").agg(F.sort_array(F.collect_set("overlap")).alias("found"))
+    joined = docs.select("doc_id", _digest()).join(listed, "digest", "left")
+    return joined.select("doc_id", F.coalesce("found", F.array()).alias("overlaps"))
 
 
 def drop_contaminated(
@@ -47,21 +58,21 @@ def drop_contaminated(
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """The rows in which `find_contamination` finds nothing."""
-    checked = _with_overlaps(docs, benchmark, rule, max_broadcast_bytes)
-    return checked.where(F.size("overlaps") == 0).select("row.*")
+    items, item_bytes = _measured_items(benchmark)
+    if item_bytes <= max_broadcast_bytes:
+        return docs.where(F.size(_join_by_broadcast(items, rule)) == 0)
+    leaked = _join_by_shuffle(docs, items, item_bytes, rule).select("digest").distinct()
+    rows = docs.select(F.struct("*").alias("row"), _digest())
+    return rows.join(lookup_table(leaked), "digest", "left_anti").select("row.*")
 
 
-def _with_overlaps(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, max_broadcast_bytes: int
-) -> DataFrame:
-    rows = docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
+def _measured_items(benchmark: DataFrame) -> tuple[DataFrame, int]:
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    item_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    join = _join_by_broadcast if item_bytes <= max_broadcast_bytes else _join_by_shuffle
-    return join(rows, items, rule)
+    return items, items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
 
 
-def _join_by_broadcast(rows: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+def _join_by_broadcast(items: DataFrame, rule: OverlapRule) -> Column:
+    """The overlaps of a row's `text`."""
     shared = items.sparkSession.sparkContext.broadcast(items.toArrow().to_pydict())
 
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -71,21 +82,14 @@ def _join_by_broadcast(rows: DataFrame, items: DataFrame, rule: OverlapRule) ->
             found = [spans for part in parts for spans in _search(part, table, item_ids)]
             yield pa.array(found, _OVERLAPS)
 
-    overlaps = F.arrow_udf(search, from_arrow_type(_OVERLAPS))("text")
-    return rows.select("row", F.sort_array(F.array_distinct(overlaps)).alias("overlaps"))
-
+    overlaps = F.arrow_udf(search, from_arrow_type(_OVERLAPS))(whole_text())
+    return F.sort_array(F.array_distinct(overlaps))
 
-def _join_by_shuffle(rows: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Texts are known by their digests here, so that copies are seeded and verified only once."""
 
-    def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"], _BYTES_AT_ONCE):
-                words = Words(batch["text"][part].to_pylist())
-                seeds, places = words.seeds(rule.masks)
-                digests = batch["digest"][part].take(words.text_of(places))
-                table = pa.table({"digest": digests, "seed": seeds.view(np.int64)})
-                yield from table.group_by(table.column_names, False).aggregate([]).to_batches()
+def _join_by_shuffle(
+    docs: DataFrame, items: DataFrame, item_bytes: int, rule: OverlapRule
+) -> DataFrame:
+    """Each `overlap` with the `digest` of its text, by which copies are verified only once."""
 
     def verify(texts: pa.Array, item_texts: pa.Array, item_ids: pa.Array) -> pa.Array:
         found = [
@@ -94,21 +98,45 @@ def _join_by_shuffle(rows: DataFrame, items: DataFrame, rule: OverlapRule) -> Da
         ]
         return pa.array(found, _OVERLAPS)
 
-    def seeds(texts: DataFrame) -> DataFrame:
-        return texts.select("digest", "text").mapInArrow(seed, "digest binary, seed long")
+    texts = docs.select(_digest(), whole_text().alias("text"))
+    items = items.distinct().select(_digest(), "item_id", "text")
+    item_seeds = materialize(_seeds(items, rule))
+    filter_bytes = min(_FILTER_BYTES_PER_ITEM_BYTE * item_bytes, MAX_FILTER_BYTES)
+    known = BloomFilter.of(item_seeds, "seed", filter_bytes)
+    likely = _seeds(texts, rule, docs.sparkSession.sparkContext.broadcast(known))
 
-    digest = F.unhex(F.sha2("text", 256)).substr(1, 16)
-    rows, items = rows.withColumn("digest", digest), items.distinct().withColumn("digest", digest)
-    texts = rows.select("digest", "text").distinct()
     as_item = {"digest": "item_digest", "text": "item_text"}
-    hits = seeds(texts).join(seeds(items).withColumnsRenamed(as_item), "seed")
-    pairs = hits.select("digest", "item_digest").distinct()
-    pairs = pairs.join(items.withColumnsRenamed(as_item), "item_digest").join(texts, "digest")
+    hits = likely.join(item_seeds.withColumnsRenamed(as_item), "seed")
+    pairs = materialize(hits.select("digest", "item_digest").distinct())
+    suspects = texts.join(lookup_table(pairs.select("digest").distinct()), "digest", "left_semi")
+    pairs = pairs.join(items.withColumnsRenamed(as_item), "item_digest")
     verified = F.arrow_udf(verify, from_arrow_type(_OVERLAPS))("text", "item_text", "item_id")
-    overlaps = pairs.select("digest", F.explode(verified).alias("overlap"))
-    found = overlaps.groupBy("digest").agg(F.sort_array(F.collect_set("overlap")).alias("found"))
-    joined = rows.join(found, "digest", "left")
-    return joined.select("row", F.coalesce("found", F.array()).alias("overlaps"))
+    checked = pairs.join(suspects.distinct(), "digest").select("digest", verified.alias("verified"))
+    return materialize(checked).select("digest", F.explode("verified").alias("overlap"))
+
+
+def _seeds(
+    texts: DataFrame, rule: OverlapRule, wanted: Broadcast[BloomFilter] | None = None
+) -> DataFrame:
+    """Each text's `digest` with each of its seeds, or only with those that may be `wanted`."""
+
+    def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"], _BYTES_AT_ONCE):
+                words = Words(batch["text"][part].to_pylist())
+                seeds, places = words.seeds(rule.masks)
+                kept = wanted.value.may_hold(seeds) if wanted else slice(None)
+                digests = batch["digest"][part].take(words.text_of(places[kept]))
+                table = pa.table({"digest": digests, "seed": seeds[kept].view(np.int64)})
+                yield from table.group_by(table.column_names, False).aggregate([]).to_batches()
+
+    return texts.select("digest", "text").mapInArrow(seed, "digest binary, seed long")
+
+
+def _digest() -> Column:
+    """Never null, so that joins infer no filter that would hash each text a second time."""
+    digest = F.unhex(F.sha2(whole_text(), 256)).substr(1, 16)
+    return F.coalesce(digest, F.lit(b"")).alias("digest")
 
 
 def _search(texts: list[str], table: SeedTable, item_ids: Sequence[int | None]) -> list[list]:
