@@ -1,8 +1,9 @@
 """Connected components of a graph too large for one machine.
 
 Large-star and small-star steps alternate (Kiveris et al., 2014). Both are a partial aggregate and
-a join, so a node with very many neighbours is split by adaptive execution. Between the steps each
-task collapses the links that it holds, which cuts the number of steps sharply.
+a join. The aggregate is checkpointed, for only then can adaptive execution split the join at a node
+with very many neighbours. Between the steps each task collapses the links that it holds, which cuts
+the number of steps sharply.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         links = materialize(links.coalesce(tasks).mapInArrow(collapse, LINKS))
         if _only_stars(links):
             return links
-        links = _small_star(_large_star(links))
+        links = _small_star(materialize(_large_star(links)))
 
 
 def spanning_stars(
@@ -76,14 +77,14 @@ def _only_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end on to that node's own smallest neighbour."""
-    smallest = links.groupBy(F.col("node").alias("lower")).agg(_smallest_root())
+    smallest = materialize(links.groupBy(F.col("node").alias("lower")).agg(_smallest_root()))
     moved = links.join(smallest, F.col("root") == F.col("lower"), "left")
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
-    joined = links.join(links.groupBy("node").agg(_smallest_root()), "node")
+    joined = links.join(materialize(links.groupBy("node").agg(_smallest_root())), "node")
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("smallest").alias("root"))
 

@@ -47,7 +47,7 @@ def find_contamination(
         return docs.select("doc_id", _join_by_broadcast(items, rule).alias("overlaps"))
     found = _join_by_shuffle(docs, items, item_bytes, rule)
     listed = found.groupBy("digest").agg(F.sort_array(F.collect_set("overlap")).alias("found"))
-    joined = docs.select("doc_id", _digest()).join(listed, "digest", "left")
+    joined = docs.select("doc_id", _digest()).join(materialize(listed), "digest", "left")
     return joined.select("doc_id", F.coalesce("found", F.array()).alias("overlaps"))
 
 

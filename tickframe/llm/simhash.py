@@ -57,7 +57,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     marked = docs.select("doc_id", simhash(text_bytes(), shingle_words).alias("fingerprint"))
     marked = materialize(marked)
     members = _members(marked, F.col("doc_id"), max_distance)
-    firsts = members.groupBy("root").agg(F.min("first").alias("component_id"))
+    # Without this checkpoint, adaptive execution could not split the join at a giant component.
+    firsts = materialize(members.groupBy("root").agg(F.min("first").alias("component_id")))
     labelled = marked.join(members.join(firsts, "root"), "fingerprint")
     return labelled.select("doc_id", "fingerprint", "component_id")
 

@@ -3,7 +3,8 @@
 Trust flows along links from trusted seeds, as in TrustRank (Gyöngyi et al., 2004). Distrust flows
 against them from blocked seeds, because a host chooses whom it links to but not who links to it
 (Krishnan and Raj, 2006). Both are personalised PageRank, and they are computed side by side.
-Pages are aggregated by host before any shuffle, so a dominant host is one node like any other.
+Pages are aggregated by host before any shuffle. Such aggregates are checkpointed before they are
+joined back, for only then can adaptive execution split the join at a dominant host.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def filter_urls(
     """
     located = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     ruled = materialize(_apply_rules(located, rules))
-    scores = propagate(host_links(pages), _seeds(ruled), damping, tolerance)
+    scores = materialize(propagate(host_links(pages), _seeds(ruled), damping, tolerance))
     trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
     suspect = (distrust >= min_distrust) & (distrust > trust)
     verdict = F.coalesce("verdict", F.when(suspect, BLOCK).otherwise(ALLOW))
@@ -86,7 +87,7 @@ def propagate(
     node = ["verdict", "host"]
     both = F.array(channel(ALLOW, "source", "target"), channel(BLOCK, "target", "source"))
     channels = materialize(links).select(F.inline(both))
-    shares = channels.groupBy(*node).agg((damping / F.count("*")).alias("share"))
+    shares = materialize(channels.groupBy(*node).agg((damping / F.count("*")).alias("share")))
     channels = materialize(channels.join(shares, node))
 
     one, nothing = F.lit(1.0), F.lit(0.0)
