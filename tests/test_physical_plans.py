@@ -57,6 +57,13 @@ def test_chained_scans_share_one_shuffle(plan, query):
     assert len(shuffle_keys(plan(query))) == 1
 
 
+def test_exchange_times_are_repaired_without_joining_ticks_to_ticks(plan):
+    text = plan(futures.repair_exchange_times)
+    keys = sorted(re.sub(r"#\d+", "", keys) for keys in shuffle_keys(text))
+    assert keys == ["file_date", "file_date, symbol"]  # the days' starts, and the ticks
+    assert len(re.findall(r"\) \w+Join", text)) == 1
+
+
 def test_enrichment_needs_no_shuffle(plan):
     assert shuffle_keys(plan(futures.enrich_futures)) == []
 

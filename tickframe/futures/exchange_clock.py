@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import DAY, MILLISECOND, date_label, elapsed, shift_time
-from tickframe.futures.contracts import CONTRACT_DAY, unique_messages
+from tickframe.futures.contracts import CONTRACT_DAY, MESSAGE_KEY, unique_messages
 from tickframe.markets import FUTURES
+from tickframe.operators.blocks import Groups
+from tickframe.operators.scan import previous, scan
 
 NUDGE = 500 * MILLISECOND
 
@@ -63,15 +65,26 @@ def claims(ticks: DataFrame, series: Sequence[str], *values: str) -> DataFrame:
 
 
 def repair_exchange_times(ticks: DataFrame, tolerance: int = 0) -> DataFrame:
-    """Every distinct message with its final time, and whether it was rolled, nudged and kept."""
-    rolled = roll_overnight(unique_messages(ticks), day_starts(ticks), tolerance)
-    winner = F.max("seq").over(Window.partitionBy(*CONTRACT_DAY, "ts"))
-    outcomes = claims(rolled, CONTRACT_DAY).select(
-        "file_date", "seq", "nudged", (F.col("seq") == winner).alias("kept")
-    )
-    return (
-        rolled.join(outcomes, ["file_date", "seq"], "left")
-        .fillna({"nudged": True, "kept": False})
-        .withColumn("ts", shift_time("ts", F.when(F.col("nudged"), NUDGE).otherwise(0)))
-        .select("seq", "file_date", "symbol", "exchange_time", "ts", "rolled", "nudged", "kept")
+    """Every distinct message with its final time, and whether it was rolled, nudged and kept.
+
+    All steps share one shuffle, unless a contract's day is so large that it is cut into blocks.
+    """
+    contracts = Groups.measure(ticks, CONTRACT_DAY)
+    repeats_time = F.col("ts").eqNullSafe(F.col("before"))
+
+    def with_time_before(rows: DataFrame, among_equals: str) -> DataFrame:
+        ordered = scan(contracts.share(rows), CONTRACT_DAY, ["ts", among_equals], contracts)
+        return ordered.running(before=previous("ts")).rows
+
+    messages = unique_messages(contracts.gather(ticks.select(*MESSAGE_KEY, "seq")))
+    rolled = roll_overnight(messages, day_starts(ticks), tolerance)
+    columns = ["seq", *CONTRACT_DAY, "exchange_time", "ts", "rolled"]
+    moved = with_time_before(rolled.select(*columns), "seq").withColumns(
+        {
+            "nudged": repeats_time,
+            "ts": shift_time("ts", F.when(repeats_time, NUDGE).otherwise(0)),
+            "last_first": F.bitwise_not("seq"),
+        }
     )
+    final = with_time_before(moved.drop("before"), "last_first")
+    return final.select(*columns, "nudged", (~repeats_time).alias("kept"))
