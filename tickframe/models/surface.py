@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.clock import MINUTE
 from tickframe.functions.columns import last_by
+from tickframe.operators.batches import as_lists, as_numpy
 from tickframe.options.smile import (
     MIN_STRIKES,
     MONEYNESS_GRID,
@@ -35,6 +36,7 @@ _MAX_RHO = 0.99
 _SEARCH_POINTS = 7
 _SEARCH_ZOOMS = 6
 _THETA_STEPS = 4
+_SNAPSHOTS_AT_ONCE = 32
 _FIT = "rho double, eta double, thetas array<double>, mean_error double"
 
 
@@ -88,48 +90,85 @@ def total_variance(k, theta, rho, eta):
     return theta / 2 * (1 + rho * reach + ((reach + rho) ** 2 + 1 - rho**2) ** 0.5)
 
 
+class _Quotes:
+    """The quotes of some snapshots end to end. A slice is a snapshot's quotes of one expiry."""
+
+    def __init__(self, years: pa.Array, k: pa.Array, vols: pa.Array):
+        self.years, self.k, self.vols = (as_numpy(lists.flatten()) for lists in (years, k, vols))
+        self.sizes = as_numpy(years.value_lengths())
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.snapshot = np.repeat(np.arange(len(self.sizes)), self.sizes)
+
+        slice_starts = np.union1d(self.starts, np.flatnonzero(np.diff(self.years)) + 1)
+        self._slice_sizes = np.diff(slice_starts, append=len(self.years))
+        self.n_terms = np.bincount(self.snapshot[slice_starts])
+        self.has_term = np.arange(self.n_terms.max()) < self.n_terms[:, None]
+        self.term = np.repeat(self.has_term.nonzero()[1], self._slice_sizes)
+        self.term_sizes = self._by_term(self._slice_sizes)
+
+    def term_medians(self, values: np.ndarray) -> np.ndarray:
+        """From rows of one value per quote, each row's medians by snapshot and expiry."""
+        sizes, slices = self._slice_sizes, np.arange(len(self._slice_sizes))
+        padded = np.full((len(values), len(sizes), sizes.max()), np.inf)
+        padded[:, np.arange(sizes.max()) < sizes[:, None]] = values
+        padded.sort()
+        low, high = padded[:, slices, (sizes - 1) // 2], padded[:, slices, sizes // 2]
+        return self._by_term((low + high) / 2)
+
+    def _by_term(self, by_slice: np.ndarray) -> np.ndarray:
+        table = np.zeros(by_slice.shape[:-1] + self.has_term.shape)
+        table[..., self.has_term] = by_slice
+        return table
+
+
 def _calibrate_all(years: pa.Array, k: pa.Array, vols: pa.Array) -> pa.Array:
-    snapshots = zip(*(lists.to_numpy(zero_copy_only=False) for lists in (years, k, vols)))
-    return pa.array([_calibrate(*quotes) for quotes in snapshots])
+    starts = range(0, len(years), _SNAPSHOTS_AT_ONCE)
+    parts = (slice(start, start + _SNAPSHOTS_AT_ONCE) for start in starts)
+    return pa.concat_arrays([_calibrate(_Quotes(years[p], k[p], vols[p])) for p in parts])
+
 
+def _calibrate(quotes: _Quotes) -> pa.StructArray:
+    """Search rho and eta, the latter as a share of its limit, on ever finer grids.
 
-def _calibrate(years: np.ndarray, k: np.ndarray, vols: np.ndarray) -> dict:
-    """Search rho and eta, the latter as a share of its limit, on ever finer grids."""
-    _, term = np.unique(years, return_inverse=True)
+    All snapshots are searched at once. Arrays have a row per point of the grid.
+    """
     steps = np.linspace(-1, 1, _SEARCH_POINTS)
-    best_rho, best_share, span = 0.0, 0.5, 1.0
+    rho_steps, share_steps = (grid.reshape(-1, 1) for grid in np.meshgrid(steps, steps))
+    snapshots, own = np.arange(len(quotes.sizes)), quotes.snapshot
+    best_rho, best_share, span = np.zeros(len(snapshots)), np.full(len(snapshots), 0.5), 1.0
     for _ in range(_SEARCH_ZOOMS):
-        rho, share = np.meshgrid(
-            np.clip(best_rho + steps * span, -_MAX_RHO, _MAX_RHO),
-            np.clip(best_share + steps * span / 2, 0, 1),
-        )
-        rho, share = rho.reshape(-1, 1), share.reshape(-1, 1)
+        rho = np.clip(best_rho + rho_steps * span, -_MAX_RHO, _MAX_RHO)
+        share = np.clip(best_share + share_steps * span / 2, 0, 1)
         eta = share * 2 / np.sqrt(1 + np.abs(rho))
-        thetas = _term_variances(term, k, vols**2 * years, rho, eta)
-        model = np.sqrt(total_variance(k, thetas[:, term], rho, eta) / years)
-        errors = np.abs(model - vols).mean(axis=1)
-        best = errors.argmin()
-        best_rho, best_share, span = rho[best, 0], share[best, 0], span / 2
-    return dict(rho=best_rho, eta=eta[best, 0], thetas=thetas[best], mean_error=errors[best])
-
-
-def _term_variances(
-    term: np.ndarray, k: np.ndarray, quoted: np.ndarray, rho: np.ndarray, eta: np.ndarray
-) -> np.ndarray:
+        shape = rho[:, own], eta[:, own]
+        thetas = _term_variances(quotes, *shape)
+        variances = total_variance(quotes.k, thetas[:, own, quotes.term], *shape)
+        misses = np.abs(np.sqrt(variances / quotes.years) - quotes.vols)
+        errors = np.add.reduceat(misses, quotes.starts, axis=1) / quotes.sizes
+        best = errors.argmin(axis=0), snapshots
+        best_rho, best_share, span = rho[best], share[best], span / 2
+    best_thetas = as_lists(quotes.n_terms, thetas[best][quotes.has_term])
+    columns = [best_rho, eta[best], best_thetas, errors[best]]
+    return pa.StructArray.from_arrays(columns, ["rho", "eta", "thetas", "mean_error"])
+
+
+def _term_variances(quotes: _Quotes, rho: np.ndarray, eta: np.ndarray) -> np.ndarray:
     """For each candidate shape, each expiry's theta: the median that its quotes imply, in order."""
-    implied = np.broadcast_to(quoted, (len(rho), len(quoted)))
+    implied = quoted = quotes.vols**2 * quotes.years
     for _ in range(_THETA_STEPS):
-        implied = implied * quoted / total_variance(k, implied, rho, eta)
-    counts = np.bincount(term)
-    medians = [np.median(implied[:, term == i], axis=1) for i in range(len(counts))]
-    return _isotonic(np.column_stack(medians), counts)
+        implied = implied * quoted / total_variance(quotes.k, implied, rho, eta)
+    return _isotonic(quotes.term_medians(implied), quotes.term_sizes)
 
 
 def _isotonic(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The nearest non-decreasing sequence to each row, by the max-min formula."""
+    """The nearest non-decreasing sequences along the last axis, by the max-min formula.
+
+    The weights are counts, and zeros at the end mark padding.
+    """
     result = np.full(values.shape, -np.inf)
-    for start in range(len(weights)):
-        means = np.cumsum((values * weights)[:, start:], axis=1) / np.cumsum(weights[start:])
-        lowest_ahead = np.minimum.accumulate(means[:, ::-1], axis=1)[:, ::-1]
-        result[:, start:] = np.maximum(result[:, start:], lowest_ahead)
+    for start in range(values.shape[-1]):
+        totals = np.maximum(np.cumsum(weights[..., start:], axis=-1), 1)
+        means = np.cumsum((values * weights)[..., start:], axis=-1) / totals
+        lowest_ahead = np.minimum.accumulate(means[..., ::-1], axis=-1)[..., ::-1]
+        result[..., start:] = np.maximum(result[..., start:], lowest_ahead)
     return result
