@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import base64
+import random
+import re
+import string
 import zlib
 from collections import Counter
 
@@ -8,7 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import SYLLABLES, by_id, documents, in_order, prose
 from tickframe.llm import queries
-from tickframe.llm.language import Profiles, identify_languages, keep_identified, learn_profiles
+from tickframe.llm.language import (
+    Profiles,
+    identify_languages,
+    keep_identified,
+    learn_profiles,
+    typical_scores,
+)
 from tickframe.llm.tables import read_documents
 from tickframe.sources.tables import from_rows
 
@@ -67,6 +77,33 @@ def test_the_filter_keeps_recognised_texts(spark, profiles):
     assert set(in_order(identify_languages(docs, Profiles({}, SIZE)), "lang_pred")) == {"und"}
 
 
+def test_typical_scores_count_the_texts_that_agree_with_their_label(spark, profiles):
+    agreeing = [prose(7, 80), prose(8, 20), prose(8, 20)]
+    rows = [("en", text) for text in [*agreeing, prose(7, 80, "ru"), None, ""]]
+    rows += [(None, prose(9, 80)), ("de", prose(9, 80))]
+    labelled = from_rows(spark, rows, "lang string, text string")
+    scores = in_order(identify_languages(documents(spark, agreeing), profiles), "score")
+    assert typical_scores(labelled, profiles) == pytest.approx({"en": sum(scores) / 3}, abs=1e-6)
+    assert typical_scores(labelled.limit(0), profiles) == {}
+
+
+def test_the_calibrated_bar_drops_letter_noise_and_no_sample_text(spark, tables, capsys):
+    corpus, chance = read_documents(spark, tables), random.Random(1)
+    learned = learn_profiles(corpus)
+    typical = typical_scores(corpus, learned)
+    # Encoded data and random words, made up for the test.
+    words = ("".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(200))
+    noise = documents(spark, [base64.b64encode(chance.randbytes(900)).decode(), " ".join(words)])
+    assert keep_identified(noise, learned).count() == 2
+    assert keep_identified(noise, learned, typical={"unlearned": 1.0}).count() == 2
+    assert keep_identified(noise, learned, typical=typical).count() == 0
+
+    kept = keep_identified(corpus, learned, typical=typical)
+    assert kept.count() == corpus.count()
+    kept.explain()
+    assert len(re.findall(r"guess\(", capsys.readouterr().out)) == 1
+
+
 def test_held_out_accuracy(spark, tables):
     labels = read_documents(spark, tables).select("doc_id", "lang")
     rows = queries.language_id(spark, tables).join(labels, "doc_id").collect()

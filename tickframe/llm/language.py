@@ -68,19 +68,43 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return guessed.select("doc_id", "guess.*")
 
 
+def typical_scores(labelled: DataFrame, profiles: Profiles) -> dict[str, float]:
+    """Each language's mean score, over every `text` that is labelled so and identified so.
+
+    A language without such a text is left out. Repeated rows count each time.
+    """
+    guess = nearest_language(whole_text(), profiles).alias("guess")
+    guessed = labelled.where(F.col("lang").isNotNull()).select("lang", guess)
+    # Decimals add up alike in any order, so a rerun sets the very same bar.
+    agreed = F.when(F.col("guess.lang_pred") == F.col("lang"), F.col("guess.score"))
+    means = guessed.groupBy("lang").agg(F.avg(agreed.cast("decimal(7,6)")).cast("double"))
+    return {lang: mean for lang, mean in means.collect() if mean is not None}
+
+
 def keep_identified(
     docs: DataFrame,
     profiles: Profiles,
     languages: Sequence[str] | None = None,
     min_score: float = 0.1,
+    typical: Mapping[str, float] | None = None,
+    min_share: float = 0.4,
 ) -> DataFrame:
     """The rows that score at least `min_score` in one of `languages` (default: any learned one).
 
+    `min_score` turns away foreign scripts, but random letters of a known script get past it, and
+    no higher bar suits every language. So a text must also reach `min_share` of its language's
+    `typical` score, if that is given. This bar is lower in proportion for a text too short to fill
+    a profile, whose score is weaker evidence. A score right on a bar passes.
+
     Texts without letters always go. Without any profile nothing else can be judged, so it stays.
     """
     guess = nearest_language(whole_text(), profiles)
     wanted = guess.lang_pred.isin(*(profiles.grams if languages is None else languages))
-    return docs.where(wanted & (guess.score >= min_score) if profiles.grams else guess.n_grams > 0)
+    bar = F.lit(min_score)
+    if typical:
+        usual = F.map_from_arrays(F.lit([*typical]), F.lit([*typical.values()]))[guess.lang_pred]
+        bar = F.greatest(bar, min_share * usual * guess.n_grams / profiles.size)
+    return docs.where(wanted & (guess.score >= bar) if profiles.grams else guess.n_grams > 0)
 
 
 def nearest_language(text: Column, profiles: Profiles) -> Column:
