@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickframe.llm import bpe
 from tickframe.llm.credentials import redact_secrets
 from tickframe.llm.decontamination import drop_contaminated
-from tickframe.llm.language import keep_identified, learn_profiles
+from tickframe.llm.language import keep_identified, learn_profiles, typical_scores
 from tickframe.llm.simhash import drop_near_duplicates
 from tickframe.llm.tables import read_corpus_table, read_documents, use_small_batches
 from tickframe.llm.vocabulary import read_ranks
@@ -20,12 +20,14 @@ from tickframe.workspace import fresh_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that resemble none of the labelled languages, as null and letterless ones do.
+    """Drop texts that resemble none of the labelled languages.
 
+    Those are null and letterless texts, foreign scripts, and letter noise such as encoded data.
     A document needs no label of its own to stay. If none has one, all texts with letters stay.
     """
     use_small_batches(spark)
-    return keep_identified(docs, learn_profiles(docs))
+    profiles = learn_profiles(docs)
+    return keep_identified(docs, profiles, typical=typical_scores(docs, profiles))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
