@@ -65,6 +65,13 @@ def test_links_connect_what_all_pairs_would(spark, tile_size):
     assert {value: roots.get(value, value) for value in prints} == expected
 
 
+def test_links_are_stored_so_that_no_retry_can_change_them(spark, capsys):
+    links = hamming_links(from_rows(spark, [(0,), (1,), (3,)], "fingerprint long"), 4)
+    links.distinct().explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    assert sorted(connected_components(links).collect()) == [(1, 0), (3, 0)]
+
+
 def test_components_spread_over_many_tasks(spark):
     path = random.Random(1).sample(range(400), 400)
     pairs = [*zip(path, path[1:]), *((2000, leaf) for leaf in range(1000, 1300))]

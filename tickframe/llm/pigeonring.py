@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickframe.llm.arrays import spread
 from tickframe.llm.components import LINKS, spanning_stars
 from tickframe.operators.batches import as_numpy
-from tickframe.workspace import lookup_table
+from tickframe.workspace import lookup_table, materialize
 
 _KEYS_PER_TASK = 1_000_000
 
@@ -82,6 +82,9 @@ def hamming_links(
 
     A bucket beyond `tile_size` is split by hash, and each two of its parts make one tile, so no
     task holds a whole large bucket. Tasks emit spanning stars, never all the pairs of a clique.
+
+    Which stars a task emits depends on the order in which its rows arrive. The links are therefore
+    checkpointed: after a lost executor, a shuffle could mix two attempts and break a component.
     """
     ring = Ring(max_distance, key_segments)
     fingerprint = F.col("fingerprint")
@@ -105,4 +108,5 @@ def hamming_links(
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return spanning_stars(pair for batch in batches for pair in ring.close_pairs(batch))
 
-    return tiles.where(F.size("members") > 1).select("chain", "members").mapInArrow(link, LINKS)
+    shared = tiles.where(F.size("members") > 1).select("chain", "members")
+    return materialize(shared.mapInArrow(link, LINKS))
