@@ -51,8 +51,11 @@ class Parcel:
         return pa.table(columns)
 
     def receive(self, parcels: pa.Table) -> np.ndarray:
-        """All records of this kind in some rows with the schema `PARCELS`."""
-        packed = parcels["records"].filter(pc.equal(parcels["kind"], self.kind)).to_pylist()
+        """All records of this kind in some rows with the schema `PARCELS`.
+
+        Their order does not depend on that of the rows, so a retried task gives the same output.
+        """
+        packed = sorted(parcels["records"].filter(pc.equal(parcels["kind"], self.kind)).to_pylist())
         counts = [zstandard.frame_content_size(frame) // self.dtype.itemsize for frame in packed]
         raw = np.empty((sum(counts), self.dtype.itemsize), np.uint8)
         decompress = zstandard.ZstdDecompressor().decompress

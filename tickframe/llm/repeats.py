@@ -37,6 +37,7 @@ def remove_repeats(
     block_bytes: int = 8 << 20,
     fan_in: int = 16_384,
     hot_anchor: int | None = None,
+    max_tasks: int = 65_536,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_bytes`, the `removed` byte spans and the `kept` bytes.
 
@@ -47,7 +48,8 @@ def remove_repeats(
 
     The other arguments shape only the plan. A task holds about `block_bytes` of text, or one
     document if that is longer, and needs up to twenty times as much memory. `fan_in` blocks are
-    merged at a time. An anchor is dealt out by window beyond `hot_anchor` occurrences.
+    merged at a time. An anchor is dealt out by window beyond `hot_anchor` occurrences. With more
+    blocks than `max_tasks`, each task works through several, one after the other.
     """
     if fan_in < 2:
         raise ValueError("at least two blocks must be merged at a time")
@@ -55,7 +57,7 @@ def remove_repeats(
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = max(spark.sparkContext.defaultParallelism, -(-total_bytes // block_bytes))
-    partitions = max(n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = max(min(n_blocks, max_tasks), int(spark.conf.get("spark.sql.shuffle.partitions")))
     layout = PassageLayout(min_length, key_bits=min(64, total_bytes.bit_length() + 4))
     steps = _Steps(layout, n_blocks, hot_anchor or max(2048, 4 * min(n_blocks, fan_in)))
 
