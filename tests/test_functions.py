@@ -129,3 +129,11 @@ def test_spline_passes_through_its_knots_and_is_flat_outside(spark):
     assert hump == pytest.approx([0, 0, 0.6875, 1, 0, 0, 0])
     assert jagged == pytest.approx([3, 3, -1, 4, 1, 5, 5])
     assert short is None and empty is None
+
+
+def test_arrival_order_follows_time_and_then_any_seq(spark):
+    times = [datetime(year, 1, 1, tzinfo=UTC) for year in (1900, 1970, 2017, 9999)]
+    times += [time.replace(microsecond=1) for time in times]
+    ticks = sorted((time, seq) for time in times for seq in (-(2**63), -1, 0, 2**63 - 1))
+    keys = evaluate(spark, clock.arrival_order(), "local_time timestamp, seq bigint", ticks)
+    assert keys == sorted(set(keys))

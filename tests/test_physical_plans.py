@@ -68,6 +68,10 @@ def test_enrichment_needs_no_shuffle(plan):
     assert shuffle_keys(plan(futures.enrich_futures)) == []
 
 
+def test_bars_are_aggregated_without_sorting_the_ticks(plan):
+    assert "SortAggregate" not in plan(futures.minute_bars)
+
+
 def test_panels_of_small_days_are_shuffled_only_by_day(plan):
     text = plan(futures.stack_panel)
     assert all(re.fullmatch(r"file_date#\d+", keys) for keys in shuffle_keys(text))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -62,3 +64,11 @@ def market_time(time: ColumnLike, zone: str) -> Column:
 def date_label(time: ColumnLike, zone: str) -> Column:
     """The date in `zone` at the instant `time`, as YYYYMMDD."""
     return F.translate(market_time(time, zone).cast("date").cast("string"), "-", "")
+
+
+def arrival_order() -> Column:
+    """One number that sorts ticks by `local_time`, then by `seq`.
+
+    Unlike a struct of the two, it has a fixed width, so aggregates on it need no sort.
+    """
+    return F.unix_micros("local_time").cast("decimal(19,0)") * F.lit(Decimal(2**64)) + F.col("seq")

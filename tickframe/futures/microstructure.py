@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.clock import MINUTE, SECOND, elapsed, floor_time
+from tickframe.functions.clock import MINUTE, SECOND, arrival_order, elapsed, floor_time
 from tickframe.functions.quotes import (
     WIDE_SPREAD_TICKS,
     has_trade,
@@ -26,15 +26,6 @@ from tickframe.workspace import lookup_table
 
 BAR = [*CONTRACT_DAY, "minute_start"]
 
-# How two parts of the same bar combine. `opening` and `closing` sort by time, then `seq`.
-_BAR_PARTS = {
-    "ticks": F.sum,
-    "opening": F.min,
-    "high_wmid": F.max,
-    "low_wmid": F.min,
-    "closing": F.max,
-    "top_volume": F.max,
-}
 _SAME_PRICE = 1e-6
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -66,26 +57,34 @@ def symbol_series(ticks: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def bar_parts(ticks: DataFrame, specs: DataFrame) -> DataFrame:
-    """Each tick as a bar of its own, ready for `merge_bars`."""
-    point = F.when(F.col("wmid").isNotNull(), F.struct("local_time", "seq", "wmid"))
+    """Each tick as a bar of its own, ready for `merge_bars`.
+
+    `opened` and `closed` are the `arrival_order` of a bar's first and last tick with a price.
+    """
+    arrived = F.when(F.col("wmid").isNotNull(), arrival_order())
     return with_wmid(ticks, specs).select(
         *CONTRACT_DAY,
         floor_time("local_time", MINUTE).alias("minute_start"),
         F.lit(1).cast("bigint").alias("ticks"),
-        point.alias("opening"),
-        F.col("wmid").alias("high_wmid"),
-        F.col("wmid").alias("low_wmid"),
-        point.alias("closing"),
+        *(arrived.alias(name) for name in ("opened", "closed")),
+        *(F.col("wmid").alias(f"{name}_wmid") for name in ("open", "high", "low", "close")),
         F.col("volume").alias("top_volume"),
     )
 
 
 def merge_bars(parts: DataFrame) -> DataFrame:
     """Combine parts into one row per bar. The result can be merged again with later parts."""
-    merged = parts.groupBy(*BAR).agg(*(merge(n).alias(n) for n, merge in _BAR_PARTS.items()))
-    return merged.withColumns(
-        {"open_wmid": F.col("opening.wmid"), "close_wmid": F.col("closing.wmid")}
-    )
+    merged = {
+        "ticks": F.sum("ticks"),
+        "opened": F.min("opened"),
+        "closed": F.max("closed"),
+        "open_wmid": F.min_by("open_wmid", "opened"),
+        "high_wmid": F.max("high_wmid"),
+        "low_wmid": F.min("low_wmid"),
+        "close_wmid": F.max_by("close_wmid", "closed"),
+        "top_volume": F.max("top_volume"),
+    }
+    return parts.groupBy(*BAR).agg(*(value.alias(name) for name, value in merged.items()))
 
 
 def bar_prices(bars: DataFrame, *others: str) -> DataFrame:
