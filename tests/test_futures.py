@@ -9,7 +9,10 @@ from tickframe.functions.clock import SECOND
 from tickframe.futures import contagion, contracts, features, jumps, leaders, panels
 from tickframe.futures.exchange_clock import repair_exchange_times
 from tickframe.markets import OFFSETS_MS
+from tickframe.operators.blocks import MAX_GROUP_ROWS
+from tickframe.session import setting
 from tickframe.sources.tables import SCHEMAS, from_rows, read_ticks_and_specs
+from tickframe.workspace import materialize
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +103,8 @@ def test_direct_features_equal_those_from_panels(spark, awkward_tables):
     moves = features.moves_from_prices(panels.session_prices(ticks, specs))
     assert_matches_definition(moves, awkward_tables, "feature_dataset")
     matrix = features.WideMoves.from_ticks(ticks, specs).table().toArrow()
-    widened = features.wide_tables(moves, contracts.known_products(specs), {"all": OFFSETS_MS})
+    long, products = features.LongMoves.measure(moves), contracts.known_products(specs)
+    widened = features.wide_tables(long, products, {"all": OFFSETS_MS})
     assert_same_rows(matrix, widened["all"].toArrow())
 
     rebar = moves.where(F.col("product") == "rb").select("ts", "past_5000", "level", "future_5000")
@@ -108,6 +112,23 @@ def test_direct_features_equal_those_from_panels(spark, awkward_tables):
     assert_same_rows(wide.drop_null(), rebar.dropna().toArrow())
 
 
+def test_a_large_day_is_widened_by_many_tasks_with_every_moment_whole(spark):
+    moves = spark.range(60_000).selectExpr(
+        "DATE '2017-03-01' AS file_date",
+        "'20170301' AS trade_date",
+        "0 AS session",
+        "timestamp_micros(id div 2) AS ts",
+        "if(id % 2 = 0, 'cu', 'rb') AS product",
+        *(f"double(id) AS {features.move_name(offset)}" for offset in OFFSETS_MS),
+    )
+    stored = features.LongMoves.measure(materialize(moves))
+    with setting(spark, MAX_GROUP_ROWS, 1_000):
+        wide = features.wide_tables(stored, ["cu", "rb"], {"now": [0]})
+    assert wide["now"].where("rb = cu + 1").count() == wide["now"].count() == 30_000
+    by_task = wide["now"].groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in by_task.collect()) < 8_000
+
+
 @pytest.mark.parametrize(("products", "price"), [(600, 100.0), (0, None)])
 def test_panels_take_any_number_of_specifications(spark, products, price):
     codes = ["rb", *(f"{chr(0x4E00 + number)}x" for number in range(products))][:products]
@@ -116,7 +137,8 @@ def test_panels_take_any_number_of_specifications(spark, products, price):
     series = panels.session_prices(ticks, specs)
     assert series.slots == 2
     assert rows(panels.build_panels(series), "p_0", "p_5000") == [(price, price)] * 2
-    wide = features.wide_tables(features.moves_from_prices(series), sorted(codes), {"now": [0]})
+    long = features.LongMoves.measure(features.moves_from_prices(series))
+    wide = features.wide_tables(long, sorted(codes), {"now": [0]})
     [moment] = rows(wide["now"])
     assert (len(moment), moment.count(1.0)) == (4 + products, 2 if products else 0)
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import DAY, MILLISECOND, date_label, elapsed, shift_time
@@ -19,11 +19,14 @@ from tickframe.operators.scan import previous, scan
 NUDGE = 500 * MILLISECOND
 
 
-def day_starts(ticks: DataFrame, zone: str = FUTURES.zone) -> DataFrame:
-    """When each day's first tick was received (`day_start`), and that date in `zone` as text."""
+def day_starts(ticks: DataFrame, *summaries: Column, zone: str = FUTURES.zone) -> DataFrame:
+    """When each day's first tick was received (`day_start`), and that date in `zone` as text.
+
+    `summaries` are further aggregates to compute per day.
+    """
     return (
         ticks.groupBy("file_date")
-        .agg(F.min_by("local_time", "seq").alias("day_start"))
+        .agg(F.min_by("local_time", "seq").alias("day_start"), *summaries)
         .withColumn("trade_date", date_label("day_start", zone))
     )
 

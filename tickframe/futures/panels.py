@@ -90,15 +90,24 @@ def session_prices(
         *MESSAGE_KEY, "seq", "volume", F.col(price).alias("price")
     )
     contracts, slots, leaders = _slotted_contracts(ticks)
-    days = Groups.measure(ticks, ["file_date"], fan_out=slots)
+    starts, days = _measured_starts(ticks, fan_out=slots)
     liquid = unique_messages(days.gather(narrow.join(contracts, CONTRACT_DAY).drop("product")))
     series = [*CONTRACT_DAY, "trade_date", "is_leader", "slot"]
-    claimed = claims(roll_overnight(liquid, day_starts(ticks), rollover_tolerance), series, "price")
+    claimed = claims(roll_overnight(liquid, starts, rollover_tolerance), series, "price")
     prices = days.share(last_per_instant(claimed, [*series, "ts"], ["price"]))
     prices = sessionize(prices, ["file_date"], "ts", session_gap, within=days)
     return SessionPrices(prices, contracts, slots, leaders, days)
 
 
+def _measured_starts(ticks: DataFrame, fan_out: int) -> tuple[DataFrame, Groups]:
+    """The `day_starts` and the days' sizes, from one pass over the ticks."""
+    spark = ticks.sparkSession
+    found = day_starts(ticks, F.count("*").alias("ticks")).toArrow()  # one row per day
+    sizes = found["ticks"].to_pylist()
+    days = Groups.of_size(spark, ["file_date"], max(sizes, default=0), sum(sizes), fan_out)
+    return spark.createDataFrame(found).drop("ticks"), days
+
+
 def _slotted_contracts(ticks: DataFrame) -> tuple[DataFrame, int, int]:
     """The liquid contracts with their `slot`, and the most contracts and leaders of any day."""
     in_order = Window.partitionBy("file_date").orderBy(F.desc("is_leader"), "product")

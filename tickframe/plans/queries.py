@@ -123,7 +123,7 @@ def feature_dataset(spark: SparkSession, folder: str) -> DataFrame:
     tables = futures_jobs.feature_tables(moves, read_table(spark, folder, "contract_specs"))
     changes = {name: replace_all(rows) for name, rows in tables.items()}
     Store(spark, fresh_folder(spark, "features")).commit(changes, finished=panels.finished_days)
-    return moves
+    return moves.rows
 
 
 def jump_report(spark: SparkSession, folder: str) -> DataFrame:
