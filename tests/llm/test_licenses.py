@@ -26,6 +26,24 @@ def test_every_template_is_found_as_a_comment_among_prose(spark, words):
     assert named(spark, texts) == [[template.license] for template in TEMPLATES]
 
 
+@pytest.mark.parametrize(
+    ("notice", "name"),
+    [
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("Released under the MIT License.", "MIT"),
+        ("All rights reserved.", "LicenseRef-AllRightsReserved"),
+        ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+        ("Under the GNU General Public License, version 3.", "GPL-3.0"),
+    ],
+)
+def test_a_short_notice_is_found_whatever_prose_precedes_it(spark, sample_texts, notice, name):
+    texts = [text[-size:] for text in sample_texts.values() for size in (400, 900, 1500)]
+    texts = [f"{text}\n{notice}" for text in texts]
+    found = in_order(find_licenses(documents(spark, texts)), "licenses")
+    last = [[(span.license, span.end) for span in spans[-1:]] for spans in found]
+    assert last == [[(name, len(text) - 1)] for text in texts]
+
+
 def test_exact_wording_decides_between_similar_notices(spark):
     cases = {
         "Under the GNU General Public Licence, version 2.": ["GPL-2.0"],

@@ -1,14 +1,16 @@
 """Licence detection by conditional compression.
 
 Legal words mark the candidate blocks of a text. Each block is compressed on its own, and then with
-each template as a raw Zstandard dictionary: the more bytes a template saves, the more of it the
-block holds, however it is wrapped or commented. Compression cannot tell "version 2" from
-"version 3" or see an added "not", so the best templates are compared with the block word by word.
+templates as raw Zstandard dictionaries: the more bytes a template saves, the more of it the block
+holds, however it is wrapped or commented. Compression cannot tell "version 2" from "version 3" or
+see an added "not", and what a short notice saves is lost in the noise of the prose around it. So it
+only ranks the templates: each with enough of its words in the block is compared word by word.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import cached_property
@@ -71,35 +73,33 @@ def find_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
     cues: str = CUES,
-    min_saving: float = 0.4,
+    *,
     min_similarity: float = 0.85,
 ) -> DataFrame:
     """One row per input row: `doc_id` and its `licenses`, in the order of the text.
 
     Each has `start` and `end` in code points, the `license` and its `category`, `saved_bytes`,
-    `similarity`, and the `differences` in wording (`-missing`, `+added`). A template is a winner
-    if it saves `min_saving` of what it saves on itself. It is confirmed if the words agree to
-    `min_similarity`, no decisive word differs and the sentence does not deny it. Of overlapping
-    winners the one with most agreeing words is reported, then the one that saves more.
+    `similarity`, and the `differences` in wording (`-missing`, `+added`). A template is confirmed
+    if the words agree to `min_similarity`, no decisive word differs and the sentence does not deny
+    it. Of overlapping ones that with most agreeing words is reported, then that which saves more.
 
     Null and empty texts have none. Long texts are scanned whole, in overlapping blocks of bounded
     size. Repeated rows are scanned alike, and nothing is shuffled.
     """
-    scanner = _Scanner(templates, cues, min_saving, min_similarity)
+    scanner = _Scanner(templates, cues, min_similarity)
     found = scan_texts(scanner.scan, cues, _FINDING, whole_text())
     return docs.select("doc_id", found.alias("licenses"))
 
 
 class _Scanner:
-    def __init__(
-        self, templates: Sequence[Template], cues: str, min_saving: float, min_similarity: float
-    ):
+    def __init__(self, templates: Sequence[Template], cues: str, min_similarity: float):
         self._templates, self._cues = list(templates), re.compile(cues)
-        self._min_saving, self._min_similarity = min_saving, min_similarity
+        self._min_similarity = min_similarity
         for template in templates:
             if not self._cues.search(template.text):
                 raise ValueError(f"no cue would ever lead to the template {template.text[:60]!r}")
         self._wordings = [[word.text for word in _words(template.text)] for template in templates]
+        self._word_counts = [Counter(wording) for wording in self._wordings]
         # The most characters that a template takes up in a text, with comment marks and indents.
         self._reach = max((3 * len(template.text) // 2 for template in templates), default=0) + 40
 
@@ -124,7 +124,7 @@ class _Scanner:
             position -= 20  # a cue may straddle this point
 
     def _scan_block(self, text: str, block: list[_Word]) -> Iterator[tuple]:
-        """Report the best confirmed winner, and go on with what lies on either side of it."""
+        """Report the best confirmed template, and go on with what lies on either side of it."""
         pending = [block]
         while pending:
             words = pending.pop()
@@ -133,7 +133,7 @@ class _Scanner:
             wording = [word.text for word in words]
             confirmed = [
                 (match, saved, self._templates[number])
-                for saved, number in self._winners(wording)
+                for saved, number in self._candidates(wording)
                 if (match := self._confirm(self._wordings[number], wording))
             ]
             if confirmed:
@@ -144,13 +144,19 @@ class _Scanner:
                     yield start, end, template.license, template.category, *evidence
                 pending += [words[: match.first], words[match.stop :]]
 
-    def _winners(self, wording: list[str]) -> list[tuple[int, int]]:
-        """The bytes saved and the number of each template that saves enough, best first."""
-        data = _spelled(wording)
+    def _candidates(self, wording: list[str]) -> list[tuple[int, int]]:
+        """The bytes saved and the number of each template that could be confirmed, best first.
+
+        No alignment is more similar than the share of the template's words that occur at all.
+        """
+        present, data = Counter(wording), _spelled(wording)
         alone = len(self._plain.compress(data))
-        savings = [alone - len(compressor.compress(data)) for compressor in self._primed]
-        ranked = sorted(range(len(savings)), key=lambda number: -savings[number])
-        return [(savings[n], n) for n in ranked if savings[n] >= self._needed_savings[n]]
+        savings = [
+            (alone - len(self._primed[number].compress(data)), number)
+            for number, counts in enumerate(self._word_counts)
+            if counts and (counts & present).total() / counts.total() >= self._min_similarity
+        ]
+        return sorted(savings, key=lambda entry: -entry[0])
 
     def _confirm(self, template: list[str], wording: list[str]) -> _Match | None:
         """Align the two around their longest common run of words, and weigh what differs."""
@@ -184,15 +190,6 @@ class _Scanner:
     def _primed(self) -> list[zstandard.ZstdCompressor]:
         return [_compressor(_spelled(wording)) for wording in self._wordings]
 
-    @cached_property
-    def _needed_savings(self) -> list[float]:
-        """Pointing into the dictionary costs a few bytes, which a very short name barely earns."""
-        spelled = map(_spelled, self._wordings)
-        return [
-            self._min_saving * (len(self._plain.compress(data)) - len(primed.compress(data))) - 4
-            for data, primed in zip(spelled, self._primed)
-        ]
-
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     raw = zstandard.ZstdCompressionDict(dictionary + bytes(8), zstandard.DICT_TYPE_RAWCONTENT)
