@@ -104,6 +104,15 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
     ]
 
 
+def test_distrust_spread_thinly_over_many_hosts_still_reaches_their_hub(spark):
+    farms = [f"farm{number}.test" for number in range(1200)]
+    web = [("http://hub.test/", linking(*farms)), ("http://spam.test/", "")]
+    web += [(f"http://{farm}/", linking("spam.test")) for farm in farms]
+    rules = from_rows(spark, [("block", "spam.test", "/")], RULES)
+    hub = by_id(filter_urls(pages(spark, web), rules))[0]
+    assert (hub.distrust, hub.verdict) == (pytest.approx(0.85**2), "block")
+
+
 def test_the_sample_pages(spark, tables):
     result = by_id(queries.url_filter(spark, tables))
     for page in pq.read_table(f"{tables}/pages.parquet").to_pylist():

@@ -75,7 +75,8 @@ def propagate(
 
     Each seed starts with 1, so a threshold means the same on a graph of any size. At every step a
     host passes on `damping` of what it just received, in equal shares; dead ends pass on nothing.
-    The steps end when no host received more than `tolerance`. Each one is checkpointed.
+    The steps end when all further ones could add no more than `tolerance` of trust, or of distrust,
+    to all hosts together. Each one is checkpointed.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
@@ -92,7 +93,7 @@ def propagate(
 
     one, nothing = F.lit(1.0), F.lit(0.0)
     state = materialize(seeds.select(*node, one.alias("score"), one.alias("received")).distinct())
-    while (state.agg(F.max("received")).first()[0] or 0) > tolerance:
+    while _in_flight(state) * damping / (1 - damping) > tolerance:
         passed = F.col("received") * F.col("share")
         sent = state.where("received > 0").join(channels, node)
         sent = sent.select("verdict", "receiver", passed, passed)
@@ -103,6 +104,12 @@ def propagate(
     return scores.withColumnsRenamed({ALLOW: "trust", BLOCK: "distrust"})
 
 
+def _in_flight(state: DataFrame) -> float:
+    """The trust or the distrust that all hosts together just received, whichever is more."""
+    totals = state.groupBy("verdict").sum("received").collect()
+    return max((total for _, total in totals), default=0.0)
+
+
 def _apply_rules(located: DataFrame, rules: DataFrame) -> DataFrame:
     """Add each page's `rule` and its `verdict`.
 
