@@ -30,7 +30,7 @@ def words_of(text: str) -> list[str]:
 def leaks(text: str, item: str) -> bool:
     """Try every alignment of the two."""
     wanted, diagonals = words_of(item), defaultdict(list)
-    needed = min(13, max(8, -(-len(wanted) * 4 // 5)))
+    needed = min(13, len(wanted), max(8, -(-len(wanted) * 4 // 5)))
     for at, word in enumerate(words_of(text)):
         for place, other in enumerate(wanted):
             if word == other:
@@ -81,6 +81,49 @@ def test_spans_and_odd_rows(spark, limit):
     assert in_order(kept, "text") == texts[3:]
 
 
+@BOTH_JOINS
+def test_an_item_of_few_words_matches_where_it_is_quoted_whole(spark, limit):
+    items = ["Thermoluminescence", "Define ozone", *(prose(n, n)[:-1] for n in range(3, 8))]
+    before, after = prose(20, 30), prose(21, 30)
+    texts = [f"{before} {item.upper()}, {after}" for item in items]
+    texts += [" ".join([before, *item.split()[:-1], "other", after]) for item in items]
+    docs, given = documents(spark, texts), benchmark(spark, enumerate(items))
+    start = len(before) + 1
+    expected = [[(start, start + len(item), number)] for number, item in enumerate(items)]
+    found = find_contamination(docs, given, max_broadcast_bytes=limit)
+    assert in_order(found, "overlaps") == expected + [[]] * len(items)
+    kept = drop_contaminated(docs, given, max_broadcast_bytes=limit)
+    assert in_order(kept, "text") == texts[len(items) :]
+
+
+@BOTH_JOINS
+def test_scripts_without_spaces_are_compared_by_character(spark, limit):
+    # The questions are made up for this test.
+    items = [
+        "小明每天早上骑车去学校需要多少分钟",
+        "このりんごはぜんぶでいくらですか",
+        "แมวของเขาชอบอาหารอะไร",
+        "哪条河流最长呢",
+    ]
+    texts = [f"{item[-2:]}{item}{item[:2]}" for item in items]
+    texts += [items[0].replace("骑车", "走路"), items[0][:9], items[3][:-1]]
+    found = find_contamination(
+        documents(spark, texts), benchmark(spark, enumerate(items)), max_broadcast_bytes=limit
+    )
+    expected = [[(2, 2 + len(item), number)] for number, item in enumerate(items)]
+    assert in_order(found, "overlaps") == [*expected, [(0, len(items[0]), 0)], [], []]
+
+
+@BOTH_JOINS
+def test_bare_answers_are_counted_and_match_only_on_request(spark, limit, caplog):
+    docs = documents(spark, ["Yes, it is.", "It is 42.", "It is 421.", "Both are so."])
+    items = benchmark(spark, enumerate(["yes", "42", "both are so", ""]))
+    assert drop_contaminated(docs, items, max_broadcast_bytes=limit).count() == 4
+    assert "3 items have under 12 characters" in caplog.text
+    kept = drop_contaminated(docs, items, OverlapRule(min_chars=0), limit)
+    assert in_order(kept, "text") == ["It is 421."]
+
+
 @BOTH_JOINS
 def test_nothing_overlaps_an_empty_benchmark(spark, limit):
     docs = documents(spark, [prose(1, 30), None])

@@ -8,7 +8,8 @@ by shuffle, and the texts with a hit then meet their items. The results are the
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from tickframe.llm.spaced_seeds import OverlapRule, SeedTable, Words
 from tickframe.llm.text import text_slices, whole_text
 from tickframe.workspace import lookup_table, materialize
 
+log = logging.getLogger(__name__)
+
 MAX_BROADCAST_BYTES = 4 << 20
 MAX_FILTER_BYTES = 64 << 20
 _OVERLAPS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "item_id": pa.int64()}))
@@ -40,12 +43,13 @@ def find_contamination(
     An overlap is (`start`, `end`, `item_id`) in code points, and they are sorted in that order.
     Case and punctuation play no part. Null and empty texts on either side overlap nothing, and
     nothing overlaps an empty benchmark. A repeated item counts once; equal items with different
-    ids are all reported. Long texts are searched whole.
+    ids are all reported. Long texts are searched whole. Items too short for the `rule` to accept
+    even a whole quote are counted in a warning.
     """
-    items, item_bytes = _measured_items(benchmark)
+    items, item_bytes, masks = _measured_items(benchmark, rule)
     if item_bytes <= max_broadcast_bytes:
         return docs.select("doc_id", _join_by_broadcast(items, rule).alias("overlaps"))
-    found = _join_by_shuffle(docs, items, item_bytes, rule)
+    found = _join_by_shuffle(docs, items, item_bytes, masks, rule)
     listed = found.groupBy("digest").agg(F.sort_array(F.collect_set("overlap")).alias("found"))
     joined = docs.select("doc_id", _digest()).join(materialize(listed), "digest", "left")
     return joined.select("doc_id", F.coalesce("found", F.array()).alias("overlaps"))
@@ -58,17 +62,29 @@ def drop_contaminated(
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """The rows in which `find_contamination` finds nothing."""
-    items, item_bytes = _measured_items(benchmark)
+    items, item_bytes, masks = _measured_items(benchmark, rule)
     if item_bytes <= max_broadcast_bytes:
         return docs.where(F.size(_join_by_broadcast(items, rule)) == 0)
-    leaked = _join_by_shuffle(docs, items, item_bytes, rule).select("digest").distinct()
+    leaked = _join_by_shuffle(docs, items, item_bytes, masks, rule).select("digest").distinct()
     rows = docs.select(F.struct("*").alias("row"), _digest())
     return rows.join(lookup_table(leaked), "digest", "left_anti").select("row.*")
 
 
-def _measured_items(benchmark: DataFrame) -> tuple[DataFrame, int]:
+def _measured_items(benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, int, list[str]]:
+    """The items, their bytes, and the masks that find them in a text."""
+
+    def quote_lengths(texts: pa.Array) -> pa.Array:
+        parts = (Words(texts[part].to_pylist()) for part in text_slices(texts, _BYTES_AT_ONCE))
+        return pa.array([n for part in parts for n in rule.quote_lengths(part)], pa.int64())
+
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    return items, items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    measured = items.withColumn("length", F.arrow_udf(quote_lengths, "long")("text"))
+    item_bytes, lengths, too_short = measured.agg(
+        F.sum(F.octet_length("text") + 8), F.collect_set("length"), F.count_if(F.col("length") < 0)
+    ).first()
+    if too_short:
+        log.warning("%d items have under %d characters and cannot match", too_short, rule.min_chars)
+    return items, item_bytes or 0, rule.text_masks(lengths)
 
 
 def _join_by_broadcast(items: DataFrame, rule: OverlapRule) -> Column:
@@ -87,7 +103,7 @@ def _join_by_broadcast(items: DataFrame, rule: OverlapRule) -> Column:
 
 
 def _join_by_shuffle(
-    docs: DataFrame, items: DataFrame, item_bytes: int, rule: OverlapRule
+    docs: DataFrame, items: DataFrame, item_bytes: int, masks: Sequence[str], rule: OverlapRule
 ) -> DataFrame:
     """Each `overlap` with the `digest` of its text, by which copies are verified only once."""
 
@@ -100,10 +116,11 @@ def _join_by_shuffle(
 
     texts = docs.select(_digest(), whole_text().alias("text"))
     items = items.distinct().select(_digest(), "item_id", "text")
-    item_seeds = materialize(_seeds(items, rule))
+    item_seeds = materialize(_seeds(items, rule.item_seeds))
     filter_bytes = min(_FILTER_BYTES_PER_ITEM_BYTE * item_bytes, MAX_FILTER_BYTES)
     known = BloomFilter.of(item_seeds, "seed", filter_bytes)
-    likely = _seeds(texts, rule, docs.sparkSession.sparkContext.broadcast(known))
+    wanted = docs.sparkSession.sparkContext.broadcast(known)
+    likely = _seeds(texts, lambda words: words.seeds(masks), wanted)
 
     as_item = {"digest": "item_digest", "text": "item_text"}
     hits = likely.join(item_seeds.withColumnsRenamed(as_item), "seed")
@@ -116,7 +133,9 @@ def _join_by_shuffle(
 
 
 def _seeds(
-    texts: DataFrame, rule: OverlapRule, wanted: Broadcast[BloomFilter] | None = None
+    texts: DataFrame,
+    seeds_of: Callable[[Words], tuple[np.ndarray, np.ndarray]],
+    wanted: Broadcast[BloomFilter] | None = None,
 ) -> DataFrame:
     """Each text's `digest` with each of its seeds, or only with those that may be `wanted`."""
 
@@ -124,7 +143,7 @@ def _seeds(
         for batch in batches:
             for part in text_slices(batch["text"], _BYTES_AT_ONCE):
                 words = Words(batch["text"][part].to_pylist())
-                seeds, places = words.seeds(rule.masks)
+                seeds, places = seeds_of(words)
                 kept = wanted.value.may_hold(seeds) if wanted else slice(None)
                 digests = batch["digest"][part].take(words.text_of(places[kept]))
                 table = pa.table({"digest": digests, "seed": seeds[kept].view(np.int64)})

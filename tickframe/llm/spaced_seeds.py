@@ -1,28 +1,36 @@
 """Spaced seeds over words (Ma, Tromp and Li, 2002), and the check of their hits.
 
 A seed hashes the words under the ones of a mask and ignores those under its zeros, so it still
-hits where a few words were replaced. Words are runs of letters and digits, case-folded.
+hits where a few words were replaced. Words are runs of letters and digits, case-folded. In scripts
+that are written without spaces, each character is a word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import regex
 
 from tickframe.llm.arrays import bounded_slices, changes, multipliers, scramble, spread
 from tickframe.llm.text import SPACE, code_points
 
 _HITS_AT_ONCE = 1 << 14
+_UNSPACED = regex.compile(
+    r"[\p{scx=Han}\p{scx=Hiragana}\p{scx=Katakana}\p{Bopomofo}\p{Yi}"
+    r"\p{Line_Break=Complex_Context}]"  # Thai, Lao, Khmer, Burmese and their kin
+)
 
 
 @dataclass(frozen=True)
 class OverlapRule:
     """A text overlaps an item where, within `window` aligned words, `min_matches` are equal.
 
-    For a short item `min_percent` of its words are enough, but never fewer than `min_words`: less
-    is no evidence of a leak. The default masks hit every overlap that the default rule accepts.
+    For a short item `min_percent` of its words are enough, but never fewer than `min_words`. An
+    item with fewer words than that must be quoted whole, and have `min_chars` characters when its
+    words are joined by spaces: a bare "yes" or "42" is no evidence of a leak. The default masks hit
+    every overlap that the default rule accepts.
     """
 
     masks: Sequence[str] = ("111111", "11011011", "11100111", "110101011", "1101001011")
@@ -30,23 +38,50 @@ class OverlapRule:
     min_matches: int = 13
     min_percent: int = 80
     min_words: int = 8
+    min_chars: int = 12
 
     def required(self, item_words: np.ndarray) -> np.ndarray:
-        return np.clip(-(-item_words * self.min_percent // 100), self.min_words, self.min_matches)
+        share = -(-item_words * self.min_percent // 100)
+        return np.minimum(item_words, np.clip(share, self.min_words, self.min_matches))
+
+    def quote_lengths(self, items: Words) -> np.ndarray:
+        """The words of each item that must be quoted whole; -1 if it is too short, and else 0."""
+        counts = np.diff(items.bounds)
+        lengths = np.where(items.letters + counts - 1 >= self.min_chars, counts, -1)
+        return np.where((0 < counts) & (counts < self.min_words), lengths, 0)
+
+    def text_masks(self, quote_lengths: Iterable[int]) -> list[str]:
+        """The masks to lay over a text: the spaced ones, and a solid one per length of quote."""
+        solid = ("1" * length for length in sorted(set(quote_lengths)) if length > 0)
+        return list(dict.fromkeys([*self.masks, *solid]))
+
+    def item_seeds(self, items: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The hash and first word of each seed. An item that must be quoted whole is one seed."""
+        seeds, words = items.seeds(self.masks)
+        spaced = np.diff(items.bounds)[items.text_of(words)] >= self.min_words
+        lengths = self.quote_lengths(items)
+        firsts, (item, place) = items.bounds[:-1][lengths > 0], spread(lengths[lengths > 0])
+        terms = items.hashes[firsts[item] + place] * multipliers(self.min_words)[place]
+        whole = np.add.reduceat(terms, np.flatnonzero(place == 0))
+        return np.concatenate([seeds[spaced], whole]), np.concatenate([words[spaced], firsts])
 
 
 class Words:
-    """The words of some texts, end to end: their `hashes`, and the `bounds` of each text."""
+    """The words of some texts, end to end: their `hashes`; each text's `bounds` and `letters`."""
 
     def __init__(self, texts: Sequence[str]):
         folded = [text.casefold() for text in texts]
         codes = code_points(f" {' '.join(folded)} ", lambda sign: sign if sign.isalnum() else " ")
-        edges = np.flatnonzero(np.diff(codes != SPACE))
-        self._starts, self._ends = edges[::2], edges[1::2]
+        in_word = codes != SPACE
+        joins = in_word & ~_unspaced(codes)
+        breaks = ~(joins[:-1] & joins[1:])
+        self._starts = np.flatnonzero(breaks & in_word[1:])
+        self._ends = np.flatnonzero(breaks & in_word[:-1])
         self._offsets = np.cumsum([0, *(len(text) + 1 for text in folded)])
         self.bounds = np.searchsorted(self._starts, self._offsets)
         sizes = self._ends - self._starts
-        letters, firsts = codes[codes != SPACE], np.cumsum(sizes) - sizes
+        letters, firsts = codes[in_word], np.cumsum(sizes) - sizes
+        self.letters = np.diff(np.append(firsts, len(letters))[self.bounds])
         place = np.arange(len(letters)) - np.repeat(firsts, sizes)
         terms = letters * multipliers(sizes.max(initial=0))[place]
         self.hashes = scramble(np.add.reduceat(terms, firsts))
@@ -81,7 +116,8 @@ class SeedTable:
 
     def __init__(self, items: Sequence[str], rule: OverlapRule):
         self._rule, self._items = rule, Words(items)
-        seeds, words = self._items.seeds(rule.masks)
+        self._masks = rule.text_masks(rule.quote_lengths(self._items))
+        seeds, words = rule.item_seeds(self._items)
         order = np.argsort(seeds)
         self._seeds, self._words = seeds[order], words[order]
         # A table of leading bits turns away nearly all seeds before the binary search.
@@ -97,7 +133,7 @@ class SeedTable:
         return found
 
     def _hits(self, texts: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        seeds, words = texts.seeds(self._rule.masks)
+        seeds, words = texts.seeds(self._masks)
         likely = np.flatnonzero(self._present[(seeds >> self._shift).view(np.int64)])
         seeds, words = seeds[likely], words[likely]
         firsts = np.searchsorted(self._seeds, seeds)
@@ -131,6 +167,12 @@ class SeedTable:
         return np.column_stack([text, item, first, last])[passes.any(axis=1)]
 
 
+def _unspaced(codes: np.ndarray) -> np.ndarray:
+    """Whether each code point belongs to a script that is written without spaces."""
+    seen = np.unique(codes[codes > 127])
+    return np.isin(codes, [code for code in seen if _UNSPACED.match(chr(code))])
+
+
 def _merge(overlaps: np.ndarray) -> np.ndarray:
     """Join the overlapping and adjoining spans of each text and item."""
     text, item, first, last = overlaps[np.lexsort(overlaps.T[::-1])].T
