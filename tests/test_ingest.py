@@ -4,6 +4,7 @@ import gzip
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import (
     DAY,
@@ -160,6 +161,30 @@ def test_a_large_archived_dump_is_restored_in_pieces_and_reads_back(spark, sourc
     assert rows(lines, "seq", "line_text") == list(enumerate(texts, start=1))
 
 
+@pytest.mark.parametrize("has_concat", [True, False])
+def test_a_large_flat_dump_is_written_by_many_tasks_where_files_can_be_joined(
+    spark, tmp_path, source, monkeypatch, has_concat
+):
+    tasks, write = set(), DataFrameWriter.text
+
+    def noting_tasks(writer, path):
+        write(writer, path)
+        tasks.update(file.name.split("-")[1] for file in source.rglob("piece=1_*/part-*"))
+
+    monkeypatch.setattr(DataFrameWriter, "text", noting_tasks)
+    # The same folder seen through a mount table, which has no concat.
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.flat.link./d", tmp_path.as_uri())
+    target = source if has_concat else f"viewfs://flat/d/{source.name}"
+    texts = [dump_line(second) for second in range(80_000)]
+    files = [(1, "futures", "20170301", True, HEADER), (2, "futures", "20170302", True, HEADER)]
+    restore_captures(*archive(spark, files, texts), target, tmp_path / "markers")
+    assert len(tasks) > 1 if has_concat else len(tasks) == 1
+    assert {file.name: file.read_text().splitlines() for file in source.glob("[!.]*")} == {
+        "20170301.csv": [HEADER, *texts],
+        "20170302.csv": [HEADER],
+    }
+
+
 def test_flat_files_load_like_folders_and_odd_names_are_reported(spark, tmp_path, output, caplog):
     source = tmp_path / "20991231"
     write_capture(source, "20170303", GOOD, metadata=False)

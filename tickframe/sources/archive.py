@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from collections import defaultdict
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,25 +34,30 @@ def restore_captures(
 
     A dump becomes one text file, or consecutive pieces if it is too large for one task to write.
     With `flat_metadata`, the folders and their markers go there, and `target` gets a flat file per
-    dump. That format has no pieces, so each file takes one task, whose sort may spill.
+    dump. Its pieces are sorted and written side by side all the same, and the file system joins
+    them. On one that cannot, such as S3, each flat file takes one task, whose sort may spill.
     """
     root = Folder(files.sparkSession, target)
-    staged = Folder(files.sparkSession, root / f"_staged-{uuid.uuid4().hex}")
     markers = Folder(files.sparkSession, flat_metadata or target)
-    _write_pieces(files.where(has_text("header_line")), lines, staged.path, not flat_metadata)
+    with root.staging() as staged:
+        may_cut = not flat_metadata or staged.can_join()
+        _write_pieces(files.where(has_text("header_line")), lines, staged / "dumps", may_cut)
 
-    folders = {}
-    listing = files.select("file_id", "folder", "has_metadata")
-    for file_id, folder, has_metadata in listing.collect():  # one row per capture folder
-        folders[str(file_id)] = name = _folder_name(folder)
-        markers.make(name)
-        if has_metadata:
-            markers.create_text(f"{name}/{METADATA_FILE}", f"{folder}\n")
-    for partition in staged.names():
-        file_id, number = partition.removeprefix("piece=").split("_")
-        [written] = staged.names(partition)
-        ending = FLAT_SUFFIX if flat_metadata else f"/ticks-{number}.txt"
-        root.move_in(staged / f"{partition}/{written}", folders[file_id] + ending)
+        folders = {}
+        listing = files.select("file_id", "folder", "has_metadata")
+        for file_id, folder, has_metadata in listing.collect():  # one row per capture folder
+            folders[str(file_id)] = name = _folder_name(folder)
+            markers.make(name)
+            if has_metadata:
+                markers.create_text(f"{name}/{METADATA_FILE}", f"{folder}\n")
+        pieces = defaultdict(list)
+        for partition in staged.names("dumps"):
+            file_id, number = partition.removeprefix("piece=").split("_")
+            [written] = staged.names(f"dumps/{partition}")
+            ending = FLAT_SUFFIX if flat_metadata else f"/ticks-{number}.txt"
+            pieces[file_id, ending].append(f"dumps/{partition}/{written}")
+        for (file_id, ending), names in pieces.items():
+            root.move_in(staged / staged.join(names), folders[file_id] + ending)
 
 
 def _write_pieces(files: DataFrame, lines: DataFrame, path: str, may_cut: bool) -> None:

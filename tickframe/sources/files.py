@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import fnmatch
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark.errors import IllegalArgumentException, UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +15,7 @@ class Folder:
     """A folder seen through Hadoop's file system layer, with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
+        self.path, self._spark = str(path).rstrip("/"), spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -74,5 +77,49 @@ class Folder:
         if not self._files.rename(self._hadoop_path(source), target):
             raise OSError(f"cannot move {source} to {self / name}")
 
+    @contextmanager
+    def staging(self) -> Iterator[Staging]:
+        """A new hidden subfolder that is made for one `with` block and removed again at its end."""
+        name = f"_staged-{uuid.uuid4().hex}"
+        self.make(name)
+        try:
+            yield Staging(self._spark, self / name)
+        finally:
+            self._files.delete(self._at(name), True)
+
     def _at(self, name: str):
         return self._hadoop_path(self / name)
+
+
+class Staging(Folder):
+    """A folder in which files are put together before they move to their places."""
+
+    def can_join(self) -> bool:
+        """Whether `join` works. It is tried, since HDFS refuses it in encrypted folders only."""
+        trial = f"_trial-{uuid.uuid4().hex}"
+        for text in "ab":
+            self.create_text(f"{trial}/{text}", text)
+        try:
+            return self.read_text(self.join([f"{trial}/a", f"{trial}/b"])) == "ab"
+        except (UnsupportedOperationException, IllegalArgumentException):
+            return False
+
+    def join(self, names: Sequence[str]) -> str:
+        """Turn non-empty files into one, in order, by the file system's concat; return its name."""
+        if len(names) == 1:
+            return names[0]
+        # HDFS joins only the files of one folder.
+        together = f"_joined-{uuid.uuid4().hex}"
+        pieces = self._spark.sparkContext._gateway.new_array(self._hadoop_path, len(names))
+        for number, name in enumerate(names):
+            self.move_in(self / name, f"{together}/{number}")
+            pieces[number] = self._at(f"{together}/{number}")
+        # A local disk has its concat beneath the layer that keeps checksums.
+        layered = getattr(self._spark._jvm, "org.apache.hadoop.fs.LocalFileSystem")
+        is_local = layered._java_lang_class.isInstance(self._files)
+        files = self._files.getRawFileSystem() if is_local else self._files
+        # Some file systems append to the target and others overwrite it, so it starts empty.
+        whole = f"{together}/whole"
+        files.create(self._at(whole), False).close()
+        files.concat(self._at(whole), pieces)
+        return whole
