@@ -68,8 +68,10 @@ def test_the_pages_and_links_of_a_dominant_host(spark, plans):
         "concat('<a href=//site', id, '.test>') AS html",
     )
     rules = from_rows(spark, [("allow", "hub.test", "/")], urls.RULES)
-    split = split_joins(plans(urls.filter_urls(pages, rules)))
-    assert split == ["verdict, host", "verdict, host", "host"]
+    *links_of_hub, pages_of_hub = split_joins(plans(urls.filter_urls(pages, rules)))
+    # The links meet their shares once, and the moving scores in each of any number of steps.
+    assert len(links_of_hub) >= 2 and set(links_of_hub) == {"verdict, host"}
+    assert pages_of_hub == "host"
 
 
 def test_a_node_with_very_many_links(spark, plans):
