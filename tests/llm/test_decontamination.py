@@ -97,7 +97,7 @@ def test_an_item_of_few_words_matches_where_it_is_quoted_whole(spark, limit):
 
 
 @BOTH_JOINS
-def test_scripts_without_spaces_are_compared_by_character(spark, limit):
+def test_writing_systems_without_spaces_are_compared_by_character(spark, limit):
     # The questions are made up for this test.
     items = [
         "小明每天早上骑车去学校需要多少分钟",

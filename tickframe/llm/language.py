@@ -91,7 +91,7 @@ def keep_identified(
 ) -> DataFrame:
     """The rows that score at least `min_score` in one of `languages` (default: any learned one).
 
-    `min_score` turns away foreign scripts, but random letters of a known script get past it, and
+    `min_score` turns away foreign writing systems, but random letters of a known one pass it, and
     no higher bar suits every language. So a text must also reach `min_share` of its language's
     `typical` score, if that is given. This bar is lower in proportion for a text too short to fill
     a profile, whose score is weaker evidence. A score right on a bar passes.

@@ -1,8 +1,8 @@
 """Spaced seeds over words (Ma, Tromp and Li, 2002), and the check of their hits.
 
 A seed hashes the words under the ones of a mask and ignores those under its zeros, so it still
-hits where a few words were replaced. Words are runs of letters and digits, case-folded. In scripts
-that are written without spaces, each character is a word.
+hits where a few words were replaced. Words are runs of letters and digits, case-folded. In writing
+systems without spaces, each character is a word.
 """
 
 from __future__ import annotations
@@ -168,7 +168,7 @@ class SeedTable:
 
 
 def _unspaced(codes: np.ndarray) -> np.ndarray:
-    """Whether each code point belongs to a script that is written without spaces."""
+    """Whether each code point belongs to a writing system without spaces."""
     seen = np.unique(codes[codes > 127])
     return np.isin(codes, [code for code in seen if _UNSPACED.match(chr(code))])
 
