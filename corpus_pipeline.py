@@ -22,8 +22,8 @@ from tickframe.workspace import fresh_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that resemble none of the labelled languages.
 
-    Those are null and letterless texts, foreign scripts, and letter noise such as encoded data.
-    A document needs no label of its own to stay. If none has one, all texts with letters stay.
+    Those are null and letterless texts, foreign writing systems, and letter noise such as encoded
+    data. A document needs no label of its own. If none has one, all texts with letters stay.
     """
     use_small_batches(spark)
     profiles = learn_profiles(docs)
