@@ -1,5 +1,6 @@
 """Operators that prepare text corpora for training language models.
 
-They take a frame of documents with a long `doc_id` and a string `text`. Other columns are never
-read, so their names cannot clash, and the filters hand them on unchanged.
+Most take a frame of documents with a long `doc_id` and a string `text`, and two a frame of chat
+turns. Other columns are never read, so their names cannot clash, and the filters hand them on
+unchanged.
 """
