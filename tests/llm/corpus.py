@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.tables import SCHEMAS
 from tickframe.sources.tables import from_rows
 
 SYLLABLES = {
@@ -19,7 +21,8 @@ SYLLABLES = {
 # Names that the operators use for their own columns.
 CLASHING = (
     "row identity digest target fingerprint root node first copy number last ids counts cleaning "
-    "guess score kept n_words overlaps found secrets licenses host path rule verdict trust a.b"
+    "guess score kept n_words overlaps found secrets licenses host path rule verdict trust a.b "
+    "leaf tree position proof part at start end turns kind blank opens _block"
 ).split()
 
 
@@ -40,6 +43,23 @@ def identified(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]
     return from_rows(spark, rows, "doc_id long, text string")
 
 
+def turn_table(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return from_rows(spark, rows, SCHEMAS["conversations"])
+
+
+def sample_turns(folder: str) -> list[tuple]:
+    table = pq.read_table(f"{folder}/conversations.parquet")
+    return [*zip(*(table[name].to_pylist() for name in ("conv_id", "turn", "role", "text")))]
+
+
+def chats(rows: Iterable[tuple]) -> dict[int | None, list[tuple]]:
+    """Each conversation's turn, role and text in order, with null roles and texts as empty."""
+    found: dict[int | None, list[tuple]] = {}
+    for conv_id, turn, role, text in rows:
+        found.setdefault(conv_id, []).append((turn, role or "", text or ""))
+    return {id_: sorted(own, key=lambda t: (t[0] is not None, t)) for id_, own in found.items()}
+
+
 def with_clashing_columns(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: F.lit("extra") for name in CLASHING})
 
