@@ -6,7 +6,6 @@ import re
 from collections import Counter
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
