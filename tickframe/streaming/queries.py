@@ -19,7 +19,7 @@ from tickframe.quality.audit import read_both_markets
 from tickframe.sources.archive import restored_source
 from tickframe.sources.store import Store
 from tickframe.sources.tables import read_table, read_tables, read_ticks, read_ticks_and_specs
-from tickframe.streaming import feeds, jumps, signals, views
+from tickframe.streaming import feeds, jumps, signals, silence, spells, views
 from tickframe.streaming.ingest import start_ingest
 from tickframe.workspace import fresh_folder
 
@@ -83,6 +83,17 @@ def stream_implied_vol(spark: SparkSession, folder: str) -> DataFrame:
     return _replayed(signals.start_implied_vol, *inputs).read("vols")
 
 
+def stream_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contract's silences of a minute or more, with the ticks that raised and ended them."""
+    store = _replayed(silence.start_silence_alerts, read_ticks(spark, folder))
+    return store.read("alerts").select(*silence.ALERT_COLUMNS)
+
+
+def stream_trading_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """When each contract started and stopped ticking, and which ones still are."""
+    return spells.read_spells(_replayed(spells.start_trading_spells, read_ticks(spark, folder)))
+
+
 def _replayed(start: Callable[..., StreamingQuery], ticks: DataFrame, *static: DataFrame) -> Store:
     output = fresh_folder(ticks.sparkSession, "stream")
     feeds.replay(ticks, lambda feed: start(feed, output, *static))

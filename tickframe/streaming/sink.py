@@ -43,6 +43,8 @@ def start_stream(feed: DataFrame, output: str, step: Step, interval: str | None)
         if batch_id > store.last_batch:
             _merge_appends(store, batch_id)
             store.commit(step(batch, store), batch=batch_id)
+        else:
+            batch.write.format("noop").mode("append").save()  # Spark's own state must still advance
 
     return start_batches(feed, output, handle, interval)
 
