@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.clock import DAY, HOUR, MILLISECOND, elapsed
@@ -105,11 +105,15 @@ def repair_receive_times(ticks: DataFrame) -> DataFrame:
     return repaired.select("market", "seq", "file_date", "local_time", "repaired_time", "shift_us")
 
 
+def feed_delay() -> Column:
+    """Microseconds from exchange stamp to receipt, allowing for stamps that are a day early."""
+    delay = elapsed("exchange_time", "local_time")
+    return F.when(delay > 12 * HOUR, delay - DAY).otherwise(delay)
+
+
 def latency_quantiles(ticks: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Each market day's delay from exchange stamp to receipt, within 1/`accuracy` of its rank."""
-    delay = elapsed("exchange_time", "local_time")
-    dated_early = delay > 12 * HOUR
-    latency = F.when(dated_early, delay - DAY).otherwise(delay) / MILLISECOND
+    latency = feed_delay() / MILLISECOND
     sketch = F.percentile_approx(latency, list(_LATENCY_QUANTILES.values()), accuracy)
     return (
         ticks.where(F.col("exchange_time").isNotNull())

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.quality import audit
-from tickframe.sources.tables import read_tables
+from tickframe.quality import audit, drift, gaps
+from tickframe.sources.tables import read_tables, read_ticks
 
 
 def tick_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,3 +22,18 @@ def repair_receive_times(spark: SparkSession, folder: str) -> DataFrame:
 def latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's feed latency percentiles."""
     return audit.latency_quantiles(audit.read_both_markets(spark, folder))
+
+
+def clock_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's offset and drift of the recorder's clock against the exchange's."""
+    return drift.clock_drift(audit.read_both_markets(spark, folder))
+
+
+def shared_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The quoting gaps that two active contracts share."""
+    return gaps.shared_gaps(gaps.quote_gaps(read_ticks(spark, folder)))
+
+
+def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans in which most active contracts were silent, and what still arrived."""
+    return gaps.feed_outages(read_ticks(spark, folder))
