@@ -24,6 +24,7 @@ from tickframe.futures.contracts import (
 from tickframe.markets import MOVE_OFFSETS_MS
 from tickframe.operators.asof import Roster, asof_join, last_per_instant
 from tickframe.operators.blocks import Groups
+from tickframe.operators.bootstrap import bootstrap_means
 from tickframe.operators.horizons import price_change, price_lookups, stack_offsets
 from tickframe.operators.medians import describe
 from tickframe.operators.scan import Running, previous, scan, total
@@ -200,3 +201,47 @@ def response_profile(responses: DataFrame) -> DataFrame:
         F.col("count").alias("responses"),
         *(F.col(name).alias(f"{name}_ticks") for name in ("mean", "median", "stddev")),
     )
+
+
+def response_intervals(responses: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """The means of `response_profile` with confidence intervals.
+
+    Jumps of one day are not independent, so it is whole days that are resampled.
+    """
+    group = [*PRODUCT_PAIR, "direction", "offset_ms"]
+    pairs = with_product_pair(responses)
+    return bootstrap_means(pairs, group, "file_date", "move_ticks", confidence).select(
+        *group,
+        F.col("blocks").alias("days"),
+        F.col("count").alias("responses"),
+        *(F.col(name).alias(f"{name}_ticks") for name in ("mean", "low", "high")),
+    )
+
+
+def response_catalog(responses: DataFrame) -> DataFrame:
+    """Per day, trigger, direction and responder, how many jumps and moves `responses` holds.
+
+    Both directions are listed, also for a trigger that jumped only one way.
+    """
+    entry, seq = ["file_date", "trigger_symbol", "responder_symbol"], "event_seq"
+
+    def figures(direction: str) -> Column:
+        def own(name: str) -> Column:
+            return F.when(F.col("direction") == direction, F.col(name))
+
+        return F.struct(
+            F.lit(direction).alias("direction"),
+            "responder_symbol",
+            F.count(own(seq)).alias("events"),
+            F.min(own(seq)).alias("first_seq"),
+            F.max(own(seq)).alias("last_seq"),
+            *(F.zeroifnull(F.sum(own(name))).alias(name) for name in ("moves", "abs_move_sum")),
+        )
+
+    return (
+        responses.groupBy(*entry, "direction", seq)
+        .agg(F.count("move_ticks").alias("moves"), F.sum(F.abs("move_ticks")).alias("abs_move_sum"))
+        .groupBy(*entry)
+        .agg(F.array(figures("up"), figures("down")).alias("directions"))
+        .select("file_date", "trigger_symbol", F.inline("directions"))
+    )
