@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.options import chain, implieds, pricing, smile, studies, trades, variance
+from tickframe.options import arbitrage, chain, implieds, pricing, smile, studies, trades, variance
 from tickframe.options.market import OptionMarket
 
 _TICK = ["seq", "file_date", "symbol"]
@@ -86,6 +86,11 @@ def butterfly_check(spark: SparkSession, folder: str) -> DataFrame:
     return studies.butterfly_check(front_month_options(spark, folder))
 
 
+def arbitrage_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Each minute's option prices, moved as little as possible to leave no arbitrage."""
+    return arbitrage.repair_arbitrage(front_month_options(spark, folder))
+
+
 def daily_vol_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's smile level, skew and curvature, beside realised volatility."""
     return studies.daily_vol_summary(OptionMarket.read(spark, folder))
