@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.futures.features import WideMoves
+from tickframe.futures.features import WideMoves, moves_from_prices
 from tickframe.futures.jumps import jump_study
-from tickframe.models import moves, smiles, surface, ticks
+from tickframe.futures.panels import session_prices
+from tickframe.models import analogues, moves, smiles, surface, ticks
 from tickframe.models.holdout import Fitted, on_test_day
 from tickframe.options.market import OptionMarket
 from tickframe.sources.tables import read_ticks, read_ticks_and_specs
@@ -32,6 +33,12 @@ def product_factors(spark: SparkSession, folder: str) -> DataFrame:
     return moves.product_factors(_wide_moves(spark, folder))
 
 
+def nearest_past_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Every moment's five most similar ones of earlier days, and the forecast that they give."""
+    series = session_prices(*read_ticks_and_specs(spark, folder))
+    return analogues.nearest_past_states(moves_from_prices(series))
+
+
 def next_tick_direction(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The chance that an active contract's next quote is higher, on the test days."""
     history = read_ticks(spark, folder)
