@@ -211,3 +211,26 @@ def decayed_volatility(
         .decayed_sum("variance", log_return * log_return, gap, half_life)
         .rows.select("seq", *CONTRACT_DAY, "local_time", F.sqrt("variance").alias("volatility"))
     )
+
+
+def bid_ask_bounce(ticks: DataFrame) -> DataFrame:
+    """How each contract's trade prices turn back on themselves each day, in file order.
+
+    `reversals` counts the price moves that go against the one before. Trades that bounce between
+    bid and ask give successive steps a negative mean product, their `autocovariance`, and that
+    implies the `effective_spread` (Roll, 1984). It is null for a day without such bouncing.
+    """
+    step = F.col("last") - F.col("last_before")
+    steps = (
+        scan(ticks.where(has_trade()), CONTRACT_DAY, ["seq"])
+        .running(last_before=previous("last"))
+        .running(step_before=previous(step), move_before=previous(F.nullifzero(step)))
+    )
+    bounce = -F.col("autocovariance")
+    days = steps.rows.groupBy(*CONTRACT_DAY).agg(
+        F.count("*").alias("trades"),
+        F.count_if(step != 0).alias("moves"),
+        F.count_if(step * F.col("move_before") < 0).alias("reversals"),
+        F.avg(step * F.col("step_before")).alias("autocovariance"),
+    )
+    return days.withColumn("effective_spread", F.when(bounce > _SAME_PRICE**2, 2 * F.sqrt(bounce)))

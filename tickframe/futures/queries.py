@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.futures import (
+    activity,
     backtest,
     contagion,
     contracts,
     covariance,
     exchange_clock,
+    execution,
     features,
     jumps,
+    labels,
     leaders,
     microstructure,
     panels,
+    volumes,
 )
 from tickframe.sources.tables import read_ticks, read_ticks_and_specs
 
@@ -197,5 +201,30 @@ def tick_covariance(spark: SparkSession, folder: str) -> DataFrame:
     return covariance.tick_covariance(*read_ticks_and_specs(spark, folder))
 
 
+def volume_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Lots and turnover by contract, product and market, per day, week and over all history."""
+    return volumes.volume_rollup(read_ticks(spark, folder))
+
+
+def activity_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's sessions, split into phases of steady message rate."""
+    return activity.activity_change_points(read_ticks(spark, folder))
+
+
+def jump_response_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean jump responses with 95% confidence intervals, from resampled days."""
+    return jumps.response_intervals(event_returns(spark, folder))
+
+
+def barrier_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """For every priced tick: a rise of three steps, a fall or five minutes, whichever is first."""
+    return labels.barrier_labels(*read_ticks_and_specs(spark, folder))
+
+
+def vwap_execution_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The slippage of an order that follows the volume curve of earlier days."""
+    return execution.vwap_execution_backtest(*read_ticks_and_specs(spark, folder))
+
+
 def _session_prices(spark: SparkSession, folder: str) -> panels.SessionPrices:
     return panels.session_prices(*read_ticks_and_specs(spark, folder))
