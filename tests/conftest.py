@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         8,
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from both markets and with daylight saving, to show that the zone plays no part.
             "spark.sql.session.timeZone": "America/St_Johns",
             # The tests run much generated code on few rows, so full compilation never pays off.

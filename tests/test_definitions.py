@@ -10,12 +10,15 @@ QUERIES = all_queries()
 
 # Between them, these reach every use of an operator that cuts large groups.
 ORDER_DEPENDENT = [
+    "barrier_labels",
     "best_implied_future",
+    "bid_ask_bounce",
     "calendar_spreads",
     "co_jumps",
     "contiguous_quote_runs",
     "decayed_volatility",
     "feature_dataset",
+    "feed_outages",
     "implied_signal_model",
     "inferred_trades",
     "intraday_leaders",
@@ -45,3 +48,11 @@ def test_query_matches_its_definition(spark, tables, name):
 @pytest.mark.parametrize("name", ORDER_DEPENDENT)
 def test_cutting_awkward_groups_changes_no_result(spark, awkward_tables, cut_groups, name):
     assert_matches_definition(QUERIES[name](spark, awkward_tables), awkward_tables, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["shared_feed_gaps", "trigger_response_store", "volume_rollup", "vwap_execution_backtest"],
+)
+def test_awkward_ticks_in_the_other_reports(spark, awkward_tables, name):
+    assert_matches_definition(QUERIES[name](spark, awkward_tables), awkward_tables, name)

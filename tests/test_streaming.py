@@ -1,5 +1,6 @@
 """The streaming jobs give their batch definitions however the feed is cut, ordered or stopped."""
 
+from collections import defaultdict
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -8,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import DAY, HEADER, NEXT_DAY, dump_line, rows, tick, tick_table, write_capture
-from tests.compare import assert_matches_definition
+from tests.compare import assert_matches_definition, assert_same_rows, run_sql
+from tickframe.definitions import sql_definition
 from tickframe.futures.contracts import unique_messages
 from tickframe.futures.jumps import jump_study
 from tickframe.futures.microstructure import bar_prices, minute_bars
@@ -16,7 +18,7 @@ from tickframe.plans.ingest import ingest_futures
 from tickframe.quality.audit import read_both_markets
 from tickframe.sources.store import Store, append
 from tickframe.sources.tables import read_tables, read_ticks
-from tickframe.streaming import feeds, jumps, signals, views
+from tickframe.streaming import feeds, jumps, signals, silence, spells, views
 from tickframe.streaming.ingest import start_ingest
 from tickframe.streaming.sink import start_stream
 
@@ -118,6 +120,57 @@ def test_a_late_quote_never_replaces_a_newer_one(spark, run, awkward_tables):
     assert_matches_definition(store.read("quotes"), awkward_tables, "stream_latest_quotes")
 
 
+def test_silence_alerts_and_late_ticks(run, ticks, awkward_tables, cut_groups):
+    store = run(silence.start_silence_alerts, ticks, in_order())
+    alerts = store.read("alerts").select(*silence.ALERT_COLUMNS)
+    assert_matches_definition(alerts, awkward_tables, "stream_silence_alerts")
+    late = f"FROM ({sql_definition('clocked_ticks')}) WHERE local_time < clock"
+    assert_same_rows(store.read("late").toArrow(), run_sql(awkward_tables, late))
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Hand a job some more ticks, and restart it on them."""
+    history = []
+
+    def deliver(start, *ticks: dict) -> Store:
+        new = tick_table(spark, [*history, *ticks]).where(F.col("seq") > len(history))
+        new.write.parquet(f"{tmp_path}/feed/{len(history)}")
+        history.extend(ticks)
+        feed = feeds.tick_feed(spark, tmp_path / "feed", new.schema)
+        start(feed, tmp_path / "out").awaitTermination()
+        return Store(spark, tmp_path / "out")
+
+    return deliver
+
+
+def test_an_alert_is_out_before_its_contract_returns(deliver):
+    def alerts(*ticks: dict) -> list[tuple]:
+        table = deliver(silence.start_silence_alerts, *ticks).read("alerts")
+        return rows(table, "symbol", "last_seq", "alert_seq", "resumed_seq")
+
+    assert alerts(tick(0, "cu"), tick(59.999999), tick(900, file_date=NEXT_DAY)) == []
+    assert alerts(tick(60), tick(61)) == [("cu", 1, 4, None)]
+    assert alerts(tick(62), tick(5, "cu")) == [("cu", 1, 4, 7)]
+
+
+def test_trading_spells_from_a_feed_in_any_order(run, ticks, awkward_tables):
+    store = run(spells.start_trading_spells, ticks, shuffled())
+    assert_matches_definition(spells.read_spells(store), awkward_tables, "stream_trading_spells")
+
+
+def test_a_timer_ends_a_spell_and_a_late_tick_reopens_it(spark, deliver):
+    def after(*ticks: dict) -> tuple[list, list]:
+        store = deliver(spells.start_trading_spells, *ticks)
+        state = spark.read.format("statestore").load(f"{store.root}/_progress")
+        return rows(store.read("spells"), "symbol", "stopped"), rows(state.select("key.symbol"))
+
+    ticking = [("cu", False), ("rb", False)], [("cu",), ("rb",)]
+    assert after(tick(0, "cu"), tick(1200, "rb")) == ticking
+    assert after(tick(1200.001, "rb")) == ([("cu", True), ("rb", False)], [("rb",)])
+    assert after(tick(600, "cu")) == ticking
+
+
 @pytest.fixture(scope="module")
 def long_day(spark, tmp_path_factory) -> str:
     """A feed of twenty files, each an hour of one day; the last also has a tick of the first."""
@@ -130,6 +183,27 @@ def long_day(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+def rows_touched(start, output, monkeypatch) -> dict[str, list[int]]:
+    """Run a job over up to twenty batches: the stored rows that each reads or writes, by table."""
+    touched, read = defaultdict(lambda: [0] * 20), Store.read
+
+    def rows_in(files) -> int:
+        return sum(pq.read_metadata(str(file).removeprefix("file:")).num_rows for file in files)
+
+    def counting_read(store, table, days=None):
+        stored = read(store, table, days)
+        touched[table][store.last_batch + 1] += rows_in(stored.inputFiles())
+        return stored
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "read", counting_read)
+        start().awaitTermination()
+    for batch in range(20):
+        for file in output.glob(f"*/write=*-batch{batch}/**/*.parquet"):
+            touched[file.relative_to(output).parts[0]][batch] += rows_in([file])
+    return touched
+
+
 @pytest.mark.parametrize("view", ["ticks", "bars", "outcomes"])
 def test_a_batch_costs_what_it_touches(spark, specs, long_day, tmp_path, monkeypatch, view):
     history = spark.read.parquet(long_day).drop("hour")
@@ -143,28 +217,26 @@ def test_a_batch_costs_what_it_touches(spark, specs, long_day, tmp_path, monkeyp
             .select("event_seq", "offset_ms", "move_ticks"),
         ),
     }[view]
-    touched, read = [0] * 20, Store.read
-
-    def rows_in(files) -> int:
-        return sum(pq.read_metadata(str(file).removeprefix("file:")).num_rows for file in files)
-
-    def counting_read(store, table, days=None):
-        stored = read(store, table, days)
-        touched[store.last_batch + 1] += rows_in(stored.inputFiles()) if table != "closes" else 0
-        return stored
-
-    monkeypatch.setattr(Store, "read", counting_read)
-    start(feeds.tick_feed(spark, long_day, history.schema, 1), tmp_path, specs).awaitTermination()
-    monkeypatch.undo()
-    for batch in range(20):
-        written = tmp_path.glob(f"*/write=*-batch{batch}/**/*.parquet")
-        touched[batch] += rows_in(file for file in written if "closes" not in file.parts)
+    feed = feeds.tick_feed(spark, long_day, history.schema, 1)
+    tables = rows_touched(lambda: start(feed, tmp_path, specs), tmp_path, monkeypatch)
+    # A batch reads and rewrites one closing price for each hour so far.
+    assert tables.pop("closes", [0] * 20)[:7] in ([0] * 7, [1, 3, 5, 7, 9, 11, 13])
+    touched = list(map(sum, zip(*tables.values())))
     # Batches 7 and 15 also merge their predecessors' files, and batch 19 has the very late tick.
     assert len({count for batch, count in enumerate(touched[3:19], 3) if batch % 8 != 7}) == 1
     wanted = expected()
     assert rows(Store(spark, tmp_path).read(view), *wanted.columns) == rows(wanted)
 
 
+def test_batches_within_an_hour_cost_no_more_than_that_hour(spark, specs, tmp_path, monkeypatch):
+    history = tick_table(spark, [tick(1200 * n) for n in range(7)]).coalesce(1)
+    for seq in range(1, 8):
+        history.where(F.col("seq") == seq).write.parquet(f"{tmp_path}/feed/{seq}")
+    feed, output = feeds.tick_feed(spark, tmp_path / "feed", history.schema, 1), tmp_path / "out"
+    tables = rows_touched(lambda: views.start_minute_bars(feed, output, specs), output, monkeypatch)
+    assert {name: counts[:7] for name, counts in tables.items()} == {"bars": [1, 3, 5, 1, 3, 5, 1]}
+
+
 def test_a_stream_merges_its_small_appends(spark, long_day, tmp_path):
     feed = feeds.tick_feed(spark, long_day, "seq bigint, file_date date", 1)
     start_stream(feed, tmp_path, lambda batch, _: {"t": append(batch)}, None).awaitTermination()

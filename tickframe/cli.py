@@ -18,11 +18,12 @@ from tickframe.plans import futures_jobs, ingest, maintenance, nightly, option_j
 from tickframe.plans import queries as job_queries
 from tickframe.quality import queries as quality_queries
 from tickframe.quality.audit import union_markets
+from tickframe.quality.redelivery import write_tick_diff
 from tickframe.session import build_session
 from tickframe.sources.store import Store
 from tickframe.sources.tables import SCHEMAS, default_specs
 from tickframe.streaming import queries as stream_queries
-from tickframe.streaming import jumps, signals, views
+from tickframe.streaming import jumps, signals, silence, spells, views
 from tickframe.streaming.feeds import tick_feed
 from tickframe.streaming.ingest import start_ingest
 
@@ -46,12 +47,16 @@ _STREAMS = {
     "jump-outcomes": jumps.start_jump_outcomes,
     "past-moves": signals.start_past_moves,
     "implied-vol": signals.start_implied_vol,
+    "silence-alerts": silence.start_silence_alerts,
+    "trading-spells": spells.start_trading_spells,
 }
 
 # Every argument is passed to its job under the same name.
 _ARGUMENTS = {
     "source": {"help": "folder with a capture folder or a flat YYYYMMDD.csv file per day"},
     "tick_store": {"help": "a tick store, or a Parquet table of ticks"},
+    "old": {"help": "a futures tick store or table before a redelivery"},
+    "new": {"help": "the same after it"},
     "panel_store": {"help": "output of the panels job"},
     "enriched": {"help": "output of the enrich-options job"},
     "store": {"help": "the output of any job"},
@@ -81,6 +86,8 @@ _ARGUMENTS = {
     "--sessions": {"type": int, "help": "how many of each day's sessions give features"},
     "--min-volume": {"type": int, "help": "daily lots above which a contract is active"},
     "--tick-of": {"choices": ["trigger", "responder"], "help": "whose price steps count a move"},
+    "--buckets": {"type": int, "help": "number of buckets (default: by the table's size)"},
+    "--patience": {"type": int, "help": "microseconds of silence that alerts and spells allow"},
     "--file-bytes": {"type": int, "help": "target size of a data file"},
     "--output": {"help": "new folder for the result as Parquet (default: show the first rows)"},
 }
@@ -137,6 +144,12 @@ _JOBS: dict[str, tuple[Callable, str]] = {
     "panels": (futures_jobs.write_panels, f"tick_store output --specs {_AGAIN} {_PANELS}"),
     "features": (futures_jobs.write_features, f"panel_store output --specs {_AGAIN} --sessions"),
     "jump-report": (futures_jobs.write_jump_report, f"tick_store output --specs {_AGAIN} {_JUMPS}"),
+    "trigger-responses": (
+        futures_jobs.write_trigger_responses,
+        f"tick_store output --specs {_AGAIN} {_JUMPS}",
+    ),
+    "bucket-ticks": (futures_jobs.write_contract_buckets, "tick_store output --buckets"),
+    "diff": (write_tick_diff, "old new output"),
     "symbol-series": (futures_jobs.write_symbol_series, "tick_store output --specs"),
     "enrich-options": (
         option_jobs.write_enriched_options,
@@ -154,7 +167,7 @@ _JOBS: dict[str, tuple[Callable, str]] = {
     ),
     "maintain": (maintenance.maintain_store, "store --file-bytes"),
     "watch": (watch, "source output --dataset --instruments --finished --repair-times --interval"),
-    "stream": (stream, "view feed output --dataset --specs --instruments --interval"),
+    "stream": (stream, "view feed output --dataset --specs --instruments --interval --patience"),
     "query": (run_query, "name tables --output"),
 }
 

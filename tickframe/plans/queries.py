@@ -11,10 +11,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.futures import jumps, microstructure
 from tickframe.futures.features import leader_moves
 from tickframe.markets import BONDS, FUTURES, OPTIONS, Dataset
 from tickframe.options.market import OptionMarket
 from tickframe.plans import futures_jobs, ingest, maintenance, nightly, option_jobs, schedule
+from tickframe.quality.redelivery import tick_diff
 from tickframe.sources.archive import restored_source
 from tickframe.sources.store import Store, replace_all
 from tickframe.sources.tables import read_table, read_tables, table_path
@@ -69,6 +71,11 @@ def reload_futures_days(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("ticks").select(*LOADED_FUTURES, "origin").drop("local_time_ns")
 
 
+def redelivery_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stored ticks the redelivered and new dumps add, remove, revise or leave unchanged."""
+    return tick_diff(read_table(spark, folder, "futures_ticks"), reload_futures_days(spark, folder))
+
+
 def ingest_flat_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """The futures tick store after loading flat files, with receive times repaired."""
     metadata, output = fresh_folder(spark, "metadata"), fresh_folder(spark, "ticks")
@@ -119,11 +126,9 @@ def session_panels(spark: SparkSession, folder: str) -> DataFrame:
 def feature_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The leaders' levels, past moves and future moves; also written as three wide tables."""
     panels = _from_futures_ticks(futures_jobs.write_panels, spark, folder)
-    moves = leader_moves(panels.read("panels"))
-    tables = futures_jobs.feature_tables(moves, read_table(spark, folder, "contract_specs"))
-    changes = {name: replace_all(rows) for name, rows in tables.items()}
-    Store(spark, fresh_folder(spark, "features")).commit(changes, finished=panels.finished_days)
-    return moves.rows
+    specs = read_table(spark, folder, "contract_specs")
+    futures_jobs.write_features(spark, panels.root, fresh_folder(spark, "features"), specs)
+    return leader_moves(panels.read("panels")).rows
 
 
 def jump_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,6 +136,18 @@ def jump_report(spark: SparkSession, folder: str) -> DataFrame:
     return _from_futures_ticks(futures_jobs.write_jump_report, spark, folder).read("responses")
 
 
+def trigger_response_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries of the jump study, as published by day, trigger, direction and responder."""
+    store = _from_futures_ticks(futures_jobs.write_trigger_responses, spark, folder)
+    return jumps.response_catalog(futures_jobs.read_trigger(store, None).responses)
+
+
+def bid_ask_bounce(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contract's daily price reversals and effective spread, from a bucketed tick table."""
+    ticks, output = table_path(folder, "futures_ticks"), fresh_folder(spark, "buckets")
+    return microstructure.bid_ask_bounce(futures_jobs.write_contract_buckets(spark, ticks, output))
+
+
 def enrich_options(spark: SparkSession, folder: str) -> DataFrame:
     """Every front-month tick with its analytics; all nine enriched tables are written."""
     store = option_jobs.write_enriched_options(

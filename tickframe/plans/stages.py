@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tickframe.plans.terms import Terms
 from tickframe.sources.store import BY_DAY, DailyTable, Store, replace_days
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,7 @@ def update_store(
     derive: Callable[[DataFrame], Mapping[str, DataFrame]],
     *,
     settings: Sequence = (),
+    terms: Terms | None = None,
     redo: Iterable[date] = (),
     rebuild: bool = False,
     partition_by: Sequence[str] = BY_DAY,
@@ -42,10 +44,13 @@ def update_store(
     """Replace the `due_days` with the tables that `derive` makes of them.
 
     Days are logged together with their last write, also if they gave no rows, along with the
-    version of their input and the `settings` that `derive` depends on. A change of either makes
-    them due again. With `rebuild`, all days replace the store's whole content in one commit.
+    version of their input, the `settings` that `derive` depends on, and the `terms` of the
+    contracts that ticked. A change of any of these makes them due again. With `rebuild`, all days
+    replace the store's whole content in one commit.
     """
     sources = {day: f"{version} {list(settings)}" for day, version in source.versions.items()}
+    if terms:
+        sources = _with_terms(store, source, sources, terms)
     due = sorted(sources) if rebuild else due_days(store, sources, redo)
     log.info("%s: %d days to process", store.root, len(due))
     if store.tables and not due and not rebuild:
@@ -55,3 +60,21 @@ def update_store(
         changes = {name: replace_days(rows, days, partition_by) for name, rows in tables.items()}
         store.commit(changes, finished={day: sources[day] for day in days}, afresh=rebuild)
     return store
+
+
+def _with_terms(
+    store: Store, ticks: DailyTable, sources: Mapping[date, str], terms: Terms
+) -> dict[date, str]:
+    """Extend each day's source by a digest of the terms that it uses, and by one of all terms.
+
+    The second spares a nightly run from reading the history: only when the table has changed are
+    the old days' symbols looked up. Days that prove untouched just have that noted in the log.
+    """
+    edition, noted = terms.digest(), {day: text.split(" | ") for day, text in store.sources.items()}
+    unsure = {day for day in sources if noted.get(day, [])[::2] != [sources[day], edition]}
+    used = terms.digests_by_day(ticks.on(unsure)) if unsure else {}
+    current = {day: [sources[day], used.get(day, ""), edition] for day in unsure}
+    labels = {day: " | ".join(current.get(day) or noted[day]) for day in sources}
+    if untouched := [day for day in unsure if noted.get(day, [])[:2] == current[day][:2]]:
+        store.commit({}, finished={day: labels[day] for day in untouched})
+    return labels
