@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import random
 import textwrap
+from types import SimpleNamespace
 
 import pytest
 
 from tests.llm.corpus import by_id, documents, in_order, prose
-from tickframe.llm import queries
+from tickframe.llm import licenses, queries
 from tickframe.llm.license_templates import TEMPLATES, Template
 from tickframe.llm.licenses import find_licenses
 
@@ -57,10 +59,58 @@ def test_exact_wording_decides_between_similar_notices(spark):
         "She lost her driving license and had no permission to drive.": [],
         MIT.replace("hereby granted", "hereby not granted"): [],
         MIT[:200]: [],
+        "The samples were handled in a BSL-1 laboratory.": [],
+        "Install Apache 2 and restart the web server.": [],
+        "In the EPL 2 teams were relegated.": [],
+        "This isn't released under the MIT License.": [],
+        "They lost their license. MIT researchers were surprised.": [],
+        "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "SPDX-License-Identifier: MIT-CMU": [],
+        "SPDX-License-Identifier: ISC": ["ISC"],
+        "SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+        "License: MIT": ["MIT"],
+        "Licensed under MIT.": ["MIT"],
+        "Mozilla Public License, v. 2.0": ["MPL-2.0"],
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation; version 2 "
+        "of the License.": ["GPL-2.0"],
     }
     assert dict(zip(cases, named(spark, cases))) == cases
 
 
+def test_the_bytes_saved_decide_between_templates_that_all_agree(spark, monkeypatch):
+    three_clauses = max((t.text for t in TEMPLATES if t.license == "BSD-3-Clause"), key=len)
+    for order in (1, -1):
+        assert named(spark, [three_clauses], templates=TEMPLATES[::order]) == [["BSD-3-Clause"]]
+    monkeypatch.setattr(licenses, "_compressor", lambda _: SimpleNamespace(compress=bytes))
+    assert named(spark, [three_clauses]) == [["BSD-2-Clause"]]
+
+
+def test_no_template_at_any_position_is_missed(spark):
+    chance, texts = random.Random(1), []
+    wordings = [[word.text for word in licenses._words(template.text)] for template in TEMPLATES]
+
+    def is_decisive(word: str) -> bool:
+        return word in licenses.DECISIVE_WORDS or word[0].isdigit()
+
+    for seed, wording in enumerate(wordings + [own for own in wordings if len(own) > 13] * 8):
+        edited = [word if chance.random() > 0.04 else "other" for word in wording]
+        second = chance.choice(TEMPLATES).text
+        texts.append(f"{prose(seed, 12)} {' '.join(edited)}. {prose(-seed, 3)} {second}")
+    found = in_order(find_licenses(documents(spark, texts)), "licenses")
+    for text, notices in zip(texts, found):
+        words, places = licenses._words(text), []
+        for template, wording in zip(TEMPLATES, wordings):
+            for at in range(len(words) - len(wording) + 1):
+                lost = [own for own, word in zip(wording, words[at:]) if own != word.text]
+                similarity = (len(wording) - len(lost)) / (len(wording) + len(lost))
+                if similarity >= 0.85 and not any(map(is_decisive, lost)):
+                    places.append((words[at].start, words[at + len(wording) - 1].end, template))
+        for start, end, _ in places:
+            rivals = {other.license for a, b, other in places if a < end and start < b}
+            assert any(n.start < end and start < n.end and n.license in rivals for n in notices)
+
+
 def test_a_notice_has_its_span_and_its_differences(spark):
     edited = MIT.replace("any person", "every person")
     [[notice]] = in_order(find_licenses(documents(spark, [f"🙂 {edited} More."])), "licenses")

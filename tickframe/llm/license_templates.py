@@ -39,8 +39,28 @@ _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Publi
 If a copy of the MPL was not distributed with this file, You can obtain one at"""
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 _GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the
-{name} as published by the Free Software Foundation, either version {version} of the License, or
-(at your option) any later version."""
+{name} as published by the Free Software Foundation{choice}."""
+_GNU_CHOICES = (
+    "; version {} of the License",
+    ", either version {} of the License, or (at your option) any later version",
+)
+
+# Ways to cite a licence by a short name that, standing alone, could mean something else.
+_CITATIONS = (
+    "{} License",
+    "License: {}",
+    "Licensed under {}",
+    "Licensed under the {}",
+    "SPDX-License-Identifier: {}",
+)
+_UNVERSIONED = {
+    "0BSD": PERMISSIVE,
+    "ISC": PERMISSIVE,
+    "MIT": PERMISSIVE,
+    "MIT-0": PERMISSIVE,
+    "Unlicense": PUBLIC_DOMAIN,
+    "Zlib": PERMISSIVE,
+}
 
 # Identifier, category, name and versions of the licences that are cited by name and version.
 _VERSIONED = (
@@ -66,13 +86,19 @@ _CREATIVE_COMMONS = {
 }
 
 
-def _versioned_notices() -> Iterator[Template]:
+def _named_notices() -> Iterator[Template]:
+    for code, category in _UNVERSIONED.items():
+        yield from (Template(code, category, way.format(code)) for way in _CITATIONS)
     for family, category, name, versions in _VERSIONED:
         for version in versions:
-            texts = [f"{name}, version {version}", f"{family}-{version}"]
+            code = f"{family}-{version}"
             if name.startswith("GNU"):
-                texts.append(_GNU_HEADER.format(name=name, version=version))
-            yield from (Template(f"{family}-{version}", category, text) for text in texts)
+                choices = (choice.format(version) for choice in _GNU_CHOICES)
+                texts = [code, *(_GNU_HEADER.format(name=name, choice=own) for own in choices)]
+            else:
+                texts = [way.format(code) for way in _CITATIONS]
+            for text in (f"{name}, version {version}", *texts):
+                yield Template(code, category, text)
     for code, category in _CREATIVE_COMMONS.items():
         spelled = "-".join(_CONDITIONS[part] for part in code.split("-"))
         for version in ("2.0", "3.0", "4.0"):
@@ -82,10 +108,7 @@ def _versioned_notices() -> Iterator[Template]:
 
 TEMPLATES = (
     Template("MIT", PERMISSIVE, _MIT),
-    Template("MIT", PERMISSIVE, "MIT License"),
-    Template("MIT", PERMISSIVE, "SPDX-License-Identifier: MIT"),
     Template("ISC", PERMISSIVE, _ISC),
-    Template("ISC", PERMISSIVE, "ISC License"),
     Template("BSD-2-Clause", PERMISSIVE, _BSD),
     Template("BSD-2-Clause", PERMISSIVE, "BSD 2-Clause"),
     Template("BSD-3-Clause", PERMISSIVE, f"{_BSD} {_NO_ENDORSEMENT}"),
@@ -100,5 +123,5 @@ TEMPLATES = (
     Template("LicenseRef-AllRightsReserved", PROPRIETARY, "Alle Rechte vorbehalten."),
     Template("LicenseRef-AllRightsReserved", PROPRIETARY, "Todos los derechos reservados."),
     Template("LicenseRef-AllRightsReserved", PROPRIETARY, "Tous droits réservés."),
-    *_versioned_notices(),
+    *_named_notices(),
 )

@@ -1,19 +1,22 @@
 """Licence detection by conditional compression.
 
-Legal words mark the candidate blocks of a text. Each block is compressed on its own, and then with
-templates as raw Zstandard dictionaries: the more bytes a template saves, the more of it the block
-holds, however it is wrapped or commented. Compression cannot tell "version 2" from "version 3" or
-see an added "not", and what a short notice saves is lost in the noise of the prose around it. So it
-only ranks the templates: each with enough of its words in the block is compared word by word.
+Each legal word marks a candidate block around it. The block is compressed on its own, and then with
+every template as a raw Zstandard dictionary: the more bytes a template saves, the more of the block
+it explains, however that is wrapped or commented. The template that saves most wins, which tells a
+full text from its title and three clauses from the first two of them.
+
+Compression cannot tell "version 2" from "version 3" or see an added "not". So the winner must be
+confirmed word by word, and if it fails, the next in rank takes its place.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import cached_property
+from itertools import combinations
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,8 +29,7 @@ from tickframe.llm.text import scan_texts, whole_text
 # Words of which every template has at least one; the pattern suits both RE2 and Python.
 CUES = (
     r"(?i)licen[sc]e|copyright|permission|redistribut|public\W+domain|creative\W+commons"
-    r"|reserved|réservés|reservados|vorbehalten|apache"
-    r"|\b(?:[al]?gpl|[em]pl\b|bs[dl]\b|cc\W?(?:by|0))"
+    r"|reserved|réservés|reservados|vorbehalten|\b(?:[al]?gpl|bsd\b|cc\W?(?:by|0))"
 )
 
 # Words whose presence, absence or change makes it another licence, or none.
@@ -35,7 +37,9 @@ DECISIVE_WORDS = frozenset(
     "affero commercial lesser nc nd neither never no noderivatives non noncommercial nor not only "
     "prohibited sa sharealike without".split()
 )
-_NEGATIONS = frozenset({"neither", "never", "no", "nor", "not"})
+_NEGATION = re.compile(r"(?i)cannot|neither|never|no|nor|not|\w+n['’]t")
+_SENTENCE_END = re.compile(r"(?i)(?<!\bv)[.!?]\s")
+_NAME_GOES_ON = re.compile(r"(?i)-(?!only\b|or-later\b|licen[sc]e)\w")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "noderivs": "noderivatives"}
 _WORD = re.compile(
     r"(?i)\d+(?:\.\d+)*|non-commercial|share[ -]alike|no[ -]deriv\w+|[al]?gpl(?=v\d)|[^\W\d_]+"
@@ -62,7 +66,6 @@ class _Word(NamedTuple):
 class _Match(NamedTuple):
     """The words `first` to `stop` of a block, which follow a template but for `differences`."""
 
-    agreement: int
     first: int
     stop: int
     similarity: float
@@ -80,11 +83,13 @@ def find_licenses(
 
     Each has `start` and `end` in code points, the `license` and its `category`, `saved_bytes`,
     `similarity`, and the `differences` in wording (`-missing`, `+added`). A template is confirmed
-    if the words agree to `min_similarity`, no decisive word differs and the sentence does not deny
-    it. Of overlapping ones that with most agreeing words is reported, then that which saves more.
+    if the words agree to `min_similarity` and no decisive word differs; a short one must also lie
+    within a sentence and not stop inside a longer name. The confirmed one that saves most, or on a
+    tie the first, is reported unless its sentence denies it.
 
-    Null and empty texts have none. Long texts are scanned whole, in overlapping blocks of bounded
-    size. Repeated rows are scanned alike, and nothing is shuffled.
+    Null and empty texts have none. Long texts are scanned whole, in blocks of bounded size.
+    Repeated rows are scanned alike, other columns play no part, and an empty table gives an empty
+    result. Nothing is shuffled.
     """
     scanner = _Scanner(templates, cues, min_similarity)
     found = scan_texts(scanner.scan, cues, _FINDING, whole_text())
@@ -99,88 +104,79 @@ class _Scanner:
             if not self._cues.search(template.text):
                 raise ValueError(f"no cue would ever lead to the template {template.text[:60]!r}")
         self._wordings = [[word.text for word in _words(template.text)] for template in templates]
-        self._word_counts = [Counter(wording) for wording in self._wordings]
         # The most characters that a template takes up in a text, with comment marks and indents.
         self._reach = max((3 * len(template.text) // 2 for template in templates), default=0) + 40
 
     def scan(self, text: str) -> list[tuple]:
-        findings = []
-        for start, end in self._blocks(text):
-            findings += self._scan_block(text, _words(text, start, end))
-        # Neighbouring blocks overlap, so they may report a notice twice, once of them cut short.
-        distinct, covered = [], 0
-        for finding in sorted(findings, key=lambda finding: (finding[0], -finding[1])):
-            if finding[0] >= covered:
-                distinct.append(finding)
-                covered = finding[1]
-        return distinct
-
-    def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
-        """Stretches such that each cue has all that lies within reach of it in one of them."""
-        position = 0
-        while cue := self._cues.search(text, position):
-            position = cue.start() + self._reach
-            yield max(0, cue.start() - self._reach), position + self._reach
-            position -= 20  # a cue may straddle this point
-
-    def _scan_block(self, text: str, block: list[_Word]) -> Iterator[tuple]:
-        """Report the best confirmed template, and go on with what lies on either side of it."""
-        pending = [block]
-        while pending:
-            words = pending.pop()
-            if not words or not self._cues.search(text, words[0].start, words[-1].end):
+        findings, done = [], 0
+        for cue in self._cues.finditer(text):
+            if cue.start() < done:
                 continue
-            wording = [word.text for word in words]
-            confirmed = [
-                (match, saved, self._templates[number])
-                for saved, number in self._candidates(wording)
-                if (match := self._confirm(self._wordings[number], wording))
-            ]
-            if confirmed:
-                match, saved, template = max(confirmed, key=lambda entry: entry[0].agreement)
-                start, end = words[match.first].start, words[match.stop - 1].end
-                if not _denied(text, start):
-                    evidence = saved, match.similarity, match.differences
-                    yield start, end, template.license, template.category, *evidence
-                pending += [words[: match.first], words[match.stop :]]
-
-    def _candidates(self, wording: list[str]) -> list[tuple[int, int]]:
-        """The bytes saved and the number of each template that could be confirmed, best first.
-
-        No alignment is more similar than the share of the template's words that occur at all.
+            block = _words(text, max(done, cue.start() - self._reach), cue.start() + self._reach)
+            at = bisect_right(block, cue.start(), key=lambda word: word.end)
+            if winner := next(self._confirmed(text, block, at), None):
+                start, done = winner[:2]
+                findings += [] if _denied(text, start) else [winner]
+        return findings
+
+    def _confirmed(self, text: str, block: list[_Word], at: int) -> Iterator[tuple]:
+        """The notices that hold the word `at`, in the order of the bytes that they save."""
+        wording = [word.text for word in block]
+        for saved, number in self._ranking(wording, at) if at < len(block) else ():
+            template, expected = self._templates[number], self._wordings[number]
+            for place in (place for place, word in enumerate(expected) if word == wording[at]):
+                match = self._compare(expected, wording, at - place)
+                if match and match.first <= at < match.stop:
+                    start, end = block[match.first].start, block[match.stop - 1].end
+                    if self._slack(expected) > 1 or _stands_alone(template, text, start, end):
+                        evidence = saved, match.similarity, match.differences
+                        yield start, end, template.license, template.category, *evidence
+
+    def _ranking(self, wording: list[str], at: int) -> list[tuple[int, int]]:
+        """The bytes saved and the number of every template, best first.
+
+        A template is tried on just the words that it could reach from `at`. In a longer block, the
+        few bytes that a short notice saves would be lost in the noise of the prose around it.
         """
-        present, data = Counter(wording), _spelled(wording)
-        alone = len(self._plain.compress(data))
-        savings = [
-            (alone - len(self._primed[number].compress(data)), number)
-            for number, counts in enumerate(self._word_counts)
-            if counts and (counts & present).total() / counts.total() >= self._min_similarity
-        ]
-        return sorted(savings, key=lambda entry: -entry[0])
-
-    def _confirm(self, template: list[str], wording: list[str]) -> _Match | None:
-        """Align the two around their longest common run of words, and weigh what differs."""
-        at, there, size = SequenceMatcher(None, template, wording, False).find_longest_match()
-        slack = int(len(template) * (1 - self._min_similarity) * 2)
-        low = max(0, there - at - slack)
-        near = wording[low : there - at + len(template) + slack]
-        edits = SequenceMatcher(None, template, near, False).get_opcodes()
-        equal = [(first, stop) for tag, _, _, first, stop in edits if tag == "equal"]
-        if not size or not equal:
-            return None
-        first, stop = equal[0][0], equal[-1][1]
-        missing, added = [], []
-        for tag, start, end, near_start, near_end in edits:
-            if tag != "equal":
-                missing += template[start:end]
-                added += near[max(near_start, first) : min(near_end, stop)]
-        agreeing = len(template) - len(missing)
-        similarity = agreeing / (len(template) + len(added))
-        decisive = DECISIVE_WORDS.intersection(missing + added) or any(map(_is_number, missing))
-        if decisive or similarity < self._min_similarity:
+        savings = []
+        for reach, numbers in self._by_reach.items():
+            data = _spelled(wording[max(0, at - reach + 1) : at + reach])
+            alone = len(self._plain.compress(data))
+            savings += [(alone - len(self._primed[n].compress(data)), n) for n in numbers]
+        return sorted(savings, key=lambda entry: (-entry[0], entry[1]))
+
+    def _compare(self, template: list[str], wording: list[str], start: int) -> _Match | None:
+        """The best alignment of a template with the words from about `start` on, if it will do.
+
+        Equal words at either end are given up if they lie too far out to belong to the notice.
+        """
+        low = max(0, start - self._slack(template))
+        near = wording[low : start + len(template) + self._slack(template)]
+        if sum(word in near for word in template) < self._min_similarity * len(template):
             return None
-        differences = [f"-{word}" for word in missing] + [f"+{word}" for word in added]
-        return _Match(agreeing - len(differences), low + first, low + stop, similarity, differences)
+        runs, matches = SequenceMatcher(None, template, near, False).get_matching_blocks(), []
+        for begin, end in combinations(range(len(runs)), 2):
+            equal = {a + n: low + b + n for a, b, size in runs[begin:end] for n in range(size)}
+            first, stop, used = min(equal.values()), max(equal.values()) + 1, set(equal.values())
+            missing = [word for at, word in enumerate(template) if at not in equal]
+            added = [wording[at] for at in range(first, stop) if at not in used]
+            similarity = len(equal) / (len(template) + len(added))
+            decisive = DECISIVE_WORDS.intersection(missing + added) or any(map(_is_number, missing))
+            if not decisive and similarity >= self._min_similarity:
+                differences = [f"-{word}" for word in missing] + [f"+{word}" for word in added]
+                matches.append(_Match(first, stop, similarity, differences))
+        return max(matches, key=lambda match: match.similarity, default=None)
+
+    def _slack(self, template: list[str]) -> int:
+        """How many words a notice may lie off its template's place, by words added or left out."""
+        return int(len(template) * (1 - self._min_similarity) * 2)
+
+    @cached_property
+    def _by_reach(self) -> dict[int, list[int]]:
+        numbers: dict[int, list[int]] = {}
+        for number, wording in enumerate(self._wordings):
+            numbers.setdefault(len(wording) + self._slack(wording), []).append(number)
+        return numbers
 
     @cached_property
     def _plain(self) -> zstandard.ZstdCompressor:
@@ -214,7 +210,14 @@ def _is_number(word: str) -> bool:
     return word[0].isdigit()
 
 
+def _stands_alone(template: Template, text: str, start: int, end: int) -> bool:
+    """Whether a short notice is not spread over two sentences, or the start of another name."""
+    ends_in_name = template.text.endswith(template.license)
+    cut_short = ends_in_name and _NAME_GOES_ON.match(text, end)
+    return not cut_short and not _SENTENCE_END.search(text, start, end)
+
+
 def _denied(text: str, start: int) -> bool:
     """Whether a negation shortly precedes `start` in the same clause."""
     clause = re.split(r"[.,;:!?\n]", text[max(0, start - 60) : start])[-1]
-    return not _NEGATIONS.isdisjoint(clause.lower().split()[-5:])
+    return any(map(_NEGATION.fullmatch, clause.split()[-5:]))
