@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.llm.corpus import documents, prose
-from tickframe.llm import urls
+from tickframe.llm import propagation, urls
 from tickframe.llm.components import connected_components
 from tickframe.llm.decontamination import find_contamination
 from tickframe.llm.simhash import near_duplicates
@@ -61,17 +61,21 @@ def numbers(spark):
     return spark.range(1, 6000, numPartitions=4)
 
 
-def test_the_pages_and_links_of_a_dominant_host(spark, plans):
+def test_the_pages_and_links_of_a_dominant_host(spark, plans, monkeypatch):
+    monkeypatch.setattr(propagation, "LIST_LENGTH", 100)
     pages = numbers(spark).selectExpr(
         "id AS page_id",
         "concat('http://hub.test/', id) AS url",
         "concat('<a href=//site', id, '.test>') AS html",
     )
     rules = from_rows(spark, [("allow", "hub.test", "/")], urls.RULES)
-    *links_of_hub, pages_of_hub = split_joins(plans(urls.filter_urls(pages, rules)))
-    # The links meet their shares once, and the moving scores in each of any number of steps.
-    assert len(links_of_hub) >= 2 and set(links_of_hub) == {"verdict, host"}
-    assert pages_of_hub == "host"
+    assert split_joins(plans(urls.filter_urls(pages, rules))) == ["host"]
+
+    # The links meet the moving scores as lists of bounded length, which all partitions share.
+    lists = propagation._Graph(urls.host_links(pages), 0.85).lists.where("host = 'hub.test'")
+    sizes, partitions = zip(*lists.selectExpr("size(receivers)", "spark_partition_id()").collect())
+    assert sum(sizes) == 5999 and max(sizes) < 150
+    assert len(set(partitions)) == lists.rdd.getNumPartitions() > 1
 
 
 def test_a_node_with_very_many_links(spark, plans):

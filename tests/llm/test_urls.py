@@ -4,16 +4,24 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.llm.corpus import by_id, in_order, with_clashing_columns
 from tickframe.llm import queries
+from tickframe.llm.propagation import propagate
 from tickframe.llm.tables import SCHEMAS
-from tickframe.llm.urls import RULES, filter_urls, host_links, propagate
+from tickframe.llm.urls import RULES, filter_urls, host_links
+from tickframe.session import setting
 from tickframe.sources.tables import from_rows
+from tickframe.workspace import shared_folder
+
+SEEDS = "host string, channel string"
 
 
 def pages(spark, rows):
@@ -62,7 +70,8 @@ def test_links_join_different_hosts_once(spark):
     assert sorted(links.collect()) == [("a.org", "b.org"), ("a.org", "c.org")]
 
 
-def test_scores_solve_the_pagerank_equations(spark):
+def test_scores_solve_the_pagerank_equations(spark, monkeypatch):
+    monkeypatch.setattr("tickframe.llm.propagation.LIST_LENGTH", 2)
     chance, size, damping = random.Random(1), 25, 0.4
     links = {tuple(chance.sample(range(size), 2)) for _ in range(60)}
     adjacency = np.zeros((size, size))
@@ -74,9 +83,7 @@ def test_scores_solve_the_pagerank_equations(spark):
 
     scores = propagate(
         from_rows(spark, [map(str, link) for link in links], "source string, target string"),
-        from_rows(
-            spark, [("0", "allow"), ("1", "allow"), ("2", "block")], "host string, verdict string"
-        ),
+        from_rows(spark, [("0", "trust"), ("1", "trust"), ("2", "distrust")], SEEDS),
         damping,
         tolerance=1e-4,
     )
@@ -87,6 +94,55 @@ def test_scores_solve_the_pagerank_equations(spark):
     assert found[1] == pytest.approx(solve(adjacency.T, [2]), abs=2e-4)
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """The plans of everything that is written as a table, which are the loop's steps and states."""
+    write, plans = DataFrame.write.fget, []
+
+    def explained(frame):
+        frame.explain()
+        plans.append(capsys.readouterr().out)
+        return write(frame)
+
+    monkeypatch.setattr(DataFrame, "write", property(explained))
+    return plans
+
+
+def test_a_large_cyclic_graph_gets_the_verdicts_of_one_machine(spark):
+    size, chance = 100_000, np.random.default_rng(1)
+    ring = np.stack([np.arange(size), np.roll(np.arange(size), 1)])
+    source, target = np.unique(np.hstack([ring, chance.integers(0, size, (2, size))]), axis=1)
+    kinds = chance.choice(["trust", "distrust", ""], size, p=[0.01, 0.01, 0.98])
+
+    def solve(senders: np.ndarray, receivers: np.ndarray, kind: str) -> np.ndarray:
+        scores, shares = np.zeros(size), 0.85 / np.bincount(senders)[senders]
+        for _ in range(200):
+            scores = (kinds == kind) + np.bincount(receivers, scores[senders] * shares, size)
+        return scores
+
+    links = spark.createDataFrame(pa.table({"source": source, "target": target}))
+    seeds = spark.createDataFrame(pa.table({"host": np.arange(size), "channel": kinds}))
+    found = propagate(links, seeds.where("channel != ''"), min_distrust=0.01)
+    _, trust, distrust = (column.to_numpy() for column in found.toArrow().sort_by("host"))
+    margin = solve(target, source, "distrust") - np.maximum(solve(source, target, "trust"), 0.01)
+    clear = np.abs(margin) > 1e-3  # the default tolerance
+    assert ((distrust >= 0.01) & (distrust > trust) == (margin > 0))[clear].all()
+    assert clear.mean() > 0.9 and 0.2 < (margin > 0).mean() < 0.8
+
+
+def test_the_loop_ends_early_moves_no_links_and_leaves_no_states(spark, written_plans):
+    ring = spark.range(1000).selectExpr("id AS source", "(id + 1) % 1000 AS target")
+    seeds = ring.selectExpr("source AS host", "if(source % 2 = 0, 'trust', 'distrust') AS channel")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        scores = propagate(ring, seeds, min_distrust=0.01).collect()
+    assert all((row.distrust > row.trust) == row.host % 2 for row in scores)
+    steps = [plan for plan in written_plans if re.search(r"RDD\[.*receivers", plan)]
+    assert 0 < len(steps) <= 16 and not list(Path(shared_folder(spark)).glob("scores-*"))
+    for plan in steps:
+        assert "SortMergeJoin" in plan
+        assert not re.search(r"Exchange .*\n(?:.*(?:Filter|Project) .*\n)*.*RDD\[.*receivers", plan)
+
+
 def test_distrust_runs_against_links_and_trust_along_them(spark):
     web = {
         "spam.test": (linking("victim.test"), "block"),
@@ -114,7 +170,7 @@ def test_distrust_spread_thinly_over_many_hosts_still_reaches_their_hub(spark):
 
 
 def test_the_sample_pages(spark, tables):
-    result = by_id(queries.url_filter(spark, tables))
+    result, by_host = by_id(queries.url_filter(spark, tables)), {}
     for page in pq.read_table(f"{tables}/pages.parquet").to_pylist():
         host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
         fitting = [
@@ -122,6 +178,12 @@ def test_the_sample_pages(spark, tables):
             for verdict, domain, prefix in queries.URL_RULES
             if f".{host.lower()}".endswith(f".{domain}") and path.startswith(prefix)
         ]
-        row = result[page["page_id"]]
-        _, rule, verdict = max(fitting, default=(0, None, row.verdict))
-        assert row[1:5] == (host.lower(), path, rule, verdict)
+        _, rule, verdict = max(fitting, default=(0, None, None))
+        by_host.setdefault(host.lower(), []).append((page["page_id"], path, rule, verdict))
+        assert not re.search(r"href=.?(https?:)?//", page["html"])
+    # Without links between hosts, only a host whose own pages are mostly blocked has distrust.
+    for host, own in by_host.items():
+        suspect = 2 * sum(verdict == "block" for *_, verdict in own) > len(own)
+        for page_id, path, rule, verdict in own:
+            expected = verdict or ("block" if suspect else "allow")
+            assert result[page_id][1:5] == (host, path, rule, expected)

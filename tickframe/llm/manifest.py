@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.bitmap_rank import with_position, with_sorted_position
+from tickframe.llm.tables import write_table
 from tickframe.sources.tables import from_rows
 from tickframe.workspace import fresh_folder, materialize
 
@@ -135,17 +136,17 @@ def build_manifest(
 
     tree = F.struct(F.col(group).alias("group")).alias("tree")  # within it, null equals null
     digests = materialize(docs.select(_doc_id(), leaf_digest(fields).alias("leaf"), tree))
-    leaves = _store(with_position(digests, F.col("tree"), "doc_id", "leaf"), f"{path}/leaves")
+    leaves = write_table(with_position(digests, F.col("tree"), "doc_id", "leaf"), f"{path}/leaves")
     tops, group_levels = _reduce(leaves.select(*_NODE, "leaf"), fan_out, f"{path}/groups")
 
     subroots = tops.select("tree", F.col("node").alias("subroot"))
-    subroots = _store(with_sorted_position(subroots, F.lit(0), "tree"), f"{path}/subroots")
+    subroots = write_table(with_sorted_position(subroots, F.lit(0), "tree"), f"{path}/subroots")
     one_tree = subroots.select(F.lit(0), "position", "subroot")
     top, top_levels = _reduce(one_tree, fan_out, f"{path}/top")
 
     # The header is written last, so a manifest that was stopped half way cannot be loaded.
     header = top.agg(F.max("node")).first()[0], list(fields), fan_out, group_levels, top_levels
-    _store(from_rows(spark, [header], _HEADER), f"{path}/header")
+    write_table(from_rows(spark, [header], _HEADER), f"{path}/header")
     return Manifest(spark, str(path), *header)
 
 
@@ -181,7 +182,7 @@ def _reduce(nodes: DataFrame, fan_out: int, path: str) -> tuple[DataFrame, int]:
     parent = F.when(_is_top(), F.col("slots")[0]).otherwise(F.sha2(F.array_join("slots", ""), 256))
     for level in range(levels):
         runs = nodes.groupBy("tree", _parent(fan_out).alias("position")).agg(by_slot)
-        runs = _store(runs.select(*_NODE, slots.alias("slots")), f"{path}/{level}")
+        runs = write_table(runs.select(*_NODE, slots.alias("slots")), f"{path}/{level}")
         nodes = runs.select(*_NODE, parent.alias("node"))
     return nodes, levels
 
@@ -209,8 +210,3 @@ def _parent(fan_out: int) -> Column:
 
 def _doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
-
-
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

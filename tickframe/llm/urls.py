@@ -1,8 +1,5 @@
 """URL filtering: explicit rules first, then trust and distrust spread over the graph of hosts.
 
-Trust flows along links from trusted seeds, as in TrustRank (Gyöngyi et al., 2004). Distrust flows
-against them from blocked seeds, because a host chooses whom it links to but not who links to it
-(Krishnan and Raj, 2006). Both are personalised PageRank, and they are computed side by side.
 Pages are aggregated by host before any shuffle. Such aggregates are checkpointed before they are
 joined back, for only then can adaptive execution split the join at a dominant host.
 """
@@ -14,6 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.propagation import CHANNELS, DISTRUST, TRUST, is_suspect, propagate
 from tickframe.workspace import lookup_table, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -45,19 +43,21 @@ def filter_urls(
     its own. The longest one decides and is named in `rule`; among equally long ones a block wins.
     Hosts with more than half their pages allowed, or blocked, by rules are the seeds. A page
     without a rule is blocked if its host's `distrust` reaches `min_distrust` and exceeds `trust`.
+    Both scores are followed only as far as they can still change a verdict, or up to `tolerance`.
 
     A null or malformed URL has an empty `host` and `path`, and is allowed. Null HTML has no links,
     and rules with a null are ignored. Repeated pages are judged alike, and repeated links count
-    once. Without rules everything is allowed.
+    once. Long pages are read whole, and other columns play no part. Without rules everything is
+    allowed, and an empty table gives an empty result.
     """
     located = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     ruled = materialize(_apply_rules(located, rules))
-    scores = materialize(propagate(host_links(pages), _seeds(ruled), damping, tolerance))
-    trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
-    suspect = (distrust >= min_distrust) & (distrust > trust)
-    verdict = F.coalesce("verdict", F.when(suspect, BLOCK).otherwise(ALLOW))
-    judged = ruled.join(scores, "host", "left").select(*ruled.columns, "trust", "distrust")
-    return judged.withColumns({"verdict": verdict, "trust": trust, "distrust": distrust})
+    scores = propagate(host_links(pages), _seeds(ruled), damping, tolerance, min_distrust)
+    trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in CHANNELS)
+    by_links = F.when(is_suspect(trust, distrust, min_distrust), BLOCK).otherwise(ALLOW)
+    judged = ruled.join(scores, "host", "left").select(*ruled.columns, *CHANNELS)
+    verdict = F.coalesce("verdict", by_links)
+    return judged.withColumns({"verdict": verdict, TRUST: trust, DISTRUST: distrust})
 
 
 def host_links(pages: DataFrame) -> DataFrame:
@@ -68,48 +68,6 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where("source != '' AND source != target").distinct()
 
 
-def propagate(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
-) -> DataFrame:
-    """The `trust` and `distrust` of each `host` that the `seeds` (`host`, `verdict`) reach.
-
-    Each seed starts with 1, so a threshold means the same on a graph of any size. At every step a
-    host passes on `damping` of what it just received, in equal shares; dead ends pass on nothing.
-    The steps end when all further ones could add no more than `tolerance` of trust, or of distrust,
-    to all hosts together. Each one is checkpointed.
-    """
-    if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-
-    def channel(verdict: str, sender: str, receiver: str) -> Column:
-        ends = F.col(sender).alias("host"), F.col(receiver).alias("receiver")
-        return F.struct(F.lit(verdict).alias("verdict"), *ends)
-
-    node = ["verdict", "host"]
-    both = F.array(channel(ALLOW, "source", "target"), channel(BLOCK, "target", "source"))
-    channels = materialize(links).select(F.inline(both))
-    shares = materialize(channels.groupBy(*node).agg((damping / F.count("*")).alias("share")))
-    channels = materialize(channels.join(shares, node))
-
-    one, nothing = F.lit(1.0), F.lit(0.0)
-    state = materialize(seeds.select(*node, one.alias("score"), one.alias("received")).distinct())
-    while _in_flight(state) * damping / (1 - damping) > tolerance:
-        passed = F.col("received") * F.col("share")
-        sent = state.where("received > 0").join(channels, node)
-        sent = sent.select("verdict", "receiver", passed, passed)
-        totals = [F.sum(name).alias(name) for name in ("score", "received")]
-        gathered = state.withColumn("received", nothing).union(sent)
-        state = materialize(gathered.groupBy(*node).agg(*totals))
-    scores = state.groupBy("host").pivot("verdict", [ALLOW, BLOCK]).sum("score").fillna(0.0)
-    return scores.withColumnsRenamed({ALLOW: "trust", BLOCK: "distrust"})
-
-
-def _in_flight(state: DataFrame) -> float:
-    """The trust or the distrust that all hosts together just received, whichever is more."""
-    totals = state.groupBy("verdict").sum("received").collect()
-    return max((total for _, total in totals), default=0.0)
-
-
 def _apply_rules(located: DataFrame, rules: DataFrame) -> DataFrame:
     """Add each page's `rule` and its `verdict`.
 
@@ -140,8 +98,8 @@ def _seeds(ruled: DataFrame) -> DataFrame:
     def most_are(verdict: str) -> Column:
         return 2 * F.count_if(F.col("verdict") == verdict) > F.count("*")
 
-    majority = F.when(most_are(ALLOW), ALLOW).when(most_are(BLOCK), BLOCK)
-    return ruled.where("host != ''").groupBy("host").agg(majority.alias("verdict")).dropna()
+    majority = F.when(most_are(ALLOW), TRUST).when(most_are(BLOCK), DISTRUST)
+    return ruled.where("host != ''").groupBy("host").agg(majority.alias("channel")).dropna()
 
 
 def _lower(text: Column) -> Column:
