@@ -13,7 +13,8 @@ from tests.llm.corpus import by_id, documents, in_order, prose
 from tickframe.llm import queries
 from tickframe.llm.bloom import BloomFilter
 from tickframe.llm.decontamination import drop_contaminated, find_contamination
-from tickframe.llm.spaced_seeds import OverlapRule
+from tickframe.llm.seed_table import SeedTable
+from tickframe.llm.spaced_seeds import OverlapRule, Words
 from tickframe.sources.tables import from_rows
 
 BOTH_JOINS = pytest.mark.parametrize("limit", [1 << 20, -1], ids=["broadcast", "shuffle"])
@@ -75,7 +76,8 @@ def test_spans_and_odd_rows(spark, limit):
     found = find_contamination(documents(spark, texts), items, max_broadcast_bytes=limit)
     size, again = len(item) - 1, len(item) + len(long) + 2
     spans = [[(9, 9 + size)], [(0, len(shouted) - 1)], [(0, size), (again, again + size)]]
-    expected = [[(*span, item_id) for span in own for item_id in (None, 1)] for own in spans]
+    labels = [(item_id, "passage", True) for item_id in (None, 1)]
+    expected = [[(*span, *label) for span in own for label in labels] for own in spans]
     assert in_order(found, "overlaps") == expected + [[]] * 5
     kept = drop_contaminated(documents(spark, texts), items, max_broadcast_bytes=limit)
     assert in_order(kept, "text") == texts[3:]
@@ -89,10 +91,11 @@ def test_an_item_of_few_words_matches_where_it_is_quoted_whole(spark, limit):
     texts += [" ".join([before, *item.split()[:-1], "other", after]) for item in items]
     docs, given = documents(spark, texts), benchmark(spark, enumerate(items))
     start = len(before) + 1
-    expected = [[(start, start + len(item), number)] for number, item in enumerate(items)]
-    found = find_contamination(docs, given, max_broadcast_bytes=limit)
+    expected = [[(start, start + len(item), n, "quote", True)] for n, item in enumerate(items)]
+    any_quote = OverlapRule(rarity=1)
+    found = find_contamination(docs, given, any_quote, limit)
     assert in_order(found, "overlaps") == expected + [[]] * len(items)
-    kept = drop_contaminated(docs, given, max_broadcast_bytes=limit)
+    kept = drop_contaminated(docs, given, any_quote, limit)
     assert in_order(kept, "text") == texts[len(items) :]
 
 
@@ -111,17 +114,84 @@ def test_writing_systems_without_spaces_are_compared_by_character(spark, limit):
         documents(spark, texts), benchmark(spark, enumerate(items)), max_broadcast_bytes=limit
     )
     expected = [[(2, 2 + len(item), number)] for number, item in enumerate(items)]
-    assert in_order(found, "overlaps") == [*expected, [(0, len(items[0]), 0)], [], []]
+    spans = [[span[:3] for span in own] for own in in_order(found, "overlaps")]
+    assert spans == [*expected, [(0, len(items[0]), 0)], [], []]
 
 
 @BOTH_JOINS
-def test_bare_answers_are_counted_and_match_only_on_request(spark, limit, caplog):
-    docs = documents(spark, ["Yes, it is.", "It is 42.", "It is 421.", "Both are so."])
-    items = benchmark(spark, enumerate(["yes", "42", "both are so", ""]))
-    assert drop_contaminated(docs, items, max_broadcast_bytes=limit).count() == 4
-    assert "3 items have under 12 characters" in caplog.text
-    kept = drop_contaminated(docs, items, OverlapRule(min_chars=0), limit)
-    assert in_order(kept, "text") == ["It is 421."]
+def test_every_quote_is_reported_but_only_a_rare_one_is_a_leak(spark, limit):
+    rare, common = prose(1, 7), prose(2, 7)
+    texts = ["Yes, it is.", "It is 42.", "It is 421.", "He moved to the United States in 1990."]
+    texts += [rare, f"{rare} and {rare}", *[common] * 3, *(prose(n, 20) for n in range(3, 14))]
+    items = benchmark(spark, enumerate(["yes", "42", "United States", rare, common, "", "YES!"]))
+    found = find_contamination(documents(spark, texts), items, max_broadcast_bytes=limit)
+    assert [[(s.item_id, s.leak) for s in own] for own in in_order(found, "overlaps")] == [
+        *([(0, False)], [(1, False)], [], [(2, False)], [(3, True)], [(3, True)] * 2),
+        *[[(4, False)]] * 3,
+        *[[]] * 11,
+    ]
+    kept = drop_contaminated(documents(spark, texts), items, max_broadcast_bytes=limit)
+    assert in_order(kept, "text") == texts[:4] + texts[6:]
+
+
+def items_with_stems(count: int, texts: int) -> tuple[list[str], list[str]]:
+    """Items that share stems of many lengths, some with slots, and edited parts of such items."""
+    chance = random.Random(count)
+    stems = [words_of(prose(size, size)) for size in (6, 8, 11, 12, 13, 15, 20)]
+    vocabulary = words_of(prose(0, 60))
+
+    def item() -> list[str]:
+        stem = list(chance.choice(stems))
+        if len(stem) % 2:
+            stem[4] = chance.choice(vocabulary)
+        before, after = (chance.choices(vocabulary, k=chance.choice([0, 1, 3, 9])) for _ in "ab")
+        return [*before, *stem, *after, *chance.choices(vocabulary, k=2)]
+
+    items = [item() for _ in range(count)]
+    quoted = (chance.choice([item(), chance.choice(items)]) for _ in range(texts))
+    edited = ([word if chance.random() > 0.15 else "other" for word in own] for own in quoted)
+    return [*map(" ".join, items)], [*map(" ".join, edited)]
+
+
+def test_frequent_seeds_lose_no_overlap_and_change_no_span(monkeypatch):
+    items, texts = items_with_stems(400, 400)
+    table = SeedTable(items, OverlapRule())
+    monkeypatch.setattr("tickframe.llm.seed_table._MAX_POSTINGS", len(items))
+    plain = SeedTable(items, OverlapRule())
+    assert len(table.frequent) > 100 and not len(plain.frequent)
+    assert table.overlaps(Words(texts)).tolist() == plain.overlaps(Words(texts)).tolist() != []
+
+
+@BOTH_JOINS
+def test_items_with_shared_stems_give_the_overlaps_of_all_alignments(spark, limit, monkeypatch):
+    monkeypatch.setattr("tickframe.llm.decontamination.SHARD_BYTES", 15_000)
+    monkeypatch.setattr("tickframe.llm.decontamination._VISITING_BYTES", 3_000)
+    items, texts = items_with_stems(200, 100)
+    found = find_contamination(
+        documents(spark, texts), benchmark(spark, enumerate(items)), max_broadcast_bytes=limit
+    )
+    expected = [{n for n, item in enumerate(items) if leaks(text, item)} for text in texts]
+    assert [{span.item_id for span in spans} for spans in in_order(found, "overlaps")] == expected
+
+
+@pytest.mark.parametrize("limit", [1 << 22, -1], ids=["broadcast", "shuffle"])
+def test_a_hundred_times_the_items_on_one_stem_need_no_more_checks(spark, limit, monkeypatch):
+    checks, verify, counts = spark.sparkContext.accumulator(0), SeedTable._verify, []
+
+    def counted(table, texts, in_text, in_item):
+        checks.add(len(in_text))
+        return verify(table, texts, in_text, in_item)
+
+    monkeypatch.setattr(SeedTable, "_verify", counted)
+    stem = "which of the following statements is true about"
+    items = [f"{stem} {prose(seed, 12)}" for seed in range(10_000)]
+    texts = [f"{prose(seed, 30)} {stem} {prose(-seed - 99, 30)}" for seed in range(20_000, 20_050)]
+    for count in (100, 10_000):
+        given, checks.value = benchmark(spark, enumerate(items[:count])), 0
+        kept = drop_contaminated(documents(spark, [*texts, items[0]]), given, OverlapRule(), limit)
+        assert in_order(kept, "text") == texts
+        counts.append(checks.value)
+    assert 0 < counts[1] <= 2 * counts[0]
 
 
 @BOTH_JOINS

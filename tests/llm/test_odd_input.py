@@ -46,6 +46,9 @@ FILTERS = {
     "language": lambda docs: keep_identified(docs, PROFILES),
     "near duplicates": drop_near_duplicates,
     "contamination": lambda docs: drop_contaminated(docs, items(docs)),
+    "shuffled contamination": lambda docs: drop_contaminated(
+        docs, items(docs), max_broadcast_bytes=0
+    ),
     "secrets": redact_secrets,
 }
 

@@ -1,36 +1,42 @@
 """Finds benchmark passages in training documents, also where some words were replaced.
 
 The spaced seeds of both sides are joined, and every hit is verified word by word. A benchmark that
-proves small is the broadcast side of that join, so the corpus is read once and never shuffled.
-Of a larger one only a Bloom filter of bounded size is broadcast. The seeds that pass it are joined
-by shuffle, and the texts with a hit then meet their items. The results are the same.
+proves small is the broadcast side of that join, so the corpus is never shuffled. A larger one is
+dealt into shards, of whose seeds only a Bloom filter of bounded size is broadcast. The seeds that
+pass it are joined by shuffle, and each text then visits the shards that it has hit. The results
+are the same.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tickframe.llm.arrays import scramble
 from tickframe.llm.bloom import BloomFilter
-from tickframe.llm.spaced_seeds import OverlapRule, SeedTable, Words
-from tickframe.llm.text import text_slices, whole_text
+from tickframe.llm.seed_table import SeedTable
+from tickframe.llm.spaced_seeds import OverlapRule, Words
+from tickframe.llm.text import drop_texts, text_digest, text_slices, whole_text
 from tickframe.workspace import lookup_table, materialize
 
-log = logging.getLogger(__name__)
+PASSAGE, QUOTE = "passage", "quote"
 
-MAX_BROADCAST_BYTES = 4 << 20
+MAX_BROADCAST_BYTES = SHARD_BYTES = 4 << 20
 MAX_FILTER_BYTES = 64 << 20
-_OVERLAPS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "item_id": pa.int64()}))
+_VISITING_BYTES = 32 << 20
 _BYTES_AT_ONCE = 1 << 17
 _FILTER_BYTES_PER_ITEM_BYTE = 4  # a text has about one seed per byte
 
+_LABEL = {"item_id": pa.int64(), "kind": pa.string(), "leak": pa.bool_()}
+_OVERLAPS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), **_LABEL}))
+
 
 def find_contamination(
     docs: DataFrame,
@@ -40,19 +46,16 @@ def find_contamination(
 ) -> DataFrame:
     """One row per input row: `doc_id` and its `overlaps` with the items (`item_id`, `text`).
 
-    An overlap is (`start`, `end`, `item_id`) in code points, and they are sorted in that order.
-    Case and punctuation play no part. Null and empty texts on either side overlap nothing, and
-    nothing overlaps an empty benchmark. A repeated item counts once; equal items with different
-    ids are all reported. Long texts are searched whole. Items too short for the `rule` to accept
-    even a whole quote are counted in a warning.
+    An overlap has `start` and `end` in code points, `item_id`, `kind` and `leak`, and they are
+    sorted in that order. Every item with a word is matched, whatever its case and punctuation. A
+    `passage` is always a leak. A `quote` of a short item is one if it is as rare in `docs` as the
+    `rule` demands; counting that takes one more pass.
+
+    Null and empty texts on either side overlap nothing, and long ones are searched whole. A
+    repeated item counts once. Equal items are reported under all their ids, but short ones only
+    under the smallest. Other columns play no part, and empty tables give no overlap or no row.
     """
-    items, item_bytes, masks = _measured_items(benchmark, rule)
-    if item_bytes <= max_broadcast_bytes:
-        return docs.select("doc_id", _join_by_broadcast(items, rule).alias("overlaps"))
-    found = _join_by_shuffle(docs, items, item_bytes, masks, rule)
-    listed = found.groupBy("digest").agg(F.sort_array(F.collect_set("overlap")).alias("found"))
-    joined = docs.select("doc_id", _digest()).join(materialize(listed), "digest", "left")
-    return joined.select("doc_id", F.coalesce("found", F.array()).alias("overlaps"))
+    return _Search.of(docs, benchmark, rule, max_broadcast_bytes).report(docs)
 
 
 def drop_contaminated(
@@ -61,109 +64,160 @@ def drop_contaminated(
     rule: OverlapRule = OverlapRule(),
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """The rows in which `find_contamination` finds nothing."""
-    items, item_bytes, masks = _measured_items(benchmark, rule)
-    if item_bytes <= max_broadcast_bytes:
-        return docs.where(F.size(_join_by_broadcast(items, rule)) == 0)
-    leaked = _join_by_shuffle(docs, items, item_bytes, masks, rule).select("digest").distinct()
-    rows = docs.select(F.struct("*").alias("row"), _digest())
-    return rows.join(lookup_table(leaked), "digest", "left_anti").select("row.*")
-
-
-def _measured_items(benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, int, list[str]]:
-    """The items, their bytes, and the masks that find them in a text."""
-
-    def quote_lengths(texts: pa.Array) -> pa.Array:
-        parts = (Words(texts[part].to_pylist()) for part in text_slices(texts, _BYTES_AT_ONCE))
-        return pa.array([n for part in parts for n in rule.quote_lengths(part)], pa.int64())
-
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    measured = items.withColumn("length", F.arrow_udf(quote_lengths, "long")("text"))
-    item_bytes, lengths, too_short = measured.agg(
-        F.sum(F.octet_length("text") + 8), F.collect_set("length"), F.count_if(F.col("length") < 0)
-    ).first()
-    if too_short:
-        log.warning("%d items have under %d characters and cannot match", too_short, rule.min_chars)
-    return items, item_bytes or 0, rule.text_masks(lengths)
-
-
-def _join_by_broadcast(items: DataFrame, rule: OverlapRule) -> Column:
-    """The overlaps of a row's `text`."""
-    shared = items.sparkSession.sparkContext.broadcast(items.toArrow().to_pydict())
-
-    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table, item_ids = SeedTable(shared.value["text"], rule), shared.value["item_id"]
-        for texts in batches:
-            parts = (texts[part].to_pylist() for part in text_slices(texts, _BYTES_AT_ONCE))
-            found = [spans for part in parts for spans in _search(part, table, item_ids)]
-            yield pa.array(found, _OVERLAPS)
-
-    overlaps = F.arrow_udf(search, from_arrow_type(_OVERLAPS))(whole_text())
-    return F.sort_array(F.array_distinct(overlaps))
-
-
-def _join_by_shuffle(
-    docs: DataFrame, items: DataFrame, item_bytes: int, masks: Sequence[str], rule: OverlapRule
-) -> DataFrame:
-    """Each `overlap` with the `digest` of its text, by which copies are verified only once."""
-
-    def verify(texts: pa.Array, item_texts: pa.Array, item_ids: pa.Array) -> pa.Array:
-        found = [
-            _search([text.as_py()], SeedTable([item.as_py()], rule), [item_id.as_py()])[0]
-            for text, item, item_id in zip(texts, item_texts, item_ids)
-        ]
-        return pa.array(found, _OVERLAPS)
-
-    texts = docs.select(_digest(), whole_text().alias("text"))
-    items = items.distinct().select(_digest(), "item_id", "text")
-    item_seeds = materialize(_seeds(items, rule.item_seeds))
-    filter_bytes = min(_FILTER_BYTES_PER_ITEM_BYTE * item_bytes, MAX_FILTER_BYTES)
-    known = BloomFilter.of(item_seeds, "seed", filter_bytes)
-    wanted = docs.sparkSession.sparkContext.broadcast(known)
-    likely = _seeds(texts, lambda words: words.seeds(masks), wanted)
-
-    as_item = {"digest": "item_digest", "text": "item_text"}
-    hits = likely.join(item_seeds.withColumnsRenamed(as_item), "seed")
-    pairs = materialize(hits.select("digest", "item_digest").distinct())
-    suspects = texts.join(lookup_table(pairs.select("digest").distinct()), "digest", "left_semi")
-    pairs = pairs.join(items.withColumnsRenamed(as_item), "item_digest")
-    verified = F.arrow_udf(verify, from_arrow_type(_OVERLAPS))("text", "item_text", "item_id")
-    checked = pairs.join(suspects.distinct(), "digest").select("digest", verified.alias("verified"))
-    return materialize(checked).select("digest", F.explode("verified").alias("overlap"))
-
-
-def _seeds(
-    texts: DataFrame,
-    seeds_of: Callable[[Words], tuple[np.ndarray, np.ndarray]],
-    wanted: Broadcast[BloomFilter] | None = None,
-) -> DataFrame:
-    """Each text's `digest` with each of its seeds, or only with those that may be `wanted`."""
-
-    def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"], _BYTES_AT_ONCE):
-                words = Words(batch["text"][part].to_pylist())
-                seeds, places = seeds_of(words)
-                kept = wanted.value.may_hold(seeds) if wanted else slice(None)
-                digests = batch["digest"][part].take(words.text_of(places[kept]))
-                table = pa.table({"digest": digests, "seed": seeds[kept].view(np.int64)})
-                yield from table.group_by(table.column_names, False).aggregate([]).to_batches()
-
-    return texts.select("digest", "text").mapInArrow(seed, "digest binary, seed long")
-
-
-def _digest() -> Column:
-    """Never null, so that joins infer no filter that would hash each text a second time."""
-    digest = F.unhex(F.sha2(whole_text(), 256)).substr(1, 16)
-    return F.coalesce(digest, F.lit(b"")).alias("digest")
-
-
-def _search(texts: list[str], table: SeedTable, item_ids: Sequence[int | None]) -> list[list]:
-    words = Words(texts)
-    overlaps = table.overlaps(words)
-    found: list[list[tuple]] = [[]] * len(texts)
-    for number in np.unique(overlaps[:, 0]):
-        own = overlaps[overlaps[:, 0] == number]
-        spans = words.characters(number, texts[number], own[:, 2:]).tolist()
-        found[number] = [(*span, item_ids[item]) for span, item in zip(spans, own[:, 1])]
-    return found
+    """The rows, with all their columns, in which `find_contamination` finds no leak."""
+    search = _Search.of(docs, benchmark, rule, max_broadcast_bytes)
+    if search.is_small:
+        return docs.where(F.size(leaks(search.by_broadcast())) == 0)
+    return drop_texts(docs, search.by_shuffle(docs).where(F.size(leaks(F.col("found"))) > 0))
+
+
+def leaks(overlaps: Column) -> Column:
+    return F.filter(overlaps, lambda overlap: overlap.leak)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """`items` has each one's `text` and the columns that label its overlaps."""
+
+    items: DataFrame
+    item_bytes: int
+    is_small: bool
+    masks: list[str]
+    rule: OverlapRule
+
+    @classmethod
+    def of(cls, docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, limit: int) -> _Search:
+        def as_quote(texts: pa.Array) -> pa.Array:
+            items = Words(texts.to_pylist())
+            lengths, wordings = rule.quote_lengths(items), np.zeros(len(texts), np.int64)
+            wordings[lengths > 0] = rule.quote_seeds(items)[0].view(np.int64)
+            return pa.StructArray.from_arrays([lengths, wordings], ["length", "wording"])
+
+        def labelled(rows: DataFrame, item_id: str, kind: str, leak: Column) -> DataFrame:
+            return rows.select("text", item_id, F.lit(kind), leak).toDF("text", *_LABEL)
+
+        items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
+        quote = F.arrow_udf(as_quote, "length long, wording long")("text")
+        items = items.withColumn("quote", quote).select("item_id", "text", "quote.*")
+        total_bytes = F.zeroifnull(F.sum(F.octet_length("text") + 8))
+        size, lengths = items.agg(total_bytes, F.collect_set("length")).first()
+        everything = labelled(items, "item_id", PASSAGE, F.lit(True))
+        search = cls(everything, size, size <= limit, rule.text_masks(lengths), rule)
+        if not any(lengths):
+            return search
+
+        firsts = (F.min(name).alias(name) for name in ("item_id", "text"))
+        quotes = materialize(items.where("length > 0").groupBy("wording", "length").agg(*firsts))
+        quoted = replace(search, items=labelled(quotes, "wording", QUOTE, F.lit(True))).report(docs)
+        wordings = F.explode_outer(F.array_distinct("overlaps.item_id")).alias("wording")
+        counted = quotes.join(quoted.select(wordings).groupBy("wording").count(), "wording")
+        missing_words = rule.min_words - F.col("length")
+        is_rare = F.col("count") * F.pow(F.lit(rule.rarity), missing_words) <= docs.count()
+        passages = labelled(items.where("length = 0"), "item_id", PASSAGE, F.lit(True))
+        both = passages.union(labelled(counted, "item_id", QUOTE, is_rare))
+        return replace(search, items=materialize(both))
+
+    def report(self, docs: DataFrame) -> DataFrame:
+        if self.is_small:
+            return docs.select("doc_id", self.by_broadcast().alias("overlaps"))
+        joined = docs.select("doc_id", text_digest()).join(self.by_shuffle(docs), "digest", "left")
+        return joined.select("doc_id", F.coalesce("found", F.array()).alias("overlaps"))
+
+    def by_broadcast(self) -> Column:
+        """The overlaps of a row's `text`."""
+        rule, context = self.rule, self.items.sparkSession.sparkContext
+        items = context.broadcast(self.items.toArrow())
+
+        def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return _overlaps(batches, items.value, rule)
+
+        overlaps = F.arrow_udf(search, from_arrow_type(_OVERLAPS))(whole_text())
+        return F.sort_array(F.array_distinct(overlaps))
+
+    def by_shuffle(self, docs: DataFrame) -> DataFrame:
+        """The overlaps `found` in each text with a hit, by `digest`, so copies are verified once.
+
+        The result is checkpointed, or adaptive execution could not split a join at many copies.
+        """
+        rule, n_shards = self.rule, self.item_bytes // SHARD_BYTES + 1
+
+        def visit(items: pa.Table, visitors: pa.Table) -> pa.Table:
+            [found] = _overlaps([visitors["text"].combine_chunks()], items, rule)
+            return pa.table({"digest": visitors["digest"], "found": found})
+
+        shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
+        items = materialize(self.items.distinct().withColumn("shard", shard))
+        texts = docs.select(text_digest(), whole_text().alias("text"))
+        hits = materialize(self._hit_shards(texts, items))
+        suspects = texts.join(lookup_table(hits.select("digest").distinct()), "digest", "left_semi")
+        visits = materialize(hits.join(suspects.distinct(), "digest"))
+
+        # A shard with many visitors receives them in pieces.
+        n_pieces = F.ceil(F.sum(F.octet_length("text")) / _VISITING_BYTES).alias("pieces")
+        pieces, count = lookup_table(visits.groupBy("shard").agg(n_pieces)), F.col("pieces")
+        every, one = F.explode(F.sequence(F.lit(0), count - 1)), F.pmod(F.xxhash64("digest"), count)
+        hosts, visitors = (
+            rows.join(pieces, "shard").withColumn("piece", piece).groupBy("shard", "piece")
+            for rows, piece in ((items, every), (visits, one))
+        )
+        schema = f"digest binary, found {from_arrow_type(_OVERLAPS).simpleString()}"
+        found = F.sort_array(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found")
+        return materialize(
+            hosts.cogroup(visitors).applyInArrow(visit, schema).groupBy("digest").agg(found)
+        )
+
+    def _hit_shards(self, texts: DataFrame, items: DataFrame) -> DataFrame:
+        """Each text's `digest` with each `shard` that has one of its seeds or pairs."""
+        rule, masks = self.rule, self.masks
+
+        def item_seeds(items: pa.Table) -> pa.Table:
+            """Frequent seeds lead to no shard; scrambled, they only mark themselves as frequent."""
+            table = SeedTable(items["text"].to_pylist(), rule)
+            seeds = np.concatenate([scramble(table.frequent), table.keys()]).view(np.int64)
+            is_mark = np.arange(len(seeds)) < len(table.frequent)
+            shards = pa.array(np.full(len(seeds), items["shard"][0].as_py()), mask=is_mark)
+            return pa.table({"seed": seeds, "shard": shards})
+
+        def likely_seeds(texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            words = Words(texts["text"].to_pylist())
+            spaced, starts = words.seeds(masks)
+            stems = starts[wanted.value.may_hold(scramble(spaced))]
+            for seeds, places in chain([(spaced, starts)], words.pairs_around(stems, rule.window)):
+                kept = wanted.value.may_hold(seeds)
+                digests = texts["digest"].take(words.text_of(places[kept]))
+                rows = pa.table({"digest": digests, "seed": seeds[kept].view(np.int64)})
+                yield from rows.group_by(rows.column_names, False).aggregate([]).to_batches()
+
+        def text_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in text_slices(batch["text"], _BYTES_AT_ONCE):
+                    yield from likely_seeds(batch[part])
+
+        shards = items.groupBy("shard")
+        known = materialize(shards.applyInArrow(item_seeds, "seed long, shard long"))
+        filter_bytes = min(_FILTER_BYTES_PER_ITEM_BYTE * self.item_bytes, MAX_FILTER_BYTES)
+        context = texts.sparkSession.sparkContext
+        wanted = context.broadcast(BloomFilter.of(known, "seed", filter_bytes))
+        likely = texts.mapInArrow(text_seeds, "digest binary, seed long")
+        return likely.join(known.dropna(), "seed").select("digest", "shard").distinct()
+
+
+def _overlaps(
+    batches: Iterable[pa.Array], items: pa.Table, rule: OverlapRule
+) -> Iterator[pa.Array]:
+    """For each batch of texts, their overlaps with the `items`. Each text is split only once."""
+    table = SeedTable(items["text"].to_pylist(), rule)
+    labels = list(zip(*(items[name].to_pylist() for name in _LABEL)))
+
+    def search(texts: list[str]) -> list[list[tuple]]:
+        words, found = Words(texts), [[]] * len(texts)
+        overlaps = table.overlaps(words)
+        numbers, firsts = np.unique(overlaps[:, 0], return_index=True)
+        for number, own in zip(numbers, np.split(overlaps, firsts[1:])):
+            spans = words.characters(number, texts[number], own[:, 2:]).tolist()
+            found[number] = [(*span, *labels[item]) for span, item in zip(spans, own[:, 1])]
+        return found
+
+    for texts in batches:
+        parts = (texts[part].to_pylist() for part in text_slices(texts, _BYTES_AT_ONCE))
+        yield pa.array([spans for part in parts for spans in search(part)], _OVERLAPS)

@@ -1,4 +1,4 @@
-"""Spaced seeds over words (Ma, Tromp and Li, 2002), and the check of their hits.
+"""Spaced seeds over words (Ma, Tromp and Li, 2002).
 
 A seed hashes the words under the ones of a mask and ignores those under its zeros, so it still
 hits where a few words were replaced. Words are runs of letters and digits, case-folded. In writing
@@ -13,10 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 import regex
 
-from tickframe.llm.arrays import bounded_slices, changes, multipliers, scramble, spread
+from tickframe.llm.arrays import multipliers, scramble, spread
 from tickframe.llm.text import SPACE, code_points
 
-_HITS_AT_ONCE = 1 << 14
 _UNSPACED = regex.compile(
     r"[\p{scx=Han}\p{scx=Hiragana}\p{scx=Katakana}\p{Bopomofo}\p{Yi}"
     r"\p{Line_Break=Complex_Context}]"  # Thai, Lao, Khmer, Burmese and their kin
@@ -27,10 +26,12 @@ _UNSPACED = regex.compile(
 class OverlapRule:
     """A text overlaps an item where, within `window` aligned words, `min_matches` are equal.
 
-    For a short item `min_percent` of its words are enough, but never fewer than `min_words`. An
-    item with fewer words than that must be quoted whole, and have `min_chars` characters when its
-    words are joined by spaces: a bare "yes" or "42" is no evidence of a leak. The default masks hit
-    every overlap that the default rule accepts.
+    For a short item `min_percent` of its words are enough, but never fewer than `min_words`. The
+    default masks hit every overlap that the default rule accepts.
+
+    An item with fewer words than that must be quoted whole. Ordinary text is full of "yes" and
+    "United States", so such a quote is a leak only if it is `rarity` times rarer for each missing
+    word: seven words in at most a tenth of the documents, two words in a millionth.
     """
 
     masks: Sequence[str] = ("111111", "11011011", "11100111", "110101011", "1101001011")
@@ -38,36 +39,36 @@ class OverlapRule:
     min_matches: int = 13
     min_percent: int = 80
     min_words: int = 8
-    min_chars: int = 12
+    rarity: float = 10.0
+
+    def __post_init__(self) -> None:
+        if not 2 <= self.min_words <= self.min_matches <= self.window:
+            raise ValueError("min_words, min_matches and window must ascend from at least 2")
 
     def required(self, item_words: np.ndarray) -> np.ndarray:
         share = -(-item_words * self.min_percent // 100)
         return np.minimum(item_words, np.clip(share, self.min_words, self.min_matches))
 
     def quote_lengths(self, items: Words) -> np.ndarray:
-        """The words of each item that must be quoted whole; -1 if it is too short, and else 0."""
+        """The words of each item that must be quoted whole, and 0 for the others."""
         counts = np.diff(items.bounds)
-        lengths = np.where(items.letters + counts - 1 >= self.min_chars, counts, -1)
-        return np.where((0 < counts) & (counts < self.min_words), lengths, 0)
+        return np.where(counts < self.min_words, counts, 0)
 
     def text_masks(self, quote_lengths: Iterable[int]) -> list[str]:
         """The masks to lay over a text: the spaced ones, and a solid one per length of quote."""
         solid = ("1" * length for length in sorted(set(quote_lengths)) if length > 0)
         return list(dict.fromkeys([*self.masks, *solid]))
 
-    def item_seeds(self, items: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The hash and first word of each seed. An item that must be quoted whole is one seed."""
-        seeds, words = items.seeds(self.masks)
-        spaced = np.diff(items.bounds)[items.text_of(words)] >= self.min_words
+    def quote_seeds(self, items: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The hash and first word of the one seed of each item that must be quoted whole."""
         lengths = self.quote_lengths(items)
         firsts, (item, place) = items.bounds[:-1][lengths > 0], spread(lengths[lengths > 0])
         terms = items.hashes[firsts[item] + place] * multipliers(self.min_words)[place]
-        whole = np.add.reduceat(terms, np.flatnonzero(place == 0))
-        return np.concatenate([seeds[spaced], whole]), np.concatenate([words[spaced], firsts])
+        return np.add.reduceat(terms, np.flatnonzero(place == 0)), firsts
 
 
 class Words:
-    """The words of some texts, end to end: their `hashes`; each text's `bounds` and `letters`."""
+    """The words of some texts, end to end: their `hashes`, and each text's `bounds`."""
 
     def __init__(self, texts: Sequence[str]):
         folded = [text.casefold() for text in texts]
@@ -81,7 +82,6 @@ class Words:
         self.bounds = np.searchsorted(self._starts, self._offsets)
         sizes = self._ends - self._starts
         letters, firsts = codes[in_word], np.cumsum(sizes) - sizes
-        self.letters = np.diff(np.append(firsts, len(letters))[self.bounds])
         place = np.arange(len(letters)) - np.repeat(firsts, sizes)
         terms = letters * multipliers(sizes.max(initial=0))[place]
         self.hashes = scramble(np.add.reduceat(terms, firsts))
@@ -101,6 +101,24 @@ class Words:
             found.append((sum(term for term, bit in zip(terms, mask) if bit == "1")[fits], fits))
         return tuple(map(np.concatenate, zip(*found)))
 
+    def pair_seeds(self, firsts: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        """The hashes under masks of two ones, which lie `gaps` words apart."""
+        return scramble(self.hashes[firsts] + gaps.astype(np.uint64)) + self.hashes[firsts + gaps]
+
+    def pairs_around(self, words: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Gap by gap, the hash and first word of all pairs that share a window with `words`."""
+        nearby = self.near(words, window - 1, window - 1)
+        for gap in range(1, window) if len(words) else ():
+            firsts = nearby[nearby + gap < len(self.hashes)]
+            yield self.pair_seeds(firsts, np.full(len(firsts), gap)), firsts
+
+    def near(self, words: np.ndarray, before: int, after: int) -> np.ndarray:
+        """The words from `before` places before any of the given ones to `after` places after."""
+        marked = np.zeros(before + len(self.hashes) + after, bool)
+        for step in range(before + after + 1) if len(words) else ():
+            marked[words + step] = True
+        return np.flatnonzero(marked[before : before + len(self.hashes)])
+
     def characters(self, number: int, text: str, spans: np.ndarray) -> np.ndarray:
         """Spans of words (first, last) as spans of code points in the original `text`."""
         starts = self._starts[spans[:, 0]] - self._offsets[number]
@@ -111,73 +129,7 @@ class Words:
         return np.column_stack([starts, ends])
 
 
-class SeedTable:
-    """The build side of a hash join on seeds: the seeds of some benchmark items."""
-
-    def __init__(self, items: Sequence[str], rule: OverlapRule):
-        self._rule, self._items = rule, Words(items)
-        self._masks = rule.text_masks(rule.quote_lengths(self._items))
-        seeds, words = rule.item_seeds(self._items)
-        order = np.argsort(seeds)
-        self._seeds, self._words = seeds[order], words[order]
-        # A table of leading bits turns away nearly all seeds before the binary search.
-        bits = len(seeds).bit_length() + 4
-        self._shift, self._present = 64 - bits, np.zeros(1 << bits, bool)
-        self._present[seeds >> self._shift] = True
-
-    def overlaps(self, texts: Words) -> np.ndarray:
-        """Rows (text, item, first word, last word) of the verified overlaps, merged and sorted."""
-        found = np.empty((0, 4), np.int64)
-        for in_text, in_item in self._hits(texts):
-            found = _merge(np.concatenate([found, self._verify(texts, in_text, in_item)]))
-        return found
-
-    def _hits(self, texts: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        seeds, words = texts.seeds(self._masks)
-        likely = np.flatnonzero(self._present[(seeds >> self._shift).view(np.int64)])
-        seeds, words = seeds[likely], words[likely]
-        firsts = np.searchsorted(self._seeds, seeds)
-        counts = np.searchsorted(self._seeds, seeds, "right") - firsts
-        for rows in bounded_slices(counts, _HITS_AT_ONCE):
-            seed, partner = spread(counts[rows])
-            yield words[rows][seed], self._words[firsts[rows][seed] + partner]
-
-    def _verify(self, texts: Words, in_text: np.ndarray, in_item: np.ndarray) -> np.ndarray:
-        """Compare the words on either side of each hit, and try every window that covers it."""
-        window = self._rule.window
-        steps = np.arange(1 - window, window)
-
-        def around(words: Words, hit: np.ndarray) -> tuple[np.ndarray, ...]:
-            number, places = words.text_of(hit), hit[:, None] + steps
-            low, high = words.bounds[number, None], words.bounds[number + 1, None]
-            return number, words.hashes.take(places, mode="clip"), (low <= places) & (places < high)
-
-        text, text_words, within_text = around(texts, in_text)
-        item, item_words, within_item = around(self._items, in_item)
-        equal = (text_words == item_words) & within_text & within_item
-        running = np.pad(np.cumsum(equal, axis=1), ((0, 0), (1, 0)))
-        required = self._rule.required(self._items.bounds[item + 1] - self._items.bounds[item])
-        passes = running[:, window:] - running[:, :-window] >= required[:, None]
-
-        columns = np.arange(len(steps))
-        equal &= columns >= passes.argmax(axis=1)[:, None]
-        equal &= columns < len(steps) - passes[:, ::-1].argmax(axis=1)[:, None]
-        first = in_text + steps[equal.argmax(axis=1)]
-        last = in_text - steps[equal[:, ::-1].argmax(axis=1)]
-        return np.column_stack([text, item, first, last])[passes.any(axis=1)]
-
-
 def _unspaced(codes: np.ndarray) -> np.ndarray:
     """Whether each code point belongs to a writing system without spaces."""
     seen = np.unique(codes[codes > 127])
     return np.isin(codes, [code for code in seen if _UNSPACED.match(chr(code))])
-
-
-def _merge(overlaps: np.ndarray) -> np.ndarray:
-    """Join the overlapping and adjoining spans of each text and item."""
-    text, item, first, last = overlaps[np.lexsort(overlaps.T[::-1])].T
-    pair = np.cumsum(changes(text, item)) << 40
-    reached = np.maximum.accumulate(pair + last)
-    heads = np.flatnonzero(pair + first > np.append(0, reached[:-1]) + 1)
-    last = np.maximum.reduceat(last, heads)
-    return np.column_stack([text[heads], item[heads], first[heads], last])

@@ -7,12 +7,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tickframe.llm.arrays import bounded_slices
 from tickframe.operators.batches import as_numpy
+from tickframe.workspace import lookup_table
 
 SPACE = ord(" ")
 
@@ -27,6 +28,19 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def text_digest() -> Column:
+    """A `digest` of the text. It is never null, so joins infer no filter that would hash twice."""
+    digest = F.unhex(F.sha2(whole_text(), 256)).substr(1, 16)
+    return F.coalesce(digest, F.lit(b"")).alias("digest")
+
+
+def drop_texts(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose `text_digest` is not among the `unwanted`."""
+    rows = docs.select(F.struct("*").alias("row"), text_digest())
+    digests = lookup_table(unwanted.select("digest").distinct())
+    return rows.join(digests, "digest", "left_anti").select("row.*")
+
+
 def text_slices(texts: pa.Array, max_bytes: int, max_rows: int = 4096) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, so that working arrays stay small."""
     sizes = as_numpy(pc.binary_length(texts))
