@@ -7,8 +7,8 @@ import random
 import re
 
 from tests.llm.corpus import by_id, documents, in_order, prose
-from tickframe.llm import queries
-from tickframe.llm.credentials import STRONG_KINDS, find_secrets, redact_secrets
+from tickframe.llm import credentials, queries
+from tickframe.llm.credentials import BASE_KINDS, find_secrets, redact_secrets
 
 ACCESS_ID = "AKIA" + "MADEUP00" * 2
 RANDOM_KEY = "mAdeUp7Qz/K4vX9bLr2TnWc8yHs5JfG1oPi3EuD6"
@@ -21,7 +21,7 @@ def strong_spans(text: str) -> list[tuple]:
         (m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20
     ]
     found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
-    return [(STRONG_KINDS[kind], start, end) for start, kind, end in sorted(found)]
+    return [(BASE_KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
 
 def quoted(spark, texts: list[str], **options) -> list[list[tuple[str, str]]]:
@@ -35,7 +35,7 @@ def test_strong_shapes_in_odd_texts(spark):
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(300)]
     texts += [None, "", "a" * 23, "a" * 24, ACCESS_ID[:-1], f"{'z' * 1_000_000} secret=abcdef"]
     found = in_order(find_secrets(documents(spark, texts)), "secrets")
-    strong = [[span[:3] for span in spans if span.kind in STRONG_KINDS] for spans in found]
+    strong = [[span[:3] for span in spans if span.kind in BASE_KINDS] for spans in found]
     assert strong == [strong_spans(text or "") for text in texts]
 
 
@@ -72,6 +72,59 @@ def test_the_reach_is_inclusive_and_the_nearest_partner_is_named(spark):
     assert [spans[1].partner_start for spans in found] == [0, 65]
 
 
+def linked_by_all_pairs(text: str, reach: int) -> list[tuple]:
+    """What `find_secrets` reports, by comparing every part with every other."""
+    parts = sorted(credentials._parts(text))
+
+    def partner(part, others) -> int | None:
+        offers = [
+            (max(other.start - part.end, part.start - other.end), other.start)
+            for other in others
+            if other.shape.role in part.shape.needs
+            and "\n\n" not in text[min(part.start, other.start) : max(part.start, other.start)]
+        ]
+        return min((offer for offer in offers if 0 <= offer[0] <= reach), default=(0, None))[1]
+
+    secrets = [part for part in parts if part.shape.role == "secret"]
+    reported = {part: None for part in parts if part.shape.kind in BASE_KINDS}
+    for part in secrets:
+        covered = any(other < part and other.end >= part.end for other in secrets)
+        if not covered and (not part.shape.needs or partner(part, parts) is not None):
+            reported[part] = partner(part, parts)
+    others = {part: partner(part, reported) for part in parts if part not in secrets}
+    reported |= {part: start for part, start in others.items() if start is not None}
+    return [(p.shape.kind, p.start, p.end, p.shape.role, reported[p]) for p in sorted(reported)]
+
+
+def test_parts_are_linked_as_by_comparing_all_pairs(spark):
+    chance = random.Random(5)
+    pieces = [ACCESS_ID, RANDOM_KEY, "user=bob", "pwd=p!4x", "host: db.example.com", "token=abcdef"]
+    pieces += ["ftp://bob:p!4x@example.com", "pass='a b'", "\n\n", *["some plain words"] * 9]
+    texts = [" ".join(chance.choices(pieces, k=14)) for _ in range(400)]
+    found = in_order(find_secrets(documents(spark, texts), reach=20), "secrets")
+    assert found == [linked_by_all_pairs(text, 20) for text in texts]
+    linked = {span.kind for spans in found for span in spans if span.partner_start is not None}
+    assert linked == {"key", "password", "user", "endpoint"}
+
+
+def test_no_character_of_a_value_or_a_private_key_survives(spark):
+    begin, end = (f"-----{mark} RSA PRIVATE KEY-----" for mark in ("BEGIN", "END"))
+    body, long = "TWFkZSB1cCBmb3IgdGhlIHRlc3Qu" * 2, prose(1, 100_000)
+    cases = {
+        "password = 'madeup12!Xy#tail' end": "[REDACTED]' end",
+        "password = 'ab!madeup12345'": "password = '[REDACTED]'",
+        '{"api_key": "made \\"up\\" words", "n": 1}': '{"api_key": "[REDACTED]", "n": 1}',
+        "PASSWD=madeup12!Xy#tail, token: ab!12345": "[REDACTED], token: [REDACTED]",
+        "user=bob pwd='made up;12'": "user=[REDACTED] pwd='[REDACTED]'",
+        f"key:\n{begin}\nProc-Type: 4\n\n{body}\nab==\n{end}\nrest": "key:\n[REDACTED]\nrest",
+        f"{begin}\n{body}\n{body} and it is cut off": "[REDACTED] and it is cut off",
+        f"{long} secret=madeup!1 {long}": f"{long} [REDACTED] {long}",
+    }
+    harmless = ['password = "${PASSWORD}"', "token: <your token 1>", f"It starts with {begin}."]
+    redacted = redact_secrets(documents(spark, [*cases, *harmless]))
+    assert in_order(redacted, "text") == [*cases.values(), *harmless]
+
+
 def test_a_text_full_of_parts(spark):
     [spans] = quoted(spark, ["user=bob pwd=p!4x " * 20_000])
     assert spans == [("user", "bob"), ("password", "p!4x")] * 20_000

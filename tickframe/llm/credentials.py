@@ -47,7 +47,19 @@ def _looks_random(match: re.Match) -> bool:
     return mixed and -sum(share * math.log2(share) for share in shares) >= 3.7
 
 
-_ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+def _looks_secret(match: re.Match) -> bool:
+    """Whether an unquoted value is long enough, and starts like a token or has a digit."""
+    value = match[1]
+    return len(value) >= 6 and bool(re.match(r"[A-Za-z0-9+/_.=-]{6}|\D*+\d", value))
+
+
+_EQUALS = r"""["']?\x20*[:=]\x20*"""
+_ASSIGNED = rf"""{_EQUALS}["']?"""
+# Values up to their closing quote or to white space, but no placeholders such as ${NAME}.
+_QUOTED = r"""(["'])(?![$%][{(]|\{\{|<[\w -]*+>|\*{3})((?:\\.|(?!\1).)++)"""
+_UNQUOTED = r"""(?![$%][{(]|[<{(\[])([^\s"'](?:\S*[^\s"',;)\]}])?)"""
+_KEY_MARK = r"[A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BODY = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_MARK}|(?:(?:\s|\\[nr])++[\w+/=]{{16,}}+)++"
 _STRONG_NAMES = "password|passwd|secret|token|api_?key"
 _WEAK_NAMES = rf"{_STRONG_NAMES}|passphrase|pass|pwd|(?:access|account|auth|secret)[_-]?key"
 _USER_NAMES = r"user(?:[_ -]?(?:name|id))?|login|uid|(?:client|app|key|account)[_-]?(?:s?id|name)"
@@ -65,6 +77,23 @@ SHAPES = (
     ),
     Shape("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}"),
     Shape("hex", SECRET, r"[0-9a-f]{24,}"),
+    # The whole of a value of which `assign` takes in only the start, or nothing.
+    Shape(
+        "value",
+        SECRET,
+        rf"(?i)(?:{_STRONG_NAMES}){_EQUALS}{_QUOTED}",
+        group=2,
+        accepts=lambda match: len(match[2]) >= 6,
+    ),
+    Shape("value", SECRET, rf"(?i)(?:{_STRONG_NAMES}){_EQUALS}{_UNQUOTED}", (), 1, _looks_secret),
+    Shape("private_key", SECRET, rf"-----BEGIN {_KEY_MARK}(?:{_KEY_BODY})"),
+    Shape(
+        "password",
+        SECRET,
+        rf"(?i)(?<![a-z])(?:{_WEAK_NAMES}){_EQUALS}{_QUOTED}",
+        (IDENTIFIER, ENDPOINT),
+        group=2,
+    ),
     Shape(
         "password",
         SECRET,
@@ -85,12 +114,14 @@ SHAPES = (
         group=1,
     ),
 )
-STRONG_KINDS = tuple(shape.kind for shape in SHAPES if not shape.needs)
+
+# Kinds that are reported even where they lie within another secret.
+BASE_KINDS = ("assign", "access", "hex")
 
 # Every report involves a strong shape, a named secret, an identifier or a login within a URL.
 _GATE = (
     rf"""(?i:{_WEAK_NAMES}|{_USER_NAMES})["']?\x20*[:=]"""
-    rf"|AKIA[A-Z0-9]{{16}}|[0-9a-f]{{24}}|{_LOGIN_IN_URL}"
+    rf"|AKIA[A-Z0-9]{{16}}|[0-9a-f]{{24}}|PRIVATE KEY|{_LOGIN_IN_URL}"
 )
 _SCOPE_BREAK = re.compile(r"\n[ \t\r]*(?=\n|\[[\w .-]+\][ \t\r]*\n|---)")
 _FINDING = pa.struct(
@@ -118,14 +149,20 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     Each has a `kind`, `start` and `end` in code points, a `role`, and for a weak part the
     `partner_start` of the nearest complement, which lies at most `reach` characters away; of two
     equally near, the earlier. Null and empty texts have none. Long texts are scanned whole in
-    n log n time, and repeated rows are scanned alike.
+    n log n time, and repeated rows are scanned alike. Other columns play no part, and an empty
+    table gives an empty result.
     """
     secrets = scan_texts(partial(_scan, reach=reach), _GATE, _FINDING, whole_text())
     return docs.select("doc_id", secrets.alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
-    """The same rows, with `mask` for each stretch of `text` that `find_secrets` reports."""
+    """The same rows, with `mask` for each stretch of `text` that `find_secrets` reports.
+
+    A value is masked to its end, and spans that overlap get one mask. Null and empty texts stay as
+    they are, and long ones are masked throughout. Repeated rows and all other columns are handed
+    on, and an empty table gives an empty result.
+    """
 
     def redact(text: str) -> str:
         kept, position = [], 0
@@ -145,9 +182,10 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH
 
 def _scan(text: str, reach: int) -> list[tuple]:
     parts = sorted(_parts(text))
-    reported = {part: None for part in parts if not part.shape.needs}
-    weak_secrets = _not_covered(part for part in parts if part.shape.role == SECRET)
-    reported |= _link([part for part in weak_secrets if part.shape.needs], parts, reach)
+    secrets = list(_not_covered(part for part in parts if part.shape.role == SECRET))
+    reported = {part: None for part in parts if part.shape.kind in BASE_KINDS}
+    reported |= {part: None for part in secrets if not part.shape.needs}
+    reported |= _link([part for part in secrets if part.shape.needs], parts, reach)
     # Names and addresses are only worth reporting beside a secret that is itself reported.
     reported |= _link([part for part in parts if SECRET in part.shape.needs], reported, reach)
     return [

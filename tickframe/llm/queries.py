@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm import bpe, credentials, pii, urls
-from tickframe.llm.decontamination import find_contamination
+from tickframe.llm.decontamination import find_contamination, leaks
 from tickframe.llm.language import identify_languages, learn_profiles
 from tickframe.llm.licenses import find_licenses
 from tickframe.llm.quality import assess_quality
@@ -67,9 +67,9 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the strong ones, and all spans."""
+    """Each document's secrets: counts and a digest of the base kinds, and all spans."""
     found = credentials.find_secrets(read_documents(spark, folder))
-    return found.select("doc_id", *_span_summary(F.col("secrets"), credentials.STRONG_KINDS))
+    return found.select("doc_id", *_span_summary(F.col("secrets"), credentials.BASE_KINDS))
 
 
 def pii_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,10 +80,10 @@ def pii_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds a benchmark passage, and where which item stands."""
+    """Whether each document leaks benchmark items, how many, and where which item stands."""
     benchmark = read_corpus_table(spark, folder, "benchmark")
     found = find_contamination(read_documents(spark, folder), benchmark)
-    n_items = F.size(F.array_distinct("overlaps.item_id")).cast("long")
+    n_items = F.size(F.array_distinct(leaks(F.col("overlaps")).item_id)).cast("long")
     return found.select(
         "doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"), "overlaps"
     )
