@@ -12,7 +12,7 @@ import xxhash
 from tests.llm.corpus import by_id, documents, identified, prose
 from tickframe.llm import queries
 from tickframe.llm.components import LINKS, connected_components
-from tickframe.llm.pigeonring import Ring, hamming_links
+from tickframe.llm.pigeonring import Ring, cheapest_ring, hamming_links
 from tickframe.llm.simhash import drop_near_duplicates, near_duplicates
 from tickframe.sources.tables import from_rows
 
@@ -36,7 +36,9 @@ def smallest_reachable(prints: dict[int, int], distance: int = 4) -> dict[int, i
     return {node: min(group) for node, group in groups.items()}
 
 
-@pytest.mark.parametrize(("distance", "key_segments"), [(0, 3), (3, 1), (3, 2), (4, 3)])
+@pytest.mark.parametrize(
+    ("distance", "key_segments"), [(0, 3), (3, 1), (3, 2), (4, 2), (4, 3), (4, 4), (4, 5)]
+)
 def test_every_close_pair_has_a_viable_chain(distance, key_segments):
     ring = Ring(distance, key_segments)
     flips = [sum(1 << bit for bit in bits) for bits in combinations(range(64), distance)]
@@ -53,6 +55,11 @@ def test_chains_prune_nearly_all_chance_candidates():
     assert len(ring.viable(differences, np.zeros(10_000, int))) < 10
 
 
+def test_keys_widen_with_the_corpus():
+    rings = (cheapest_ring(4, 10**power) for power in (3, 10, 12))
+    assert [np.bitwise_count(ring.keys).min() for ring in rings] == [20, 27, 35]
+
+
 @pytest.mark.parametrize("tile_size", [1024, 8])
 def test_links_connect_what_all_pairs_would(spark, tile_size):
     chance, prints = random.Random(3), {0, -1, -(2**63)}

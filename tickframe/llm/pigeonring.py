@@ -2,8 +2,8 @@
 
 Lay the bits out as a ring of m segments. If two fingerprints differ in at most d bits, there is a
 segment from which every chain of l consecutive segments holds at most l * d / m of the differences
-(Qin and Xiao, 2018). With m = d + 3 such a chain passes three equal segments early on, in one of a
-few ways. Those three are the key under which fingerprints meet; the chain's budgets then prune the
+(Qin and Xiao, 2018). With m = d + k such a chain passes k equal segments early on, in one of a
+few ways. Those are the key under which fingerprints meet; the chain's budgets then prune the
 candidates, and only the rest get the full Hamming check. No close pair is missed.
 """
 
@@ -23,6 +23,8 @@ from tickframe.operators.batches import as_numpy
 from tickframe.workspace import lookup_table, materialize
 
 _KEYS_PER_TASK = 1_000_000
+# Shuffling one key takes about as long as pruning this many candidates.
+_CANDIDATES_PER_KEY = 200
 
 
 class Ring:
@@ -75,9 +77,17 @@ class Ring:
             yield members[close], members[close + gap]
 
 
-def hamming_links(
-    fingerprints: DataFrame, max_distance: int, key_segments: int = 3, tile_size: int = 1024
-) -> DataFrame:
+def cheapest_ring(max_distance: int, fingerprints: int) -> Ring:
+    """Wider keys meet fewer strangers by chance, but there are more of them to shuffle."""
+
+    def cost(ring: Ring) -> float:
+        strangers = fingerprints / 2.0 ** np.bitwise_count(ring.keys).astype(int)
+        return float(np.sum(_CANDIDATES_PER_KEY + strangers / 2))
+
+    return min((Ring(max_distance, segments) for segments in range(2, 6)), key=cost)
+
+
+def hamming_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 1024) -> DataFrame:
     """Links (`node`, `root`) that connect just what the close pairs of distinct `fingerprint`s do.
 
     A bucket beyond `tile_size` is split by hash, and each two of its parts make one tile, so no
@@ -86,11 +96,12 @@ def hamming_links(
     Which stars a task emits depends on the order in which its rows arrive. The links are therefore
     checkpointed: after a lost executor, a shuffle could mix two attempts and break a component.
     """
-    ring = Ring(max_distance, key_segments)
+    count = fingerprints.count()
+    ring = cheapest_ring(max_distance, count)
     fingerprint = F.col("fingerprint")
     keys = F.array(*(fingerprint.bitwiseAND(F.lit(int(bits))) for bits in ring.keys.view(np.int64)))
     # Adaptive execution would size these tasks by the fingerprints, not by their many keys.
-    tasks = fingerprints.count() * len(ring.keys) // _KEYS_PER_TASK + 1
+    tasks = count * len(ring.keys) // _KEYS_PER_TASK + 1
     dealt = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
     keyed = dealt.select("fingerprint", F.posexplode(keys).alias("chain", "key"))
     n_parts = F.ceil(F.count("*") / tile_size).alias("parts")

@@ -53,6 +53,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     Fingerprints link when they differ in at most `max_distance` bits, and `component_id` is the
     smallest id that a document can reach. Null and empty texts have the fingerprint zero and link
     like any other. Rows with a null id link too, but a group of only such rows has a null id.
+    Long texts are hashed whole, and repeated rows share a group. Other columns play no part, and an
+    empty table gives an empty result.
     """
     marked = docs.select("doc_id", simhash(text_bytes(), shingle_words).alias("fingerprint"))
     marked = materialize(marked)
