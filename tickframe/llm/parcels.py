@@ -1,7 +1,8 @@
 """Sends NumPy records through a Spark shuffle as one compressed row per destination.
 
 For records of a few bytes that outnumber the words of the corpus, a row each would cost several
-times their size on disk.
+times their size on disk. With very many destinations a parcel would shrink to just such a row, so
+records then travel in two hops: first to a relay for a range of destinations, and from there on.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import zstandard
 from tickframe.llm.arrays import changes
 
 PARCELS = "target int, kind string, records binary"
+RELAYED = "relayed "
 
 
 class Parcel:
@@ -64,3 +66,22 @@ class Parcel:
             raw[start:stop, : self._header] = data[: count * self._header].reshape(-1, count).T
             raw[start:stop, self._header :] = data[count * self._header :].reshape(count, -1)
         return raw.reshape(-1).view(self.dtype)
+
+
+class RelayedParcel(Parcel):
+    """A parcel that is first sent to the number of its range of `lanes` destinations."""
+
+    def __init__(self, kind: str, dtype: np.dtype | list, lanes: int):
+        super().__init__(kind, dtype)
+        self._lanes, self._fields = lanes, list(self.dtype.names)
+        self._first_hop = Parcel(RELAYED + kind, [("target", "u4"), *self.dtype.descr])
+
+    def send(self, records: np.ndarray, targets: np.ndarray) -> pa.Table:
+        addressed = self._first_hop.of(targets, *(records[name] for name in self._fields))
+        return self._first_hop.send(addressed, addressed["target"] // self._lanes)
+
+    def relay(self, parcels: pa.Table) -> pa.Table:
+        """Pool the first hops among `parcels`, and send their records to their destinations."""
+        addressed = self._first_hop.receive(parcels)
+        records = self.of(*(addressed[name] for name in self._fields))
+        return super().send(records, addressed["target"])

@@ -16,6 +16,9 @@ varied surroundings: the windows of a very frequent anchor are dealt out by thei
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickframe.llm.arrays import changes, scramble, sum_runs
-from tickframe.llm.parcels import PARCELS, Parcel
+from tickframe.llm.parcels import PARCELS, RELAYED, Parcel, RelayedParcel
 from tickframe.llm.passages import Anchors, PassageLayout, full_masks, set_bits
 from tickframe.llm.text import text_bytes
 from tickframe.operators.batches import as_lists, as_numpy
@@ -38,18 +41,20 @@ def remove_repeats(
     fan_in: int = 16_384,
     hot_anchor: int | None = None,
     max_tasks: int = 65_536,
+    fan_out: int = 65_536,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_bytes`, the `removed` byte spans and the `kept` bytes.
 
     A byte goes if it lies in `min_length` bytes that also occur in a document with a smaller id.
     Matches are judged on the input and never cross documents. Spans are maximal and may split a
     UTF-8 character. A null text is empty. Rows with equal ids do not count against each other,
-    and a null id ranks last.
+    and a null id ranks last. Other columns play no part, and an empty table gives no row.
 
     The other arguments shape only the plan. A task holds about `block_bytes` of text, or one
     document if that is longer, and needs up to twenty times as much memory. `fan_in` blocks are
     merged at a time. An anchor is dealt out by window beyond `hot_anchor` occurrences. With more
-    blocks than `max_tasks`, each task works through several, one after the other.
+    blocks than `max_tasks`, each task works through several, one after the other. With more than
+    `fan_out`, records go by relays, and a block sends only to the square root of their number.
     """
     if fan_in < 2:
         raise ValueError("at least two blocks must be merged at a time")
@@ -59,28 +64,38 @@ def remove_repeats(
     n_blocks = max(spark.sparkContext.defaultParallelism, -(-total_bytes // block_bytes))
     partitions = max(min(n_blocks, max_tasks), int(spark.conf.get("spark.sql.shuffle.partitions")))
     layout = PassageLayout(min_length, key_bits=min(64, total_bytes.bit_length() + 4))
-    steps = _Steps(layout, n_blocks, hot_anchor or max(2048, 4 * min(n_blocks, fan_in)))
+    lanes = math.isqrt(n_blocks) + 1 if n_blocks > fan_out else None
+    steps = _Steps(layout, n_blocks, hot_anchor or max(2048, 4 * min(n_blocks, fan_in)), lanes)
 
     def by_target(frame: DataFrame) -> GroupedData:
         return frame.repartitionById(partitions, "target").groupBy("target")
 
+    def delivered(parcels: DataFrame) -> GroupedData:
+        if lanes:
+            # A range has as many relays as destinations, so each gets about a block's worth.
+            relay = F.col("target") * lanes + F.pmod(F.hash("records"), F.lit(lanes))
+            target = F.when(F.col("kind").startswith(RELAYED), relay).otherwise(F.col("target"))
+            relays = by_target(parcels.withColumn("target", target))
+            parcels = relays.applyInArrow(lambda arrived: steps.relay(arrived), PARCELS)
+        return by_target(parcels)
+
     def match_shards(pending: DataFrame, reach: int | None) -> DataFrame:
-        return by_target(pending).applyInArrow(
+        return delivered(pending).applyInArrow(
             lambda parcels: steps.match_in_shard(parcels, reach), PARCELS
         )
 
     block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")
     blocks = by_target(texts.withColumn("target", block))
     counts = blocks.applyInArrow(lambda rows: steps.count_anchors(_Block(rows)), PARCELS)
-    shared = by_target(counts).applyInArrow(lambda parcels: steps.select_shared(parcels), PARCELS)
-    pending = blocks.cogroup(by_target(shared)).applyInArrow(
+    shared = delivered(counts).applyInArrow(lambda parcels: steps.select_shared(parcels), PARCELS)
+    pending = blocks.cogroup(delivered(shared)).applyInArrow(
         lambda rows, parcels: steps.match_in_block(_Block(rows), parcels, fan_in), PARCELS
     )
     reach = fan_in
     while reach < n_blocks:
         reach *= fan_in
         pending = match_shards(pending, reach)
-    return blocks.cogroup(by_target(match_shards(pending, None))).applyInArrow(
+    return blocks.cogroup(delivered(match_shards(pending, None))).applyInArrow(
         lambda rows, parcels: steps.drop_marked(_Block(rows), parcels), _RESULT
     )
 
@@ -108,13 +123,19 @@ class _Steps:
     repeats just if those from `source` on are; it spares a document's own copies the journey.
     """
 
-    def __init__(self, layout: PassageLayout, n_targets: int, hot_anchor: int):
+    def __init__(self, layout: PassageLayout, n_targets: int, hot_anchor: int, lanes: int | None):
         self._layout, self._n_targets, self._hot_anchor = layout, n_targets, hot_anchor
+        parcel = partial(RelayedParcel, lanes=lanes) if lanes else Parcel
         mark = [("offset", "u4"), ("mask", "u4"), ("block", "u4")]
-        self._counts = Parcel("count", [("key", "u8"), ("count", "u8"), ("block", "u4")])
-        self._passages = Parcel("passage", layout.dtype)
-        self._marks = Parcel("mark", mark)
-        self._echoes = Parcel("echo", [*mark, ("source", "u4")])
+        self._counts = parcel("count", [("key", "u8"), ("count", "u8"), ("block", "u4")])
+        self._passages = parcel("passage", layout.dtype)
+        self._marks = parcel("mark", mark)
+        self._echoes = parcel("echo", [*mark, ("source", "u4")])
+
+    def relay(self, parcels: pa.Table) -> pa.Table:
+        kinds = (self._counts, self._passages, self._marks, self._echoes)
+        arrived = parcels.filter(pc.invert(pc.starts_with(parcels["kind"], RELAYED)))
+        return pa.concat_tables([arrived, *(kind.relay(parcels) for kind in kinds)])
 
     def count_anchors(self, block: _Block) -> pa.Table:
         anchors = self._layout.anchors(block.data, block.bounds)
