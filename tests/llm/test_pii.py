@@ -8,7 +8,7 @@ import re
 
 from tests.llm.corpus import by_id, documents, in_order
 from tickframe.llm import queries
-from tickframe.llm.pii import find_personal_data
+from tickframe.llm.pii import DETECTORS, DOUBTFUL_WORDS, find_personal_data
 
 
 def is_card(value: str) -> bool:
@@ -77,6 +77,28 @@ def test_context_moves_the_score_of_a_base_span_but_never_drops_it(spark):
     assert [span.score for [span] in found] == [0.55, 0.9, 0.3, 0.9, 0.9, 0.55]
 
 
+def test_scores_are_those_of_measuring_the_distance_to_every_word(spark):
+    chance, detectors = random.Random(7), {detector.kind: detector for detector in DETECTORS}
+    values = {"1.2.3.4": "ip", "078-05-1120": "ssn", "123456780": "routing", "a@b.cc": "email"}
+    words = ["Server", "SSN", "aba", "mail", "order", "reorder", "hosts", "plain", "überall", "_"]
+    texts = [", ".join(chance.choices([*values, *words * 2], k=20)) for _ in range(300)]
+    found = find_personal_data(documents(spark, texts), context_length=15)
+    for text, spans in zip(texts, in_order(found, "personal_data")):
+        expected = []
+        for match in re.finditer("|".join(map(re.escape, values)), text):
+            (start, end), detector = match.span(), detectors[values[match[0]]]
+            near = {
+                word[0].lower()
+                for word in re.finditer(r"[^\W\d_]+", text)
+                if start - 15 <= word.start() < start or end < word.end() <= end + 15
+            }
+            supported, doubted = near & {*detector.context.split()}, near & DOUBTFUL_WORDS
+            score = round(min(1, detector.prior + 0.35 * bool(supported) - 0.25 * bool(doubted)), 2)
+            if detector.base or score >= 0.5:
+                expected.append((detector.kind, start, end, score))
+        assert sorted(spans) == sorted(expected)
+
+
 def test_very_long_runs_take_linear_time(spark):
     runs = ["a" * 500_000, "1" * 500_000, "1 " * 250_000, f"{'9' * 499_994}.1.1.1"]
     found = find_personal_data(documents(spark, [f"{run} me@example.com" for run in runs]))

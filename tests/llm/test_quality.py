@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from tests.llm.corpus import by_id, documents, in_order, prose
 from tickframe.llm import queries
-from tickframe.llm.quality import assess_quality
+from tickframe.llm.quality import BOILERPLATE_PHRASES, NAVIGATION_PHRASES, assess_quality
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -57,6 +57,48 @@ def test_each_rule_removes_its_lines(spark):
         assert result[doc_id].kept
 
 
+def broken_rule(line: str) -> str | None:
+    """The line rules, read off the line's words one by one."""
+    words = WORD.findall(line)
+    spaced = " " + "".join(sign if sign.isalnum() else f" {sign} " for sign in line.lower()) + " "
+
+    def mentions(phrases: tuple[str, ...]) -> bool:
+        return any(f" {phrase.replace(' ', '   ')} " in spaced for phrase in phrases)
+
+    separators = sum(line[at : at + 3] in (" | ", " > ", " » ") for at in range(len(line)))
+    ends = any(word.rstrip("\")»").endswith((".", "!", "?")) for word in words)
+    rules = {
+        "boilerplate": len(line) <= 200 and mentions(BOILERPLATE_PHRASES),
+        "navigation": (len(line) <= 40 and mentions(NAVIGATION_PHRASES))
+        or separators > max(1, 0.03 * len(line)),
+        "punctuation": not ends and not line.rstrip().endswith((":", ";")),
+        "symbols": sum(sign in "#*$%&|<>" for sign in line) > max(1, 0.1 * len(line)),
+        "shouting": len(line) > 40 and line.isupper(),
+    }
+    return next((name for name, broken in rules.items() if broken and words), None)
+
+
+def test_cleaning_is_that_of_judging_each_line_by_hand(spark):
+    chance = random.Random(2)
+    pieces = ["plain", "Done.", 'so?")', "v1.2", "see:", "|", "|", "»", "$$#", "", "LOUD AND CLEAR"]
+    pieces += ["NOW, EVERYBODY!", "Log in", "catalog in", "terms of use", "terms of users"]
+
+    def line() -> str:
+        return " ".join(chance.choices(chance.sample(pieces, 3), k=chance.choice([0, 2, 5, 30])))
+
+    texts = [[line() for _ in range(chance.randint(1, 6))] for _ in range(500)]
+    result, seen = by_id(assess_quality(documents(spark, map("\n".join, texts)))), set()
+    for doc_id, lines in enumerate(texts):
+        row, failed = result[doc_id], [own for own in lines if broken_rule(own)]
+        lost = len("".join(failed)) / max(1, len("".join(filter(WORD.search, lines))))
+        assert row.clean_text == "\n".join(own for own in lines if not broken_rule(own))
+        assert row.failed_rules == sorted(set(map(broken_rule, failed)))
+        assert (row.n_removed_lines, row.lost_share) == (len(failed), lost)
+        assert row.kept == (not row.base_failed and lost <= 0.4)
+        seen.update(row.failed_rules)
+    assert len(seen) == 5
+
+
 def test_documents_go_at_the_thresholds(spark):
     def distinct(count: int) -> str:
         return " ".join(f"w{number:03}" for number in range(count)) + "."

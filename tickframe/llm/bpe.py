@@ -40,6 +40,7 @@ def encode(
     `pattern` must match every character and look at nothing before a match. A null or empty text
     gives no ids. Texts of one chunk are encoded where they are read. Longer ones are spread over
     the cluster by chunk; equal rows among them are encoded once and come back as often as given.
+    Other columns play no part, and an empty table gives an empty result.
     """
     if not 0 < overlap <= chunk_length:
         raise ValueError("the overlap must be positive and no longer than a chunk")

@@ -161,7 +161,8 @@ def find_personal_data(
     Each span has a `kind`, `start` and `end` in code points, and a `score` from 0 to 1 that takes
     in the words within `context_length` characters. Beyond the base kinds a span needs `min_score`,
     and yields to any span of an earlier detector that it overlaps. Null and empty texts have none.
-    Long texts are scanned whole in linear time, and repeated rows alike. Nothing is shuffled.
+    Long texts are scanned whole in linear time, and repeated rows alike. Other columns play no
+    part, and an empty table gives an empty result. Nothing is shuffled.
     """
     patterns = [regex.compile(detector.pattern, regex.ASCII) for detector in detectors]
 

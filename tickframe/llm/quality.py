@@ -81,6 +81,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     Blank lines stay and count for nothing. A null text is empty, which has zero counts and is not
     kept. Repeated rows are judged alike. The cost of a long text is that of sorting its words.
+    Other columns play no part, and an empty table gives an empty result.
     """
     measured = docs.select(
         "doc_id",
