@@ -16,6 +16,7 @@ from tickframe.llm.language import (
     Profiles,
     identify_languages,
     keep_identified,
+    keep_typical,
     learn_profiles,
     typical_scores,
 )
@@ -104,6 +105,18 @@ def test_the_calibrated_bar_drops_letter_noise_and_no_sample_text(spark, tables,
     assert len(re.findall(r"guess\(", capsys.readouterr().out)) == 1
 
 
+def test_a_corpus_sets_its_own_bar_and_is_scored_only_once(spark, profiles, capsys):
+    # Random letters, made up for the test.
+    noise = "".join(random.Random(2).choices("abcdefghijklmnopqrstuvwxyz  ", k=900))
+    rows = [*TRAINING, TRAINING[0], (None, prose(9, 80)), ("en", noise), ("en", None), (None, "")]
+    docs = from_rows(spark, rows, "lang string, text string")
+    kept = keep_typical(docs, profiles, min_score=0.0)
+    in_two_passes = keep_identified(docs, profiles, None, 0.0, typical_scores(docs, profiles))
+    assert Counter(kept.collect()) == Counter(in_two_passes.collect()) == Counter(rows[:-3])
+    kept.explain()
+    assert "guess(" not in capsys.readouterr().out
+
+
 def test_held_out_accuracy(spark, tables):
     labels = read_documents(spark, tables).select("doc_id", "lang")
     rows = queries.language_id(spark, tables).join(labels, "doc_id").collect()

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.arrays import changes, run_heads, sum_runs
-from tickframe.llm.text import SPACE, code_points, text_slices, whole_text
+from tickframe.llm.text import SPACE, code_points, drop_texts, text_digest, text_slices, whole_text
 from tickframe.operators.batches import as_numpy
+from tickframe.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -62,7 +63,8 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     `lang_pred` is the nearest language, the first by name on a tie. `score` is 1 for an identical
     ranking and 0 when no n-gram is shared; `margin` is its lead over the runner-up. `n_grams` is
     the length of the document's profile. A null text or one without letters gives `und` and 0, as
-    does every text when there are no profiles. Long texts are counted whole. Nothing is shuffled.
+    does every text when there are no profiles. Long texts are counted whole, and repeated rows
+    alike. Other columns play no part, and an empty table gives no row. Nothing is shuffled.
     """
     guessed = docs.select("doc_id", nearest_language(whole_text(), profiles).alias("guess"))
     return guessed.select("doc_id", "guess.*")
@@ -74,11 +76,7 @@ def typical_scores(labelled: DataFrame, profiles: Profiles) -> dict[str, float]:
     A language without such a text is left out. Repeated rows count each time.
     """
     guess = nearest_language(whole_text(), profiles).alias("guess")
-    guessed = labelled.where(F.col("lang").isNotNull()).select("lang", guess)
-    # Decimals add up alike in any order, so a rerun sets the very same bar.
-    agreed = F.when(F.col("guess.lang_pred") == F.col("lang"), F.col("guess.score"))
-    means = guessed.groupBy("lang").agg(F.avg(agreed.cast("decimal(7,6)")).cast("double"))
-    return {lang: mean for lang, mean in means.collect() if mean is not None}
+    return _mean_scores(labelled.select("lang", guess))
 
 
 def keep_identified(
@@ -99,12 +97,22 @@ def keep_identified(
     Texts without letters always go. Without any profile nothing else can be judged, so it stays.
     """
     guess = nearest_language(whole_text(), profiles)
-    wanted = guess.lang_pred.isin(*(profiles.grams if languages is None else languages))
-    bar = F.lit(min_score)
-    if typical:
-        usual = F.map_from_arrays(F.lit([*typical]), F.lit([*typical.values()]))[guess.lang_pred]
-        bar = F.greatest(bar, min_share * usual * guess.n_grams / profiles.size)
-    return docs.where(wanted & (guess.score >= bar) if profiles.grams else guess.n_grams > 0)
+    return docs.where(_passes(guess, profiles, languages, min_score, typical, min_share))
+
+
+def keep_typical(
+    docs: DataFrame,
+    profiles: Profiles,
+    languages: Sequence[str] | None = None,
+    min_score: float = 0.1,
+    min_share: float = 0.4,
+) -> DataFrame:
+    """`keep_identified` by the `typical_scores` of these very rows, scoring each text only once."""
+    guess = nearest_language(whole_text(), profiles).alias("guess")
+    guessed = materialize(docs.select(text_digest(), "lang", guess))
+    typical = _mean_scores(guessed)
+    passes = _passes(F.col("guess"), profiles, languages, min_score, typical, min_share)
+    return drop_texts(docs, guessed.where(~passes))
 
 
 def nearest_language(text: Column, profiles: Profiles) -> Column:
@@ -136,6 +144,30 @@ def nearest_language(text: Column, profiles: Profiles) -> Column:
     return F.arrow_udf(guess, "lang_pred string, score double, margin double, n_grams int")(text)
 
 
+def _mean_scores(guessed: DataFrame) -> dict[str, float]:
+    # Decimals add up alike in any order, so a rerun sets the very same bar.
+    agreed = F.when(F.col("guess.lang_pred") == F.col("lang"), F.col("guess.score"))
+    labels = guessed.where(F.col("lang").isNotNull()).groupBy("lang")
+    means = labels.agg(F.avg(agreed.cast("decimal(7,6)")).cast("double"))
+    return {lang: mean for lang, mean in means.collect() if mean is not None}
+
+
+def _passes(
+    guess: Column,
+    profiles: Profiles,
+    languages: Sequence[str] | None,
+    min_score: float,
+    typical: Mapping[str, float] | None,
+    min_share: float,
+) -> Column:
+    wanted = guess.lang_pred.isin(*(profiles.grams if languages is None else languages))
+    bar = F.lit(min_score)
+    if typical:
+        usual = F.map_from_arrays(F.lit([*typical]), F.lit([*typical.values()]))[guess.lang_pred]
+        bar = F.greatest(bar, min_share * usual * guess.n_grams / profiles.size)
+    return wanted & (guess.score >= bar) if profiles.grams else guess.n_grams > 0
+
+
 def _rank_table(profiles: Profiles, languages: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The sorted n-grams of all profiles, and their rank in each language.
 
