@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickframe.llm import bpe
 from tickframe.llm.credentials import redact_secrets
 from tickframe.llm.decontamination import drop_contaminated
-from tickframe.llm.language import keep_identified, learn_profiles, typical_scores
+from tickframe.llm.language import keep_typical, learn_profiles
 from tickframe.llm.simhash import drop_near_duplicates
 from tickframe.llm.tables import read_corpus_table, read_documents, use_small_batches
 from tickframe.llm.vocabulary import read_ranks
@@ -23,42 +23,55 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that resemble none of the labelled languages.
 
     Those are null and letterless texts, foreign writing systems, and letter noise such as encoded
-    data. A document needs no label of its own. If none has one, all texts with letters stay.
+    data. A document needs no label of its own. If none has one, all texts with letters stay. Long
+    texts are scored whole, repeated rows and extra columns stay, and an empty table stays empty.
     """
     use_small_batches(spark)
-    profiles = learn_profiles(docs)
-    return keep_identified(docs, profiles, typical=typical_scores(docs, profiles))
+    return keep_typical(docs, learn_profiles(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, and one of its rows if they repeat.
 
-    Null and empty texts form one group.
+    Null and empty texts form one group, and long texts are hashed whole. Extra columns stay, and an
+    empty table stays empty.
     """
     use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the folder's `benchmark`. Null texts stay."""
+    """Drop documents that hold a passage of the folder's `benchmark`, or a rare quote from it.
+
+    An item of under eight words counts only if it is ten times rarer in these documents for each
+    missing word, so a common phrase drops nothing. Null and empty texts stay, as do extra columns.
+    Long texts are searched whole, repeated rows are judged alike, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mask, and recount `n_chars` where that changes the text's length.
 
-    Every row stays, and a null text stays null.
+    Every row and column stays, with or without `n_chars`, and so do null and empty texts. Long
+    texts are masked throughout, and an empty table stays empty.
     """
     use_small_batches(spark)
     rows = redact_secrets(docs.select(F.struct("*").alias("row"), "text"))
-    resized = F.length("text") != F.length("row.text")
-    n_chars = F.when(resized, F.length("text")).otherwise(F.col("row.n_chars"))
-    masked = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    masked = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        resized = F.length("text") != F.length("row.text")
+        n_chars = F.when(resized, F.length("text")).otherwise(F.col("row.n_chars"))
+        masked = masked.withField("n_chars", n_chars)
     return rows.select(masked.alias("row")).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per document: `doc_id`, `n_tokens` and the `ids`; none for a null or empty text."""
+    """One row per document: `doc_id`, `n_tokens` and the `ids`; none for a null or empty text.
+
+    Long texts are encoded whole, and repeated rows each time. Extra columns are left behind, and an
+    empty table gives an empty result.
+    """
     use_small_batches(spark)
     encoded = bpe.encode(docs, read_ranks())
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
