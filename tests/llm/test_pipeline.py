@@ -3,7 +3,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import by_id, prose, with_clashing_columns
+from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
 from tickframe.llm import bpe
 from tickframe.llm.tables import SCHEMAS, read_documents
 from tickframe.llm.vocabulary import read_ranks
@@ -43,6 +43,14 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
         assert sorted(row.doc_id for row in docs.collect()) == expected
     masked = by_id(docs)[6]
     assert masked.text.endswith(". [REDACTED]") and masked.n_chars == len(masked.text)
+    encoded = by_id(corpus_pipeline.STAGES[-1][1](spark, docs, folder))
+    assert sorted(encoded) == survivors[-1]
+    assert all(row.n_tokens == len(row.ids) > 0 for row in encoded.values())
+
+
+def test_secrets_are_masked_without_a_column_of_lengths(spark):
+    masked = corpus_pipeline.mask_secrets(spark, documents(spark, [TEXTS[6][0], "", None]), "")
+    assert sorted(masked.collect()) == [(0, f"{prose(5, 100)} [REDACTED]"), (1, ""), (2, None)]
 
 
 def test_the_ids_spell_the_surviving_texts(spark, tmp_path):
