@@ -87,11 +87,13 @@ def session_prices(
     than `session_gap`.
     """
     narrow = with_wmid(ticks, specs).select(
-        *MESSAGE_KEY, "seq", "volume", F.col(price).alias("price")
+        *MESSAGE_KEY, "seq", "local_time", "volume", F.col(price).alias("price")
     )
-    contracts, slots, leaders = _slotted_contracts(ticks)
-    starts, days = _measured_starts(ticks, fan_out=slots)
-    liquid = unique_messages(days.gather(narrow.join(contracts, CONTRACT_DAY).drop("product")))
+    messages = materialize(unique_messages(narrow).drop("turnover", "copies"))
+    contracts, slots, leaders = _slotted_contracts(messages)
+    starts, days = _measured_starts(messages, fan_out=slots)  # a day's first tick is no repeat
+    liquid = messages.drop("local_time", "volume").join(contracts.drop("product"), CONTRACT_DAY)
+    liquid = days.gather(liquid)
     series = [*CONTRACT_DAY, "trade_date", "is_leader", "slot"]
     claimed = claims(roll_overnight(liquid, starts, rollover_tolerance), series, "price")
     prices = days.share(last_per_instant(claimed, [*series, "ts"], ["price"]))
@@ -108,11 +110,11 @@ def _measured_starts(ticks: DataFrame, fan_out: int) -> tuple[DataFrame, Groups]
     return spark.createDataFrame(found).drop("ticks"), days
 
 
-def _slotted_contracts(ticks: DataFrame) -> tuple[DataFrame, int, int]:
+def _slotted_contracts(messages: DataFrame) -> tuple[DataFrame, int, int]:
     """The liquid contracts with their `slot`, and the most contracts and leaders of any day."""
     in_order = Window.partitionBy("file_date").orderBy(F.desc("is_leader"), "product")
     slot = (F.row_number().over(in_order) - 1).alias("slot")
-    liquid = liquid_contracts(unique_messages(ticks.select(*MESSAGE_KEY, "seq", "volume")))
+    liquid = liquid_contracts(messages)
     contracts = materialize(liquid.select("file_date", "product", "symbol", "is_leader", slot))
     leader_slot = F.when(F.col("is_leader"), F.col("slot"))
     [(rows, *last)] = contracts.agg(F.count("*"), F.max("slot"), F.max(leader_slot)).collect()
