@@ -1,12 +1,15 @@
 """Sends NumPy records through a Spark shuffle as one compressed row per destination.
 
 For records of a few bytes that outnumber the words of the corpus, a row each would cost several
-times their size on disk. With very many destinations a parcel would shrink to just such a row, so
-records then travel in two hops: first to a relay for a range of destinations, and from there on.
+times their size on disk. With very many destinations a parcel would shrink to just such a row.
+`Routes` keeps parcels large: a task serves a bundle of senders and destinations, whose records
+share a parcel, and once bundles cannot grow any more, records change parcels at a relay.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +20,6 @@ import zstandard
 from tickframe.llm.arrays import changes
 
 PARCELS = "target int, kind string, records binary"
-RELAYED = "relayed "
 
 
 class Parcel:
@@ -36,17 +38,22 @@ class Parcel:
 
     def send(self, records: np.ndarray, targets: np.ndarray) -> pa.Table:
         """Rows with the schema `PARCELS`."""
+        return self.pack(records, targets, 1)
+
+    def pack(self, records: np.ndarray, targets: np.ndarray, width: int) -> pa.Table:
+        """One parcel for each range of `width` targets, addressed to the first of them."""
+        targets = targets // width
         targets = targets.astype(np.min_scalar_type(targets.max(initial=0)))  # sorts much faster
         order = np.argsort(targets, kind="stable")
         starts = np.flatnonzero(changes(targets[order]))
         raw = records.view(np.uint8).reshape(len(records), self.dtype.itemsize)
-        compress, packed = zstandard.ZstdCompressor(level=1).compress, []
-        for start, stop in pairwise([*starts, len(order)]):
-            rows = raw.take(order[start:stop], axis=0)
-            header, text = rows[:, : self._header], rows[:, self._header :]
-            packed.append(compress(header.T.tobytes() + text.tobytes()))
+        compressor = zstandard.ZstdCompressor(level=1)
+        packed = [
+            self._frame(raw.take(order[start:stop], axis=0), compressor)
+            for start, stop in pairwise([*starts, len(order)])
+        ]
         columns = {
-            "target": targets[order[starts]].astype(np.int32),
+            "target": targets[order[starts]].astype(np.int32) * width,
             "kind": pa.repeat(self.kind, len(packed)),
             "records": pa.array(packed, pa.binary()),
         }
@@ -67,21 +74,98 @@ class Parcel:
             raw[start:stop, self._header :] = data[count * self._header :].reshape(count, -1)
         return raw.reshape(-1).view(self.dtype)
 
+    def _frame(self, rows: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+        """Each plane ends a block, so that random key bytes do not spoil the code of the others."""
+        stream, flush = compressor.compressobj(rows.size), zstandard.COMPRESSOBJ_FLUSH_BLOCK
+        planes = rows[:, : self._header].T
+        header = b"".join(stream.compress(row.tobytes()) + stream.flush(flush) for row in planes)
+        return header + stream.compress(rows[:, self._header :].tobytes()) + stream.flush()
+
 
 class RelayedParcel(Parcel):
-    """A parcel that is first sent to the number of its range of `lanes` destinations."""
+    """Records that carry their target, so that one parcel can serve a range of `width` targets."""
 
-    def __init__(self, kind: str, dtype: np.dtype | list, lanes: int):
+    def __init__(self, kind: str, dtype: np.dtype | list, width: int):
         super().__init__(kind, dtype)
-        self._lanes, self._fields = lanes, list(self.dtype.names)
-        self._first_hop = Parcel(RELAYED + kind, [("target", "u4"), *self.dtype.descr])
+        self._width, self._addressed = width, Parcel(kind, [("target", "u4"), *self.dtype.descr])
 
     def send(self, records: np.ndarray, targets: np.ndarray) -> pa.Table:
-        addressed = self._first_hop.of(targets, *(records[name] for name in self._fields))
-        return self._first_hop.send(addressed, addressed["target"] // self._lanes)
+        addressed = self._addressed.of(targets, *(records[name] for name in self.dtype.names))
+        return self._addressed.pack(addressed, addressed["target"], self._width)
+
+    def relay(self, parcels: pa.Table, width: int = 1) -> pa.Table:
+        """Pool the records of this kind, and pack them again for ranges of another `width`."""
+        addressed = self._addressed.receive(parcels)
+        return self._addressed.pack(addressed, addressed["target"], width)
+
+    def receive(self, parcels: pa.Table) -> np.ndarray:
+        addressed = self._addressed.receive(parcels)
+        return self.of(*(addressed[name] for name in self.dtype.names))
+
+
+class Routes:
+    """How records travel from `n_targets` senders to as many targets.
+
+    A task serves `bundle` consecutive ones, which makes parcels larger by the square of that number
+    and needs no further shuffle. Records wait compressed, and only about one sender's worth is
+    unpacked at a time. With several `lanes`, parcels first go to a relay for that many bundles.
+    """
+
+    def __init__(self, n_targets: int, bundle: int = 1, lanes: int = 1):
+        self.n_targets, self.bundle, self.lanes = n_targets, bundle, lanes
+        self._hop = bundle * lanes
+        self._waiting = self._hop * math.ceil(n_targets / self._hop / bundle)
+        self._kinds: list[RelayedParcel] = []
+
+    @classmethod
+    def plan(cls, n_targets: int, parcels_per_sender: int, max_bundle: int, fan_out: int) -> Routes:
+        """The smallest bundles that keep to `parcels_per_sender`; relays beyond `fan_out` tasks."""
+        bundle = min(math.ceil(math.sqrt(n_targets / parcels_per_sender)), max_bundle)
+        tasks = math.ceil(n_targets / bundle)
+        return cls(n_targets, bundle, math.isqrt(tasks) + 1 if tasks > fan_out else 1)
+
+    @property
+    def n_bundles(self) -> int:
+        return math.ceil(self.n_targets / self.bundle)
+
+    def parcel(self, kind: str, dtype: np.dtype | list) -> Parcel:
+        """Declare a kind of record that travels on these routes."""
+        if self._hop == 1:
+            return Parcel(kind, dtype)
+        self._kinds.append(RelayedParcel(kind, dtype, self._waiting))
+        return self._kinds[-1]
+
+    def pool(self, sent: Iterable[pa.Table]) -> pa.Table:
+        """What the senders of a bundle have `sent`, as one parcel per kind and next stop."""
+        parcels = pa.concat_tables(sent)
+        if self._hop == 1 or not len(parcels):
+            return parcels
+        return self._repack(split_by(parcels, "target", self._waiting), self._hop)
 
     def relay(self, parcels: pa.Table) -> pa.Table:
-        """Pool the first hops among `parcels`, and send their records to their destinations."""
-        addressed = self._first_hop.receive(parcels)
-        records = self.of(*(addressed[name] for name in self._fields))
-        return super().send(records, addressed["target"])
+        """What has arrived at a relay, as one parcel per kind and bundle."""
+        width = self.bundle * math.ceil(self.lanes / self.bundle)
+        presorted = self._repack(self._shares(parcels), width)
+        return self._repack(split_by(presorted, "target", width), self.bundle)
+
+    def hand_out(self, parcels: pa.Table) -> pa.Table:
+        """What has arrived for a bundle, in parcels that each serve a single target."""
+        if self._hop == 1 or not len(parcels):
+            return parcels
+        return self._repack(self._shares(parcels), 1)
+
+    def _shares(self, parcels: pa.Table) -> Iterator[pa.Table]:
+        """Even parts that do not depend on the order of arrival."""
+        by_content = [("kind", "ascending"), ("records", "ascending")]
+        order = pc.sort_indices(parcels, sort_keys=by_content).to_numpy()
+        return (parcels.take(order[first :: self.bundle]) for first in range(self.bundle))
+
+    def _repack(self, parts: Iterable[pa.Table], width: int) -> pa.Table:
+        return pa.concat_tables(kind.relay(part, width) for part in parts for kind in self._kinds)
+
+
+def split_by(rows: pa.Table, name: str, width: int = 1) -> Iterator[pa.Table]:
+    """The rows of each range of `width` values in the column `name`, one range at a time."""
+    ranges = rows[name].to_numpy() // width
+    found = np.unique(ranges)
+    return (rows if len(found) == 1 else rows.filter(ranges == value) for value in found)

@@ -80,6 +80,10 @@ class PassageLayout:
         """Key passages of a single window by all their bytes, which breaks up a common anchor."""
         passages["key"] = _digests(_words(passages)) >> self._key_shift
 
+    def key_ranges(self, keys: np.ndarray, count: int) -> np.ndarray:
+        """Which of `count` even ranges holds each key. The keys of one share their leading bits."""
+        return keys // np.uint64(-(-(1 << 64 - self._key_shift) // count))
+
     def find_repeats(
         self, passages: np.ndarray, only_equal: bool = False
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -16,17 +16,18 @@ varied surroundings: the windows of a very frequent anchor are dealt out by thei
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickframe.llm.arrays import changes, scramble, sum_runs
-from tickframe.llm.parcels import PARCELS, RELAYED, Parcel, RelayedParcel
+from tickframe.llm.parcels import PARCELS, Routes, split_by
 from tickframe.llm.passages import Anchors, PassageLayout, full_masks, set_bits
 from tickframe.llm.text import text_bytes
 from tickframe.operators.batches import as_lists, as_numpy
@@ -42,6 +43,8 @@ def remove_repeats(
     hot_anchor: int | None = None,
     max_tasks: int = 65_536,
     fan_out: int = 65_536,
+    parcels_per_block: int = 256,
+    max_bundle: int = 16,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_bytes`, the `removed` byte spans and the `kept` bytes.
 
@@ -50,54 +53,76 @@ def remove_repeats(
     UTF-8 character. A null text is empty. Rows with equal ids do not count against each other,
     and a null id ranks last. Other columns play no part, and an empty table gives no row.
 
-    The other arguments shape only the plan. A task holds about `block_bytes` of text, or one
+    The other arguments shape only the plan. A block holds about `block_bytes` of text, or one
     document if that is longer, and needs up to twenty times as much memory. `fan_in` blocks are
-    merged at a time. An anchor is dealt out by window beyond `hot_anchor` occurrences. With more
-    blocks than `max_tasks`, each task works through several, one after the other. With more than
-    `fan_out`, records go by relays, and a block sends only to the square root of their number.
+    merged at a time. An anchor is dealt out by window beyond `hot_anchor` occurrences.
+
+    So that a block's records fill about `parcels_per_block` rows of a shuffle at any size, a task
+    works through a bundle of up to `max_bundle` blocks, and holds about four times their text
+    besides. With more bundles than `max_tasks` it takes several, one after the other. With more
+    than `fan_out`, records go by relays, and a task sends only to the square root of their number.
     """
     if fan_in < 2:
         raise ValueError("at least two blocks must be merged at a time")
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_blocks = max(spark.sparkContext.defaultParallelism, -(-total_bytes // block_bytes))
-    partitions = max(min(n_blocks, max_tasks), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    n_blocks = max(cores, -(-total_bytes // block_bytes))
+    routes = Routes.plan(n_blocks, parcels_per_block, min(max_bundle, n_blocks // cores), fan_out)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(min(routes.n_bundles, max_tasks), configured)
     layout = PassageLayout(min_length, key_bits=min(64, total_bytes.bit_length() + 4))
-    lanes = math.isqrt(n_blocks) + 1 if n_blocks > fan_out else None
-    steps = _Steps(layout, n_blocks, hot_anchor or max(2048, 4 * min(n_blocks, fan_in)), lanes)
+    steps = _Steps(layout, routes, hot_anchor or max(2048, 4 * min(n_blocks, fan_in)))
+
+    def bundle_of(name: str) -> Column:
+        return F.floor(F.col(name) / routes.bundle)
 
-    def by_target(frame: DataFrame) -> GroupedData:
+    def gathered(frame: DataFrame, task: Column) -> GroupedData:
+        frame = frame.withColumn("target", task.cast("int"))
         return frame.repartitionById(partitions, "target").groupBy("target")
 
     def delivered(parcels: DataFrame) -> GroupedData:
-        if lanes:
-            # A range has as many relays as destinations, so each gets about a block's worth.
-            relay = F.col("target") * lanes + F.pmod(F.hash("records"), F.lit(lanes))
-            target = F.when(F.col("kind").startswith(RELAYED), relay).otherwise(F.col("target"))
-            relays = by_target(parcels.withColumn("target", target))
-            parcels = relays.applyInArrow(lambda arrived: steps.relay(arrived), PARCELS)
-        return by_target(parcels)
-
-    def match_shards(pending: DataFrame, reach: int | None) -> DataFrame:
-        return delivered(pending).applyInArrow(
-            lambda parcels: steps.match_in_shard(parcels, reach), PARCELS
+        if routes.lanes > 1:
+            # A range has as many relays as bundles, so each gets about a bundle's worth.
+            relay = bundle_of("target") + F.pmod(F.hash("records"), F.lit(routes.lanes))
+            parcels = gathered(parcels, relay).applyInArrow(lambda got: routes.relay(got), PARCELS)
+        return gathered(parcels, bundle_of("target"))
+
+    def in_shards(parcels: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        return delivered(parcels).applyInArrow(
+            lambda got: routes.pool(map(step, split_by(routes.hand_out(got), "target"))), PARCELS
         )
 
     block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")
-    blocks = by_target(texts.withColumn("target", block))
-    counts = blocks.applyInArrow(lambda rows: steps.count_anchors(_Block(rows)), PARCELS)
-    shared = delivered(counts).applyInArrow(lambda parcels: steps.select_shared(parcels), PARCELS)
-    pending = blocks.cogroup(delivered(shared)).applyInArrow(
-        lambda rows, parcels: steps.match_in_block(_Block(rows), parcels, fan_in), PARCELS
+    blocks = gathered(texts.withColumn("block", block), bundle_of("block"))
+
+    def in_blocks(parcels: DataFrame, step: Callable, combine: Callable, schema: str) -> DataFrame:
+        return blocks.cogroup(delivered(parcels)).applyInArrow(
+            lambda rows, got: combine(starmap(step, _paired(rows, routes.hand_out(got)))), schema
+        )
+
+    counts = blocks.applyInArrow(
+        lambda rows: routes.pool(map(steps.count_anchors, _blocks(rows))), PARCELS
     )
+    shared = in_shards(counts, steps.select_shared)
     reach = fan_in
+    pending = in_blocks(shared, partial(steps.match_in_block, reach=reach), routes.pool, PARCELS)
     while reach < n_blocks:
         reach *= fan_in
-        pending = match_shards(pending, reach)
-    return blocks.cogroup(delivered(match_shards(pending, None))).applyInArrow(
-        lambda rows, parcels: steps.drop_marked(_Block(rows), parcels), _RESULT
-    )
+        pending = in_shards(pending, partial(steps.match_in_shard, reach=reach))
+    marks = in_shards(pending, partial(steps.match_in_shard, reach=None))
+    return in_blocks(marks, steps.drop_marked, pa.concat_tables, _RESULT)
+
+
+def _blocks(rows: pa.Table) -> Iterator[_Block]:
+    return map(_Block, split_by(rows, "block"))
+
+
+def _paired(rows: pa.Table, parcels: pa.Table) -> Iterator[tuple[_Block, pa.Table]]:
+    """Each block of a bundle with its own parcels."""
+    for block in _blocks(rows):
+        yield block, parcels.filter(pc.equal(parcels["target"], block.number))
 
 
 class _Block:
@@ -105,7 +130,7 @@ class _Block:
 
     def __init__(self, docs: pa.Table):
         docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.number, self.ids = docs["target"][0].as_py(), docs["doc_id"].combine_chunks()
+        self.number, self.ids = docs["block"][0].as_py(), docs["doc_id"].combine_chunks()
         self.data = np.frombuffer(b"".join(docs["text"].to_pylist()), np.uint8)
         self.bounds = np.cumsum(np.append(0, pc.binary_length(docs["text"])), dtype=np.int64)
 
@@ -123,24 +148,18 @@ class _Steps:
     repeats just if those from `source` on are; it spares a document's own copies the journey.
     """
 
-    def __init__(self, layout: PassageLayout, n_targets: int, hot_anchor: int, lanes: int | None):
-        self._layout, self._n_targets, self._hot_anchor = layout, n_targets, hot_anchor
-        parcel = partial(RelayedParcel, lanes=lanes) if lanes else Parcel
+    def __init__(self, layout: PassageLayout, routes: Routes, hot_anchor: int):
+        self._layout, self._n_targets, self._hot_anchor = layout, routes.n_targets, hot_anchor
         mark = [("offset", "u4"), ("mask", "u4"), ("block", "u4")]
-        self._counts = parcel("count", [("key", "u8"), ("count", "u8"), ("block", "u4")])
-        self._passages = parcel("passage", layout.dtype)
-        self._marks = parcel("mark", mark)
-        self._echoes = parcel("echo", [*mark, ("source", "u4")])
-
-    def relay(self, parcels: pa.Table) -> pa.Table:
-        kinds = (self._counts, self._passages, self._marks, self._echoes)
-        arrived = parcels.filter(pc.invert(pc.starts_with(parcels["kind"], RELAYED)))
-        return pa.concat_tables([arrived, *(kind.relay(parcels) for kind in kinds)])
+        self._counts = routes.parcel("count", [("key", "u8"), ("count", "u8"), ("block", "u4")])
+        self._passages = routes.parcel("passage", layout.dtype)
+        self._marks = routes.parcel("mark", mark)
+        self._echoes = routes.parcel("echo", [*mark, ("source", "u4")])
 
     def count_anchors(self, block: _Block) -> pa.Table:
         anchors = self._layout.anchors(block.data, block.bounds)
         counts = self._counts.of(*np.unique(anchors.keys, return_counts=True), block.number)
-        return self._counts.send(counts, counts["key"] % self._n_targets)
+        return self._counts.send(counts, self._layout.key_ranges(counts["key"], self._n_targets))
 
     def select_shared(self, parcels: pa.Table) -> pa.Table:
         counts = self._counts.receive(parcels)
@@ -212,7 +231,8 @@ class _Steps:
         return passages.compress(is_open & stands_in), open_masks[is_open & stands_in], sent
 
     def _send_on(self, passages: np.ndarray, reach: int) -> pa.Table:
-        shards = scramble(passages["key"] + passages["block"].astype(np.uint64) // reach)
+        turn = scramble(passages["block"].astype(np.uint64) // reach) % self._n_targets
+        shards = self._layout.key_ranges(passages["key"], self._n_targets) + turn
         return self._passages.send(passages, shards % self._n_targets)
 
     def _repeated_windows(self, block: _Block, parcels: pa.Table) -> np.ndarray:
