@@ -103,10 +103,11 @@ def minute_bars(ticks: DataFrame, specs: DataFrame) -> DataFrame:
     return bar_prices(bars, "cum_volume", "lots")
 
 
-def inferred_trades(ticks: DataFrame, specs: DataFrame) -> DataFrame:
+def inferred_trades(ticks: DataFrame, specs: DataFrame, *others: str) -> DataFrame:
     """Trades, with average price and aggressor side, recovered from the cumulative totals.
 
     Only a tick that sets a new high in volume is a trade, so repeats and late snapshots add none.
+    `others` are further columns of that tick to keep.
     """
     reports_totals = (F.col("volume") > 0) & F.col("turnover").isNotNull()
     steps = scan(ticks, CONTRACT_DAY, ["seq"]).running(
@@ -121,10 +122,11 @@ def inferred_trades(ticks: DataFrame, specs: DataFrame) -> DataFrame:
     ).where(reports_totals & (F.col("lots") > 0))
     premium = F.col("price") - F.col("prior_mid")
     side = F.when(premium > _SAME_PRICE, "buy").when(premium < -_SAME_PRICE, "sell")
+    tick = ["seq", *CONTRACT_DAY, "local_time", *others]
     return (
         with_specs(trades, specs)
         .withColumn("price", F.col("traded_value") / F.col("lots") / F.col("multiplier"))
-        .select("seq", *CONTRACT_DAY, "local_time", "lots", "traded_value", "price", "prior_mid")
+        .select(*tick, "lots", "traded_value", "price", "prior_mid")
         .withColumn("side", side.otherwise("unknown"))
     )
 
