@@ -8,7 +8,7 @@ import pytest
 from tests.builders import DAY, NEXT_DAY, rows, tick, tick_table
 from tickframe.functions.clock import SECOND
 from tickframe.futures.execution import vwap_execution_backtest
-from tickframe.futures.labels import barrier_labels
+from tickframe.futures.labels import barrier_labels, label_weights
 from tickframe.operators.passage import first_passages
 from tickframe.sources.tables import from_rows
 
@@ -40,6 +40,13 @@ def test_labels_end_at_a_barrier_the_horizon_or_the_day(spark, specs):
     ]
 
 
+def test_overlapping_labels_share_each_step_and_its_move(spark, specs):
+    prices = [100, 102, 103, 105, 109]
+    ticks = tick_table(spark, [tick(second, price=price) for second, price in enumerate(prices)])
+    found = rows(label_weights(ticks, specs), "seq", "path_ticks", "uniqueness", "own_move_ticks")
+    assert found == [(1, 2, 0.75, 2.5), (2, 2, 0.5, 1.5), (3, 2, 0.5, 3), (4, 1, 0.5, 2)]
+
+
 def test_an_order_follows_the_mean_curve_of_earlier_leaders(spark, specs):
     days = [
         ("rb1705", [(0, 100, 10_000), (1800, 100, 40_000)]),

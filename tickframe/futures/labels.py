@@ -1,4 +1,4 @@
-"""Labels that say how a position opened at a tick would have ended."""
+"""Labels that say how a position opened at a tick would have ended, and their weights."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.clock import MINUTE
 from tickframe.futures.contracts import CONTRACT_DAY, priced_ticks
+from tickframe.operators.blocks import Groups
 from tickframe.operators.passage import first_passages
+from tickframe.operators.scan import position, previous, scan, total
+from tickframe.workspace import materialize
 
 # A move may fall this many price steps short of a barrier through floating-point error.
 _ROUNDING = 1e-6
@@ -21,6 +24,54 @@ def barrier_labels(
     The exit is the tick at which that is known; for 0, the contract's last within `horizon`
     microseconds. If none follows in that time and on that day, the label and the exit are null.
     """
+    return _labelled_prices(ticks, specs, steps, horizon).drop("price")
+
+
+def label_weights(
+    ticks: DataFrame, specs: DataFrame, steps: float = 3, horizon: int = 5 * MINUTE
+) -> DataFrame:
+    """Sample weights for the non-null `barrier_labels`, whose paths overlap and repeat each other.
+
+    Each step from tick to tick is shared evenly among the labels that are open during it. A label's
+    `uniqueness` is its mean share over the `path_ticks` steps to its exit, and `own_move_ticks` its
+    share of their price moves. Both are differences of running totals, so no path is ever listed.
+    """
+    tick = [*CONTRACT_DAY, "seq"]
+    labels = _labelled_prices(ticks, specs, steps, horizon)
+    labels = materialize(labels.drop("move_ticks", "held_us"))
+    days = Groups.measure(labels, CONTRACT_DAY)
+    exits = labels.groupBy(*CONTRACT_DAY, F.col("exit_seq").alias("seq")).count()
+    change = F.col("label").isNotNull().cast("long") - F.zeroifnull("count")
+    changes = days.share(labels.join(exits, tick, "left").withColumn("change", change))
+
+    sharing = F.col("open_after") - F.col("change")
+    so_far = F.struct("place", *(F.zeroifnull(name).alias(name) for name in ("shares", "moves")))
+    swept = materialize(
+        scan(changes, CONTRACT_DAY, ["local_time", "seq"], days)
+        .running(place=position(), open_after=total("change"), before=previous("price"))
+        .running(
+            shares=total(F.try_divide(F.lit(1), sharing)),
+            moves=total(F.try_divide(F.col("price") - F.col("before"), sharing)),
+        )
+        .rows.select(*tick, "local_time", "label", "exit_seq", so_far.alias("start"))
+    )
+    ends = swept.select(*CONTRACT_DAY, F.col("seq").alias("exit_seq"), F.col("start").alias("end"))
+    length, shares, moves = (
+        F.col("end")[name] - F.col("start")[name] for name in ("place", "shares", "moves")
+    )
+    return swept.join(ends, [*CONTRACT_DAY, "exit_seq"]).select(
+        "seq",
+        *CONTRACT_DAY,
+        "local_time",
+        "label",
+        length.alias("path_ticks"),
+        (shares / length).alias("uniqueness"),
+        moves.alias("own_move_ticks"),
+    )
+
+
+def _labelled_prices(ticks: DataFrame, specs: DataFrame, steps: float, horizon: int) -> DataFrame:
+    """The `barrier_labels`, each with its tick's `price` in price steps."""
     series = priced_ticks(ticks, specs).select(
         *CONTRACT_DAY,
         "seq",
@@ -41,4 +92,5 @@ def barrier_labels(
         *CONTRACT_DAY,
         F.timestamp_micros("at").alias("local_time"),
         *(F.when(has_path, value).alias(name) for name, value in outcome.items()),
+        (F.col("value") / F.col("unit")).alias("price"),
     )
