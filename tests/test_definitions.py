@@ -25,8 +25,10 @@ ORDER_DEPENDENT = [
     "jump_cascades",
     "jump_report",
     "jump_strategy_backtest",
+    "label_weights",
     "option_jump_responses",
     "option_trade_markouts",
+    "price_outliers",
     "quote_liquidity",
     "relative_implied_features",
     "repair_exchange_times",
@@ -37,6 +39,8 @@ ORDER_DEPENDENT = [
     "tick_quality_report",
     "variance_index",
     "vol_term_structure",
+    "volatility_signature",
+    "volume_bars",
 ]
 
 

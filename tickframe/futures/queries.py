@@ -18,6 +18,8 @@ from tickframe.futures import (
     leaders,
     microstructure,
     panels,
+    signature,
+    volume_clock,
     volumes,
 )
 from tickframe.sources.tables import read_ticks, read_ticks_and_specs
@@ -226,5 +228,20 @@ def vwap_execution_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return execution.vwap_execution_backtest(*read_ticks_and_specs(spark, folder))
 
 
+def label_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each barrier label's path and price move is its own, as sample weights."""
+    return labels.label_weights(*read_ticks_and_specs(spark, folder))
+
+
+def volume_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contract's day in up to fifty bars of equal lots, with the toxicity of their flow."""
+    return volume_clock.volume_bars(*read_ticks_and_specs(spark, folder))
+
+
+def volatility_signature(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contract's daily variance at six sampling rates, with and without quote noise."""
+    return signature.volatility_signature(*read_ticks_and_specs(spark, folder))
+
+
 def _session_prices(spark: SparkSession, folder: str) -> panels.SessionPrices:
     return panels.session_prices(*read_ticks_and_specs(spark, folder))

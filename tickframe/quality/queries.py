@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.quality import audit, drift, gaps
-from tickframe.sources.tables import read_tables, read_ticks
+from tickframe.quality import audit, drift, gaps, outliers
+from tickframe.sources.tables import read_tables, read_ticks, read_ticks_and_specs
 
 
 def tick_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,3 +37,8 @@ def shared_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
     """The spans in which most active contracts were silent, and what still arrived."""
     return gaps.feed_outages(read_ticks(spark, folder))
+
+
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each priced futures tick lies from those around it, and whether it is off-market."""
+    return outliers.price_outliers(*read_ticks_and_specs(spark, folder))
