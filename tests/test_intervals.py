@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from tests.builders import DAY, at, rows, tick, tick_table
 from tickframe.functions.clock import SECOND
-from tickframe.operators.intervals import Span, crowded_spans, merge_spans, overlap_join, point_join
-from tickframe.quality.gaps import feed_outages, quote_gaps, shared_gaps
+from tickframe.operators.intervals import (
+    Span,
+    crowded_spans,
+    merge_spans,
+    overlap_join,
+    point_join,
+    subtract_spans,
+)
+from tickframe.quality.gaps import feed_outages, quote_gaps, quote_uptime, shared_gaps
 from tickframe.session import setting
 from tickframe.sources.tables import from_rows
 
@@ -85,6 +92,33 @@ def test_merging_follows_the_farthest_end_so_far(spark):
     assert sorted(merged.collect()) == [("x", 0, 12, 3), ("x", 15, 16, 2), ("y", 3, 4, 1)]
 
 
+def test_subtraction_leaves_the_instants_that_no_hole_covers(spark, whole_or_cut):
+    chance = random.Random(5)
+
+    def drawn(keys: str, longest: int) -> list[tuple]:
+        starts = chance.choices(range(400), k=150)
+        return [(chance.choice(keys), n, n + chance.randint(-1, longest)) for n in starts]
+
+    given, holes = drawn("xxyz", 40), drawn("xxxy", 5)
+    given += [*given[:5], ("x", -900, 900), ("x", None, 5), (None, 0, 9)]
+    holes += [*holes[:5], ("y", -(2**63), 50), ("y", 300, 2**63 - 1), ("x", 7, None), (None, 2, 4)]
+    expected = []
+    for a, key, start, end in proper(given):
+        own = [range(*bounds) for _, hole_key, *bounds in proper(holes) if hole_key == key]
+        runs = groupby(range(start, end), lambda now: any(now in hole for hole in own))
+        pieces = (list(run) for covered, run in runs if not covered)
+        expected += [(a, key, piece[0], piece[-1] + 1) for piece in pieces]
+    expected.append((len(given) - 1, None, 0, 9))  # a null key meets no hole
+    left, right = intervals(spark, "a", given), intervals(spark, "b", holes)
+    assert rows(subtract_spans(left, right, ["key"], A, B)) == expected
+
+
+def test_subtraction_with_an_empty_side(spark):
+    left, right = (intervals(spark, side, [("x", 0, 9)]) for side in "ab")
+    assert rows(subtract_spans(left, right.limit(0), ["key"], A, B)) == [(0, "x", 0, 9)]
+    assert subtract_spans(left.limit(0), right, ["key"], A, B).isEmpty()
+
+
 def test_gaps_are_shared_only_by_active_contracts_and_for_more_than_an_instant(spark):
     quotes = {"ag": [0, 59, 119, 300], "cu": [200, 100, 100, 119], "rb": [0, 100]}
     ticks = [tick(second, symbol) for symbol, seconds in quotes.items() for second in seconds]
@@ -98,3 +132,13 @@ def test_gaps_are_shared_only_by_active_contracts_and_for_more_than_an_instant(s
         (DAY, at(59), at(100), 3, 2, 0, 0),
         (DAY, at(119), at(200), 3, 2, 1, 1),
     ]
+
+
+def test_an_outage_counts_against_no_contract(spark):
+    quotes = {"ag": [0, 50, 100, 300, 350, 400], "cu": [0, 50, 100, 300, 350], "rb": [0, 20, 330]}
+    ticks = [tick(second, symbol) for symbol, seconds in quotes.items() for second in seconds]
+    assert rows(quote_uptime(tick_table(spark, ticks)).drop("file_date")) == [
+        ("ag", 200 * SECOND, 0, 0, None, 1),
+        ("cu", 150 * SECOND, 0, 0, None, 1),
+        ("rb", 130 * SECOND, 110 * SECOND, 2, 80 * SECOND, pytest.approx(2 / 13)),
+    ]

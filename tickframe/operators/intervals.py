@@ -121,3 +121,34 @@ def merge_spans(
         .agg(F.min(span.start).alias(span.start), F.max(span.end).alias(span.end), *summaries)
         .drop("_span")
     )
+
+
+def subtract_spans(
+    intervals: DataFrame, holes: DataFrame, on: Sequence[str], span: Span, hole: Span
+) -> DataFrame:
+    """What the `holes` of its key leave of each interval, as one row for each longest piece.
+
+    The intervals are joined to the free spans between the holes. Every match is therefore a piece
+    of the result, however many holes lie on top of each other. `on` names at least one column, and
+    an interval with a null key stays whole.
+    """
+    intervals, free = intervals.where(span.is_proper()), Span("_reached", "_next")
+    # An empty hole at either end of a key's intervals closes its first and its last free span.
+    ends = intervals.groupBy(*on).agg(F.array(F.min(span.start), F.max(span.end)).alias("_ends"))
+    fences = ends.select(*on, F.explode("_ends").alias("_at")).select("*", "_at")
+    covered = holes.dropna(subset=list(on)).where(hole.is_proper()).select(*on, *hole).union(fences)
+    longest = covered.groupBy(*on, hole.start).agg(F.max(hole.end).alias(hole.end))
+
+    key = F.struct(*on).alias("_on")  # within it, null equals null
+    between = (
+        scan(materialize(longest), on, [hole.start])
+        .running(_reached=highest_before(hole.end))
+        .rows.select(key, free.start, F.col(hole.start).alias(free.end))
+        .where(free.is_proper())
+    )
+    return (
+        overlap_join(intervals.select("*", key), materialize(between), ["_on"], span, free)
+        .withColumn(span.start, F.greatest(span.start, free.start))
+        .withColumn(span.end, F.least(span.end, free.end))
+        .select(*intervals.columns)
+    )

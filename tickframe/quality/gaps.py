@@ -9,7 +9,13 @@ from tickframe.functions.clock import elapsed, floor_time
 from tickframe.functions.quotes import two_sided
 from tickframe.futures.contracts import ACTIVE_VOLUME, CONTRACT_DAY, active_contracts
 from tickframe.futures.jumps import MAX_QUOTE_GAP
-from tickframe.operators.intervals import Span, crowded_spans, overlap_join, point_join
+from tickframe.operators.intervals import (
+    Span,
+    crowded_spans,
+    overlap_join,
+    point_join,
+    subtract_spans,
+)
 from tickframe.workspace import daily_lookup, materialize
 
 GAP = Span("start", "end")
@@ -59,12 +65,7 @@ def feed_outages(ticks: DataFrame, min_share: float = 0.5) -> DataFrame:
     `ticks` and `symbols` count what still arrived meanwhile, after the span's first instant: none
     in a trading break or when the line is down, and some when only a part of the feed has failed.
     """
-    day = ["file_date", "active_contracts"]
-    active = daily_lookup(active_contracts(ticks).groupBy("file_date").count().toDF(*day))
-    needed = F.floor(F.col("active_contracts") * min_share) + 1
-    gaps = quote_gaps(ticks).withColumnsRenamed(dict(zip(GAP, _OUTAGE))).join(active, "file_date")
-    outages = materialize(crowded_spans(gaps, day, _OUTAGE, needed))
-
+    outages = _outages(quote_gaps(ticks), active_contracts(ticks), min_share)
     key, times = ["file_date", _OUTAGE.start], ticks.select(*CONTRACT_DAY, "local_time")
     arrived = (
         point_join(times, outages, ["file_date"], "local_time", _OUTAGE)
@@ -79,3 +80,42 @@ def feed_outages(ticks: DataFrame, min_share: float = 0.5) -> DataFrame:
         F.col("peak").alias("most_silent"),
         *(F.zeroifnull(name).alias(name) for name in ("ticks", "symbols")),
     )
+
+
+def quote_uptime(ticks: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """For what share of its day each active contract was quoted while the market was.
+
+    Breaks and other `feed_outages` are no contract's fault, so they are taken out of both the time
+    from its first quote to its last (`open_us`) and its gaps. What is left of those are its own
+    `silences`. A contract without any open time has no row.
+    """
+    quoted, silent = F.when(two_sided(), F.col("local_time")), F.col("silent")
+    days = materialize(
+        ticks.groupBy(*CONTRACT_DAY)
+        .agg(F.min(quoted), F.max(quoted), F.max("volume"))
+        .toDF(*CONTRACT_DAY, *GAP, "lots")
+        .where(F.col("lots") > ACTIVE_VOLUME)
+        .select(*CONTRACT_DAY, *GAP, F.lit(False).alias("silent"))
+    )
+    gaps = materialize(quote_gaps(ticks).withColumn("silent", F.lit(True)))
+    outages, silence = _outages(gaps, days, min_share), F.when(silent, elapsed(*GAP))
+    return (
+        subtract_spans(days.union(gaps), outages, ["file_date"], GAP, _OUTAGE)
+        .groupBy(*CONTRACT_DAY)
+        .agg(
+            F.sum(F.when(~silent, elapsed(*GAP))).alias("open_us"),
+            F.zeroifnull(F.sum(silence)).alias("silent_us"),
+            F.count(silence).alias("silences"),
+            F.max(silence).alias("longest_silence_us"),
+        )
+        .withColumn("uptime", 1 - F.col("silent_us") / F.col("open_us"))
+    )
+
+
+def _outages(gaps: DataFrame, contracts: DataFrame, min_share: float) -> DataFrame:
+    """The spans in which more than `min_share` of a day's `contracts` are in one of the `gaps`."""
+    day = ["file_date", "active_contracts"]
+    active = daily_lookup(contracts.groupBy("file_date").count().toDF(*day))
+    needed = F.floor(F.col("active_contracts") * min_share) + 1
+    gaps = gaps.withColumnsRenamed(dict(zip(GAP, _OUTAGE))).join(active, "file_date")
+    return materialize(crowded_spans(gaps, day, _OUTAGE, needed))

@@ -39,6 +39,11 @@ def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
     return gaps.feed_outages(read_ticks(spark, folder))
 
 
+def quote_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    """Each active contract's own silences, and its share of quoted time outside the outages."""
+    return gaps.quote_uptime(read_ticks(spark, folder))
+
+
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """How far each priced futures tick lies from those around it, and whether it is off-market."""
     return outliers.price_outliers(*read_ticks_and_specs(spark, folder))
