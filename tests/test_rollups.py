@@ -1,5 +1,6 @@
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 from itertools import product
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import rows, tick, tick_table
 from tickframe.futures import queries
 from tickframe.futures.volumes import volume_rollup
-from tickframe.operators.rollups import roll_up
+from tickframe.operators.rollups import roll_up, roll_up_percentiles
 from tickframe.sources.tables import from_rows
 
 
@@ -27,6 +28,27 @@ def test_subtotals_are_told_apart_from_null_keys(spark):
         roll_up(frame, {"level": {"one": ["a"], "other": ["a"]}}, F.count("*"))
 
 
+def test_percentiles_at_every_level_are_those_of_sorting_the_group(spark, whole_or_cut):
+    chance, keys = random.Random(1), ["x", "y", None]
+    numbers = [*(chance.randrange(-200, 200) / 4 for _ in range(400)), *[7.0] * 200, None]
+    given = [(chance.choice(keys), chance.choice(keys), n) for n in numbers] + [("z", "z", None)]
+    frame = from_rows(spark, given, "a string, b string, n double")
+    levels = {"by_a": {"a": ["a"], "top": []}, "by_b": {"b": ["b"], "top": []}}
+    percents = {"least": 0, "p25": 25, "p50": 50, "p99": 99, "most": 100}
+    groups = defaultdict(list)
+    for (a, b, n), by_a, by_b in product(given, *levels.values()):
+        if n is not None:
+            groups[by_a, by_b, a if by_a == "a" else None, b if by_b == "b" else None].append(n)
+
+    found = roll_up_percentiles(frame, levels, "n", percents).collect()
+    assert Counter(row[:4] for row in found) == Counter(groups.keys())
+    for row in found:
+        own = sorted(groups[row[:4]])
+        picked = (own[max(len(own) * percent - 1, 0) // 100] for percent in percents.values())
+        assert row[4:] == (len(own), pytest.approx(sum(own) / len(own)), *picked)
+    assert roll_up_percentiles(frame.limit(0), levels, "n", percents).isEmpty()
+
+
 def test_weeks_cross_the_new_year_and_shares_follow_the_parent(spark):
     sunday, monday = date(2017, 1, 1), date(2017, 1, 2)
     volumes = [("rb1", sunday, 30), ("rb1", sunday, 10), ("rb2", sunday, 10), ("cu1", sunday, 60)]

@@ -1,4 +1,4 @@
-"""Totals at every combination of the levels of some hierarchies, from one pass."""
+"""Totals and percentiles at every combination of the levels of some hierarchies, from one pass."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.operators.scan import scan, total
+from tickframe.workspace import lookup_table, materialize
+
 # Each level's name, and the columns that its groups keep.
 Hierarchy = Mapping[str, Sequence[str]]
 
@@ -35,3 +38,42 @@ def roll_up(frame: DataFrame, hierarchies: Mapping[str, Hierarchy], *totals: Col
     choice = F.array_position(F.lit(ids), F.col("_id")) - 1
     labels = {name: F.lit(list(levels))[choice] for name, levels in zip(hierarchies, zip(*choices))}
     return grouped.withColumns(labels).drop("_id")
+
+
+def roll_up_percentiles(
+    frame: DataFrame, hierarchies: Mapping[str, Hierarchy], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """For the groups of `roll_up`: the `count` and `mean` of a number, and its exact percentiles.
+
+    Each of `percents` names a column: the least `value` that so many percent of the group do not
+    exceed. Null values are left out, and so is a group that has no other.
+
+    Percentiles do not add up from level to level, but histograms do. The rows shrink to those of
+    the finest groups before they are spread, and a long histogram is summed by many tasks.
+    """
+    levels = (kept for hierarchy in hierarchies.values() for kept in hierarchy.values())
+    columns = list(dict.fromkeys(name for kept in levels for name in kept))
+    finest = frame.where(F.col(value).isNotNull()).groupBy(*columns, F.col(value).alias("_value"))
+    bars = roll_up(
+        finest.agg(F.count("*").alias("_rows")),
+        {**hierarchies, "_by_value": {"always": ["_value"]}},
+        F.sum("_rows").alias("_rows"),
+    )
+    group, key = F.struct(*hierarchies, *columns), ["_hash", "_group"]  # within it, nulls are equal
+    bars = bars.select(F.xxhash64(group), group, "_value", "_rows").toDF(*key, "_value", "_rows")
+    bars = materialize(bars)
+    sizes = lookup_table(bars.groupBy(*key).agg(F.sum("_rows").alias("count")))
+
+    mean = F.sum(F.col("_value").cast("double") * F.col("_rows")) / F.col("count")
+    percentiles = (
+        F.min(F.when(F.col("_reached") * 100 >= F.col("count") * percent, F.col("_value")))
+        for percent in percents.values()
+    )
+    return (
+        scan(bars, key, ["_value"])
+        .running(_reached=total("_rows"))
+        .rows.join(sizes, key)
+        .groupBy(*key, "count")
+        .agg(mean.alias("mean"), *(found.alias(name) for found, name in zip(percentiles, percents)))
+        .select("_group.*", "count", "mean", *percents)
+    )
