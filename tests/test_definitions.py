@@ -30,6 +30,7 @@ ORDER_DEPENDENT = [
     "option_trade_markouts",
     "price_outliers",
     "quote_liquidity",
+    "quote_uptime",
     "relative_implied_features",
     "repair_exchange_times",
     "repair_receive_times",
@@ -56,7 +57,14 @@ def test_cutting_awkward_groups_changes_no_result(spark, awkward_tables, cut_gro
 
 @pytest.mark.parametrize(
     "name",
-    ["shared_feed_gaps", "trigger_response_store", "volume_rollup", "vwap_execution_backtest"],
+    [
+        "purged_folds",
+        "shared_feed_gaps",
+        "spread_cube",
+        "trigger_response_store",
+        "volume_rollup",
+        "vwap_execution_backtest",
+    ],
 )
 def test_awkward_ticks_in_the_other_reports(spark, awkward_tables, name):
     assert_matches_definition(QUERIES[name](spark, awkward_tables), awkward_tables, name)

@@ -13,12 +13,14 @@ from tickframe.futures import (
     exchange_clock,
     execution,
     features,
+    folds,
     jumps,
     labels,
     leaders,
     microstructure,
     panels,
     signature,
+    spreads,
     volume_clock,
     volumes,
 )
@@ -208,6 +210,11 @@ def volume_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return volumes.volume_rollup(read_ticks(spark, folder))
 
 
+def spread_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact spread percentiles by contract, product and market, per weekday, hour and overall."""
+    return spreads.spread_cube(*read_ticks_and_specs(spark, folder))
+
+
 def activity_change_points(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's sessions, split into phases of steady message rate."""
     return activity.activity_change_points(read_ticks(spark, folder))
@@ -233,6 +240,11 @@ def label_weights(spark: SparkSession, folder: str) -> DataFrame:
     return labels.label_weights(*read_ticks_and_specs(spark, folder))
 
 
+def purged_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each barrier label's test fold, and the folds that must not train on it."""
+    return folds.purged_folds(barrier_labels(spark, folder).drop("exit_seq", "move_ticks"))
+
+
 def volume_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Each contract's day in up to fifty bars of equal lots, with the toxicity of their flow."""
     return volume_clock.volume_bars(*read_ticks_and_specs(spark, folder))
