@@ -4,8 +4,10 @@ import hashlib
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
@@ -103,6 +105,27 @@ def test_a_stored_manifest_exposes_every_change_in_a_copy(spark, tmp_path):
     assert (checked[99].proof, checked[99].verified) == (None, False)
 
 
+def test_lost_surplus_and_edited_rows_show_in_a_copy_and_in_its_manifest(spark, monkeypatch):
+    rows = [(n, f"Text {n}.", "en", "web", 7) for n in range(64)]
+    odd = [(None, None, None, None, None)] * 3 + [(70, "", None, "web", 0), (71, "b", None, "", 1)]
+    # Rows tampered with for the test: an edit, three losses, a surplus repeat and a stranger.
+    copy = [*rows[:20], (20, "Edited.", "en", "web", 7), *rows[21:], odd[0], odd[4], odd[4]]
+    copy = with_clashing_columns(table(spark, [*copy, (99, "New.", "de", "web", 4)]))
+    old, new = (build_manifest(docs, fan_out=2) for docs in (table(spark, rows + odd), copy))
+    expected = [(20, "revised", 1, 1), (None, "removed", 2, 0), (70, "removed", 1, 0)]
+    expected += [(71, "added", 0, 1), (99, "added", 0, 1)]
+    assert Counter(old.audit(copy).collect()) == Counter(expected)
+    assert Counter(old.changes(new).collect()) == Counter(expected)
+    assert new.audit(copy).isEmpty() and new.changes(new).isEmpty()
+    assert sum(row.n_removed for row in old.audit(copy.limit(0)).collect()) == len(rows + odd)
+    with pytest.raises(ValueError, match="fan-out"):
+        old.changes(replace(new, fan_out=8))
+
+    monkeypatch.setattr("tickframe.llm.manifest._differences", lambda in_doubt, _: in_doubt)
+    compared = old.changes(new).where("tree.group = 'en'").collect()
+    assert sorted(row.doc_id for row in compared) == list(range(16, 24))
+
+
 def test_rows_that_share_an_id_each_find_their_own_leaf(spark):
     docs = table(spark, [(id_, text, "en", None, 1) for id_ in (1, None) for text in "aab"])
     assert [row.verified for row in manifest_report(docs, docs).collect()] == [True] * 6
@@ -115,6 +138,7 @@ def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark):
     empty = build_manifest(docs.limit(0))
     assert empty.root is None and empty.proofs().collect() == []
     assert [row.verified for row in empty.verify(docs).collect()] == [False]
+    assert empty.audit(docs).collect() == [(5, "added", 0, 1)] and empty.changes(empty).isEmpty()
 
 
 def test_the_sample_corpus_is_never_sorted_by_id(spark, tables, capsys, monkeypatch):

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.bitmap_rank import with_position, with_sorted_position
 from tickframe.llm.tables import write_table
+from tickframe.operators.reconcile import ADDED, REMOVED, REVISED
 from tickframe.sources.tables import from_rows
-from tickframe.workspace import fresh_folder, materialize
+from tickframe.workspace import fresh_folder, lookup_table, materialize
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -28,6 +29,8 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 _PROOF = "array<struct<before string, after string>>"
 _HEADER = "root string, fields array<string>, fan_out int, group_levels int, top_levels int"
 _NODE = ["tree", "position"]
+# Two manifests are first compared this many levels above their leaves.
+_COARSE_LEVELS = 3
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,7 @@ class Manifest:
         It gets that leaf's columns of `proofs`, its own `presented_leaf`, the `folded_root` to
         which the proof leads from there, and `verified`: whether that is the root. If several
         leaves have the id, the first equal one is taken, or else the first. A row with an unknown
-        id has nulls and is not verified.
+        id has nulls and is not verified. Rows that the copy lacks show only in `audit`.
         """
         doc, leaves = F.struct("doc_id").alias("doc"), self._table("leaves")
         first = F.min(F.struct(*_NODE, "leaf"))
@@ -77,6 +80,37 @@ class Manifest:
             .withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
         )
 
+    def audit(self, docs: DataFrame) -> DataFrame:
+        """The ids at which a copy of the corpus differs from the manifest; none if it is whole.
+
+        Each has its `change` (`removed`, `added` or `revised`), with the leaves that no row matches
+        (`n_removed`) and the rows that match no leaf (`n_added`). Repeats count, so a row that is
+        there once too often is added. Null ids are one id, and an empty copy has lost all.
+        """
+        presented = docs.select(_doc_id(), leaf_digest(self.fields).alias("leaf"))
+        return _differences(self._table("leaves"), presented)
+
+    def changes(self, newer: Manifest) -> DataFrame:
+        """The `audit` of the corpus behind another manifest, without reading either corpus.
+
+        Leaves under a node that both trees have in the same place are not shuffled. Edits and
+        appended ids are therefore cheap, while a removal moves all later leaves of its group.
+        """
+        if (self.fields, self.fan_out) != (newer.fields, newer.fan_out):
+            raise ValueError("only manifests with the same fields and fan-out can be compared")
+        if "doc_id" not in self.fields:
+            raise ValueError("these digests do not cover the ids, so they cannot vouch for them")
+        levels = min(_COARSE_LEVELS, self.group_levels, newer.group_levels)
+        old_runs, new_runs = (side._table(f"groups/{levels - 1}") for side in (self, newer))
+        unmatched = old_runs.union(new_runs).groupBy(*_NODE, "slots").count().where("count = 1")
+        unmatched = lookup_table(unmatched.select(*_NODE))
+
+        def in_doubt(side: Manifest) -> DataFrame:
+            leaves = side._table("leaves").withColumn("position", _parent(self.fan_out**levels))
+            return leaves.join(unmatched, _NODE, "left_semi")
+
+        return _differences(in_doubt(self), in_doubt(newer))
+
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         """Proofs grow from the root down and are shared by a run, so no leaf's own is shuffled."""
         paths = from_rows(self.spark, [(0, 0, [])], f"tree int, position long, proof {_PROOF}")
@@ -187,6 +221,28 @@ def _reduce(nodes: DataFrame, fan_out: int, path: str) -> tuple[DataFrame, int]:
     return nodes, levels
 
 
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per `doc_id`, how two multisets of leaves differ. Copies add up before any shuffle."""
+    old, new = (
+        leaves.select("doc_id", "leaf", F.lit(sign).alias("surplus"))
+        for leaves, sign in ((old, -1), (new, 1))
+    )
+    surplus, none = F.col("surplus"), F.lit(0)
+    change = F.when(F.col("n_added") == 0, REMOVED).when(F.col("n_removed") == 0, ADDED)
+    return (
+        old.union(new)
+        .groupBy("doc_id", "leaf")
+        .agg(F.sum(surplus).alias("surplus"))
+        .where(surplus != 0)
+        .groupBy("doc_id")
+        .agg(
+            F.sum(F.greatest(-surplus, none)).alias("n_removed"),
+            F.sum(F.greatest(surplus, none)).alias("n_added"),
+        )
+        .select("doc_id", change.otherwise(REVISED).alias("change"), "n_removed", "n_added")
+    )
+
+
 def _is_top() -> Column:
     """Whether a run holds its level's only node, which rises unchanged beside taller trees."""
     return (F.col("position") == 0) & (F.size("slots") == 1)
