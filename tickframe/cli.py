@@ -18,6 +18,7 @@ from tickframe.plans import futures_jobs, ingest, maintenance, nightly, option_j
 from tickframe.plans import queries as job_queries
 from tickframe.quality import queries as quality_queries
 from tickframe.quality.audit import union_markets
+from tickframe.quality.recovery import write_filled_ticks
 from tickframe.quality.redelivery import write_tick_diff
 from tickframe.session import build_session
 from tickframe.sources.store import Store
@@ -57,6 +58,8 @@ _ARGUMENTS = {
     "tick_store": {"help": "a tick store, or a Parquet table of ticks"},
     "old": {"help": "a futures tick store or table before a redelivery"},
     "new": {"help": "the same after it"},
+    "primary": {"help": "a futures tick store or table that has gaps"},
+    "backup": {"help": "another recorder's capture of the same market"},
     "panel_store": {"help": "output of the panels job"},
     "enriched": {"help": "output of the enrich-options job"},
     "store": {"help": "the output of any job"},
@@ -150,6 +153,7 @@ _JOBS: dict[str, tuple[Callable, str]] = {
     ),
     "bucket-ticks": (futures_jobs.write_contract_buckets, "tick_store output --buckets"),
     "diff": (write_tick_diff, "old new output"),
+    "fill-gaps": (write_filled_ticks, "primary backup output"),
     "symbol-series": (futures_jobs.write_symbol_series, "tick_store output --specs"),
     "enrich-options": (
         option_jobs.write_enriched_options,

@@ -16,6 +16,7 @@ from tickframe.futures.features import leader_moves
 from tickframe.markets import BONDS, FUTURES, OPTIONS, Dataset
 from tickframe.options.market import OptionMarket
 from tickframe.plans import futures_jobs, ingest, maintenance, nightly, option_jobs, schedule
+from tickframe.quality.recovery import write_filled_ticks
 from tickframe.quality.redelivery import tick_diff
 from tickframe.sources.archive import restored_source
 from tickframe.sources.store import Store, replace_all
@@ -76,6 +77,14 @@ def redelivery_diff(spark: SparkSession, folder: str) -> DataFrame:
     return tick_diff(read_table(spark, folder, "futures_ticks"), reload_futures_days(spark, folder))
 
 
+def fill_capture_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored futures ticks, with what the dumps hold for the times that they missed."""
+    source, primary = restored_source(spark, folder, FUTURES), table_path(folder, "futures_ticks")
+    backup = ingest.reload_futures(spark, source, fresh_folder(spark, "ticks"))
+    store = write_filled_ticks(spark, primary, backup.root, fresh_folder(spark, "filled"))
+    return store.read("ticks")
+
+
 def ingest_flat_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """The futures tick store after loading flat files, with receive times repaired."""
     metadata, output = fresh_folder(spark, "metadata"), fresh_folder(spark, "ticks")
