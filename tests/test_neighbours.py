@@ -1,10 +1,15 @@
 """The neighbour join, against measuring every distance."""
 
+import re
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.compare import defined
 from tickframe.models import queries
+from tickframe.operators.kdtree import EpochIndex
 from tickframe.operators.neighbours import earlier_neighbours
 from tickframe.sources.tables import from_rows
 
@@ -44,6 +49,39 @@ def test_an_empty_table(spark):
     assert earlier_neighbours(empty, "name", "epoch", [*"xyz"], ["id"], 4).collect() == []
 
 
+def test_neither_rows_nor_answers_are_stored_and_only_parcels_are_shuffled(
+    spark, monkeypatch, capsys
+):
+    stored, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda f: stored.append(f) or checkpoint(f))
+    rows = spark.range(30_000).select(
+        "id",
+        F.lit("a").alias("name"),
+        (F.col("id") % 10).alias("epoch"),
+        *((F.hash("id", F.lit(axis)) / 2**31).alias(axis) for axis in "xyz"),
+    )
+    found = earlier_neighbours(rows, "name", "epoch", [*"xyz"], ["id"], 4, cell_rows=10_000)
+    assert sum(len(row.nearest) for row in found.collect()) == 4 * 27_000
+    assert sum(frame.count() for frame in stored) < 1_500
+
+    found.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange \w+\(direct_shuffle_partition_id\(shard", plan)) == 3
+    assert plan.count("- Exchange") == 3 and plan.count("- ReusedExchange") == 2
+
+
+@pytest.mark.parametrize("apart", [0, 1e9])
+def test_the_index_is_exact_also_for_tight_clusters_far_apart(apart):
+    chance = np.random.default_rng(2)
+    points, epochs = chance.standard_t(3, (3000, 6)), chance.integers(0, 40, 3000)
+    points[::3] += apart
+    found = EpochIndex(points, epochs, 5).nearest(points, epochs)
+    for point, epoch, rows, squares in zip(points, epochs, found.rows, found.squares):
+        true = nearest_distances(point, points[epochs < epoch], 5)
+        assert np.sqrt(squares[rows >= 0]) == pytest.approx(true)
+        assert nearest_distances(point, points[rows[rows >= 0]], 5) == pytest.approx(true)
+
+
 def test_the_sample_states_have_full_recall(spark, folder):
     moves = defined(folder, "feature_dataset")
     past = [name for name in moves.columns if name.startswith("past_")]

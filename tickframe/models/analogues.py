@@ -9,7 +9,6 @@ from tickframe.futures.features import move_name
 from tickframe.markets import PAST_OFFSETS_MS
 from tickframe.models.moves import BASIS_POINTS, HORIZON_MS
 from tickframe.operators.neighbours import earlier_neighbours
-from tickframe.workspace import materialize
 
 
 def nearest_past_states(moves: DataFrame, neighbours: int = 5, **layout) -> DataFrame:
@@ -29,9 +28,7 @@ def nearest_past_states(moves: DataFrame, neighbours: int = 5, **layout) -> Data
         (F.col(move_name(HORIZON_MS)) * BASIS_POINTS).alias("actual"),
     )
     moment = ["file_date", "ts", "actual"]
-    matched = earlier_neighbours(
-        materialize(states), "product", "day", past, moment, neighbours, **layout
-    )
+    matched = earlier_neighbours(states, "product", "day", past, moment, neighbours, **layout)
     outcomes = F.array_compact("nearest.actual")
     total = F.aggregate(outcomes, F.lit(0.0), lambda a, b: a + b)
     return matched.select(

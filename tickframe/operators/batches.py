@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,3 +33,42 @@ def group_slices(
         starts = np.union1d(np.flatnonzero(changed) + 1, np.arange(0, len(batch), max_rows))
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield tuple(values[start] for values in columns), batch[start:stop]
+
+
+def in_tables(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.Table]:
+    """Join batches into tables that just reach `min_rows`; the last may be shorter."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= min_rows:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
+def split_by(rows: pa.Table, labels: np.ndarray) -> Iterator[tuple[int, pa.Table]]:
+    """Each label with its rows, which keep their order."""
+    order = np.argsort(labels, kind="stable")
+    values, starts = np.unique(labels[order], return_index=True)
+    rows = rows.combine_chunks()
+    for value, own in zip(values.tolist(), np.split(order, starts[1:])):
+        yield value, rows.take(own)
+
+
+def pack(rows: pa.Table) -> bytes:
+    """Rows as one parcel for a shuffle. Columns compress far better than Spark's single rows."""
+    parcel = pa.BufferOutputStream()
+    with (
+        pa.CompressedOutputStream(parcel, "zstd") as compressed,
+        pa.ipc.new_stream(compressed, rows.schema) as writer,
+    ):
+        writer.write_table(rows)
+    return parcel.getvalue().to_pybytes()
+
+
+def unpack(parcels: Iterable[pa.BinaryScalar]) -> pa.Table:
+    """The rows of one or more parcels that have the same columns."""
+    streams = (pa.input_stream(parcel.as_buffer(), compression="zstd") for parcel in parcels)
+    return pa.concat_tables(pa.ipc.open_stream(stream).read_all() for stream in streams)

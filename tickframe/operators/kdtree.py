@@ -2,18 +2,26 @@
 
 The neighbour join uses it twice: to find the cells of a table that a query must visit, and within
 each cell's task to find the points. A query sees only points of strictly earlier epochs.
+Distances are squared throughout, and a query's limit is the square of its radius.
 """
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 
-_LEAF_POINTS = 96
+_LEAF_POINTS = 192
+_QUERIES_AT_ONCE = 8_192
+_DISTANCES_AT_ONCE = 250_000
+_TIER_RATIO = 3
+# Leaves within this share of a query's limit are searched first, which rules out many others.
+_CLOSE_LEAVES = 0.1
+# Covers the rounding of distances that are screened by a matrix product.
+_ROUNDING = 1e-13
 
 
 @dataclass(frozen=True)
@@ -27,19 +35,19 @@ class Splits:
     @classmethod
     def fit(cls, points: np.ndarray, leaf_size: int) -> Splits:
         """Halve the points along their widest axis until they are few or all equal."""
-        pending, nodes = deque([points]), []
+        pending, nodes = deque([np.ascontiguousarray(points.T)]), []
         while pending:
             own = pending.popleft()
-            if len(own) <= leaf_size or not (varies := np.ptp(own, axis=0) > 0).any():
+            if own.shape[1] <= leaf_size or not (varies := (own != own[:, :1]).any(axis=1)).any():
                 nodes.append((0, 0.0, 0))
                 continue
-            axis = np.where(varies, own.var(axis=0), -1).argmax()
-            values = own[:, axis]
-            right = (values >= np.median(values)) & (values > values.min())
+            axis = np.where(varies, own.var(axis=1), -1).argmax()
+            values, middle = own[axis], own.shape[1] // 2
+            right = (values >= np.partition(values, middle)[middle]) & (values > values.min())
             below, above = values[~right].max(), values[right].min()
             cut = max(below / 2 + above / 2, np.nextafter(below, above))
             nodes.append((axis, cut, len(nodes) + len(pending) + 1))
-            pending += [own[~right], own[right]]
+            pending += [own.compress(~right, axis=1), own.compress(right, axis=1)]
         return cls(*map(np.array, zip(*nodes)))
 
     def leaves_of(self, points: np.ndarray, avoid: Callable | None = None) -> np.ndarray:
@@ -73,69 +81,195 @@ class BoxTree:
             for bound in (self._low, self._first, self._ready):
                 bound[node] = bound[children].min(axis=0)
 
+    @classmethod
+    def of_regions(cls, splits: Splits, dimensions: int, first: int) -> BoxTree:
+        """The tree for points that may lie anywhere between the cuts, from epoch `first` on."""
+        low, high = (np.full((len(splits.left), dimensions), end) for end in (-np.inf, np.inf))
+        for node in np.flatnonzero(splits.left):
+            left, axis = splits.left[node], splits.axis[node]
+            low[left : left + 2], high[left : left + 2] = low[node], high[node]
+            high[left, axis] = low[left + 1, axis] = splits.cut[node]
+        leaves = np.flatnonzero(splits.left == 0)
+        return cls(splits, leaves, low[leaves], high[leaves], first, first)
+
     def homes(self, queries: np.ndarray, epochs: np.ndarray) -> np.ndarray:
         """For each query a leaf near it that can answer it in full, if there is any."""
         return self._splits.leaves_of(queries, lambda rows, at: self._ready[at] >= epochs[rows])
 
-    def within(self, queries: np.ndarray, epochs: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """Pairs (query, leaf), as two rows, for the leaves that may hold a nearer earlier point."""
+    def within(self, queries: np.ndarray, epochs: np.ndarray, limits: np.ndarray) -> tuple:
+        """Queries, leaves and their distances, where the leaf may hold a nearer earlier point."""
         rows, nodes, found = np.arange(len(queries)), np.zeros(len(queries), np.int64), []
         while len(rows) or not found:
-            own = queries[rows]
-            outside = own - np.minimum(np.maximum(own, self._low[nodes]), self._high[nodes])
-            nearer = np.sqrt(np.einsum("ij,ij->i", outside, outside)) < radii[rows]
-            useful, left = nearer & (self._first[nodes] < epochs[rows]), self._splits.left[nodes]
-            found.append(np.stack([rows, nodes])[:, useful & (left == 0)])
-            rows, left = rows[useful & (left > 0)], left[useful & (left > 0)]
+            own, closest = queries.take(rows, axis=0), self._low.take(nodes, axis=0)
+            np.maximum(closest, own, out=closest)
+            np.minimum(closest, self._high.take(nodes, axis=0), out=closest)
+            gaps = _squares(np.subtract(own, closest, out=closest))
+            useful = np.flatnonzero((gaps < limits[rows]) & (self._first[nodes] < epochs[rows]))
+            left = self._splits.left[nodes[useful]]
+            ends, inner = useful[left == 0], np.flatnonzero(left)
+            found.append((rows[ends], nodes[ends], gaps[ends]))
+            rows, left = rows[useful[inner]], left[inner]
             rows, nodes = np.concatenate([rows, rows]), np.concatenate([left, left + 1])
-        return np.hstack(found)
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+class Nearest:
+    """Each query's best `rows` and their `squares`, nearest first.
+
+    A place that is still empty has the row -1 and the query's limit.
+    """
+
+    def __init__(self, limits: np.ndarray, k: int):
+        self.squares = np.repeat(limits[:, None], k, axis=1)
+        self.rows = np.full(self.squares.shape, -1, np.int32)
+
+    @property
+    def limits(self) -> np.ndarray:
+        """What a row must stay below to be of use."""
+        return self.squares[:, -1]
+
+    def consider(self, queries: np.ndarray, squares: np.ndarray, rows: np.ndarray) -> None:
+        """Take in rows that their queries have not seen yet. On a tie the earlier one stays."""
+        k, asked = self.rows.shape[1], np.unique(queries)
+        queries = np.concatenate([np.repeat(asked, k), queries])
+        squares = np.concatenate([self.squares[asked].ravel(), squares])
+        rows = np.concatenate([self.rows[asked].ravel(), rows])
+        # NumPy sorts short integers in linear time.
+        order = np.lexsort((squares, queries.astype(np.min_scalar_type(len(self.rows)))))
+        best = order[np.searchsorted(queries[order], asked)[:, None] + np.arange(k)]
+        self.squares[asked], self.rows[asked] = squares[best], rows[best]
+
+
+class EpochIndex:
+    """Exact search for the `k` nearest earlier ones among some points held in memory.
+
+    An early query may use few of the points, and would have to pass over all the others. So there
+    are tiers of trees over ever fewer of the earliest points, and it takes the smallest that fits.
+    """
+
+    def __init__(self, points: np.ndarray, epochs: np.ndarray, k: int):
+        self._order, self._k = np.argsort(epochs, kind="stable"), k
+        self._points, self._epochs = points[self._order], epochs[self._order]
+
+    def nearest(
+        self,
+        queries: np.ndarray,
+        epochs: np.ndarray,
+        limits: np.ndarray | None = None,
+        refine: Callable | None = None,
+    ) -> Nearest:
+        """Each query's nearest points within its limit.
+
+        If given, `refine(queries, limits)` picks the positions of the queries that need that. The
+        others get near points from one leaf, which bound the true distances from above.
+        """
+        found = Nearest(np.full(len(queries), np.inf) if limits is None else limits, self._k)
+        visible = np.searchsorted(self._epochs, epochs)
+        while size := visible.max(initial=0):
+            tier = np.flatnonzero(visible > (size // _TIER_RATIO if size > _LEAF_POINTS else 0))
+            visible[tier] = 0
+            tree = _PointTree(self._points[:size], self._epochs[:size], self._k)
+            homes = tree.boxes.homes(queries[tier], epochs[tier])
+            order, numbers = np.argsort(homes, kind="stable"), self._order[tree.order]
+            for some in np.split(order, range(_QUERIES_AT_ONCE, len(tier), _QUERIES_AT_ONCE)):
+                rows = tier[some]
+                search = _Search(tree, queries[rows], epochs[rows], homes[some], found.limits[rows])
+                best = search.best
+                search.widen(refine(rows, best.limits) if refine else np.arange(len(rows)))
+                found.squares[rows] = best.squares
+                found.rows[rows] = np.where(best.rows < 0, -1, numbers[best.rows])
+        return found
 
 
-class PointIndex:
-    """Exact search for the `k` nearest among some points held in memory."""
+class _PointTree:
+    """Points in `order` of leaf and epoch."""
 
     def __init__(self, points: np.ndarray, epochs: np.ndarray, k: int):
         splits = Splits.fit(points, max(_LEAF_POINTS, 4 * k))
         leaves = splits.leaves_of(points)
-        self._order, self._k = np.lexsort((epochs, leaves)), k
-        self._points, self._epochs = points[self._order], epochs[self._order]
-        self._bounds = np.searchsorted(leaves[self._order], np.arange(len(splits.left) + 1))
+        self.order, self.k = np.lexsort((epochs, leaves)), k
+        self.points, self.epochs = points[self.order], epochs[self.order]
+        self._bounds = np.searchsorted(leaves[self.order], np.arange(len(splits.left) + 1))
         filled = np.flatnonzero(np.diff(self._bounds))
         starts, stops = self._bounds[filled], self._bounds[filled + 1]
-        kth = self._epochs.take(starts + k - 1, mode="clip")
-        box = (extreme.reduceat(self._points, starts) for extreme in (np.minimum, np.maximum))
+        kth = self.epochs.take(starts + k - 1, mode="clip")
+        box = (extreme.reduceat(self.points, starts) for extreme in (np.minimum, np.maximum))
         ready = np.where(stops - starts >= k, kth, np.inf)
-        self._tree = BoxTree(splits, filled, *box, self._epochs[starts], ready)
+        self.boxes = BoxTree(splits, filled, *box, self.epochs[starts], ready)
+        self.centre = np.median(self.points[starts], axis=0)
+        centred = self.points - self.centre
+        self.terms = np.column_stack([-2 * centred, _squares(centred) * (1 - _ROUNDING)])
 
-    def nearest(
-        self, queries: np.ndarray, epochs: np.ndarray, radii: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The distances and rows of each query's nearest points, as `k` unordered columns.
+    def by_leaf(self, rows: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+        """The `rows` that visit a leaf and the range of its points, in portions of bounded size."""
+        order = np.argsort(leaves.astype(np.min_scalar_type(len(self._bounds))), kind="stable")
+        rows, leaves = rows[order], leaves[order]
+        for begin, end in pairwise(np.flatnonzero(np.diff(leaves, prepend=-1, append=-1)).tolist()):
+            start, stop = self._bounds[leaves[begin] :][:2].tolist()
+            step = max(1, _DISTANCES_AT_ONCE // (stop - start))
+            for at in range(begin, end, step):
+                yield rows[at : min(at + step, end)], slice(start, stop)
 
-        Only points within its radius count; places that stay empty are infinitely far away.
-        """
-        squares = np.full((len(queries), self._k), np.inf)
-        found = np.zeros(squares.shape, np.int64)
-
-        def visit(rows: np.ndarray, leaves: np.ndarray) -> None:
-            order = np.argsort(leaves, kind="stable")
-            rows, leaves = rows[order], leaves[order]
-            for begin, end in pairwise(np.flatnonzero(np.diff(leaves, prepend=-1, append=-1))):
-                asking, (start, stop) = rows[begin:end], self._bounds[leaves[begin] :][:2]
-                offers = sum(
-                    np.subtract.outer(wanted, given) ** 2
-                    for wanted, given in zip(queries[asking].T, self._points[start:stop].T)
-                )
-                offers[self._epochs[start:stop] >= epochs[asking, None]] = np.inf
-                offers = np.hstack([squares[asking], offers])
-                best = offers.argpartition(self._k - 1, axis=1)[:, : self._k]
-                kept = found[asking[:, None], np.minimum(best, self._k - 1)]
-                squares[asking] = np.take_along_axis(offers, best, axis=1)
-                found[asking] = np.where(best < self._k, kept, start + best - self._k)
-
-        homes = self._tree.homes(queries, epochs)
-        visit(np.arange(len(queries)), homes)
-        pairs = self._tree.within(queries, epochs, np.minimum(radii, np.sqrt(squares.max(axis=1))))
-        visit(*pairs[:, pairs[1] != homes[pairs[0]]])
-        distances = np.sqrt(squares)
-        return np.where(distances < radii[:, None], distances, np.inf), self._order[found]
+
+class _Search:
+    """Some queries' way through a tree, beginning with their `homes`.
+
+    A matrix product screens each leaf's points, and only those that pass are measured exactly.
+    """
+
+    def __init__(self, tree: _PointTree, queries: np.ndarray, epochs, homes, limits):
+        self._tree, self._queries, self._epochs, self._homes = tree, queries, epochs, homes
+        centred = queries - tree.centre
+        self._terms = np.column_stack([centred, np.ones(len(queries))])
+        self._norms = _squares(centred)
+        self.best = Nearest(limits, tree.k)
+        self._visit(np.arange(len(queries)), homes)
+
+    def widen(self, asking: np.ndarray) -> None:
+        """Visit all other leaves that could improve the answers of these queries."""
+        limits = self.best.limits[asking]
+        rows, leaves, gaps = self._tree.boxes.within(
+            self._queries[asking], self._epochs[asking], limits
+        )
+        close, rows = gaps < limits[rows] * _CLOSE_LEAVES, asking[rows]
+        away = leaves != self._homes[rows]
+        for turn in (close, ~close):
+            useful = turn & away & (gaps < self.best.limits[rows])
+            self._visit(rows[useful], leaves[useful])
+
+    def _visit(self, rows: np.ndarray, leaves: np.ndarray) -> None:
+        tree, k, passed, count = self._tree, self._tree.k, [], 0
+        bars = self.best.limits * (1 + _ROUNDING) - self._norms * (1 - _ROUNDING)
+        for asking, own in tree.by_leaf(rows, leaves):
+            scores = self._terms.take(asking, axis=0) @ tree.terms[own].T
+            passes, width = scores <= bars[asking, None], scores.shape[1]
+            passes &= tree.epochs[own] < self._epochs[asking, None]
+            if width > k and np.count_nonzero(passes) > 2 * k * len(asking):
+                kth = np.partition(np.where(passes, scores, np.inf), k - 1, axis=1)[:, k - 1]
+                slack = 8 * _ROUNDING * (np.abs(kth) + 2 * self._norms[asking])
+                passes &= scores <= (kth + slack)[:, None]
+            queries, points = np.divmod(np.flatnonzero(passes), width)
+            passed.append((asking[queries], points + own.start))
+            count += len(points)
+            if count > _DISTANCES_AT_ONCE:
+                self._measure(passed)
+                passed, count = [], 0
+        if count:
+            self._measure(passed)
+
+    def _measure(self, pairs: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        rows, points = map(np.concatenate, zip(*pairs))
+        offsets = self._queries.take(rows, axis=0) - self._tree.points.take(points, axis=0)
+        squares = _squares(offsets)
+        nearer = squares < self.best.limits[rows]
+        self.best.consider(rows[nearer], squares[nearer], points[nearer])
+
+
+def run_positions(values: np.ndarray) -> np.ndarray:
+    """Each of some sorted, non-negative values' position among its equals, from 0."""
+    starts = np.flatnonzero(np.diff(values, prepend=-1))
+    return np.arange(len(values)) - np.repeat(starts, np.diff(starts, append=len(values)))
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)

@@ -1,33 +1,39 @@
 """An exact nearest-neighbour self-join in which each row sees only earlier epochs.
 
-1. Equal vectors collapse: they ask once per epoch, and only their earliest few can be answers.
-2. A tree fitted on a bounded sample cuts each group's space into cells, which all rows then fill.
-3. Each query searches one cell near it. That gives it a radius.
-4. It then visits just the other cells whose box reaches into that radius.
-
-The sample affects only the balance of the work. A task holds a bounded shard of one cell and
-streams the queries past it. This suits vectors of up to about ten dimensions, in few groups.
+1. A tree fitted on a bounded sample cuts each group's space into cells. All rows travel to their
+   cell once, in compressed parcels. There, equal vectors ask once per epoch, and only their
+   earliest few can be answers.
+2. A search of its own cell gives each query a radius. It visits just the other cells that reach
+   into that radius, and these send back only what is nearer.
+3. Each cell answers its rows from its own points and those offers.
+
+All three steps read the same shuffle. The answers, which are several times as large as the rows,
+are never shuffled or stored. The sample affects only the amount and balance of the work. A task
+holds one shard of a cell. This suits vectors of up to about ten dimensions, in few groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tickframe.operators.batches import as_lists, as_numpy, group_slices
-from tickframe.operators.kdtree import BoxTree, PointIndex, Splits
+from tickframe.operators.batches import as_lists, as_numpy, in_tables, pack, split_by, unpack
+from tickframe.operators.kdtree import BoxTree, EpochIndex, Nearest, Splits, run_positions
 from tickframe.workspace import materialize
 
-_SAMPLES_PER_CELL = 32
-_CELLS_PER_SHARD = 16
+_SAMPLES_PER_CELL = 256
+_ROWS_PACKED_AT_ONCE = 500_000
 _QUERIES_AT_ONCE = 10_000
+_PARCELS = "shard int, parcel binary"
+_PARCELS_IN_ARROW = pa.schema([("shard", pa.int32()), ("parcel", pa.binary())])
 
 
 def earlier_neighbours(
@@ -37,173 +43,229 @@ def earlier_neighbours(
     vector: Sequence[str],
     payload: Sequence[str],
     k: int,
-    cell_rows: int = 32_768,
+    cell_rows: int = 400_000,
     max_sample: int = 1_000_000,
 ) -> DataFrame:
     """Add `nearest`: the `k` rows of the same `group` and a lower `epoch` that are closest.
 
     Each is a struct of the Euclidean `distance` between the `vector` columns and of the `payload`
     columns, nearest first. There are fewer if fewer exist, and of equally near rows any may be
-    taken. `epoch` is an integer, and only the payload may be null. `rows` should be checkpointed.
-    At most `max_sample` vectors reach the driver, and there are about a twentieth as many cells.
+    taken. `epoch` is an integer, and only the payload may be null. `rows` is read twice and must
+    be the same both times. At most `max_sample` vectors reach the driver, and a task holds up to
+    about `cell_rows` rows.
     """
-    point, query = [group, *vector], [group, epoch, *vector]
-    copies = Window.partitionBy(F.xxhash64(*point), *point).orderBy(epoch, "_payload")
-    candidates = materialize(
-        rows.select(*query, F.struct(*payload).alias("_payload"))
-        .withColumn("_copy", F.row_number().over(copies))
-        .where(F.col("_copy") <= k)
-        .drop("_copy")
-    )
-    cells = _Cells(candidates, _Space(group, epoch, vector), k, cell_rows, max_sample)
-
-    unbounded = F.lit(np.inf)
-    asking = rows.select(*query).distinct().withColumn("_radius", unbounded)
-    at_home = cells.search(asking, home=True)
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k).alias("nearest")
-    at_home = materialize(at_home.groupBy(*query).agg(best) if cells.sharded else at_home)
-
-    radius = F.when(F.size("nearest") == k, F.array_max("nearest.distance")).otherwise(unbounded)
-    asking = at_home.select(*query, radius.alias("_radius")).where("_radius > 0")
-    elsewhere = cells.search(asking, home=False).where(F.size("nearest") > 0)
-    # Without this checkpoint, adaptive execution could not split the join at a frequent vector.
-    answers = materialize(at_home.union(elsewhere).groupBy(*query).agg(best))
-    return rows.join(answers, query).select(*rows.columns, "nearest")
-
-
+    space = _Space(group, epoch, list(vector), list(payload), k)
+    cells = _fit_cells(rows, space, cell_rows, max_sample)
+    tasks = max(1, sum(int(own.shards.sum()) for own in cells.values()))
+    atlas = rows.sparkSession.sparkContext.broadcast(cells)
+
+    given = rows.schema.toNullable()
+    neighbour = StructType([StructField("distance", DoubleType()), *(given[n] for n in payload)])
+    result = StructType([*given, StructField("nearest", ArrayType(neighbour))])
+    in_arrow = to_arrow_schema(given)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in in_tables(batches, _ROWS_PACKED_AT_ONCE):
+            for name, own in space.by_group(table):
+                shards = atlas.value[name].shards_of(space.points(own), as_numpy(own["_hash"]))
+                yield from _parcels(own.drop_columns("_hash").cast(in_arrow), shards).to_batches()
+
+    def ask(parcels: pa.Table) -> pa.Table:
+        shard = _Shard(parcels, space)
+        return shard.visits(atlas.value[shard.group])
+
+    def offer(parcels: pa.Table, visits: pa.Table) -> pa.Table:
+        if not len(parcels) or not len(visits):
+            return _PARCELS_IN_ARROW.empty_table()
+        return _Shard(parcels, space).offers(visits)
+
+    def answer(parcels: pa.Table, offers: pa.Table) -> pa.Table:
+        return _Shard(parcels, space).answers(offers)
+
+    def by_shard(parcels: DataFrame) -> GroupedData:
+        # Fresh column identities let Spark cogroup parcels with others that derive from them.
+        return parcels.repartitionById(tasks, "shard").toDF("shard", "parcel").groupBy("shard")
+
+    hashed = rows.withColumn("_hash", F.xxhash64(epoch, *vector, *payload))
+    placed = hashed.mapInArrow(place, _PARCELS)
+    visits = by_shard(placed).applyInArrow(ask, _PARCELS)
+    offers = by_shard(placed).cogroup(by_shard(visits)).applyInArrow(offer, _PARCELS)
+    return by_shard(placed).cogroup(by_shard(offers)).applyInArrow(answer, result)
+
+
+@dataclass(frozen=True)
 class _Space:
-    """The columns that place a row, and how to read them from Arrow."""
+    """What is searched for, and how to read its columns from Arrow."""
 
-    def __init__(self, group: str, epoch: str, vector: Sequence[str]):
-        self.group, self.epoch, self.vector = group, epoch, list(vector)
-        self.columns = [group, epoch, *vector]
+    group: str
+    epoch: str
+    vector: list[str]
+    payload: list[str]
+    k: int
 
-    def points(self, rows: pa.Table | pa.RecordBatch, prefix: str = "") -> np.ndarray:
-        return np.column_stack([as_numpy(rows[prefix + name]) for name in self.vector])
+    def points(self, rows: pa.Table) -> np.ndarray:
+        """The vectors as doubles, without negative zeros."""
+        columns = [as_numpy(rows[name]) for name in self.vector]
+        return np.stack(columns, axis=1, dtype=np.float64) + 0.0
 
-    def located(self, rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def located(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return self.points(rows), as_numpy(rows[self.epoch])
 
-    def by_group(self, rows: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
+    def by_group(self, rows: pa.Table) -> Iterator[tuple]:
         for value in pc.unique(rows[self.group]):
             yield value.as_py(), rows.filter(pc.equal(rows[self.group], value))
 
 
 class _Cells:
-    """The candidates in their cells. Shards are numbered through all cells and groups."""
-
-    def __init__(self, candidates: DataFrame, space: _Space, k: int, cell_rows: int, sample: int):
-        self._space, self._k = space, k
-        context = candidates.sparkSession.sparkContext
-        splits = context.broadcast(_fit_splits(candidates, space, cell_rows, sample))
-        whole = Splits.fit(np.empty((0, 1)), 1)
-
-        def with_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for name, rows in (entry for batch in batches for entry in space.by_group(batch)):
-                leaves = splits.value.get(name, whole).leaves_of(space.points(rows))
-                yield rows.append_column("_cell", pa.array(leaves))
-
-        placed = candidates.mapInArrow(with_cell, _plus(candidates, "_cell", "long"))
-        census = _census(placed, space, k)
-        counts = -(-as_numpy(census["_rows"]) // (_CELLS_PER_SHARD * cell_rows))
-        census = census.append_column("_shards", pa.array(counts))
-        census = census.append_column("_base", pa.array(np.cumsum(counts) - counts))
-        self.sharded, self._tasks = bool((counts > 1).any()), max(1, int(counts.sum()))
-
-        atlas = {}
-        for name, own in space.by_group(census):
-            tree, leaves = splits.value.get(name, whole), as_numpy(own["_cell"])
-            box = (space.points(own, prefix) for prefix in ("_low_", "_high_"))
-            epochs = (as_numpy(own[column]) for column in ("_first", "_ready"))
-            shards = np.zeros((2, len(tree.left)), np.int64)
-            shards[:, leaves] = as_numpy(own["_base"]), as_numpy(own["_shards"])
-            atlas[name] = BoxTree(tree, leaves, *box, *epochs), shards
-        self._atlas = context.broadcast(atlas)
-
-        numbers = census.select([space.group, "_cell", "_base", "_shards"])
-        numbers = F.broadcast(candidates.sparkSession.createDataFrame(numbers))  # a row per cell
-        shard = F.col("_base") + F.pmod(F.xxhash64(*candidates.columns), F.col("_shards"))
-        placed = placed.join(numbers, [space.group, "_cell"])
-        self._candidates = placed.select(*candidates.columns, shard.alias("_shard"))
-
-    def search(self, queries: DataFrame, home: bool) -> DataFrame:
-        """Each query's `nearest` in each shard of its home cell, or of the others in its radius."""
-        space, k, atlas = self._space, self._k, self._atlas
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for name, asking in (entry for batch in batches for entry in space.by_group(batch)):
-                tree, (bases, counts) = atlas.value[name]
-                homes = tree.homes(*space.located(asking))
-                rows, cells = np.arange(len(asking)), homes
-                if not home:
-                    pairs = tree.within(*space.located(asking), as_numpy(asking["_radius"]))
-                    rows, cells = pairs[:, pairs[1] != homes[pairs[0]]]
-                for shard in range(counts[cells].max(initial=0)):
-                    has = counts[cells] > shard
-                    targets = pa.array(bases[cells[has]] + shard)
-                    yield asking.take(rows[has]).append_column("_shard", targets)
-
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """Each shard's candidates come first, and then its queries."""
-            slices, held, index = group_slices(batches, order, _QUERIES_AT_ONCE), None, None
-            for (_, asks), parts in groupby(slices, lambda entry: entry[0]):
-                if asks:
-                    yield from (_answers(part, index, held, space) for _, part in parts)
-                else:
-                    held = pa.concat_batches([part for _, part in parts])
-                    index = PointIndex(*space.located(held), k)
-
-        order, payload = ["_shard", "_asks"], self._candidates.schema["_payload"].dataType
-        nearest = ArrayType(StructType([StructField("distance", DoubleType()), *payload]))
-        visits = queries.mapInArrow(route, _plus(queries, "_shard", "long"))
-        return (
-            self._candidates.unionByName(visits, allowMissingColumns=True)
-            .withColumn("_asks", F.col("_payload").isNull())
-            .repartitionById(self._tasks, F.col("_shard").cast("int"))
-            # A fixed order lets a retried task break ties as its first attempt did.
-            .sortWithinPartitions(*order, F.xxhash64(*space.columns, "_payload"))
-            .mapInArrow(answer, _plus(queries.select(*space.columns), "nearest", nearest))
-        )
-
-
-def _fit_splits(candidates: DataFrame, space: _Space, cell_rows: int, max_sample: int) -> dict:
-    fraction = min(1.0, _SAMPLES_PER_CELL / cell_rows, max_sample / max(candidates.count(), 1))
-    sample = candidates.select(*space.columns).sample(fraction, seed=0).limit(max_sample).toArrow()
-    groups = space.by_group(sample)
-    return {name: Splits.fit(space.points(rows), _SAMPLES_PER_CELL) for name, rows in groups}
-
-
-def _census(placed: DataFrame, space: _Space, k: int) -> pa.Table:
-    """One row per cell: its size, its box, its first epoch and that by which it has `k` rows."""
-    cell, epoch = [space.group, "_cell"], F.col(space.epoch)
-    extremes = {"_low_": F.min, "_high_": F.max}
-    box = [(prefix + name, name, of) for prefix, of in extremes.items() for name in space.vector]
-    return (
-        placed.groupBy(*cell, epoch)
-        .agg(F.count("*").alias("_rows"), *(of(name).alias(side) for side, name, of in box))
-        .withColumn("_so_far", F.sum("_rows").over(Window.partitionBy(*cell).orderBy(epoch)))
-        .groupBy(*cell)
-        .agg(
-            F.sum("_rows").alias("_rows"),
-            F.min(epoch).alias("_first"),
-            F.min(F.when(F.col("_so_far") >= k, epoch).otherwise(np.inf)).alias("_ready"),
-            *(of(side).alias(side) for side, _, of in box),
-        )
-        .toArrow()
+    """One group's cells, each with as many `shards` as its rows need, numbered from `base`."""
+
+    def __init__(self, sample: tuple, shares: float, first_epoch: int, base: int):
+        self._sample, points = sample, sample[0]
+        self._splits = Splits.fit(points, max(1, int(len(points) / shares)))
+        self._tree = BoxTree.of_regions(self._splits, points.shape[1], first_epoch)
+        is_leaf = self._splits.left == 0
+        sampled = np.bincount(self._splits.leaves_of(points), minlength=len(is_leaf))
+        weights = np.maximum(sampled, is_leaf)
+        self.shards = np.ceil(shares * weights / weights.sum()).astype(np.int64)
+        self._bases = base + np.cumsum(self.shards) - self.shards
+
+    def shards_of(self, points: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        leaves = self._splits.leaves_of(points)
+        return self._bases[leaves] + hashes % self.shards[leaves]
+
+    def limits(self, points: np.ndarray, epochs: np.ndarray, k: int) -> np.ndarray:
+        """Squared radii that hold `k` earlier rows of the sample, or infinity."""
+        squares = EpochIndex(*self._sample, k).nearest(points, epochs).limits
+        return squares * (1 + 1e-9) + np.finfo(float).tiny
+
+    def reached(
+        self, points: np.ndarray, epochs: np.ndarray, limits: np.ndarray, home: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (query, shard) for the other shards that may hold a row within its limit."""
+        rows, leaves, _ = self._tree.within(points, epochs, limits)
+        pairs = np.repeat(np.arange(len(rows)), self.shards[leaves])
+        shards = self._bases[leaves[pairs]] + run_positions(pairs)
+        return rows[pairs][shards != home], shards[shards != home]
+
+
+class _Shard:
+    """The rows of one task. Its queries are numbered alike however the parcels arrive."""
+
+    def __init__(self, parcels: pa.Table, space: _Space):
+        self._number, self._space = parcels["shard"][0].as_py(), space
+        rows = unpack(parcels["parcel"]).combine_chunks()
+        flat = [name for name in space.payload if not pa.types.is_nested(rows[name].type)]
+        order = dict.fromkeys([space.epoch, *flat, *space.vector])
+        self._rows = rows = rows.sort_by([(name, "ascending") for name in order])
+        self.group = rows[space.group][0].as_py()
+
+        points, epochs = space.located(rows)
+        vectors = _numbered(points)
+        self._query_of = _numbered(np.column_stack([vectors, epochs]))
+        self._asking = np.unique(self._query_of, return_index=True)[1]
+        self._points, self._epochs = points[self._asking], epochs[self._asking]
+        copies = np.argsort(vectors, kind="stable")
+        self._held = np.sort(copies[run_positions(vectors[copies]) < space.k])
+        self._index = EpochIndex(points[self._held], epochs[self._held], space.k)
+
+    def visits(self, cells: _Cells) -> pa.Table:
+        """Parcels of the queries that other shards might answer better."""
+        if cells.shards.sum() == 1:
+            return _PARCELS_IN_ARROW.empty_table()
+        space, points, epochs = self._space, self._points, self._epochs
+
+        def may_leave(rows: np.ndarray, limits: np.ndarray) -> np.ndarray:
+            return np.unique(cells.reached(points[rows], epochs[rows], limits, self._number)[0])
+
+        limits = self._index.nearest(points, epochs, refine=may_leave).limits
+        lacking = np.isinf(limits)
+        limits[lacking] = cells.limits(points[lacking], epochs[lacking], space.k)
+        located = self._rows.select([space.epoch, *space.vector])
+
+        def visits(start: int) -> pa.Table:
+            some = slice(start, start + _QUERIES_AT_ONCE)
+            queries, shards = cells.reached(points[some], epochs[some], limits[some], self._number)
+            queries += start
+            asking = located.take(self._asking[queries])
+            home = np.full(len(queries), self._number, np.int32)
+            added = {"_limit": limits[queries], "_query": queries.astype(np.int32), "_home": home}
+            for name, values in added.items():
+                asking = asking.append_column(name, pa.array(values))
+            return _parcels(asking, shards)
+
+        return pa.concat_tables(map(visits, range(0, len(points), _QUERIES_AT_ONCE)))
+
+    def offers(self, visits: pa.Table) -> pa.Table:
+        """Parcels, for the visitors' own shards, of the nearest rows within their limits."""
+
+        def offers(asking: pa.Table) -> pa.Table:
+            found = self._index.nearest(*self._space.located(asking), as_numpy(asking["_limit"]))
+            visitors, places = np.nonzero(found.rows >= 0)
+            offered = (
+                self._payloads(found.rows[visitors, places])
+                .append_column("_square", pa.array(found.squares[visitors, places]))
+                .append_column("_query", asking["_query"].take(visitors))
+            )
+            return _parcels(offered, as_numpy(asking["_home"])[visitors])
+
+        batches = (batch for parcel in visits["parcel"] for batch in unpack([parcel]).to_batches())
+        return pa.concat_tables(map(offers, in_tables(batches, _ROWS_PACKED_AT_ONCE // 2)))
+
+    def answers(self, offers: pa.Table) -> pa.Table:
+        """The rows with their `nearest`."""
+        found = self._index.nearest(self._points, self._epochs)
+        payloads = self._payloads(slice(None))
+        if len(offers):
+            offered = unpack(offers["parcel"])
+            flat = [field.name for field in offered.schema if not pa.types.is_nested(field.type)]
+            offered = offered.sort_by([(name, "ascending") for name in flat])
+            numbers = len(payloads) + np.arange(len(offered))
+            found.consider(as_numpy(offered["_query"]), as_numpy(offered["_square"]), numbers)
+            payloads = pa.concat_tables([payloads, offered.select(self._space.payload)])
+        payloads = [column.combine_chunks() for column in payloads.columns]
+
+        def answers(start: int) -> pa.Table:
+            queries = self._query_of[start : start + _QUERIES_AT_ONCE]
+            rows, squares = found.rows[queries], found.squares[queries]
+            filled = rows >= 0
+            fields = [np.sqrt(squares[filled]), *(column.take(rows[filled]) for column in payloads)]
+            neighbours = pa.StructArray.from_arrays(fields, ["distance", *self._space.payload])
+            nearest = as_lists(filled.sum(axis=1), neighbours)
+            return self._rows.slice(start, _QUERIES_AT_ONCE).append_column("nearest", nearest)
+
+        return pa.concat_tables(map(answers, range(0, len(self._rows), _QUERIES_AT_ONCE)))
+
+    def _payloads(self, points: np.ndarray | slice) -> pa.Table:
+        return self._rows.take(self._held[points]).select(self._space.payload)
+
+
+def _fit_cells(rows: DataFrame, space: _Space, cell_rows: int, max_sample: int) -> dict:
+    """Each group's cells, from one pass in which the rows that are not drawn are only counted."""
+    drawn = (F.when(F.col("_drawn"), F.col(n)).alias(n) for n in (space.epoch, *space.vector))
+    census = materialize(
+        rows.withColumn("_drawn", F.rand(0) < _SAMPLES_PER_CELL / cell_rows)
+        .groupBy(space.group, *drawn)
+        .agg(F.count("*").alias("_rows"), F.min(space.epoch).alias("_first"))
     )
-
-
-def _answers(
-    asking: pa.RecordBatch, index: PointIndex, held: pa.RecordBatch, space: _Space
-) -> pa.RecordBatch:
-    distances, rows = index.nearest(*space.located(asking), as_numpy(asking["_radius"]))
-    found = np.isfinite(distances)
-    payloads = held["_payload"].take(rows[found])
-    fields = [pa.array(distances[found]), *payloads.flatten()]
-    neighbours = pa.StructArray.from_arrays(fields, ["distance", *payloads.type.names])
-    nearest = as_lists(found.sum(axis=1), neighbours)
-    return asking.select(space.columns).append_column("nearest", nearest)
-
-
-def _plus(frame: DataFrame, name: str, kind: str | ArrayType) -> StructType:
-    return StructType(list(frame.schema.toNullable())).add(name, kind)
+    totals = F.sum("_rows"), F.min("_first"), F.count(space.epoch)
+    groups = sorted(census.groupBy(space.group).agg(*totals).collect())
+    fraction = min(1.0, max_sample / max(1, sum(sampled for *_, sampled in groups)))
+    sample = census.dropna(subset=space.epoch).sample(fraction, seed=0).limit(max_sample).toArrow()
+    samples, cells, base = dict(space.by_group(sample)), {}, 0
+    for name, count, first_epoch, _ in groups:
+        own = space.located(samples.get(name, sample.slice(0, 0)))
+        cells[name] = _Cells(own, count / cell_rows, first_epoch, base)
+        base += cells[name].shards.sum()
+    return cells
+
+
+def _parcels(rows: pa.Table, shards: np.ndarray) -> pa.Table:
+    packed = [{"shard": shard, "parcel": pack(own)} for shard, own in split_by(rows, shards)]
+    return pa.Table.from_pylist(packed, _PARCELS_IN_ARROW)
+
+
+def _numbered(matrix: np.ndarray) -> np.ndarray:
+    """A number for each row of a matrix, in order of first appearance; equal rows share it."""
+    kind = pa.binary(matrix.itemsize * matrix.shape[1])
+    rows = pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(matrix)])
+    return as_numpy(rows.dictionary_encode().indices)
