@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from tests.compare import assert_matches_definition
 from tickframe.futures import queries as futures
-from tickframe.operators.blocks import BLOCK
+from tickframe.operators.blocks import BLOCK, MAX_GROUP_ROWS
 from tickframe.options import queries as options
 from tickframe.plans import queries as jobs
 from tickframe.quality import queries as quality
+from tickframe.session import setting
 
 UNSCALABLE = "CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition"
 
@@ -102,3 +104,19 @@ def test_every_window_over_large_groups_works_on_blocks(plan, cut_groups, query)
 
 def test_volatilities_are_solved_once(plan):
     assert len(re.findall(r"\) ArrowEvalPython", plan(options.vol_grid))) == 1
+
+
+@pytest.mark.parametrize("name", ["tick_covariance", "contiguous_quote_runs", "dedup_ticks"])
+def test_many_small_groups_get_tasks_by_their_rows(spark, tables, monkeypatch, capsys, name):
+    checkpoint = DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+    monkeypatch.setattr("tickframe.operators.blocks.MAX_TASK_ROWS", 8_000)
+    with setting(spark, MAX_GROUP_ROWS, 1_000_000):  # no single group is cut
+        result = getattr(futures, name)(spark, tables)
+    result.explain()
+    text = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    sized = re.findall(r"hashpartitioning\(file_date, symbol, (\d+)\), REPARTITION_BY_NUM", text)
+    assert sized and min(map(int, sized)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    unsized = re.findall(r"hashpartitioning\((.*), \d+\), ENSURE_REQUIREMENTS", text)
+    assert not any("_time" in keys for keys in unsized)
+    assert_matches_definition(result, tables, name)

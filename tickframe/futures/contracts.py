@@ -20,6 +20,7 @@ from tickframe.functions.quotes import (
     volume_record,
     weighted_mid,
 )
+from tickframe.operators.blocks import Groups
 from tickframe.operators.dedup import keep_first
 
 CONTRACT_DAY = ["file_date", "symbol"]
@@ -60,8 +61,17 @@ def priced_ticks(ticks: DataFrame, specs: DataFrame) -> DataFrame:
     return with_wmid(ticks, specs).where(F.col("wmid").isNotNull())
 
 
-def unique_messages(ticks: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
-    """The first copy of every message, with its number of `copies`."""
+def unique_messages(
+    ticks: DataFrame, key: Sequence[str] = MESSAGE_KEY, contracts: Groups | None = None
+) -> DataFrame:
+    """The first copy of every message, with its number of `copies`.
+
+    Nearly every tick is a message of its own, so the tasks are sized by the ticks. `contracts` has
+    the sizes of the contracts' days, if they have been measured already.
+    """
+    if not ticks.isStreaming and set(CONTRACT_DAY) <= set(key):
+        contracts = contracts or Groups.measure(ticks, CONTRACT_DAY)
+        ticks = contracts.gather(ticks) if contracts.crowded else ticks
     return keep_first(ticks, key)
 
 

@@ -21,10 +21,11 @@ from tickframe.futures.contracts import (
 from tickframe.futures.panels import SESSION_GAP
 from tickframe.operators.asof import Lookup, Roster, asof_join, last_per_instant
 from tickframe.operators.blocks import Groups
-from tickframe.operators.scan import previous, scan, total
+from tickframe.operators.scan import Scan, previous, scan, total
 from tickframe.workspace import lookup_table, materialize
 
 _MIN_VARIANCE = 1e-18
+_SERIES = [*CONTRACT_DAY, "product"]
 _FLOWS = ["ending_return", "ending_count", "starting_return", "starting_count"]
 
 
@@ -35,16 +36,18 @@ def tick_covariance(ticks: DataFrame, specs: DataFrame, max_span: int = SESSION_
     is null if either series is flat.
     """
     days = Groups.measure(ticks, ["file_date"])
-    flows = materialize(_flows(ticks, specs, days, max_span))
+    contracts = Groups.measure(ticks, CONTRACT_DAY, fan_out=len(_FLOWS))
     totals = {f"all_{name}": total(name) for name in _FLOWS}
-    running = scan(flows, PRODUCT_DAY, ["local_time"], days).running(**totals).rows
+    flows = _flows(ticks, specs, contracts, max_span)
+    running = materialize(_in_time_order(flows, contracts).running(**totals).rows.drop("symbol"))
+    flows = running.drop(*totals)
 
     products = flows.select(*PRODUCT_DAY).distinct()
     left, right = (products.toDF("file_date", name) for name in ("product_a", "product_b"))
     partners = lookup_table(left.join(right, "file_date").where("product_a <= product_b"))
     met = asof_join(
         flows.withColumnRenamed("product", "product_a"),
-        days.share(running.withColumnRenamed("product", "product_b")),
+        running.withColumnRenamed("product", "product_b"),
         days,
         time="local_time",
         lookups={name: Lookup(name, -1 if "starting" in name else 0) for name in totals},
@@ -69,20 +72,30 @@ def tick_covariance(ticks: DataFrame, specs: DataFrame, max_span: int = SESSION_
     )
 
 
-def _flows(ticks: DataFrame, specs: DataFrame, days: Groups, max_span: int) -> DataFrame:
-    """For each instant of a leader, the return that ends there and the one that starts there."""
-    leaders = lookup_table(liquid_contracts(unique_messages(ticks)).where("is_leader"))
+def _in_time_order(rows: DataFrame, contracts: Groups) -> Scan:
+    """A scan along each contract's day, over rows that `contracts` has gathered."""
+    rows = contracts.share(rows)
+    return scan(rows, CONTRACT_DAY, ["local_time"], contracts, gathered=not contracts.large)
+
+
+def _flows(ticks: DataFrame, specs: DataFrame, contracts: Groups, max_span: int) -> DataFrame:
+    """For each instant of a leader, the return that ends there and the one that starts there.
+
+    These aggregates hold nearly a row per tick, so they run in tasks that are sized by the ticks.
+    """
+    messages = unique_messages(ticks, contracts=contracts)
+    leaders = lookup_table(liquid_contracts(messages).where("is_leader"))
     priced = priced_ticks(ticks.join(leaders, CONTRACT_DAY, "left_semi"), specs)
-    prices = days.share(last_per_instant(priced, [*PRODUCT_DAY, "local_time"], ["wmid"]))
+    priced = contracts.gather(priced.select(*_SERIES, "local_time", "seq", "wmid"))
     returns = (
-        scan(prices, PRODUCT_DAY, ["local_time"], days)
+        _in_time_order(last_per_instant(priced, [*_SERIES, "local_time"], ["wmid"]), contracts)
         .running(start=previous("local_time"), before=previous("wmid"))
         .rows.where(elapsed("start", "local_time") <= max_span)
         .withColumn("change", F.log(F.col("wmid") / F.col("before")))
     )
     ends = F.expr("stack(2, local_time, change, 1L, 0D, 0L, start, 0D, 0L, change, 1L)")
     return (
-        returns.select(*PRODUCT_DAY, ends.alias("local_time", *_FLOWS))
-        .groupBy(*PRODUCT_DAY, "local_time")
+        returns.select(*_SERIES, ends.alias("local_time", *_FLOWS))
+        .groupBy(*_SERIES, "local_time")
         .agg(*(F.sum(name).alias(name) for name in _FLOWS))
     )

@@ -76,10 +76,12 @@ def repair_exchange_times(ticks: DataFrame, tolerance: int = 0) -> DataFrame:
     repeats_time = F.col("ts").eqNullSafe(F.col("before"))
 
     def with_time_before(rows: DataFrame, among_equals: str) -> DataFrame:
-        ordered = scan(contracts.share(rows), CONTRACT_DAY, ["ts", among_equals], contracts)
+        rows, order = contracts.share(rows), ["ts", among_equals]
+        ordered = scan(rows, CONTRACT_DAY, order, contracts, gathered=not contracts.large)
         return ordered.running(before=previous("ts")).rows
 
-    messages = unique_messages(contracts.gather(ticks.select(*MESSAGE_KEY, "seq")))
+    gathered = contracts.gather(ticks.select(*MESSAGE_KEY, "seq"))
+    messages = unique_messages(gathered, contracts=contracts)
     rolled = roll_overnight(messages, day_starts(ticks), tolerance)
     columns = ["seq", *CONTRACT_DAY, "exchange_time", "ts", "rolled"]
     moved = with_time_before(rolled.select(*columns), "seq").withColumns(

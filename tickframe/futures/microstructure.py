@@ -215,16 +215,17 @@ def decayed_volatility(
     )
 
 
-def bid_ask_bounce(ticks: DataFrame) -> DataFrame:
+def bid_ask_bounce(ticks: DataFrame, bucketed: bool = False) -> DataFrame:
     """How each contract's trade prices turn back on themselves each day, in file order.
 
     `reversals` counts the price moves that go against the one before. Trades that bounce between
     bid and ask give successive steps a negative mean product, their `autocovariance`, and that
     implies the `effective_spread` (Roll, 1984). It is null for a day without such bouncing.
+    Ticks that are `bucketed` by day and contract stay in their buckets at any size.
     """
     step = F.col("last") - F.col("last_before")
     steps = (
-        scan(ticks.where(has_trade()), CONTRACT_DAY, ["seq"])
+        scan(ticks.where(has_trade()), CONTRACT_DAY, ["seq"], gathered=bucketed)
         .running(last_before=previous("last"))
         .running(step_before=previous(step), move_before=previous(F.nullifzero(step)))
     )

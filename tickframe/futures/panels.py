@@ -136,7 +136,8 @@ def price_arrays(
         fills |= {f"opening{slot}": earliest(slot) for slot in slots}
     moments = moments.withColumn("at", F.unix_micros("ts"))
     sessions = series.days.narrowed(moments, SESSION)
-    filled = scan(moments, SESSION, ["at"], sessions).running(**fills)
+    timeline = scan(moments, SESSION, ["at"], sessions, gathered=not series.days.large)
+    filled = timeline.running(**fills)
     cells = ", ".join(f"now{slot} / opening{slot}" if rebased else f"now{slot}" for slot in slots)
     return asof_self_join(
         filled.rows.selectExpr(*MOMENT, "at", f"array({cells}) AS now"),
@@ -209,7 +210,8 @@ def session_volatility(series: SessionPrices) -> DataFrame:
     Carried-forward prices add no return, so the contract's own ticks are enough.
     """
     price, own = F.col("price"), [*SESSION, "symbol"]
-    steps = scan(series.prices.dropna(subset="price"), own, ["ts"], series.days)
+    priced = series.prices.dropna(subset="price")
+    steps = scan(priced, own, ["ts"], series.days, gathered=not series.days.large)
     log_return = F.log(price / F.coalesce("before", price))
     statistics = {
         "open_wmid": F.min_by(price, "ts"),

@@ -130,7 +130,7 @@ class _AsOfJoin:
         rows = probes.withColumn("_probe", F.lit(True)).unionByName(
             quotes.withColumn("_probe", F.lit(False)), allowMissingColumns=True
         )
-        if blocks.split or blocks.groups.fan_out > 1:
+        if blocks.split or blocks.groups.crowded or blocks.groups.fan_out > 1:
             rows = blocks.gather(rows)
         found = _range_frames(self.lookups, blocks.keys)
         answered = rows.select(*self.probe_columns, *keep, "_probe", *found)

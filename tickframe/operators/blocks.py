@@ -45,7 +45,8 @@ class Groups:
     place. Otherwise each step shuffles on its own finer keys, and results that are read again are
     shared through a checkpoint. `limit` and `partitions` follow the rows that the chain will make,
     `fan_out` of each input row: adaptive execution goes by compressed bytes before the work, which
-    say little about a window or a fan-out.
+    say little about a window or a fan-out. The groups are `crowded` if a plain shuffle, which may be
+    merged down to a partition per core, could put too many of them into one task.
     """
 
     by: tuple[str, ...]
@@ -53,6 +54,7 @@ class Groups:
     limit: int
     partitions: int
     fan_out: int = 1
+    crowded: bool = False
 
     @classmethod
     def measure(cls, frame: DataFrame, by: Sequence[str], fan_out: int = 1) -> Groups:
@@ -73,7 +75,9 @@ class Groups:
         work, configured = total * fan_out, int(spark.conf.get("spark.sql.shuffle.partitions"))
         to_keep_busy = min(max(slots, configured), work // _MIN_TASK_ROWS + 1)
         to_stay_bounded = _BLOCKS_PER_LIMIT * work // MAX_TASK_ROWS
-        return cls(tuple(by), largest, limit, max(to_keep_busy, to_stay_bounded), fan_out)
+        partitions = max(to_keep_busy, to_stay_bounded)
+        crowded = to_stay_bounded > min(configured, spark.sparkContext.defaultParallelism)
+        return cls(tuple(by), largest, limit, partitions, fan_out, crowded)
 
     @property
     def large(self) -> bool:

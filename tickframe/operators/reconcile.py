@@ -108,7 +108,8 @@ def _pair_off(rows: DataFrame, groups: Groups, *also_equal: str) -> DataFrame:
     """Put the n-th old row of each key beside its n-th new one."""
     same = [*_KEY, *also_equal]
     gathered = groups.share(groups.gather(rows.drop("bucket")))
-    numbered = scan(gathered, [*same, "is_new"], ["place"], groups).running(copy=position())
+    copies = scan(gathered, [*same, "is_new"], ["place"], groups, gathered=not groups.large)
+    numbered = copies.running(copy=position())
     sides = (
         F.first(F.when(F.col("is_new") == is_new, _row()), ignorenulls=True).alias(side)
         for side, is_new in (("old", False), ("new", True))

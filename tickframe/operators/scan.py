@@ -165,15 +165,23 @@ class Scan:
 
 
 def scan(
-    frame: DataFrame, by: Sequence[str], order: Sequence[str], within: Groups | None = None
+    frame: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    within: Groups | None = None,
+    *,
+    gathered: bool = False,
 ) -> Scan:
     """Order each group of `frame` by one or two non-null numbers or timestamps without ties.
 
     Unless the groups lie `within` others that are known to be small, the frame is measured first
-    and may be read again, so share it if it is costly.
+    and may be read again, so share it if it is costly. The number of tasks follows the number of
+    rows, unless the caller has `gathered` the groups already.
     """
     numbers = [as_number(frame, name) for name in order]
     blocks = plan_blocks(frame, by, numbers, within)
+    if blocks.groups.crowded and not blocks.split and not gathered:
+        frame = blocks.gather(frame)
     return Scan(blocks.assign(frame, *numbers), blocks, tuple(order))
 
 

@@ -154,7 +154,8 @@ def trigger_response_store(spark: SparkSession, folder: str) -> DataFrame:
 def bid_ask_bounce(spark: SparkSession, folder: str) -> DataFrame:
     """Each contract's daily price reversals and effective spread, from a bucketed tick table."""
     ticks, output = table_path(folder, "futures_ticks"), fresh_folder(spark, "buckets")
-    return microstructure.bid_ask_bounce(futures_jobs.write_contract_buckets(spark, ticks, output))
+    buckets = futures_jobs.write_contract_buckets(spark, ticks, output)
+    return microstructure.bid_ask_bounce(buckets, bucketed=True)
 
 
 def enrich_options(spark: SparkSession, folder: str) -> DataFrame:
