@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.builders import NEXT_DAY, at, rows, tick, tick_table
 from tests.compare import assert_matches_definition, assert_same_rows
@@ -129,6 +130,24 @@ def test_a_large_day_is_widened_by_many_tasks_with_every_moment_whole(spark):
     assert max(count for _, count in by_task.collect()) < 8_000
 
 
+def test_widening_stores_a_parcel_per_day_and_keeps_gaps_null(spark, monkeypatch):
+    moves = spark.range(1, 600).selectExpr(
+        "date_add(DATE '2017-03-01', int(id div 200)) AS file_date",
+        "'20170301' AS trade_date",
+        "0 AS session",
+        "timestamp_micros(id div 2) AS ts",
+        "if(id % 2 = 0, 'cu', 'rb') AS product",
+        *(f"double(nullif(id, 3) + {ms}) AS {features.move_name(ms)}" for ms in OFFSETS_MS),
+    )
+    stored, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda f: stored.append(f) or checkpoint(f))
+    wide = features.wide_tables(features.LongMoves.measure(moves), ["cu", "rb"], {"t": [0, 5000]})
+    assert [frame.count() for frame in stored] == [3]
+    found = [row[4:] for row in wide["t"].orderBy("ts").collect()]
+    assert found[:2] == [(None, None, 1, 5001), (2, 5002, None, None)]
+    assert found[2:] == [(n, n + 5000, n + 1, n + 5001) for n in range(4, 600, 2)]
+
+
 @pytest.mark.parametrize(("products", "price"), [(600, 100.0), (0, None)])
 def test_panels_take_any_number_of_specifications(spark, products, price):
     codes = ["rb", *(f"{chr(0x4E00 + number)}x" for number in range(products))][:products]

@@ -1,5 +1,6 @@
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -80,3 +81,13 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_only_a_small_lookup_table_is_broadcast(spark, capsys, limit, broadcast):
     lookup_table(spark.range(10), limit).explain(extended=True)
     assert ("broadcast" in capsys.readouterr().out) == broadcast
+
+
+def test_symbols_get_a_dictionary_and_prices_do_not(spark, tmp_path):
+    quotes = [(DAY, "rb1710", 100.0 + number % 3) for number in range(500)]
+    table = from_rows(spark, quotes, "file_date date, symbol string, price double").coalesce(1)
+    store = Store(spark, tmp_path).commit({"t": replace_all(table)})
+    assert rows(store.read("t")) == sorted(quotes)
+    [file] = tmp_path.rglob("*.parquet")
+    written = pq.read_metadata(file).row_group(0)
+    assert [written.column(number).has_dictionary_page for number in (0, 1)] == [True, False]
